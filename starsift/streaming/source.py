@@ -1,0 +1,31 @@
+"""Streams of records: ``sequence_no``, ``arrived_at``, ``partition_key`` and the JSON bytes in ``data``."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starsift.schemas import RECORD_SCHEMA
+
+BYTES_PER_CORE_AND_BATCH = 128 * 1024 * 1024
+
+
+def read_records(spark: SparkSession, path: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The records in a folder of Parquet files, from the oldest file on.
+
+    A backlog is worked off in micro-batches of ``max_batch_bytes``, by default one split per core.
+    """
+    limit = max_batch_bytes or BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(RECORD_SCHEMA).option("maxBytesPerTrigger", limit).parquet(path)
+
+
+def read_connector(
+    spark: SparkSession, source_format: str, options: Mapping[str, str], rename: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The records of any installed streaming connector.
+
+    ``options`` should start it at the oldest retained record. ``rename`` maps its column names to
+    ours, for example ``{"value": "data", "timestamp": "arrived_at"}``. Most jobs need only ``data``.
+    """
+    return spark.readStream.format(source_format).options(**options).load().withColumnsRenamed(dict(rename or {}))
