@@ -27,7 +27,7 @@ def constant_lookup(entries: Mapping[str, Any], value_type: str) -> Lookup:
 
     Spark searches a map entry by entry, so the entries are hashed into many tiny maps.
     """
-    buckets: list[dict[str, Any]] = [{} for _ in range(len(entries) + 1)]
+    buckets: list[dict[str, Any]] = [{} for _ in range(3 * len(entries) + 1)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
     table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")

@@ -45,65 +45,63 @@ def words(text: Column) -> Column:
 def sentiment_score(text: Column, meaning: Lookup) -> Column:
     """The score of ``text`` to four decimals; 0 for null text or text without opinion words.
 
-    ``meaning`` maps a lower-cased word to null or to a struct of ``valence`` (in millionths, null
-    unless it is an opinion word), ``degree`` (1 for a booster, -1 for a damper), ``negates`` and
-    ``contrasts``.
+    ``meaning`` maps a lower-cased word to null or to a struct of ``valence`` (in millionths),
+    ``degree`` (1 for a booster, -1 for a damper), ``negates`` and ``contrasts``. A field that does
+    not apply to the word is null.
     """
 
-    def total(written: Column) -> Column:
-        return let(
-            F.transform(written, lambda word: meaning(F.lower(word))),
-            lambda meanings: _opinion_sum(text, written, meanings),
-        )
+    def opinion(written: Column) -> Column:
+        meanings = F.transform(written, lambda word: meaning(F.lower(word)))
+        return let(meanings, lambda bound: _opinion_sum(text, written, bound))
 
-    return F.coalesce(let(let(words(text), total), lambda opinion: _normalize(opinion, text)), F.lit(0.0))
+    def normalize(total: Column) -> Column:
+        return score_points(total / F.sqrt(total * total + NORMALIZER)) / _SCORE_SCALE
 
+    exclaimed = let(let(words(text), opinion), lambda total: _with_exclamations(total, text))
+    return F.coalesce(let(exclaimed / _SUM_SCALE, normalize), F.lit(0.0))
 
-def _opinion_sum(text: Column, written: Column, meanings: Column) -> Column:
-    places = F.filter(F.sequence(F.lit(0), F.size(meanings)), lambda at: F.get(meanings, at)["valence"].isNotNull())
-    whole_text = F.struct(
-        (F.array_position(meanings["contrasts"], True) - 1).alias("contrast_at"),
-        text.rlike(r"\p{Ll}").alias("has_lower_case"),
-    )
 
-    def weigh(at: Column, context: Column) -> Column:
-        strength = _strength(written, meanings, at, context["has_lower_case"])
-        return strength * _negation(meanings, at) * _contrast(at, context["contrast_at"])
+def _opinion_sum(text: Column, written: Column, meanings: Column) -> Column:
+    """The sum of the opinion words' valences after the rules for degree, capitals, negation and contrast."""
 
-    return let(
-        whole_text,
-        lambda context: F.aggregate(places, F.lit(0).cast("long"), lambda so_far, at: so_far + weigh(at, context)),
-    )
+    def field(name: str, at: Column) -> Column:
+        return F.get(meanings, at)[name]
 
+    def context_of(listed: Column) -> Column:
+        return F.struct(
+            F.filter(listed, lambda at: field("valence", at).isNotNull()).alias("opinions_at"),
+            F.get(F.filter(listed, lambda at: field("contrasts", at)), 0).alias("contrast_at"),
+            text.rlike(r"\p{Ll}").alias("has_lower_case"),
+        )
 
-def _strength(written: Column, meanings: Column, at: Column, has_lower_case: Column) -> Column:
-    valence, word = F.get(meanings, at)["valence"], F.get(written, at)
-    degree = F.coalesce(F.get(meanings, at - 1)["degree"], F.lit(0))
-    shouted = has_lower_case & ~word.rlike(r"\p{Ll}") & word.rlike(r"\p{Lu}")
-    emphasis = degree * round(DEGREE_STEP * VALENCE_SCALE) + shouted.cast("int") * round(CAPITALS_STEP * VALENCE_SCALE)
-    return valence + F.signum(valence).cast("long") * emphasis
+    def weigh(at: Column, context: Column) -> Column:
+        valence, word = field("valence", at), F.get(written, at)
+        shouted = context["has_lower_case"] & ~word.rlike(r"\p{Ll}") & word.rlike(r"\p{Lu}")
+        degree = F.coalesce(field("degree", at - 1) * round(DEGREE_STEP * VALENCE_SCALE), F.lit(0))
+        emphasis = degree + F.when(shouted, round(CAPITALS_STEP * VALENCE_SCALE)).otherwise(0)
+        negated = F.coalesce(*(field("negates", at - back) for back in range(1, NEGATION_REACH + 1)))
+        negation = F.when(negated, round(NEGATION_FACTOR * _FACTOR_SCALE)).otherwise(_FACTOR_SCALE)
+        contrast = (
+            F.when(at < context["contrast_at"], round(BEFORE_CONTRAST_FACTOR * _FACTOR_SCALE))
+            .when(at > context["contrast_at"], round(AFTER_CONTRAST_FACTOR * _FACTOR_SCALE))
+            .otherwise(_FACTOR_SCALE)
+        )
+        return _away_from_zero(valence, emphasis) * negation * contrast
 
+    def add_up(context: Column) -> Column:
+        return F.aggregate(context["opinions_at"], F.lit(0).cast("long"), lambda total, at: total + weigh(at, context))
 
-def _negation(meanings: Column, at: Column) -> Column:
-    earlier = F.array(*(F.get(meanings, at - back)["negates"] for back in range(1, NEGATION_REACH + 1)))
-    return F.when(F.array_contains(earlier, True), round(NEGATION_FACTOR * _FACTOR_SCALE)).otherwise(_FACTOR_SCALE)
+    listed_at = F.filter(F.sequence(F.lit(0), F.size(meanings)), lambda at: F.get(meanings, at).isNotNull())
+    return let(let(listed_at, context_of), add_up)
 
 
-def _contrast(at: Column, contrast_at: Column) -> Column:
-    return (
-        F.when((contrast_at < 0) | (at == contrast_at), _FACTOR_SCALE)
-        .when(at < contrast_at, round(BEFORE_CONTRAST_FACTOR * _FACTOR_SCALE))
-        .otherwise(round(AFTER_CONTRAST_FACTOR * _FACTOR_SCALE))
-    )
+def _with_exclamations(total: Column, text: Column) -> Column:
+    marks = F.least(F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))), F.lit(MAX_EXCLAMATIONS))
+    return _away_from_zero(total, marks.cast("long") * round(EXCLAMATION_STEP * _SUM_SCALE))
 
 
-def _normalize(opinion: Column, text: Column) -> Column:
-    exclamations = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!")))
-    emphasis = F.least(exclamations, F.lit(MAX_EXCLAMATIONS)).cast("long") * round(EXCLAMATION_STEP * _SUM_SCALE)
-    return let(
-        (opinion + F.signum(opinion).cast("long") * emphasis) / _SUM_SCALE,
-        lambda total: score_points(total / F.sqrt(total * total + NORMALIZER)) / _SCORE_SCALE,
-    )
+def _away_from_zero(value: Column, distance: Column) -> Column:
+    return F.when(value > 0, value + distance).when(value < 0, value - distance).otherwise(0)
 
 
 def score_points(score: Column) -> Column:

@@ -3,34 +3,101 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import keep_valid
 from starsift.operators.keywords import StopWords, with_keywords
+from starsift.operators.ratings import added_up, pooled_stars
 from starsift.workspace import constant_table, materialize
 
 TOPIC_SCHEMA = (
     "business_id string, topic int, topic_keywords string, topic_rating double, topic_share double, "
-    "business_share double, business_rating double"
+    "business_share double"
 )
 
+VOCABULARY_SIZE = 2**16
+KEYWORDS_PER_TOPIC = 10
+
+# The model is fitted online, from a fresh random mini-batch of the reviews in every step.
+_STEPS = 30
+_REVIEWS_PER_STEP_AND_CORE = 256
+
 
 def review_topics(
-    reviews: DataFrame,
-    stop_words: StopWords,
-    topics: int = 8,
-    vocabulary_size: int = 2**16,
-    max_review_share: float = 0.1,
-    reviews_per_step: int = 4096,
-    steps: int = 40,
-    seed: int = 0,
+    reviews: DataFrame, stop_words: StopWords, topics: int = 8, max_review_share: float = 0.1, seed: int = 0
 ) -> DataFrame:
-    """One row per named business and topic."""
-    spark = reviews.sparkSession
+    """One row per named business and topic.
+
+    A topic has its leading ``topic_keywords``, its ``topic_share`` of all reviews, and
+    ``topic_rating``, the mean stars weighted by how much each review is about it. ``business_share``
+    is its share of the business's reviews; null if they hold none of the model's keywords.
+
+    Keywords in more than ``max_review_share`` of the reviews belong to no theme and are ignored.
+    There are no rows if no two reviews share a keyword.
+    """
     documents = materialize(
-        with_keywords(reviews, stop_words).select("business_id", "stars", "keywords"), "review-keywords"
+        with_keywords(reviews, stop_words).select("business_id", "stars", F.array_distinct("keywords").alias("keywords")),
+        "review-keywords",
+    )
+    count = documents.count()
+    vocabulary = _vocabulary(documents, max_reviews=max(max_review_share * count, KEYWORDS_PER_TOPIC))
+    if not vocabulary:
+        return constant_table(reviews.sparkSession, TOPIC_SCHEMA)
+
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "keywords", "features").transform(documents)
+    batch_size = _REVIEWS_PER_STEP_AND_CORE * reviews.sparkSession.sparkContext.defaultParallelism
+    model = LDA(
+        k=topics,
+        seed=seed,
+        maxIter=_STEPS,
+        subsamplingRate=min(1.0, batch_size / count),
+        learningOffset=2.0,
+        learningDecay=0.55,
+        docConcentration=[0.05],
+        optimizeDocConcentration=False,
+    ).fit(vectors)
+    labels = [
+        ", ".join(vocabulary[index] for index in topic.termIndices)
+        for topic in sorted(model.describeTopics(KEYWORDS_PER_TOPIC).collect())
+    ]
+    return _mixes(model.transform(vectors), labels)
+
+
+def _vocabulary(documents: DataFrame, max_reviews: float) -> list[str]:
+    held_by = documents.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
+    chosen = held_by.where(F.col("count").between(2, max_reviews)).orderBy(F.desc("count"), "keyword")
+    return [row.keyword for row in chosen.limit(VOCABULARY_SIZE).collect()]
+
+
+def _mixes(assigned: DataFrame, labels: list[str]) -> DataFrame:
+    weight, stars = F.col("weight"), F.col("stars")
+    totals = materialize(
+        assigned.select("business_id", stars, F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight"))
+        .groupBy("business_id", "topic")
+        .agg(
+            *added_up("weight"),
+            F.sum(F.when(stars.isNotNull(), weight)).alias("rated"),
+            F.sum(weight * stars).alias("star_sum"),
+        ),
+        "topic-totals",
+    )
+    one_row_per_topic = totals.groupBy("topic").agg(
+        F.get(F.lit(labels), F.col("topic")).alias("topic_keywords"),
+        pooled_stars().alias("topic_rating"),
+        F.sum(weight).alias("topic_weight"),
+    )
+    return (
+        keep_valid(totals)
+        .join(F.broadcast(one_row_per_topic), "topic")
+        .select(
+            "business_id",
+            "topic",
+            "topic_keywords",
+            "topic_rating",
+            (F.col("topic_weight") / totals.agg(F.sum(weight)).scalar()).alias("topic_share"),
+            F.try_divide(weight, F.sum(weight).over(Window.partitionBy("business_id"))).alias("business_share"),
+        )
     )
-    return constant_table(spark, TOPIC_SCHEMA)

@@ -38,9 +38,9 @@ class Lexicon(WordTable):
         effect = F.max("effect")
         meaning = F.struct(
             F.rint(F.max("valence") * VALENCE_SCALE).cast("long").alias("valence"),
-            F.when(effect == "booster", 1).when(effect == "damper", -1).otherwise(0).alias("degree"),
-            effect.eqNullSafe("negator").alias("negates"),
-            (F.col("word") == CONTRAST_WORD).alias("contrasts"),
+            F.when(effect == "booster", 1).when(effect == "damper", -1).alias("degree"),
+            F.when(effect == "negator", True).alias("negates"),
+            F.when(F.col("word") == CONTRAST_WORD, True).alias("contrasts"),
         )
         entries = listed.unionByName(contrast, allowMissingColumns=True).groupBy("word").agg(meaning.alias("meaning"))
         super().__init__(entries, max_inline)

@@ -10,7 +10,7 @@ from starsift.jobs.resample import SIZES_MB, resample_dump
 from starsift.operators import records
 from starsift.plans import sql_fragments as sql
 from starsift.sources.data_folder import DataFolder
-from starsift.sources.receivers import FolderReceiver
+from starsift.sources.receivers import folder_receiver
 from starsift.streaming.end_to_end import publish_and_consume
 from starsift.workspace import scratch_folder
 
@@ -21,7 +21,7 @@ NOMINAL_DUMP_MB = 5000
 def publish_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dump to a folder as records keyed by business, and tell what became of each line."""
     out = scratch_folder(spark, "publish").path
-    publisher = Publisher(spark, FolderReceiver(f"{out}/stream"), f"{out}/publisher")
+    publisher = Publisher(spark, folder_receiver(spark, f"{out}/stream"), f"{out}/publisher")
     publisher.publish(DataFolder(spark, data_dir).review_lines())
     return publisher.outcomes().select("line_no", "status", "partition_key", "payload_bytes")
 

@@ -72,6 +72,13 @@ class KeyedTable:
         rows = self._scan(live)
         return (latest(rows, self.keys, self._order) if len(live) > 1 else rows).drop("version")
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys that occur in ``wanted``. Only those keys' rows are merged."""
+        rows = self._scan(self._live(self._commits()))
+        wanted_keys = wanted.select(*(F.col(key).alias(f"_wanted_{key}") for key in self.keys))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self.keys]
+        return latest(rows.join(wanted_keys, same_key, "left_semi"), self.keys, self._order).drop("version")
+
     def unmerged(self) -> DataFrame:
         """The rows that `read` chooses from, replaced ones included. Reading them needs no shuffle."""
         return self._scan(self._live(self._commits())).drop("version")

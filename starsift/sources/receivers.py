@@ -18,6 +18,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+from starsift.files import Location
 
 # This module runs on the executors. Shipping it with the tasks spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -96,12 +99,11 @@ class FolderReceiver:
     that is run again replaces its own file. A record's ``sequence_no`` is its line number.
     """
 
-    path: str
+    uri: str
 
     @contextmanager
     def connect(self) -> Iterator[Send]:
-        fs, folder = FileSystem.from_uri(self.path)
-        fs.create_dir(folder)
+        fs, folder = FileSystem.from_uri(self.uri)
         hidden = f"{folder}/.{uuid.uuid4().hex}"
         content = hashlib.sha256()
         schema = pa.schema(
@@ -124,3 +126,10 @@ class FolderReceiver:
 
             yield send
         fs.move(hidden, f"{folder}/records-{content.hexdigest()}.parquet")
+
+
+def folder_receiver(spark: SparkSession, path: str) -> FolderReceiver:
+    """A receiver for the folder that Spark knows as ``path``, which is created if it is missing."""
+    folder = Location(spark, path)
+    folder.make_folder()
+    return FolderReceiver(folder.uri())

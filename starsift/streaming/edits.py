@@ -2,86 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starsift.functions.text import is_present
 from starsift.functions.times import review_time
 from starsift.operators.parsing import decode_records
 from starsift.operators.ratings import added_up
-from starsift.operators.versions import latest_within_tasks
+from starsift.operators.versions import latest
 from starsift.sources.keyed_table import KeyedTable
 from starsift.streaming.job import StreamJob, for_each_batch
+from starsift.workspace import cached
 
-_UNDATED = -(2**63)
+_NEWEST_LAST = ("review_time", "sequence_no")
 
 
-def version_changes(records: DataFrame) -> DataFrame:
-    """A stream of ``business_id``, ``stars`` and ``reviews``: +1 when a version becomes current, -1 when it ends.
+def current_ratings(records: DataFrame, path: str) -> StreamJob:
+    """Each business's number of current reviews and their mean stars.
 
     A review's current version has the latest review time, undated being oldest, then the highest
-    sequence number. The state holds that one version per review, without its text.
+    sequence number. Each batch is merged into ``<path>/versions``, which holds that version without
+    its text, and what changed is applied to ``<path>/table``. That table counts reviews per business
+    and star value: taking a version out of whole counts leaves no trace, unlike with a floating-point sum.
     """
-
-    def track(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        offered = (row[1:] for chunk in chunks for row in chunk.to_numpy().tolist())
-        newest, current = tuple(max(offered, key=lambda version: version[:2])), state.getOption
-        if current is None or newest[:2] > current[:2]:
-            state.update(newest)
-            ended = [] if current is None else [(*current[2:], -1)]
-            yield pd.DataFrame([*ended, (*newest[2:], 1)], columns=["business_id", "stars", "reviews"])
-
-    written_at = F.coalesce(F.unix_micros(review_time(F.col("date"))), F.lit(_UNDATED)).alias("written_at")
-    versions = (
+    arriving = (
         decode_records(records)
         .where(is_present("review_id"))
-        .select("review_id", written_at, "sequence_no", "business_id", "stars")
+        .select("review_id", review_time(F.col("date")).alias("review_time"), "sequence_no", "business_id", "stars")
     )
-    return (
-        latest_within_tasks(versions, "review_id", ["written_at", "sequence_no"])
-        .groupBy("review_id")
-        .applyInPandasWithState(
-            track,
-            outputStructType="business_id string, stars double, reviews bigint",
-            stateStructType="written_at bigint, sequence_no bigint, business_id string, stars double",
-            outputMode="update",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-    )
-
-
-def current_ratings(records: DataFrame, path: str) -> StreamJob:
-    """Each business's number of current reviews and their mean stars.
-
-    The table counts reviews per business and star value. Taking a replaced version out of whole
-    counts leaves no trace, where taking it out of a floating-point sum would.
-    """
-    keys = ["business_id", "stars"]
-    table = KeyedTable(records.sparkSession, f"{path}/table", "business_id string, stars double, reviews bigint", keys)
-
-    def apply(changes: DataFrame, batch_id: int) -> None:
-        load = f"batch {batch_id}"
-        if table.has_load(load):
-            # The table already has this replayed batch, but the state advances only if the batch is computed.
-            changes.write.format("noop").mode("overwrite").save()
-            return
-        updated = (
-            changes.withColumn("is_changed", F.lit(True))
-            .unionByName(table.read(), allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(*added_up("reviews"), F.max("is_changed").alias("is_changed"))
-            .where("is_changed")
-        )
-        table.upsert(updated, load)
+    spark = records.sparkSession
+    versions = KeyedTable(spark, f"{path}/versions", arriving.schema, ["review_id"])
+    counts = KeyedTable(spark, f"{path}/table", "business_id string, stars double, reviews bigint", ["business_id", "stars"])
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        offered, load = latest(batch, ["review_id"], _NEWEST_LAST), f"batch {batch_id}"
+        with cached(offered):
+            changes = _changes(offered, versions.lookup(offered))
+            with cached(changes):
+                # The counts go first: until the versions are written too, a replay finds the same changes.
+                if not counts.has_load(load):
+                    moved = changes.select(F.inline(F.array_compact(F.array(_counted("new", 1), _counted("old", -1)))))
+                    totals = moved.unionByName(counts.lookup(moved)).groupBy(*counts.keys).agg(*added_up("reviews"))
+                    counts.upsert(totals, load)
+                versions.upsert(changes.select("new.*"))
 
     def ratings() -> DataFrame:
         stars, reviews = F.col("stars"), F.col("reviews")
         mean = F.sum(stars * reviews) / F.sum(F.when(stars.isNotNull(), reviews))
-        current = table.read().where(reviews > 0)
+        current = counts.read().where(reviews > 0)
         return current.groupBy("business_id").agg(F.sum(reviews).alias("review_count"), mean.alias("avg_rating"))
 
-    return StreamJob([for_each_batch(version_changes(records), f"{path}/checkpoint", apply)], ratings)
+    return StreamJob([for_each_batch(arriving, f"{path}/checkpoint", merge)], ratings)
+
+
+def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered versions that become current as ``new``, each with the version it replaces as ``old``."""
+
+    def packed(versions: DataFrame, name: str) -> DataFrame:
+        return versions.select("review_id", F.struct("*").alias(name))
+
+    def age(name: str) -> Column:
+        return F.struct(*(f"{name}.{field}" for field in _NEWEST_LAST))
+
+    paired = packed(offered, "new").join(packed(stored, "old"), "review_id", "left")
+    return paired.where(F.col("old").isNull() | (age("new") > age("old")))
+
+
+def _counted(name: str, reviews: int) -> Column:
+    version = F.col(name)
+    return F.when(
+        version.isNotNull(),
+        F.struct(f"{name}.business_id", f"{name}.stars", F.lit(reviews).alias("reviews")),
+    )

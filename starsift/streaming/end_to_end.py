@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.files import Location
 from starsift.jobs.publish import Publisher
-from starsift.sources.receivers import FolderReceiver
+from starsift.sources.receivers import folder_receiver
 from starsift.streaming.running import running_totals
 from starsift.streaming.source import read_records
 
@@ -18,8 +17,7 @@ def publish_and_consume(lines: DataFrame, path: str) -> DataFrame:
     Raises an error unless exactly as many records are consumed as were sent.
     """
     spark, stream_path = lines.sparkSession, f"{path}/stream"
-    Location(spark, stream_path).make_folder()
-    publisher = Publisher(spark, FolderReceiver(stream_path), f"{path}/publisher")
+    publisher = Publisher(spark, folder_receiver(spark, stream_path), f"{path}/publisher")
     publisher.publish(lines)
     totals = running_totals(read_records(spark, stream_path), f"{path}/totals").catch_up()
     sent = publisher.outcomes().where("delivered").count()

@@ -38,11 +38,15 @@ class StreamJob:
                 stack.callback(queries[-1].stop)
             yield queries
 
+    def run(self, **trigger: str | bool) -> None:
+        """Run the queries until all of them end, or until one fails."""
+        with self.running(**trigger) as queries:
+            while queries:
+                queries = [query for query in queries if not query.awaitTermination(timeout=1)]
+
     def catch_up(self) -> DataFrame:
         """Process all records that are there now, stop, and return the result."""
-        with self.running(availableNow=True) as queries:
-            for query in queries:
-                query.awaitTermination()
+        self.run(availableNow=True)
         return self.read()
 
     def presented(self, view: Callable[[DataFrame], DataFrame]) -> StreamJob:
