@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import is_present
-from starsift.models.linear_systems import SparseMatrix, solve
+from starsift.models.linear_systems import solve
+from starsift.models.matrices import sparse_matrix, summed
 from starsift.operators.cleaning import has_plausible_stars
 from starsift.operators.ratings import added_up, mean_stars, pooled_stars, star_totals
 from starsift.operators.skew import salted_join
@@ -46,10 +47,10 @@ def reviewer_adjusted_ratings(reviews: DataFrame, penalty: float = 5.0, accuracy
         F.lit(accuracy * penalty).alias("tolerance"),
     )
     with (
-        SparseMatrix(links.select("business_id", "user_id", rated).toDF("source", "target", "weight")) as to_users,
-        SparseMatrix(links.select("user_id", "business_id", -explained).toDF("source", "target", "weight")) as back,
+        sparse_matrix(links, "business_id", "user_id", rated) as to_users,
+        sparse_matrix(links, "user_id", "business_id", -explained) as to_businesses,
     ):
-        offsets = solve(equations, lambda vector: back.terms(to_users.times(vector)))
+        offsets = solve(equations, lambda vector: to_businesses(summed(to_users(vector))))
     return businesses.join(offsets.toDF("business_id", "offset"), "business_id").select(
         "business_id",
         rated.alias("review_count"),

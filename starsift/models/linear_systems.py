@@ -1,52 +1,26 @@
 """Sparse linear systems whose matrix and unknowns are both DataFrames.
 
-Adjusted ratings, keyword centrality and word polarity each have one unknown per business or
-keyword. Their systems are symmetric and positive definite, so conjugate gradients reach a given
-accuracy in far fewer passes over the data than repeating the defining formula would.
+Adjusted ratings, keyword centrality, word polarity and word valences each have one unknown per
+business or keyword. Their systems are symmetric and positive definite, so conjugate gradients reach
+a given accuracy in far fewer passes over the data than repeating the defining formula would.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import Salting
-from starsift.workspace import scratch_folder
+from starsift.workspace import checkpoint_partitioned
+
+logger = logging.getLogger(__name__)
 
 # Maps a vector of ``key, value`` to terms of ``key, value`` that are still to be added up per key.
 Terms = Callable[[DataFrame], DataFrame]
 
 
-class SparseMatrix:
-    """Entries of ``source``, ``target`` and ``weight``, cached for the duration of a ``with`` block.
-
-    They are partitioned by source once, with busy sources salted, so a product moves only the vector.
-    """
-
-    def __init__(self, entries: DataFrame):
-        self._salting = Salting(entries.groupBy("source").count(), "source", "count")
-        self._entries = self._salting.scatter(entries, "target").repartition(*self._salting.join_keys)
-
-    def __enter__(self) -> SparseMatrix:
-        self._entries.persist()
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._entries.unpersist()
-
-    def terms(self, vector: DataFrame) -> DataFrame:
-        """Each entry's weight times its source's value, under the key of its target."""
-        sources = self._salting.replicate(vector.select(F.col("key").alias("source"), "value"))
-        return self._entries.join(sources.hint("shuffle_hash"), self._salting.join_keys).select(
-            F.col("target").alias("key"), (F.col("weight") * F.col("value")).alias("value")
-        )
-
-    def times(self, vector: DataFrame) -> DataFrame:
-        return self.terms(vector).groupBy("key").agg(F.sum("value").alias("value"))
-
-
 def solve(equations: DataFrame, coupling: Terms, max_steps: int = 1000) -> DataFrame:
     """Solve ``diagonal * x + coupling(x) = constant`` and return ``key`` and ``solution``.
 
@@ -54,60 +28,53 @@ def solve(equations: DataFrame, coupling: Terms, max_steps: int = 1000) -> DataF
     within which the equation must hold, and ``scale``, the rough size of the unknown's coefficient.
 
     This is the single-reduction form of preconditioned conjugate gradients (Chronopoulos and Gear,
-    1989). A step is one Spark action: it writes the new state to the shared folder, which cuts the
-    lineage, and measures the two dot products on the way.
+    1989). A step is one Spark job: it checkpoints the new state, which cuts the lineage, and
+    measures the two dot products on the way.
     """
-    spark = equations.sparkSession
-    zero = F.lit(0.0)
     state = equations.select(
         "key",
         *(F.col(name).cast("double") for name in ("diagonal", "scale", "tolerance")),
         F.col("constant").cast("double").alias("residual"),
-        *(zero.alias(name) for name in ("solution", "direction", "direction_image")),
+        *(F.lit(0.0).alias(name) for name in ("solution", "direction", "direction_image")),
     )
     residual, image = F.col("residual"), F.col("image")
     scaled = residual / F.col("scale")
-    previous_folder, previous_norm, step = None, None, None
-
-    for _ in range(max_steps):
-        measured, folder = Observation(), scratch_folder(spark, "solver")
-        imaged = _with_image(state, coupling(state.select("key", scaled.alias("value")))).withColumn(
-            "image", image + F.col("diagonal") * scaled
+    # An "image" is the system's matrix times a vector. One aggregation adds up its terms and joins it to the state.
+    state_with_image = [
+        *(F.max(name).alias(name) for name in state.columns[1:]),
+        F.sum(F.coalesce("value", F.col("diagonal") * scaled)).alias("image"),
+    ]
+    measures = [
+        F.sum(residual * scaled).alias("norm"),
+        F.sum(image * scaled).alias("curvature"),
+        F.bool_or(F.abs(residual) > F.col("tolerance")).alias("unsolved"),
+    ]
+    previous_norm, step = None, 1.0
+
+    for steps_done in range(max_steps):
+        observation = Observation()
+        state = checkpoint_partitioned(
+            state.unionByName(coupling(state.select("key", scaled.alias("value"))), allowMissingColumns=True)
+            .groupBy("key")
+            .agg(*state_with_image)
+            .observe(observation, *measures)
         )
-        imaged.observe(
-            measured,
-            F.sum(residual * scaled).alias("norm"),
-            F.sum(image * scaled).alias("curvature"),
-            F.count_if(F.abs(residual) > F.col("tolerance")).alias("unsolved"),
-        ).write.mode("overwrite").parquet(folder.path)
-        stored = spark.read.schema(imaged.schema).parquet(folder.path)
-        if previous_folder:
-            previous_folder.remove()
-        norm, curvature, unsolved = measured.get.values()
-        if not unsolved:
-            return stored.select("key", "solution")
+        measured = observation.get
+        if not measured["unsolved"]:
+            logger.info("solved in %d steps", steps_done)
+            return state.select("key", "solution")
 
+        norm = measured["norm"]
         momentum = norm / previous_norm if previous_norm else 0.0
-        step = norm / (curvature - momentum * norm / step if step else curvature)
+        step, previous_norm = norm / (measured["curvature"] - momentum * norm / step), norm
         direction = scaled + momentum * F.col("direction")
         direction_image = image + momentum * F.col("direction_image")
-        state = stored.withColumns(
+        state = state.withColumns(
             {
                 "solution": F.col("solution") + step * direction,
                 "residual": residual - step * direction_image,
                 "direction": direction,
                 "direction_image": direction_image,
             }
-        ).drop("image")
-        previous_folder, previous_norm = folder, norm
+        )
     raise ArithmeticError(f"the system is not solved after {max_steps} steps")
-
-
-def _with_image(state: DataFrame, terms: DataFrame) -> DataFrame:
-    """``state`` with the sum of each key's ``terms`` as ``image``. One shuffle both adds and joins."""
-    kept = (F.max(column).alias(column) for column in state.columns if column != "key")
-    return (
-        state.unionByName(terms, allowMissingColumns=True)
-        .groupBy("key")
-        .agg(*kept, F.coalesce(F.sum("value"), F.lit(0.0)).alias("image"))
-    )

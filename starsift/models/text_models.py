@@ -1,6 +1,6 @@
 """Models that read a review's text: one predicts its stars, the other whether it is good or bad.
 
-Both are linear in hashed words and word pairs, so their size is fixed whatever the vocabulary.
+Both are linear in hashed words, so their size is fixed whatever the vocabulary.
 """
 
 from __future__ import annotations
@@ -19,38 +19,36 @@ from starsift.functions.expressions import let
 from starsift.functions.sentiment import NEGATION_REACH, NEUTRAL_FROM, POSITIVE_FROM
 from starsift.functions.text import tokens
 from starsift.operators.cleaning import MAX_STARS, MIN_STARS, has_plausible_stars
-from starsift.workspace import constant_table, materialize
+from starsift.workspace import cached, constant_table, materialize
 
 logger = logging.getLogger(__name__)
 
-HASHED_FEATURES = 2**18
+HASHED_FEATURES = 2**16
+TRAINING_STEPS = 20
 
 # Tokens that turn the next few words around; "t" is what tokenizing leaves of "n't".
 NEGATING_TOKENS = ("no", "not", "nor", "never", "nothing", "without", "hardly", "cannot", "t")
 
 
 def with_features(rows: DataFrame) -> DataFrame:
-    """Add ``features``: a unit vector over the tokens of ``text``, with negated tokens counted apart."""
+    """Add ``features``: a unit vector over the tokens of ``text``, plus a second term for each negated token."""
 
-    def marked(words: Column) -> Column:
-        def term(word: Column, at: Column, negates: Column) -> Column:
-            earlier = F.array(*(F.get(negates, at - back) for back in range(1, NEGATION_REACH + 1)))
-            return F.when(F.array_contains(earlier, True), F.concat(F.lit("not "), word)).otherwise(word)
+    def with_negated(words: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(words))
+        negators_at = F.filter(places, lambda at: F.get(words, at).isin(*NEGATING_TOKENS))
+        negated = F.flatten(F.transform(negators_at, lambda at: F.slice(words, at + 2, NEGATION_REACH)))
+        return F.concat(words, F.transform(negated, lambda word: F.concat(F.lit("not "), word)))
 
-        return let(
-            F.transform(words, lambda word: word.isin(*NEGATING_TOKENS)),
-            lambda negates: F.transform(words, lambda word, at: term(word, at, negates)),
-        )
-
-    terms = rows.withColumn("_terms", let(tokens(F.col("text")), marked))
-    counts = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=HASHED_FEATURES, binary=True).transform(terms)
-    return Normalizer(inputCol="_counts", outputCol="features").transform(counts).drop("_terms", "_counts")
+    terms = rows.withColumn("_terms", let(tokens(F.col("text")), with_negated))
+    hashing = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=HASHED_FEATURES, binary=True)
+    unit_length = Normalizer(inputCol="_counts", outputCol="features")
+    return unit_length.transform(hashing.transform(terms)).drop("_terms", "_counts")
 
 
 def _training_set(labelled: DataFrame, *prior_labels: float) -> DataFrame:
     """``label`` and ``features``. One wordless example per prior label lets a model fit however few rows there are."""
-    priors = constant_table(labelled.sparkSession, "label double, text string", *([label, ""] for label in prior_labels))
-    return materialize(with_features(labelled.unionByName(priors)).drop("text"), "training-set")
+    priors = constant_table(labelled.sparkSession, "label double", *([label] for label in prior_labels))
+    return with_features(labelled.unionByName(priors, allowMissingColumns=True)).drop("text")
 
 
 @dataclass(frozen=True)
@@ -75,12 +73,13 @@ def predict_stars(reviews: DataFrame, penalty: float = 1.0) -> StarPredictions:
         texts.where(has_plausible_stars() & ~is_held_out).select(stars.alias("label"), "text"),
         (MIN_STARS + MAX_STARS) / 2,
     )
-    count, mean = training.agg(F.count("*"), F.avg("label")).first()
-    regression = LinearRegression(regParam=penalty / count, standardization=False, solver="l-bfgs", maxIter=40)
+    with cached(training):
+        count, mean = training.agg(F.count("*"), F.avg("label")).first()
+        model = LinearRegression(regParam=penalty / count, standardization=False, maxIter=TRAINING_STEPS).fit(training)
     unseen = with_features(texts.where(stars.isNull() | (has_plausible_stars() & is_held_out)))
     within_scale = F.least(F.greatest("prediction", F.lit(MIN_STARS)), F.lit(MAX_STARS))
     predictions = materialize(
-        regression.fit(training).transform(unseen).select("review_id", stars, within_scale.alias("predicted_stars")),
+        model.transform(unseen).select("review_id", stars, within_scale.alias("predicted_stars")),
         "predicted-stars",
     )
     errors = predictions.agg(F.sqrt(F.avg((predicted - stars) ** 2)), F.sqrt(F.avg((mean - stars) ** 2))).first()
@@ -99,8 +98,9 @@ class ReviewClassifier:
         stars = F.col("stars")
         label = F.when(stars.between(4, 5), 1.0).when(stars.between(1, 2), 0.0)
         training = _training_set(reviews.select(label.alias("label"), "text").dropna(), 0.0, 1.0)
-        regression = LogisticRegression(regParam=penalty / training.count(), standardization=False, maxIter=40)
-        return cls(regression.fit(training))
+        with cached(training):
+            strength = penalty / training.count()
+            return cls(LogisticRegression(regParam=strength, standardization=False, maxIter=TRAINING_STEPS).fit(training))
 
     @classmethod
     def load(cls, path: str) -> ReviewClassifier:

@@ -8,15 +8,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.models.linear_systems import SparseMatrix, solve
+from starsift.models.linear_systems import solve
+from starsift.models.matrices import overlap_matrix, summed
 from starsift.operators.cleaning import has_plausible_stars
 from starsift.operators.keywords import StopWords, with_keywords
-from starsift.operators.skew import salted_join
 from starsift.workspace import materialize
 
 # MLlib holds the vocabulary and its coefficients in the memory of each process.
 MAX_MLLIB_KEYWORDS = 2_000_000
 
+# Valences are found to about this many stars.
+_ACCURACY = 1e-3
+
 # No keyword is empty, so the empty string can name the regression's constant.
 _CONSTANT = ""
 
@@ -32,11 +35,11 @@ def learn_word_valences(
 
     Stars are modelled as a constant plus the valences of a review's distinct keywords. The valences
     minimise the squared error plus ``penalty`` times their own squares. A vocabulary too large for
-    MLlib is solved for with joins instead.
+    MLlib stays distributed throughout.
     """
     examples = materialize(
         with_keywords(reviews.where(has_plausible_stars()).select("stars", "text").dropna(), stop_words).select(
-            F.monotonically_increasing_id().alias("example"), "stars", F.array_distinct("keywords").alias("keywords")
+            "stars", F.array_distinct("keywords").alias("keywords")
         ),
         "rated-keywords",
     )
@@ -55,7 +58,7 @@ def learn_word_valences(
         # MLlib averages the squared error and divides the penalty by the label's standard deviation.
         valences = _fit_with_mllib(examples, vocabulary, penalty * deviation / count)
     else:
-        valences = _fit_with_joins(examples.withColumn("stars", F.col("stars") - mean), min_reviews, penalty)
+        valences = _fit_distributed(examples.withColumn("stars", F.col("stars") - mean), min_reviews, penalty)
     return vocabulary.join(valences, "keyword")
 
 
@@ -74,27 +77,23 @@ def _fit_with_mllib(examples: DataFrame, vocabulary: DataFrame, reg_param: float
     return examples.sparkSession.createDataFrame(keywords.append_column("valence", pa.array(coefficients)))
 
 
-def _fit_with_joins(examples: DataFrame, min_reviews: int, penalty: float) -> DataFrame:
+def _fit_distributed(examples: DataFrame, min_reviews: int, penalty: float) -> DataFrame:
     """Solve the normal equations, with the constant as one more keyword that every review holds."""
-    key, count = F.col("key"), F.count("*")
-    members = examples.select("example", "stars", F.explode(F.array_append("keywords", _CONSTANT)).alias("key"))
-    diagonal = F.when(key == _CONSTANT, 0.0).otherwise(penalty)
+    members, count = F.array_append("keywords", _CONSTANT), F.count("*")
+    diagonal = F.when(F.col("key") == _CONSTANT, 0.0).otherwise(penalty)
     equations = materialize(
-        members.groupBy("key")
+        examples.select("stars", F.explode(members).alias("key"))
+        .groupBy("key")
         .agg(
             count.alias("reviews"),
             diagonal.alias("diagonal"),
             (count + diagonal).alias("scale"),
             F.sum("stars").alias("constant"),
-            F.lit(1e-4 * penalty).alias("tolerance"),
+            F.lit(_ACCURACY * penalty).alias("tolerance"),
         )
         .where(F.col("reviews") >= min_reviews),
         "equations",
     )
-    known = salted_join(members, equations.select("key", "reviews"), "key", size="reviews", scatter_by="example")
-    edges = ("source", "target", "weight")
-    with (
-        SparseMatrix(known.select(key, "example", F.lit(1.0)).toDF(*edges)) as to_reviews,
-        SparseMatrix(known.select("example", key, F.lit(1.0)).toDF(*edges)) as back,
-    ):
-        return solve(equations, lambda vector: back.terms(to_reviews.times(vector))).toDF("keyword", "valence")
+    with overlap_matrix(examples, members, F.lit(1)) as shared_reviews:
+        solution = solve(equations, lambda vector: summed(shared_reviews(vector)).join(equations, "key", "left_semi"))
+    return solution.toDF("keyword", "valence")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
 from starsift.functions.text import BAD_WORDS, GOOD_WORDS
-from starsift.models.linear_systems import SparseMatrix, solve
+from starsift.models.linear_systems import solve
+from starsift.models.matrices import overlap_matrix, sparse_matrix, summed
 from starsift.operators.keywords import StopWords, with_keywords
 from starsift.workspace import materialize
 
@@ -32,17 +33,20 @@ def central_keywords(
     )
     both_ways = links.union(links.select("target", "source", "weight"))
     link_weight = F.col("link_weight")
-    keywords = both_ways.groupBy(F.col("source").alias("key")).agg(F.sum("weight").alias("link_weight"))
+    keywords = materialize(
+        both_ways.groupBy(F.col("source").alias("key")).agg(F.sum("weight").alias("link_weight")), "keywords"
+    )
+    rough_centrality = F.greatest(link_weight / F.lit(keywords.agg(F.avg(link_weight)).first()[0]), F.lit(1))
     equations = keywords.withColumns(
         {
             "diagonal": link_weight,
             "scale": link_weight,
             "constant": F.lit(1 - damping),
-            "tolerance": F.lit(accuracy * (1 - damping)),
+            "tolerance": accuracy * (1 - damping) * rough_centrality,
         }
     )
-    with SparseMatrix(both_ways.withColumn("weight", -damping * F.col("weight"))) as matrix:
-        per_weight = solve(equations, matrix.terms)
+    with sparse_matrix(both_ways, "source", "target", -damping * F.col("weight")) as from_neighbours:
+        per_weight = solve(equations, from_neighbours)
     return keywords.join(per_weight, "key").select(
         F.col("key").alias("keyword"), link_weight, (link_weight * F.col("solution")).alias("centrality")
     )
@@ -63,47 +67,35 @@ def spread_word_polarity(
     """Every keyword's polarity from 0 (bad) to 1 (good), spread from the seed words to within ``accuracy``.
 
     A review's polarity is the mean of its distinct keywords'. A keyword other than a seed lies
-    ``spread`` of the way from 0.5 to the mean polarity of its reviews. Polarity flows through the
-    reviews, so pairs of keywords are never formed.
+    ``spread`` of the way from 0.5 to the mean polarity of its reviews.
     """
+    members = F.col("keywords")
     keyword_sets = materialize(
-        with_keywords(reviews.select("text"), stop_words)
-        .groupBy(F.sort_array(F.array_distinct("keywords")).alias("keywords"))
-        .agg(F.count("*").alias("copies"))
-        .withColumn("set_id", F.monotonically_increasing_id()),
+        with_keywords(reviews.select("text"), stop_words).select(F.array_distinct(members).alias("keywords")),
         "keyword-sets",
-    )
-    members = keyword_sets.select(
-        "set_id", "copies", (F.col("copies") / F.size("keywords")).alias("share"), F.explode("keywords").alias("key")
+    ).where(F.size(members) > 0)
+    keywords = materialize(
+        keyword_sets.select(F.explode(members).alias("key")).groupBy("key").agg(F.count("*").alias("review_count")),
+        "keywords",
     )
     key, review_count = F.col("key"), F.col("review_count")
-    # Unknowns are distances from 0.5, so keywords that no seed reaches stay exactly there.
+    # The unknowns are distances from 0.5, so keywords that no seed reaches stay exactly there.
     seed_lean = F.when(key.isin(*good), 0.5).when(key.isin(*bad), -0.5)
-    keywords = materialize(members.groupBy("key").agg(F.sum("copies").alias("review_count")), "keywords")
-    edges = ("source", "target", "weight")
-    free_members = members.where(seed_lean.isNull())
-    with (
-        SparseMatrix(members.select(key, "set_id", F.lit(1.0)).toDF(*edges)) as to_reviews,
-        SparseMatrix(free_members.select("set_id", key, -spread * F.col("share")).toDF(*edges)) as back,
-    ):
-        seeds = keywords.select(key, (-seed_lean).alias("value")).dropna()
-        pull = back.times(to_reviews.times(seeds))
-        equations = (
-            keywords.where(seed_lean.isNull())
-            .join(pull, "key", "left")
-            .withColumns(
-                {
-                    "diagonal": review_count,
-                    "scale": review_count,
-                    "constant": F.coalesce("value", F.lit(0.0)),
-                    "tolerance": accuracy * (1 - spread) * review_count,
-                }
-            )
+    is_seed = seed_lean.isNotNull()
+    with overlap_matrix(keyword_sets, members, -spread / F.size(members)) as through_reviews:
+        pull_of_seeds = summed(through_reviews(keywords.where(is_seed).select(key, (-seed_lean).alias("value"))))
+        equations = keywords.join(pull_of_seeds, "key").withColumns(
+            {
+                "diagonal": review_count,
+                "scale": review_count,
+                "constant": F.col("value"),
+                "tolerance": accuracy * (1 - spread) * review_count,
+            }
         )
-        leans = solve(equations, lambda vector: back.terms(to_reviews.times(vector)))
+        leans = solve(equations.where(~is_seed), lambda vector: through_reviews(vector).where(~is_seed))
     return keywords.join(leans, "key", "left").select(
         key.alias("keyword"),
         review_count,
-        seed_lean.isNotNull().alias("is_seed"),
+        is_seed.alias("is_seed"),
         (0.5 + F.coalesce(seed_lean, F.col("solution"))).alias("polarity"),
     )

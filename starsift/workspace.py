@@ -44,6 +44,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint_partitioned(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``rows`` that remembers their partitioning, so that a later join need not move them.
+
+    Adaptive execution hides the partitioning, and is switched off while the checkpoint is made.
+    """
+    spark, adaptive = rows.sparkSession, "spark.sql.adaptive.enabled"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints").path)
+    before = spark.conf.get(adaptive)
+    spark.conf.set(adaptive, False)
+    try:
+        return rows.checkpoint()
+    finally:
+        spark.conf.set(adaptive, before)
+
+
 def constant_table(spark: SparkSession, schema: StructType | str, *rows: Sequence[Any]) -> DataFrame:
     """A few literal ``rows``, or none. Unlike ``createDataFrame`` this needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
