@@ -134,7 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     source.add_argument("--format", help="a streaming connector to read instead")
     command.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="a connector option")
     command.add_argument("--payload-column", default="data", help="the connector's column with the JSON bytes")
-    command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '10 seconds'; default: catch up and stop")
+    command.add_argument("--every", help="trigger interval such as '10 seconds'; without it, catch up and stop")
 
     add(export, "store", "exports")
     add(report, "exports", "output")

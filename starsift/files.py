@@ -11,6 +11,7 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -22,11 +23,12 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def names(self) -> list[str]:
-        """Sorted names of the folder's entries; none if the folder is missing."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names in this folder that match the glob ``pattern``; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        matches = self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in matches)
 
     def read_text(self) -> str:
         """The content of a small file; empty if the file is missing."""
@@ -46,6 +48,15 @@ class Location:
         finally:
             stream.close()
 
+    def replace_text(self, text: str) -> None:
+        """`write_text` in one step: after a crash the file has either its old content or the new one."""
+        draft = Location(self._spark, f"{self._path}.next")
+        draft.write_text(text)
+        overwrite = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 1)
+        overwrite[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(draft._path, self._path, overwrite)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

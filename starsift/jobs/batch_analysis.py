@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.files import Location
-from starsift.functions.text import is_present
 from starsift.functions.times import review_year
 from starsift.operators.cleaning import fill_defaults, keep_valid
 from starsift.operators.keyed_results import keyed_items, name_missing_business
@@ -38,6 +38,8 @@ FOLDERS = {
     "temporal_trends": "temporal_trends",
 }
 
+_USED_FIELDS = ("business_id", "stars", "text", "date")
+
 
 @dataclass(frozen=True)
 class BatchRun:
@@ -47,6 +49,12 @@ class BatchRun:
     counts: dict[str, int]
 
 
+def analyse_reviews(reviews: DataFrame, lexicon: Lexicon, stop_words: StopWords) -> BatchRun:
+    """The four analyses of ``reviews``, ready to be keyed: a null business id counts as the id "None"."""
+    totals, keywords = _summarize(name_missing_business(reviews), lexicon, stop_words)
+    return BatchRun(_results(totals, totals, keywords), {"records": _record_count(totals)})
+
+
 def run_batch_analysis(
     spark: SparkSession, input_path: str, output_path: str, store_path: str, lexicon: Lexicon, stop_words: StopWords
 ) -> BatchRun:
@@ -54,13 +62,11 @@ def run_batch_analysis(
 
     The job is lenient: a malformed line counts as a review of nulls, and null stars are ignored.
     """
-    totals, keywords = _summarize(name_missing_business(read_reviews(spark, input_path)), lexicon, stop_words)
-    results = _results(totals, totals, keywords)
-    counts = {"records": _count_input(totals)["records"]}
-    _write_results(spark, results, output_path, header=False)
-    ResultStore(spark, store_path).put(keyed_items(results))
-    logger.info("analysed %s: %s", input_path, counts)
-    return BatchRun(results, counts)
+    run = analyse_reviews(read_reviews(spark, input_path, _USED_FIELDS), lexicon, stop_words)
+    upsert = partial(ResultStore(spark, store_path).put, keyed_items(run.results))
+    run_together(spark, upsert, *_csv_writes(run.results, output_path, header=False))
+    logger.info("analysed %s: %s", input_path, run.counts)
+    return run
 
 
 def run_validated_analysis(
@@ -76,8 +82,12 @@ def run_validated_analysis(
     write_lines(malformed, quarantine)
     totals, keywords = _summarize(fill_defaults(reviews), lexicon, stop_words)
     results = _results(keep_valid(totals), totals.where(F.col("year").isNotNull()), keywords)
-    counts = {**_count_input(totals), "invalid_records": read_lines(spark, quarantine).count()}
-    _write_results(spark, results, output_path, header=True)
+    counts = {
+        "records": _record_count(totals),
+        "invalid_records": read_lines(spark, quarantine).count(),
+        "businesses": results["avg_rating"].count(),
+    }
+    run_together(spark, *_csv_writes(results, output_path, header=True))
     Location(spark, f"{output_path}/summary.json").write_text(json.dumps(counts))
     logger.info("analysed %s: %s", input_path, counts)
     return BatchRun(results, counts)
@@ -87,7 +97,7 @@ def _summarize(reviews: DataFrame, lexicon: Lexicon, stop_words: StopWords) -> l
     """The totals per business and year, and the top keywords, both as written tables."""
 
     def totals() -> DataFrame:
-        scored = with_sentiment(reviews.select("business_id", "stars", "text", "date"), lexicon)
+        scored = with_sentiment(reviews.select(*_USED_FIELDS), lexicon)
         by_year = scored.groupBy("business_id", review_year(F.col("date")).alias("year"))
         return materialize(by_year.agg(*star_totals(), *sentiment_totals()), "yearly-totals")
 
@@ -107,15 +117,9 @@ def _results(business_totals: DataFrame, yearly_totals: DataFrame, keywords: Dat
     }
 
 
-def _count_input(totals: DataFrame) -> dict[str, int]:
-    counts = totals.agg(
-        F.coalesce(F.sum("review_count"), F.lit(0)).alias("records"),
-        F.count_distinct(F.when(is_present("business_id"), F.col("business_id"))).alias("businesses"),
-    )
-    return counts.first().asDict()
+def _record_count(totals: DataFrame) -> int:
+    return totals.agg(F.sum("review_count")).first()[0] or 0
 
 
-def _write_results(spark: SparkSession, results: dict[str, DataFrame], output_path: str, header: bool) -> None:
-    run_together(
-        spark, *(partial(write_csv, rows, f"{output_path}/{FOLDERS[name]}", header) for name, rows in results.items())
-    )
+def _csv_writes(results: dict[str, DataFrame], output_path: str, header: bool) -> list[Callable[[], None]]:
+    return [partial(write_csv, rows, f"{output_path}/{FOLDERS[name]}", header) for name, rows in results.items()]

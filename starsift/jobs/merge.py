@@ -24,21 +24,21 @@ class ReviewTable:
         self._table = KeyedTable(spark, path, REVIEW_SCHEMA, ["review_id"])
 
     def load_history(self, reviews: DataFrame, quarantine_path: str) -> None:
-        """Start the table afresh from typed ``reviews``. Rows without an id go to the quarantine."""
+        """Start the table afresh from typed ``reviews``. Rows without an id are added to the quarantine."""
         has_id = is_present("review_id")
         timed = reviews.where(has_id).withColumn("review_time", _written_at())
         run_together(
             self._table.spark,
             lambda: self._table.replace(latest(timed, ["review_id"], ["review_time", *_TIE_BREAKERS])),
-            lambda: reviews.where(~has_id).write.mode("overwrite").parquet(quarantine_path),
+            lambda: reviews.where(~has_id).write.mode("append").parquet(quarantine_path),
         )
 
     def merge_dump(self, lines: DataFrame, quarantine_path: str) -> DataFrame:
         """Upsert the versions in ``lines`` that are at least as new as the stored ones.
 
         Between lines of the same time the later line wins. Malformed lines and lines without an id
-        go to the quarantine. Returns each written ``review_id`` with its ``outcome``, which is
-        ``inserted`` or ``replaced``.
+        are added to the quarantine. Returns each written ``review_id`` with its ``outcome``, which
+        is ``inserted`` or ``replaced``.
         """
         has_id, status = is_present("review_id"), F.col("status")
         parsed = classify_lines(lines)
@@ -55,7 +55,7 @@ class ReviewTable:
         changes, _ = run_together(
             self._table.spark,
             lambda: materialize(winners, "review-changes"),
-            lambda: rejected.write.mode("overwrite").parquet(quarantine_path),
+            lambda: rejected.write.mode("append").parquet(quarantine_path),
         )
         self._table.upsert(changes)
         return changes.select("review_id", "outcome")

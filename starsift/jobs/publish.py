@@ -64,7 +64,7 @@ class Publisher:
             outcomes = deliver(to_records(wave), self._receiver, self._policy)
             outcomes.write.mode("overwrite").parquet(f"{self._path}/outcomes/wave_{progress.waves_done}")
             progress = Progress(progress.waves_done + 1, last_line_no)
-            self._progress_file.write_text(json.dumps(asdict(progress)))
+            self._progress_file.replace_text(json.dumps(asdict(progress)))
             logger.info("published up to line %d", last_line_no)
             if on_progress:
                 on_progress(progress)
@@ -73,7 +73,7 @@ class Publisher:
             lambda: self._set_aside("quarantine", "oversize", "malformed"),
             lambda: self._set_aside("undelivered", "undelivered"),
         )
-        self._progress_file.write_text("")
+        self._progress_file.replace_text("")
 
     def progress(self) -> Progress:
         """The saved progress of an unfinished run; no progress at all if there is none."""

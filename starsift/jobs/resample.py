@@ -30,7 +30,7 @@ class ResampleRun:
 def resample_dump(
     lines: DataFrame, output_path: str, budgets: Budgets | Callable[[int], Budgets], seed: int = 0
 ) -> ResampleRun:
-    """Replace ``output_path`` by one JSON-lines folder ``sample=<name>`` per named byte budget.
+    """Write or replace one JSON-lines folder ``sample=<name>`` per named byte budget.
 
     ``budgets`` may be a function of the input's size in bytes. The line that crosses a budget is
     kept, so each dump is at least as large as asked for. An empty input is refused.
@@ -41,7 +41,7 @@ def resample_dump(
         draws.join(lines.select("line_no", dump_line().alias("value")), "line_no")
         .select("sample", "value")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sample")
         .text(output_path, lineSep="\n")
     )

@@ -100,7 +100,8 @@ class ReviewClassifier:
         training = _training_set(reviews.select(label.alias("label"), "text").dropna(), 0.0, 1.0)
         with cached(training):
             strength = penalty / training.count()
-            return cls(LogisticRegression(regParam=strength, standardization=False, maxIter=TRAINING_STEPS).fit(training))
+            regression = LogisticRegression(regParam=strength, standardization=False, maxIter=TRAINING_STEPS)
+            return cls(regression.fit(training))
 
     @classmethod
     def load(cls, path: str) -> ReviewClassifier:
@@ -112,9 +113,8 @@ class ReviewClassifier:
 
     def classify(self, reviews: DataFrame) -> DataFrame:
         """Add ``p_good``, which is null for null text, and ``review_class``. This works on streams too."""
-        p_good = F.when(F.col("text").isNotNull(), vector_to_array(F.col("probability"))[1])
-        scored = self.model.transform(with_features(reviews)).select(*reviews.columns, p_good.alias("p_good"))
-        return scored.withColumn(
-            "review_class",
-            F.when(F.col("p_good") < NEUTRAL_FROM, "bad").when(F.col("p_good") >= POSITIVE_FROM, "good").otherwise("neutral"),
-        )
+        probability = F.when(F.col("text").isNotNull(), vector_to_array(F.col("probability"))[1])
+        scored = self.model.transform(with_features(reviews)).select(*reviews.columns, probability.alias("p_good"))
+        p_good = F.col("p_good")
+        verdict = F.when(p_good < NEUTRAL_FROM, "bad").when(p_good >= POSITIVE_FROM, "good").otherwise("neutral")
+        return scored.withColumn("review_class", verdict)

@@ -38,10 +38,8 @@ def review_topics(
     Keywords in more than ``max_review_share`` of the reviews belong to no theme and are ignored.
     There are no rows if no two reviews share a keyword.
     """
-    documents = materialize(
-        with_keywords(reviews, stop_words).select("business_id", "stars", F.array_distinct("keywords").alias("keywords")),
-        "review-keywords",
-    )
+    distinct = F.array_distinct("keywords").alias("keywords")
+    documents = materialize(with_keywords(reviews, stop_words).select("business_id", "stars", distinct), "documents")
     count = documents.count()
     vocabulary = _vocabulary(documents, max_reviews=max(max_review_share * count, KEYWORDS_PER_TOPIC))
     if not vocabulary:
@@ -74,8 +72,9 @@ def _vocabulary(documents: DataFrame, max_reviews: float) -> list[str]:
 
 def _mixes(assigned: DataFrame, labels: list[str]) -> DataFrame:
     weight, stars = F.col("weight"), F.col("stars")
+    per_topic = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
     totals = materialize(
-        assigned.select("business_id", stars, F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight"))
+        assigned.select("business_id", stars, per_topic)
         .groupBy("business_id", "topic")
         .agg(
             *added_up("weight"),

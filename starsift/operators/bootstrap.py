@@ -26,7 +26,10 @@ def rating_confidence_intervals(
     """
     rated = keep_valid(reviews).where(F.col("stars").isNotNull())
     levels = rated.groupBy("business_id", F.rint(F.asinh("stars") * _LEVELS_PER_UNIT).alias("level")).agg(
-        *star_totals(), F.var_pop("stars").alias("variance"), F.min("stars").alias("least"), F.max("stars").alias("most")
+        *star_totals(),
+        F.var_pop("stars").alias("variance"),
+        F.min("stars").alias("least"),
+        F.max("stars").alias("most"),
     )
     variance = F.when(F.col("least") < F.col("most"), F.col("variance")).otherwise(0.0)
     level = F.struct("level", "rated", mean_stars().alias("mean"), variance.alias("variance"))

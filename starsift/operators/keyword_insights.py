@@ -10,7 +10,13 @@ from starsift.functions.text import is_present, review_class, sentences, tokens
 from starsift.functions.times import review_year
 from starsift.operators.classes import class_totals, opinionated
 from starsift.operators.cleaning import keep_valid
-from starsift.operators.keywords import StopWords, explode_keywords, keyword_counts_per, most_frequent_first
+from starsift.operators.keywords import (
+    StopWords,
+    explode_keywords,
+    keyword_counts,
+    keyword_counts_per,
+    most_frequent_first,
+)
 from starsift.operators.ranking import top_per_group
 from starsift.operators.ratings import added_up, pooled_stars, star_totals
 from starsift.operators.sentiment import Lexicon, with_sentiment
@@ -21,7 +27,8 @@ from starsift.workspace import materialize
 def top_keywords_by_class(reviews: DataFrame, stop_words: StopWords, k: int = 5) -> DataFrame:
     """Each business's ``k`` most frequent keywords in its good reviews and in its bad ones."""
     groups = ["business_id", "review_class"]
-    return top_per_group(keyword_counts_per(opinionated(reviews), stop_words, *groups), groups, k, most_frequent_first())
+    counts = keyword_counts_per(opinionated(reviews), stop_words, *groups)
+    return top_per_group(counts, groups, k, most_frequent_first())
 
 
 def keyword_ratings(reviews: DataFrame, stop_words: StopWords) -> DataFrame:
@@ -48,7 +55,7 @@ def rising_keywords(reviews: DataFrame, stop_words: StopWords, k: int = 10, smoo
     """
     year = F.col("year")
     dated = reviews.withColumn("year", review_year(F.col("date"))).where(year.isNotNull())
-    counts = materialize(keyword_counts_per(dated, stop_words, "year"), "yearly-keywords")
+    counts = materialize(keyword_counts(dated, stop_words, "year"), "yearly-keywords")
     by_year = Window.partitionBy("keyword").orderBy("year")
     previous = F.when(F.lag(year).over(by_year) == year - 1, F.lag("occurrences").over(by_year)).otherwise(0)
     # Years have four digits, which bounds the broadcast.
@@ -126,7 +133,8 @@ def complaints_and_praises(reviews: DataFrame, lexicon: Lexicon, stop_words: Sto
     )
     # Blanking neutral sentences drops them without a filter, which would compute the score a second time.
     opinions = scored.withColumn("text", F.when(score != 0, F.col("text")))
-    subjects = explode_keywords(opinions, stop_words.plus(lexicon.listed_words), "business_id", "sentiment", distinct=True)
+    no_subjects = stop_words.plus(lexicon.listed_words)
+    subjects = explode_keywords(opinions, no_subjects, "business_id", "sentiment", distinct=True)
     return subjects.groupBy("business_id", F.col("keyword").alias("subject")).agg(
         F.count_if(score > 0).alias("praises"), F.count_if(score < 0).alias("complaints")
     )

@@ -61,20 +61,21 @@ def explode_keywords(
     return stop_words.exclude(exploded, "keyword").where(~F.col("keyword").contains("_"))
 
 
-def keyword_counts(reviews: DataFrame, stop_words: StopWords | None) -> DataFrame:
-    """The occurrences of every keyword.
+def keyword_counts(reviews: DataFrame, stop_words: StopWords | None, *groups: str) -> DataFrame:
+    """The occurrences of every keyword, overall or in a few large ``groups`` such as years.
 
     Splitting at spaces is far cheaper than lower-casing and tokenizing, and no token spans a
     space. So the pieces are counted first, and only the distinct ones are tokenized.
     """
-    pieces = reviews.select(F.explode(F.split("text", " ")).alias("text")).groupBy("text").count()
-    return explode_keywords(pieces, stop_words, "count").groupBy("keyword").agg(F.sum("count").alias("occurrences"))
+    pieces = reviews.select(*groups, F.explode(F.split("text", " ")).alias("text")).groupBy(*groups, "text").count()
+    occurrences = explode_keywords(pieces, stop_words, *groups, "count")
+    return occurrences.groupBy(*groups, "keyword").agg(F.sum("count").alias("occurrences"))
 
 
-def keyword_counts_per(reviews: DataFrame, stop_words: StopWords | None, *groups: Column | str) -> DataFrame:
-    """The occurrences of every keyword in each group. It is one aggregation, so it also runs on streams."""
+def keyword_counts_per(reviews: DataFrame, stop_words: StopWords | None, *groups: str) -> DataFrame:
+    """`keyword_counts` for many small groups, within which pieces repeat too seldom to be worth counting first."""
     occurrences = explode_keywords(reviews, stop_words, *groups)
-    return occurrences.groupBy(*occurrences.columns).agg(F.count("*").alias("occurrences"))
+    return occurrences.groupBy(*groups, "keyword").agg(F.count("*").alias("occurrences"))
 
 
 def top_keywords(reviews: DataFrame, stop_words: StopWords | None, k: int = 10) -> DataFrame:

@@ -72,7 +72,8 @@ class LinePool:
             for name, draws in planned.items()
         )
         slot = F.pmod(F.xxhash64(F.lit(seed), "sample", "draw_no"), F.lit(self.count)) + 1
-        return reduce(DataFrame.unionByName, numbers).withColumn("slot", slot).join(self._candidates, "slot").drop("slot")
+        draws = reduce(DataFrame.unionByName, numbers).withColumn("slot", slot)
+        return draws.join(self._candidates, "slot").drop("slot")
 
 
 def _with_bytes_before(draws: DataFrame, block_size: int) -> DataFrame:

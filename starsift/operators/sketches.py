@@ -1,4 +1,7 @@
-"""Estimates in bounded memory: distinct counts, frequent keywords and quantiles."""
+"""Estimates in bounded memory: distinct counts, frequent keywords and quantiles.
+
+Every task makes a sketch. They are merged in two levels, so that no task receives all of them.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +14,19 @@ from pyspark.sql import functions as F
 from starsift.functions.text import is_present
 from starsift.functions.times import review_year
 from starsift.operators.keywords import StopWords, explode_keywords
-from starsift.operators.ratings import business_ratings
+from starsift.operators.ratings import added_up, business_ratings
 from starsift.operators.sentiment import Lexicon, with_sentiment
 from starsift.operators.trends import yearly_ratings
 from starsift.workspace import constant_table
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+_MERGE_LANES = 512
+
+
+def _lane() -> Column:
+    return (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+
 
 def distinct_sketch(name: str, precision: int) -> Column:
     """A HyperLogLog sketch with ``2 ** precision`` registers of the column's non-empty values."""
@@ -37,14 +46,14 @@ def approx_distinct_totals(reviews: DataFrame, stop_words: StopWords, precision:
     """
     year = review_year(F.col("date")).alias("year")
     sketches = ("businesses", "reviewers", "keywords")
-    of_ids = reviews.groupBy(year).agg(
+    of_ids = reviews.groupBy(year, _lane()).agg(
         F.count("*").alias("review_count"),
         distinct_sketch("business_id", precision).alias("businesses"),
         distinct_sketch("user_id", precision).alias("reviewers"),
     )
     of_words = (
         explode_keywords(reviews, stop_words, year)
-        .groupBy("year")
+        .groupBy("year", _lane())
         .agg(distinct_sketch("keyword", precision).alias("keywords"))
     )
     scoped = (
@@ -69,33 +78,46 @@ def approx_frequent_keywords(reviews: DataFrame, stop_words: StopWords, support:
     Estimates are off by less than a quarter of ``support``. So reporting from three quarters of
     it misses no frequent keyword, and admits none with under half of it.
     """
-    # The sketch's error is at most 2.625 occurrences per tracked item.
-    tracked = math.ceil(2.625 / (support / 4))
-    heaviest = F.call_function("approx_top_k", F.col("keyword"), F.lit(math.ceil(2 / support)), F.lit(tracked))
+    # The sketch's error is at most 2.625 times the total, divided by the number of tracked items.
+    tracked = F.lit(math.ceil(2.625 / (support / 4)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("keyword"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    heaviest = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / support)))
     return (
         explode_keywords(reviews, stop_words)
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("total_occurrences"))
+        .groupBy(_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("occurrences"))
+        # Without a grouping key Spark would also combine the sketches of empty partitions, and fail.
+        .groupBy(F.lit("all"))
+        .agg(heaviest.alias("heaviest"), F.sum("occurrences").alias("total_occurrences"))
         .select(F.inline("heaviest").alias("keyword", "estimate"), "total_occurrences")
         .where(F.col("estimate") >= 0.75 * support * F.col("total_occurrences"))
     )
 
 
 def approx_result_quantiles(
-    reviews: DataFrame, lexicon: Lexicon, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 10_000
+    reviews: DataFrame, lexicon: Lexicon, percentiles: Sequence[int] = PERCENTILES, sketch_size: int = 8192
 ) -> DataFrame:
-    """Percentiles of business ratings, yearly ratings and review sentiment, within ``1 / accuracy`` in rank."""
+    """Percentiles of business ratings, yearly ratings and review sentiment, from KLL sketches.
+
+    Each value occurs in its series, at a rank within about ``3 / sketch_size`` of the one asked for.
+    """
 
-    def summary(series: str, rows: DataFrame, column: str) -> DataFrame:
-        return rows.agg(
-            F.lit(series).alias("series"),
+    def series(name: str, rows: DataFrame, column: str) -> DataFrame:
+        return rows.groupBy(_lane()).agg(
+            F.lit(name).alias("series"),
             F.count(column).alias("value_count"),
-            F.percentile_approx(column, [percentile / 100 for percentile in percentiles], accuracy).alias("values"),
+            F.kll_sketch_agg_double(column, sketch_size).alias("sketch"),
         )
 
+    values = F.kll_sketch_get_quantile_double("sketch", F.lit([percentile / 100 for percentile in percentiles]))
     return (
-        summary("avg_rating", business_ratings(reviews), "avg_rating")
-        .unionByName(summary("temporal_trends", yearly_ratings(reviews), "avg_rating"))
-        .unionByName(summary("review_sentiment", with_sentiment(reviews.select("text"), lexicon), "sentiment"))
-        .select("series", "value_count", F.posexplode("values").alias("place", "value"))
+        series("avg_rating", business_ratings(reviews), "avg_rating")
+        .unionByName(series("temporal_trends", yearly_ratings(reviews), "avg_rating"))
+        .unionByName(series("review_sentiment", with_sentiment(reviews.select("text"), lexicon), "sentiment"))
+        .where(F.col("value_count") > 0)
+        .groupBy("series")
+        .agg(*added_up("value_count"), F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+        .select("series", "value_count", F.posexplode(values).alias("place", "value"))
         .select("series", F.get(F.lit(list(percentiles)), F.col("place")).alias("percentile"), "value_count", "value")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starsift.functions.text import is_present
 from starsift.functions.times import review_time, review_year, utc_day
 from starsift.operators.ranking import top_per_group
-from starsift.operators.ratings import mean_stars, pooled_stars, star_totals
+from starsift.operators.ratings import mean_stars, star_totals
 
 # Slopes smaller than this are rounding noise.
 FLAT_SLOPE = 1e-9
@@ -89,14 +89,13 @@ def best_rated_businesses(reviews: DataFrame, k: int = 10, prior_reviews: int =
     that a single five-star review does not win.
     """
     totals = _yearly_totals(reviews)
+    year_totals = totals.groupBy("year").agg(F.sum("rated").alias("all_rated"), F.sum("star_sum").alias("all_stars"))
+    rated, all_rated = F.col("rated"), F.col("all_rated").cast("double")
+    # With a single division, scores that are equal on paper are equal as doubles too.
+    score = (F.col("star_sum") * all_rated + prior_reviews * F.col("all_stars")) / ((rated + prior_reviews) * all_rated)
     # Years have four digits, which bounds the broadcast.
-    year_means = F.broadcast(totals.groupBy("year").agg(pooled_stars().alias("year_mean")))
-    scored = totals.join(year_means, "year").select(
-        "year",
-        "business_id",
-        F.col("rated").alias("review_count"),
-        mean_stars().alias("avg_rating"),
-        ((F.col("star_sum") + prior_reviews * F.col("year_mean")) / (F.col("rated") + prior_reviews)).alias("score"),
+    scored = totals.join(F.broadcast(year_totals), "year").select(
+        "year", "business_id", rated.alias("review_count"), mean_stars().alias("avg_rating"), score.alias("score")
     )
     return top_per_group(scored, ["year"], k, [F.desc("score"), F.desc("review_count"), "business_id"])
 

@@ -6,18 +6,18 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.ranking import top_per_group
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in ``order``, with nulls least.
 
-    As an aggregation, this reduces a much-written key to one row per task before the shuffle.
+    Each task passes on only its own best row of a key, so a much-written key is no burden.
     """
-    others = [column for column in rows.columns if column not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
-    return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(rows.columns)
+    return top_per_group(rows, keys, 1, [F.desc_nulls_last(column) for column in order]).select(rows.columns)
 
 
 def latest_within_tasks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_result_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of ratings and sentiment, to judge where a value stands."""
+    """Percentiles of ratings and sentiment, to tell where a value stands."""
     data = DataFolder(spark, data_dir)
     return sketches.approx_result_quantiles(data.review_texts(), data.lexicon())
 

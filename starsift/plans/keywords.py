@@ -25,6 +25,15 @@ FROM (SELECT *, {sql.TOKENS} AS words, (SELECT coalesce(list(word), []) FROM sto
 """
 
 
+def keyword_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per occurrence of a keyword, with its review's business and date, for groupings of your own."""
+    data = DataFolder(spark, data_dir)
+    return keywords.explode_keywords(data.review_texts(), data.stop_words(), "business_id", "date")
+
+
+KEYWORD_OCCURRENCES_SQL = f"SELECT business_id, date, keyword FROM {sql.keywords_of('reviews')}"
+
+
 def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences of every keyword."""
     data = DataFolder(spark, data_dir)
@@ -136,7 +145,8 @@ DISTINCTIVE_KEYWORDS_SQL = f"""
 WITH counts AS (
     SELECT business_id, keyword, count(*) AS occurrences, count(*) OVER (PARTITION BY keyword) AS businesses
     FROM {sql.keywords_of(sql.NAMED_REVIEWS)} GROUP BY business_id, keyword)
-SELECT business_id, row_number() OVER (PARTITION BY business_id ORDER BY round(score, 9) DESC, keyword)::INT AS position,
+SELECT business_id,
+    row_number() OVER (PARTITION BY business_id ORDER BY round(score, 9) DESC, keyword)::INT AS position,
     keyword, occurrences, businesses, score
 FROM (SELECT *, occurrences * ln((SELECT count(DISTINCT business_id) FROM counts) / businesses) AS score FROM counts)
 QUALIFY position <= 5

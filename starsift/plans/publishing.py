@@ -36,6 +36,17 @@ _PUBLISHED_LINES = f"""(
 PUBLISH_REVIEW_LINES_SQL = f"SELECT line_no, status, partition_key, payload_bytes FROM {_PUBLISHED_LINES}"
 
 
+def keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of publishing: the key and the payload of every record that would be sent."""
+    fit = records.to_records(DataFolder(spark, data_dir).review_lines()).where(F.col("defect").isNull())
+    return fit.select("line_no", "partition_key", F.col("data").cast("string").alias("payload"))
+
+
+KEYED_RECORDS_SQL = f"""
+SELECT line_no, partition_key, {sql.stripped("value")} AS payload FROM {_PUBLISHED_LINES} WHERE status = 'sent'
+"""
+
+
 def publish_then_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dump, read the delivered records as a stream, and total them per business."""
     return publish_and_consume(DataFolder(spark, data_dir).review_lines(), scratch_folder(spark, "end-to-end").path)

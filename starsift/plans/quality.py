@@ -100,7 +100,8 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLEAN_REVIEWS_SQL = f"""
-SELECT review_id, user_id, business_id, coalesce(stars, 0) AS stars, useful, funny, cool, coalesce(text, '') AS text, date
+SELECT review_id, user_id, business_id, coalesce(stars, 0) AS stars, useful, funny, cool,
+    coalesce(text, '') AS text, date
 FROM {sql.timed(sql.NAMED_REVIEWS)} WHERE review_time IS NOT NULL
 """
 

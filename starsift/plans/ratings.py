@@ -117,7 +117,7 @@ REVIEWER_PROFILES_SQL = f"""
 WITH rated AS (SELECT * FROM {sql.NAMED_REVIEWS} WHERE stars IS NOT NULL AND user_id <> '')
 SELECT user_id, count(*) AS review_count, count(DISTINCT business_id) AS businesses, avg(stars) AS avg_rating,
     sum(greatest(useful, 0))::BIGINT AS useful_votes,
-    avg((SELECT avg(peer.stars) FROM rated peer WHERE peer.business_id = own.business_id AND peer.user_id <> own.user_id))
+    avg((SELECT avg(stars) FROM rated peer WHERE peer.business_id = own.business_id AND peer.user_id <> own.user_id))
         AS peer_rating
 FROM rated own
 GROUP BY user_id
@@ -129,7 +129,7 @@ def incremental_rating_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     table = YearlyRatingTable(spark, scratch_folder(spark, "yearly-ratings").path)
     table.add(data.reviews(), load="history")
-    table.add(parse_lines(data.review_lines()), load="dump")
+    table.add(parse_lines(data.review_lines(), ["business_id", "stars", "date"]), load="dump")
     return table.read()
 
 

@@ -72,7 +72,8 @@ def keyword_ranking_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEYWORD_RANKING_REPORT_SQL = f"""
-SELECT row_number() OVER (ORDER BY value DESC NULLS LAST, key NULLS LAST) AS position, key AS keyword, value AS frequency
+SELECT row_number() OVER (ORDER BY value DESC NULLS LAST, key NULLS LAST) AS position,
+    key AS keyword, value AS frequency
 FROM {_exported("keywords")}
 """
 
@@ -83,7 +84,8 @@ def rating_histograms_from_reviews(spark: SparkSession, data_dir: str) -> DataFr
 
 
 RATING_HISTOGRAMS_FROM_REVIEWS_SQL = f"""
-SELECT 'avg_rating' AS analysis_type, * FROM {sql.histogram(f"(SELECT avg_rating AS value FROM ({BUSINESS_RATINGS_SQL}))")}
+SELECT 'avg_rating' AS analysis_type, *
+FROM {sql.histogram(f"(SELECT avg_rating AS value FROM ({BUSINESS_RATINGS_SQL}))")}
 UNION ALL
 SELECT 'temporal_trends', * FROM {sql.histogram(f"(SELECT avg_rating AS value FROM ({YEARLY_RATINGS_SQL}))")}
 """

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.jobs.batch_analysis import run_batch_analysis, run_validated_analysis
-from starsift.operators.keyed_results import LAYOUTS, reconcile_ratings, with_numeric_values
+from starsift.jobs.batch_analysis import analyse_reviews, run_batch_analysis, run_validated_analysis
+from starsift.operators.keyed_results import LAYOUTS, keyed_items, reconcile_ratings, with_numeric_values
 from starsift.plans import sql_fragments as sql
 from starsift.sources.data_folder import DataFolder
 from starsift.sources.exports import with_export_line, write_exports
@@ -25,22 +25,36 @@ def batch_review_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_numeric_values(store.read().select("analysis_type", "key", "value"))
 
 
-BATCH_REVIEW_ANALYSIS_SQL = f"""
-WITH dump AS (SELECT * REPLACE (coalesce(business_id, 'None') AS business_id) FROM {sql.scored(sql.timed(sql.DUMP))}),
-results AS (
-    SELECT 'avg_rating' AS analysis_type, business_id AS key, avg(stars) AS value FROM dump GROUP BY ALL
+def _four_analyses(source: str) -> str:
+    return f"""
+    WITH named AS (SELECT * REPLACE (coalesce(business_id, 'None') AS business_id) FROM {sql.scored(sql.timed(source))})
+    SELECT 'avg_rating' AS analysis_type, business_id AS key, avg(stars) AS value FROM named GROUP BY ALL
     UNION ALL
-    SELECT 'sentiment', business_id, {sql.MEAN_SENTIMENT} FROM dump GROUP BY ALL
+    SELECT 'sentiment', business_id, {sql.MEAN_SENTIMENT} FROM named GROUP BY ALL
     UNION ALL
-    SELECT 'temporal_trends', business_id || '_' || coalesce(year::VARCHAR, 'None'), avg(stars) FROM dump GROUP BY ALL
+    SELECT 'temporal_trends', business_id || '_' || coalesce(year::VARCHAR, 'None'), avg(stars) FROM named GROUP BY ALL
     UNION ALL
-    (SELECT 'keywords', keyword, count(*) FROM {sql.keywords_of("dump")} GROUP BY ALL ORDER BY 3 DESC, 2 LIMIT 10))
+    (SELECT 'keywords', keyword, count(*) FROM {sql.keywords_of("named")} GROUP BY ALL ORDER BY 3 DESC, 2 LIMIT 10)"""
+
+
+BATCH_REVIEW_ANALYSIS_SQL = f"""
+WITH results AS ({_four_analyses(sql.DUMP)})
 SELECT * FROM results
 UNION ALL
 SELECT analysis_type, key, {sql.number("value")} FROM {sql.STORE} ANTI JOIN results USING (analysis_type, key)
 """
 
 
+def keyed_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that the batch job would put into the store for the typed review history."""
+    data = DataFolder(spark, data_dir)
+    run = analyse_reviews(data.review_texts(), data.lexicon(), data.stop_words())
+    return with_numeric_values(keyed_items(run.results))
+
+
+KEYED_RESULTS_SQL = _four_analyses("reviews")
+
+
 def validated_review_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four analyses of the dump's well-formed lines, and the three counts of the input, in one table."""
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "validated").path
@@ -63,7 +77,8 @@ SELECT 'sentiment', business_id, NULL, NULL, {sql.MEAN_SENTIMENT} FROM kept WHER
 UNION ALL
 SELECT 'temporal_trends', business_id, year, NULL, avg(stars) FROM kept WHERE year IS NOT NULL GROUP BY ALL
 UNION ALL
-(SELECT 'keywords', NULL, NULL, keyword, count(*) FROM {sql.keywords_of("kept")} GROUP BY ALL ORDER BY 5 DESC, 4 LIMIT 10)
+(SELECT 'keywords', NULL, NULL, keyword, count(*) FROM {sql.keywords_of("kept")}
+    GROUP BY ALL ORDER BY count(*) DESC, keyword LIMIT 10)
 UNION ALL
 SELECT 'records', NULL, NULL, NULL, count(*) FROM kept
 UNION ALL

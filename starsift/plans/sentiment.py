@@ -70,7 +70,8 @@ def complaints_and_praises(spark: SparkSession, data_dir: str) -> DataFrame:
 _SENTENCES = rf"(SELECT business_id, unnest(regexp_split_to_array(text, '[.!?\n]')) AS text FROM {sql.NAMED_REVIEWS})"
 
 COMPLAINTS_AND_PRAISES_SQL = f"""
-SELECT business_id, keyword AS subject, count(*) FILTER (points > 0) AS praises, count(*) FILTER (points < 0) AS complaints
+SELECT business_id, keyword AS subject,
+    count(*) FILTER (points > 0) AS praises, count(*) FILTER (points < 0) AS complaints
 FROM {sql.keywords_of(sql.scored(_SENTENCES), distinct=True)}
 WHERE points <> 0 AND keyword NOT IN (SELECT token FROM lexicon UNION ALL SELECT word FROM modifier_words)
 GROUP BY ALL

@@ -97,7 +97,9 @@ def scored(source: str) -> str:
 
 def parsed(source: str, text: str) -> str:
     """``source`` with ``malformed`` and the review fields. Of all trailing junk it handles only a comma."""
-    strings = ", ".join(f"doc ->> '{name}' AS {name}" for name in ("review_id", "user_id", "business_id", "text", "date"))
+    strings = ", ".join(
+        f"doc ->> '{name}' AS {name}" for name in ("review_id", "user_id", "business_id", "text", "date")
+    )
     votes = ", ".join(
         f"CASE WHEN json_type(doc -> '{name}') LIKE '%BIGINT' THEN TRY_CAST(doc ->> '{name}' AS INT) END AS {name}"
         for name in ("useful", "funny", "cool")

@@ -48,7 +48,8 @@ def stream_batch_trending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_BATCH_TRENDING_SQL = f"""
-SELECT batch_no, row_number() OVER (PARTITION BY batch_no ORDER BY count(*) DESC, window_start, keyword)::INT AS position,
+SELECT batch_no,
+    row_number() OVER (PARTITION BY batch_no ORDER BY count(*) DESC, window_start, keyword)::INT AS position,
     window_start, window_start + INTERVAL 5 MINUTE AS window_end, keyword, count(*) AS occurrences
 FROM {sql.tokens_of(_DATED_STREAM)}
 GROUP BY batch_no, window_start, keyword
@@ -100,13 +101,15 @@ QUALIFY batch_no = max(batch_no) OVER (PARTITION BY analysis_type, key)
 def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses whose rating in a micro-batch is a star or more below their history."""
     replay = _replay(spark, data_dir)
-    return replay.run(per_batch.rating_alerts(replay.records, DataFolder(spark, data_dir).reviews(), _job_folder(spark)))
+    history = DataFolder(spark, data_dir).reviews()
+    return replay.run(per_batch.rating_alerts(replay.records, history, _job_folder(spark)))
 
 
 STREAM_RATING_ALERTS_SQL = f"""
 SELECT batch_no, business_id, n AS batch_reviews, total / n AS batch_rating, past_total / past_n AS history_rating
 FROM (SELECT batch_no, business_id, count(stars) AS n, sum(stars) AS total FROM {_NAMED_STREAM} GROUP BY ALL)
-JOIN (SELECT business_id, count(stars) AS past_n, sum(stars) AS past_total FROM reviews GROUP BY ALL) USING (business_id)
+JOIN (SELECT business_id, count(stars) AS past_n, sum(stars) AS past_total FROM reviews GROUP BY ALL)
+    USING (business_id)
 WHERE n >= 2 AND past_n >= 5 AND (total + n) * past_n <= past_total * n
 """
 
@@ -119,7 +122,8 @@ def stream_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_INTAKE_AUDIT_SQL = f"""
 SELECT batch_no,
-    CASE WHEN malformed THEN 'malformed' WHEN review_time IS NULL THEN 'undated' WHEN review_time > arrived_at THEN 'early'
+    CASE WHEN malformed THEN 'malformed' WHEN review_time IS NULL THEN 'undated'
+        WHEN review_time > arrived_at THEN 'early'
         WHEN review_time < arrived_at - INTERVAL 10 MINUTE THEN 'late' ELSE 'on_time' END AS status,
     count(*) AS records, sum(octet_length(data))::BIGINT AS payload_bytes,
     floor(max(epoch_us(arrived_at) - epoch_us(review_time)) / 1e6)::BIGINT AS max_delay_seconds
@@ -138,7 +142,8 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's all-time rating: the history plus the stream."""
     replay = _replay(spark, data_dir)
-    return replay.run(running.running_ratings(replay.records, DataFolder(spark, data_dir).reviews(), _job_folder(spark)))
+    history = DataFolder(spark, data_dir).reviews()
+    return replay.run(running.running_ratings(replay.records, history, _job_folder(spark)))
 
 
 STREAM_RUNNING_RATINGS_SQL = f"""

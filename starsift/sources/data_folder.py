@@ -15,8 +15,6 @@ from starsift.sources.word_lists import load_lexicon, load_stop_words
 from starsift.streaming.source import read_records
 from starsift.workspace import scratch_folder, spread
 
-EXPORT_LINES_PER_PART = 1_000_000
-
 
 class DataFolder:
     """The review history, archived dumps, streams and exports, and the word lists."""
@@ -39,7 +37,9 @@ class DataFolder:
     def restore_dump(self) -> str:
         """Unpack `review_lines` into JSON-lines files, the form that the batch jobs read, and return their folder."""
         path = f"{scratch_folder(self.spark, 'dump').path}/lines"
-        write_lines(spread(self.review_lines()), path)
+        # A stray line feed would split its line. To JSON, a carriage return means the same.
+        unbroken = F.replace("value", F.lit("\n"), F.lit("\r")).alias("value")
+        write_lines(spread(self.review_lines()).select(unbroken), path)
         return path
 
     def recorded_stream(self) -> DataFrame:
@@ -76,13 +76,13 @@ class DataFolder:
 
 
 def _restore_exports(lines: DataFrame, path: str) -> None:
-    """Write each export in parts of bounded size, each part starting with a header line."""
+    """Write each export in parts, one per split of the table so that none is large, each with a header line."""
     part = ["name", "part"]
     is_header, value = F.col("file_line") == 1, F.col("value")
     placed = lines.select(
         # In hexadecimal, any file name is a valid folder name.
         F.concat(F.lit("x"), F.hex("file_name")).alias("name"),
-        F.floor(F.col("file_line") / EXPORT_LINES_PER_PART).alias("part"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("part"),
         "file_line",
         value,
     )

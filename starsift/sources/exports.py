@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import to_number
+from starsift.functions.text import is_blank
 from starsift.sources.csv_files import CSV_DIALECT
 
 EXPORT_HEADER = '"analysis_type","key","value"'
 
+# A field after its comma: quoted, captured up to but without the closing quote, or plain.
+_FIELD_PATTERN = ',("(?:[^"]++|"")*+|[^,]*)'
+
 
 def read_exports(spark: SparkSession, path: str, file_name: Column | None = None) -> DataFrame:
     """The rows of all export files below ``path``, with ``value_text`` and its numeric ``value``.
@@ -18,24 +22,34 @@ def read_exports(spark: SparkSession, path: str, file_name: Column | None = None
     closes at the line's end, missing and empty fields are null, and one apostrophe before a key is
     removed. ``file_name`` can derive the name that a row is listed under from ``_metadata``.
     """
-    rows = spark.read.options(**CSV_DIALECT).csv(
-        path, "analysis_type string, key string, value_text string", header=True, recursiveFileLookup=True
+    # The CSV reader only skips the headers here. It would read a cut-off empty field as a quote character.
+    lines = spark.read.csv(
+        path, "line string", header=True, sep="\x1e\x1f\x1e", quote="", lineSep="\n", recursiveFileLookup=True
     )
-    return rows.select(
+    split = lines.where(~is_blank(F.col("line"))).select(
         (F.col("_metadata.file_name") if file_name is None else file_name).alias("file_name"),
-        "analysis_type",
-        F.regexp_replace("key", "^'", "").alias("key"),
-        "value_text",
-        to_number(F.col("value_text")).alias("value"),
+        F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD_PATTERN), 1).alias("fields"),
     )
 
+    def field(position: int) -> Column:
+        raw = F.get("fields", position)
+        unquoted = F.replace(F.substr(raw, F.lit(2)), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(raw.startswith('"'), unquoted).otherwise(raw), F.lit(""))
+
+    return split.select(
+        "file_name",
+        field(0).alias("analysis_type"),
+        F.regexp_replace(field(1), "^'", "").alias("key"),
+        field(2).alias("value_text"),
+    ).withColumn("value", to_number(F.col("value_text")))
+
 
 def write_exports(items: DataFrame, path: str) -> None:
-    """Replace ``path`` by one folder of fully quoted CSV per analysis type, each file with a header."""
+    """Replace one folder ``analysis=<type>`` per analysis type by fully quoted CSV, each file with a header."""
     (
         items.select(*_exported_fields(), F.col("analysis_type").alias("analysis"))
         .write.mode("overwrite")
-        .options(**CSV_DIALECT, partitionOverwriteMode="static")
+        .options(**CSV_DIALECT, partitionOverwriteMode="dynamic")
         .partitionBy("analysis")
         .csv(path, header=True, quoteAll=True)
     )

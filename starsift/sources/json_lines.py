@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.parsing import parse_lines
 from starsift.operators.ranking import number_blocks
+from starsift.schemas import REVIEW_FIELDS
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,9 +28,9 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_blocks(lines, ["file_path", "file_block_start"], "counter", "line_no")
 
 
-def read_reviews(spark: SparkSession, path: str) -> DataFrame:
-    """The reviews of a dump. Blank lines are skipped, and a malformed line is a review of nine nulls."""
-    return parse_lines(read_lines(spark, path))
+def read_reviews(spark: SparkSession, path: str, fields: Collection[str] = REVIEW_FIELDS) -> DataFrame:
+    """The reviews of a dump. Blank lines are skipped, and a malformed line is a review of nulls."""
+    return parse_lines(read_lines(spark, path), fields)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

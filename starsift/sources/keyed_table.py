@@ -46,6 +46,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._order = [*order, "version"]
         self._merge_after = merge_after
+        self._known: list[_Commit] = []
 
     def upsert(self, rows: DataFrame, load: str = "") -> None:
         """Add ``rows``, at most one per key, replacing older ones. ``load`` names the write for `has_load`."""
@@ -95,8 +96,13 @@ class KeyedTable:
         Location(self.spark, f"{self.path}/_commits/{marker}").write_text()
 
     def _commits(self) -> list[_Commit]:
-        markers = (name.split(".", 2) for name in Location(self.spark, f"{self.path}/_commits").names())
-        return [_Commit(int(version), kind == "full", unquote(load)) for version, kind, load in markers]
+        """All commits in order. A long-running stream makes many, so only new markers are fetched."""
+        markers, known = Location(self.spark, f"{self.path}/_commits"), list(self._known)
+        while names := markers.names(f"{len(known):012d}.*" if known else "*"):
+            for version, kind, load in (name.split(".", 2) for name in names):
+                known.append(_Commit(int(version), kind == "full", unquote(load)))
+        self._known = known
+        return known
 
     @staticmethod
     def _live(commits: list[_Commit]) -> list[_Commit]:

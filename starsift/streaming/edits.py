@@ -15,6 +15,7 @@ from starsift.streaming.job import StreamJob, for_each_batch
 from starsift.workspace import cached
 
 _NEWEST_LAST = ("review_time", "sequence_no")
+_COUNT_SCHEMA = "business_id string, stars double, reviews bigint"
 
 
 def current_ratings(records: DataFrame, path: str) -> StreamJob:
@@ -26,13 +27,13 @@ def current_ratings(records: DataFrame, path: str) -> StreamJob:
     and star value: taking a version out of whole counts leaves no trace, unlike with a floating-point sum.
     """
     arriving = (
-        decode_records(records)
+        decode_records(records, ["review_id", "business_id", "stars", "date"])
         .where(is_present("review_id"))
         .select("review_id", review_time(F.col("date")).alias("review_time"), "sequence_no", "business_id", "stars")
     )
     spark = records.sparkSession
     versions = KeyedTable(spark, f"{path}/versions", arriving.schema, ["review_id"])
-    counts = KeyedTable(spark, f"{path}/table", "business_id string, stars double, reviews bigint", ["business_id", "stars"])
+    counts = KeyedTable(spark, f"{path}/table", _COUNT_SCHEMA, ["business_id", "stars"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         offered, load = latest(batch, ["review_id"], _NEWEST_LAST), f"batch {batch_id}"

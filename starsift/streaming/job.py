@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
@@ -15,6 +17,8 @@ from starsift.files import Location
 from starsift.sources.keyed_table import KeyedTable
 from starsift.workspace import cached, constant_table
 
+logger = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -89,11 +93,13 @@ def for_each_numbered_batch(rows: DataFrame, checkpoint_path: str, handle: Batch
     """
 
     def numbered(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         with cached(batch):
             number = F.col("batch_no") if "batch_no" in batch.columns else F.lit(batch_id)
-            batch_no = batch.agg(F.max(number)).first()[0]
-            if batch_no is not None:
+            count, batch_no = batch.agg(F.count("*"), F.max(number)).first()
+            if count:
                 handle(batch, batch_no)
+                logger.info("batch %d: %d rows in %.2f s", batch_no, count, time.monotonic() - started)
 
     return for_each_batch(rows, checkpoint_path, numbered)
 
@@ -122,7 +128,8 @@ class BatchLog:
 
     def read_previous(self, batch_no: int) -> DataFrame:
         """The rows of the last batch before ``batch_no``; none if it is the first."""
-        numbers = (int(name.removeprefix("batch_")) for name in self._folder.names())
+        names = self._folder.names(f"batch_{batch_no - 1}") or self._folder.names("batch_*")
+        numbers = (int(name.removeprefix("batch_")) for name in names)
         previous = max((number for number in numbers if number < batch_no), default=None)
         if previous is None:
             return constant_table(self._spark, self._schema)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -22,8 +21,6 @@ from starsift.sources.result_store import ResultStore
 from starsift.streaming.job import BatchLog, StreamJob, for_each_numbered_batch, recorded_batch
 from starsift.workspace import cached, constant_table, materialize, run_together
 
-logger = logging.getLogger(__name__)
-
 ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "trending_keywords": lambda reviews: trending_keywords(reviews).drop("position"),
     "realtime_ratings": business_ratings,
@@ -55,7 +52,6 @@ def review_analysis(
                 partial(store.put, keyed_items(results), batch_no),
                 *(partial(write_batch_csv, rows, output_path, name, batch_no) for name, rows in results.items()),
             )
-        logger.info("wrote batch %d", batch_no)
         if on_batch:
             on_batch(batch_no)
 
@@ -129,4 +125,4 @@ def rating_alerts(
 
 
 def _reviews(records: DataFrame, *fields: str) -> DataFrame:
-    return decode_records(records).select(*fields, *recorded_batch(records))
+    return decode_records(records, fields).select(*fields, *recorded_batch(records))

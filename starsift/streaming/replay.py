@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.files import Location
 from starsift.streaming.job import StreamJob
-from starsift.workspace import scratch_folder
+from starsift.workspace import scratch_folder, spread
 
 
 class Replay:
@@ -24,7 +24,9 @@ class Replay:
         self._spark = recording.sparkSession
         root = scratch_folder(self._spark, "replay").path
         self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
-        recording.withColumn("batch", F.col("batch_no")).write.partitionBy("batch").parquet(self._waiting)
+        # Each batch gets only a few of the splits, and should still have work for every core.
+        labelled = spread(recording, min_splits_per_core=8).withColumn("batch", F.col("batch_no"))
+        labelled.write.partitionBy("batch").parquet(self._waiting)
         Location(self._spark, self._inbox).make_folder()
         self.records = self._spark.readStream.schema(recording.schema).parquet(self._inbox, recursiveFileLookup=True)
 

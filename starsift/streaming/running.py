@@ -36,7 +36,7 @@ def approx_reviewers(records: DataFrame, path: str, precision: int = 12) -> Stre
     """Each named business's reviews and estimated distinct reviewers, in ``2 ** precision`` bytes of state at most."""
     reviewers = distinct_estimate(distinct_sketch("user_id", precision))
     totals = (
-        keep_valid(decode_records(records))
+        keep_valid(decode_records(records, ["business_id", "user_id"]))
         .groupBy("business_id")
         .agg(F.count("*").alias("review_count"), reviewers.alias("reviewers"))
     )
@@ -50,7 +50,7 @@ def running_ratings(records: DataFrame, history: DataFrame, path: str) -> Stream
     one-off stream, so no later batch has to join them.
     """
     stars = F.col("stars")
-    arriving = decode_records(records).select(
+    arriving = decode_records(records, ["business_id", "stars"]).select(
         "business_id",
         F.lit(1).alias("review_count"),
         stars.isNotNull().cast("long").alias("rated"),

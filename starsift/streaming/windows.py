@@ -132,7 +132,9 @@ def complaint_spells(records: DataFrame, path: str, gap_minutes: int = 10) -> St
             rows.withColumn("starts_spell", pause > gap_minutes * MICROS_PER_MINUTE)
             .withColumn("spell", F.count_if("starts_spell").over(in_order))
             .groupBy("business_id", "spell")
-            .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *added_up("bad_reviews"))
+            .agg(
+                F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"), *added_up("bad_reviews")
+            )
             .drop("spell")
         )
 

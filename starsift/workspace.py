@@ -79,10 +79,10 @@ def cached(*frames: DataFrame) -> Iterator[None]:
             frame.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that has too few splits to busy half the cores. Large inputs pass unchanged."""
+def spread(scan: DataFrame, min_splits_per_core: float = 0.75) -> DataFrame:
+    """Repartition a scan that has too few splits to keep the cores busy. Large inputs pass unchanged."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < min_splits_per_core * cores else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -78,7 +78,8 @@ def test_ingest_replaces_both_outputs(spark, command, dump, out):
 
 def test_a_load_counts_once(spark, command, dump, out):
     ratings = YearlyRatingTable(spark, f"{out}/table")
-    ratings.add(reviews(spark, [{"business_id": "-a_1", "stars": 2.0, "date": "2020-03-03"}] * 2 + [{"business_id": ""}]), "old")
+    old = {"business_id": "-a_1", "stars": 2.0, "date": "2020-03-03"}
+    ratings.add(reviews(spark, [old, old, {"business_id": ""}]), load="old")
     added = [command("refresh", dump=dump, table=f"{out}/table", load="new")["added"] for _ in range(2)]
     assert added == [True, False]
     assert_same_rows(
@@ -94,7 +95,7 @@ def test_merge_keeps_the_latest_version(spark, out):
     merged = ReviewTable(spark, f"{out}/table")
     history = [version("tie", 2, "row"), version("old", 2, "a"), version("old", 2, "b"), version("old", None, "z")]
     merged.load_history(reviews(spark, [*history, version("undated", None, "row"), {"text": "no id"}]), f"{out}/rows")
-    dump = [version("tie", 2, "z"), version("tie", 2, "later line"), version("old", 1, "line"), version("old", None, "x")]
+    dump = [version("tie", 2, "z"), version("tie", 2, "later line"), version("old", 1, "y"), version("old", None, "x")]
     dump += [version("undated", None, "line"), version("new", 1, "line"), version("", 1, "no id"), "{broken", " "]
     expected = [("tie", "later line"), ("old", "b"), ("undated", "line"), ("new", "line")]
 
@@ -111,5 +112,5 @@ def test_merge_keeps_the_latest_version(spark, out):
 def test_publish_then_stream(spark, command, dump, out):
     counts = command("publish", dump=dump, records=f"{out}/the records", ledger=f"{out}/ledger")
     assert counts == {"sent": 3, "blank": 1, "malformed": 1}
-    command("stream", records=f"{out}/the records", output=f"{out}/csv", store=f"{out}/store", checkpoint=f"{out}/saved")
+    command("stream", records=f"{out}/the records", output=f"{out}/csv", store=f"{out}/store", checkpoint=f"{out}/at")
     assert folder_lines(f"{out}/csv/realtime_ratings/batch_0") == ["-a_1,5.0", "None,3.0"]

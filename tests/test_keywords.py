@@ -54,7 +54,8 @@ def test_trending_ranks_across_windows(spark):
 
 
 def test_phrases_overlap_but_never_skip_a_token(spark, stop_words):
-    rows = [{"text": "ho, ho. Ho ho", "stars": 5.0}, {"text": "ho ho the ho a_b ho", "stars": 2.0}, {"text": "ho ho"}, {}]
+    stars = {"ho, ho. Ho ho": 5.0, "ho ho the ho a_b ho": 2.0, "ho ho": None, None: 1.0}
+    rows = [{"text": text, "stars": value} for text, value in stars.items()]
     assert_same_rows(
         frequent_phrases(reviews(spark, rows), stop_words, min_occurrences=2),
         [("ho ho", 2, 5, 3, 3.5), ("ho ho ho", 3, 2, 1, 5.0)],

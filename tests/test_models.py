@@ -7,7 +7,6 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starsift.functions.text import BAD_WORDS, GOOD_WORDS
 from starsift.models.adjusted_ratings import reviewer_adjusted_ratings
@@ -26,12 +25,16 @@ from tests.comparing import assert_same_rows, rows_of
 TEXTS = [*(row.get("text") for row in odd_reviews(60)), "alone alone", "left the right", "left right", "good"]
 
 
+def is_labelled(row: dict) -> bool:
+    return 1 <= (row["stars"] or 0) <= 5
+
+
 def indicator(sets: list, names: list) -> np.ndarray:
     return np.array([[name in members for name in names] for members in sets], float)
 
 
 def test_adjusted_ratings_minimise_the_penalised_error(spark):
-    used = [row for row in odd_reviews() if row.get("business_id") and row.get("user_id") and 1 <= (row["stars"] or 0) <= 5]
+    used = [row for row in odd_reviews() if row.get("business_id") and row.get("user_id") and is_labelled(row)]
     businesses, users = (sorted({row[field] for row in used}) for field in ("business_id", "user_id"))
     of_business = indicator([{row["business_id"]} for row in used], businesses)
     design = np.hstack([of_business, indicator([{row["user_id"]} for row in used], users)])
@@ -62,17 +65,18 @@ def test_polarity_is_the_fixed_point(spark, stop_words):
     for _ in range(150):
         of_rows = [(members, sum(polarity[word] for word in members) / len(members)) for members in sets]
         for word, count in counts.items():
-            polarity[word] = seeds.get(word, 0.1 + 0.8 * sum(mean for members, mean in of_rows if word in members) / count)
+            around = sum(mean for members, mean in of_rows if word in members) / count
+            polarity[word] = seeds.get(word, 0.1 + 0.8 * around)
 
     assert polarity["alone"] == pytest.approx(0.5)
     expected = [(word, count, word in seeds, polarity[word]) for word, count in counts.items()]
     assert_same_rows(spread_word_polarity(texts(spark, TEXTS), stop_words), expected, tolerance=1e-8)
 
 
-@pytest.mark.parametrize("max_mllib_keywords", [1000, 2], ids=["mllib", "joins"])
+@pytest.mark.parametrize("max_mllib_keywords", [1000, 2], ids=["mllib", "distributed"])
 def test_valences_minimise_the_penalised_error(spark, stop_words, out, max_mllib_keywords):
     rows = [*odd_reviews(), {"text": "rare good", "stars": 5.0}]
-    used = [row for row in rows if row.get("text") is not None and 1 <= (row["stars"] or 0) <= 5]
+    used = [row for row in rows if row.get("text") is not None and is_labelled(row)]
     sets = [set(by_hand.keywords(row["text"])) for row in used]
     counts = Counter(word for members in sets for word in members)
     names = sorted(word for word, count in counts.items() if count >= 20)
@@ -94,12 +98,13 @@ def test_predicted_stars_beat_the_mean(spark, data_dir):
 
 def test_held_out_stars_do_not_reach_the_model(spark):
     def is_held_out(row: dict) -> bool:
-        return 1 <= (row["stars"] or 0) <= 5 and hashlib.md5(row["text"].encode()).hexdigest()[0] in "012"
+        return is_labelled(row) and hashlib.md5(row["text"].encode()).hexdigest()[0] in "012"
 
     rows = [{**row, "review_id": row["text"]} for row in odd_reviews() if row.get("text") is not None]
     flipped = [{**row, "stars": 6 - row["stars"]} if is_held_out(row) else row for row in rows]
     first, second = (predict_stars(reviews(spark, [*data, {}])).predictions.drop("stars") for data in (rows, flipped))
-    assert_same_rows(first.select("review_id"), [[row["text"]] for row in rows if row["stars"] is None or is_held_out(row)])
+    unseen = [[row["text"]] for row in rows if row["stars"] is None or is_held_out(row)]
+    assert_same_rows(first.select("review_id"), unseen)
     assert_same_rows(first, rows_of(second), tolerance=1e-6)
 
 
@@ -108,7 +113,8 @@ def test_learned_classes_rank_good_above_bad(spark, data_dir):
     rows = stream_learned_classes(spark, data_dir).join(stream, "sequence_no", "full").collect()
     assert all((row.p_good is None) == (row.text is None) for row in rows)
     scored = [row for row in rows if row.p_good is not None]
-    assert all(row.review_class == ("bad", "neutral", "good")[(row.p_good >= 0.4) + (row.p_good >= 0.6)] for row in scored)
+    for row in scored:
+        assert row.review_class == ("bad" if row.p_good < 0.4 else "neutral" if row.p_good < 0.6 else "good")
     good, bad = ([row.p_good for row in scored if low <= (row.stars or 0) <= low + 1] for low in (4, 1))
     assert np.greater.outer(good, bad).mean() > 0.85
 

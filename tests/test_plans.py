@@ -12,6 +12,7 @@ from starsift.schemas import REVIEW_FIELDS, REVIEW_SCHEMA
 from tests.building import arrow_table, odd_reviews
 from tests.comparing import assert_matches_sql
 
+BATCH_PLANS = (quality, ratings, sentiment, keywords, reports, results, publishing)
 WORD_LISTS = ("lexicon", "modifier_words", "stop_words")
 GROWING_TABLES = ("reviews", "review_lines", "review_stream", "store_puts", "export_lines")
 
@@ -47,12 +48,12 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
     return str(empty_copy(data_dir, tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize(("query", "sql"), with_sql(quality, ratings, sentiment, keywords, reports, results, publishing, streams))
+@pytest.mark.parametrize(("query", "sql"), with_sql(*BATCH_PLANS, streams))
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize(("query", "sql"), with_sql(quality, ratings, sentiment, keywords, reports, results, publishing))
+@pytest.mark.parametrize(("query", "sql"), with_sql(*BATCH_PLANS))
 def test_query_matches_its_sql_on_odd_tables(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 

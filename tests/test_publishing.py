@@ -120,7 +120,8 @@ def test_an_interrupted_run_resumes(spark, out, stop_after):
 
 def test_key_load_and_delivery_totals(spark):
     arrivals = [(1, 7, "a", b"12"), (2, 5, "a", b"\xff"), (2, 6, "a", b"\xff"), (3, 5, "A", b"")]
-    records = table(spark, RECORD_SCHEMA, [(no, datetime(2025, 1, 1, 9, minute, 59), *rest) for no, minute, *rest in arrivals])
+    rows = [(number, datetime(2025, 1, 1, 9, minute, 59), key, data) for number, minute, key, data in arrivals]
+    records = table(spark, RECORD_SCHEMA, rows)
     peak = datetime(2025, 1, 1, 9, 5)
     assert_same_rows(partition_key_load(records), [("a", 3, 4, 0.75, peak, 1), ("A", 1, 0, 0.25, peak, 1)])
     assert_same_rows(delivery_totals(records), [("a", 2, 3, 1, 2, 3), ("A", 1, 0, 3, 3, 1)])

@@ -49,7 +49,9 @@ def test_null_and_empty_ids_are_groups(dirty):
 def test_repairs_are_opt_in(dirty):
     assert_same_rows(business_ratings(fill_defaults(keep_valid(dirty))), [("-a_1", 2.25), (" ", 10.0)])
     cleaned = clean_reviews(dirty)
-    assert_same_rows(cleaned.select("review_id", "stars", "text"), [("1", 5.0, ""), *[("2", 2.0, "")] * 2, ("3", 0.0, "")])
+    assert_same_rows(
+        cleaned.select("review_id", "stars", "text"), [("1", 5.0, ""), ("2", 2.0, ""), ("2", 2.0, ""), ("3", 0.0, "")]
+    )
     assert_same_rows(clean_reviews(cleaned), rows_of(cleaned))
 
 
@@ -67,7 +69,7 @@ def test_only_fully_equal_rows_are_repeats(dirty):
 
 
 def test_peers_exclude_the_user(spark):
-    visits = [("ann", "a", 1.0), ("ann", "a", 2.0), ("ann", "b", 3.0), ("bo", "a", 5.0), ("cy", "c", 4.0), ("", "c", 1.0)]
+    visits = [("ann", "a", 1), ("ann", "a", 2), ("ann", "b", 3), ("bo", "a", 5), ("cy", "c", 4), ("", "c", 1)]
     rows = [{"user_id": user, "business_id": name, "stars": stars, "useful": -1} for user, name, stars in visits]
     assert_same_rows(
         reviewer_profiles(reviews(spark, rows)),

@@ -52,9 +52,11 @@ def test_quirks_of_exports(spark, tmp_path):
         '"",""': (None, None, None, None),
         "# no comment": ("# no comment", None, None, None),
         '"avg_rating","open","3.5': ("avg_rating", "open", "3.5", 3.5),
+        '"avg_rating","a\rb","': ("avg_rating", "a\rb", None, None),
+        ',,""""\r': (None, None, '"', None),
         '"avg_rating","last","2"': ("avg_rating", "last", "2", 2.0),
     }
-    write_dump(tmp_path / "one.csv", ['"avg_rating","key","value"', "", " \t", *quirks])
+    write_dump(tmp_path / "one.csv", ['"avg_rating","key","value"', "", " \t\xa0", *quirks])
     assert_same_rows(read_exports(spark, str(tmp_path)), [("one.csv", *row) for row in quirks.values()])
 
 
@@ -71,7 +73,8 @@ def test_exports_round_trip(spark, out):
 
 
 def test_csv_outputs_round_trip(spark, tmp_path):
-    rows = [(None, None), ("", 0.1 + 0.2), ("null", 5e-324), *((name, 1.0) for name in awkward_strings('a,"\\ \t\n\r#'))]
+    rows = [(None, None), ("", 0.1 + 0.2), ("null", 5e-324)]
+    rows += [(name, 1.0) for name in awkward_strings('a,"\\ \t\n\r#')]
     write_csv(table(spark, "id string, x double", rows), str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path), "id string, x double"), rows, tolerance=0)
 

@@ -32,7 +32,7 @@ def test_later_writes_win_across_full_rewrites(spark, out):
 def test_a_failed_write_changes_nothing(spark, out):
     keyed = KeyedTable(spark, out, PAIRS, ["key"])
     keyed.upsert(table(spark, PAIRS, [("a", 1)]), load="2025/01: a.json")
-    failing = spark.range(8).select(F.col("id").alias("key"), F.when(F.col("id") == 7, F.raise_error("x")).alias("value"))
+    failing = spark.range(8).toDF("key").withColumn("value", F.when(F.col("key") == 7, F.raise_error("lost")))
     with pytest.raises(PySparkException):
         keyed.upsert(failing, load="second")
     assert keyed.has_load("2025/01: a.json") and not keyed.has_load("second")

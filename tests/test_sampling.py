@@ -101,5 +101,6 @@ def test_intervals_match_the_exact_distribution(spark):
 
 def test_intervals_of_nearly_equal_stars(spark):
     stars = 4 + np.random.default_rng(0).uniform(0, 0.001, 2000)
-    [row] = rating_confidence_intervals(reviews(spark, [{"business_id": "a", "stars": value} for value in stars])).collect()
+    history = reviews(spark, [{"business_id": "a", "stars": value} for value in stars])
+    [row] = rating_confidence_intervals(history).collect()
     assert row.high - row.low == pytest.approx(2 * 1.645 * stars.std() / math.sqrt(2000), rel=0.1)

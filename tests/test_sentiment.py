@@ -47,7 +47,8 @@ def random_texts(count: int) -> list[str]:
 
     def word() -> str:
         written = pick.choice([str.lower, str.lower, str.upper, str.title])(pick.choice(words))
-        return pick.choice(["", "", "(", "'"]) + written + pick.choice(["", "", "!", ",", "…"]) + pick.choice("   \n\xa0-")
+        before, after = pick.choice(["", "", "(", "'"]), pick.choice(["", "", "!", ",", "…"])
+        return before + written + after + pick.choice("   \n\xa0-")
 
     return ["".join(word() for _ in range(pick.randrange(12))) for _ in range(count)]
 

@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows, rows_of
 
 def test_distinct_totals(spark, stop_words):
     rows = [
-        {"business_id": f"b{n % 900}", "user_id": f"u{n}", "text": f"the w{n} a_{n} tea", "date": f"{2020 + n % 2}-05-05"}
+        {"business_id": f"b{n % 900}", "user_id": f"u{n}", "text": f"the w{n} a_{n} tea", "date": f"202{n % 2}-05-05"}
         for n in range(20_000)
     ]
     history = reviews(spark, [*rows, {"business_id": "", "user_id": "", "text": "the"}, {}])

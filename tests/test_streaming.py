@@ -61,7 +61,9 @@ def test_batches_stand_alone_and_survive_a_stop(spark, out):
     assert seen == [2, 5, 5, 10]
     assert folder_lines(f"{out}/csv/realtime_ratings/batch_2") == ["None,", "a,1.5", "b,4.0"]
     assert folder_lines(f"{out}/csv/sentiment_counts/batch_5") == ["a,good,1"]
-    assert folder_lines(f"{out}/csv/trending_keywords/batch_5") == ["2025-01-11T11:00:00.000Z,2025-01-11T11:05:00.000Z,good,1"]
+    assert folder_lines(f"{out}/csv/trending_keywords/batch_5") == [
+        "2025-01-11T11:00:00.000Z,2025-01-11T11:05:00.000Z,good,1"
+    ]
     assert per_batch.read_batch_items(spark, f"{out}/csv").count() == 13
     assert_same_rows(
         store.where("analysis_type != 'sentiment_counts'").select("key", "value", "batch_no"),
