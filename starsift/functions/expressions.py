@@ -1,4 +1,4 @@
-"""Building blocks for expressions that work on arrays of words."""
+"""Building blocks that keep costly expressions from being evaluated more often than needed."""
 
 from __future__ import annotations
 
@@ -22,6 +22,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """``value`` as a selected column that later filters read instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, however
+    costly that is. It pushes nothing below a generator. A selection can hold only one.
+    """
+    return F.explode(F.array(value))
+
+
 def constant_lookup(entries: Mapping[str, Any], value_type: str) -> Lookup:
     """Look strings up in a fixed mapping in constant time; unknown ones give null.
 

@@ -53,9 +53,13 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(period_no(instant, MINUTES_PER_DAY).cast("int"))
 
 
+def utc_year(instant: Column) -> Column:
+    return F.year(utc_day(instant))
+
+
 def review_year(date: Column) -> Column:
     """The calendar year of a review date; null if it is unreadable."""
-    return F.year(utc_day(review_time(date)))
+    return utc_year(review_time(date))
 
 
 def utc_text(instant: Column) -> Column:

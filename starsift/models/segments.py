@@ -37,7 +37,7 @@ def business_segments(
     if not scaled:
         return businesses.withColumn("segment", F.lit(0))
     points = businesses.withColumn("features", array_to_vector(F.array(*scaled)))
-    k_means = partial(KMeans, k=segments, maxIter=100, tol=0.005, predictionCol="segment")
+    k_means = partial(KMeans, k=segments, initSteps=segments, maxIter=100, tol=0.005, predictionCol="segment")
     runs = (k_means(seed=seed + start) for start in range(starts))
     models = run_together(reviews.sparkSession, *(partial(run.fit, points) for run in runs))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

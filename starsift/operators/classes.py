@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import once
 from starsift.functions.text import is_present, review_class
 from starsift.operators.cleaning import keep_valid
 from starsift.operators.ranking import top_per_group
@@ -13,7 +14,7 @@ from starsift.operators.ratings import useful_votes
 
 def with_class(reviews: DataFrame) -> DataFrame:
     """Add ``review_class``. Null text is neutral."""
-    return reviews.withColumn("review_class", review_class(F.col("text")))
+    return reviews.withColumn("review_class", once(review_class(F.col("text"))))
 
 
 def opinionated(reviews: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import once
 from starsift.functions.text import is_present
-from starsift.functions.times import review_time, utc_day, window_start
+from starsift.functions.times import review_time, utc_year, window_start
 from starsift.schemas import REVIEW_FIELDS
 from starsift.workspace import constant_table
 
@@ -23,6 +24,16 @@ def text_digest() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
+def with_review_time(reviews: DataFrame) -> DataFrame:
+    """Add ``review_time``, the instant that ``date`` names; null if it is unreadable."""
+    return reviews.withColumn("review_time", once(review_time(F.col("date"))))
+
+
+def dated(reviews: DataFrame) -> DataFrame:
+    """The reviews with a readable date, each with its ``review_time``."""
+    return with_review_time(reviews).where(F.col("review_time").isNotNull())
+
+
 def fill_defaults(reviews: DataFrame) -> DataFrame:
     """Count missing stars as 0 and missing text as empty."""
     return reviews.withColumns({"stars": F.coalesce("stars", F.lit(0.0)), "text": F.coalesce("text", F.lit(""))})
@@ -66,7 +77,7 @@ def review_times(reviews: DataFrame) -> DataFrame:
         .select(
             "date",
             "review_time",
-            F.year(utc_day(instant)).alias("year"),
+            utc_year(instant).alias("year"),
             window_start(instant).alias("window_start"),
             "review_count",
         )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import let
+from starsift.functions.expressions import let, once
 from starsift.functions.text import is_present, review_class, sentences, tokens
-from starsift.functions.times import review_year
+from starsift.functions.times import utc_year
 from starsift.operators.classes import class_totals, opinionated
-from starsift.operators.cleaning import keep_valid
+from starsift.operators.cleaning import dated, keep_valid
 from starsift.operators.keywords import (
     StopWords,
     explode_keywords,
@@ -54,8 +54,8 @@ def rising_keywords(reviews: DataFrame, stop_words: StopWords, k: int = 10, smoo
     ``smoothing`` is added to both counts, so that going from one mention to five is no sensation.
     """
     year = F.col("year")
-    dated = reviews.withColumn("year", review_year(F.col("date"))).where(year.isNotNull())
-    counts = materialize(keyword_counts(dated, stop_words, "year"), "yearly-keywords")
+    with_year = dated(reviews).withColumn("year", utc_year(F.col("review_time")))
+    counts = materialize(keyword_counts(with_year, stop_words, "year"), "yearly-keywords")
     by_year = Window.partitionBy("keyword").orderBy("year")
     previous = F.when(F.lag(year).over(by_year) == year - 1, F.lag("occurrences").over(by_year)).otherwise(0)
     # Years have four digits, which bounds the broadcast.
@@ -131,8 +131,7 @@ def complaints_and_praises(reviews: DataFrame, lexicon: Lexicon, stop_words: Sto
     scored = with_sentiment(
         keep_valid(reviews).select("business_id", F.explode(sentences(F.col("text"))).alias("text")), lexicon
     )
-    # Blanking neutral sentences drops them without a filter, which would compute the score a second time.
-    opinions = scored.withColumn("text", F.when(score != 0, F.col("text")))
+    opinions = scored.withColumn("sentiment", once(score)).where(score != 0)
     no_subjects = stop_words.plus(lexicon.listed_words)
     subjects = explode_keywords(opinions, no_subjects, "business_id", "sentiment", distinct=True)
     return subjects.groupBy("business_id", F.col("keyword").alias("subject")).agg(

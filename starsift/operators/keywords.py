@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import Lookup
 from starsift.functions.text import tokens
-from starsift.functions.times import WINDOW_MINUTES, period_no, period_start, review_time
+from starsift.functions.times import WINDOW_MINUTES, period_no, period_start
+from starsift.operators.cleaning import dated
 from starsift.operators.ranking import top
 from starsift.operators.word_table import MAX_INLINE_WORDS, WordTable
 
@@ -88,8 +89,8 @@ def windowed_keywords(
 ) -> DataFrame:
     """Keyword occurrences per tumbling window of the reviews' own time. Undated reviews are left out."""
     window_no = F.col("window_no")
-    dated = reviews.withColumn("window_no", period_no(review_time(F.col("date")), minutes)).where(window_no.isNotNull())
-    return keyword_counts_per(dated, stop_words, "window_no").select(
+    windowed = dated(reviews).withColumn("window_no", period_no(F.col("review_time"), minutes))
+    return keyword_counts_per(windowed, stop_words, "window_no").select(
         period_start(window_no, minutes).alias("window_start"),
         period_start(window_no + 1, minutes).alias("window_end"),
         "keyword",

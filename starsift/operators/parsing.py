@@ -15,7 +15,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import let
+from starsift.functions.expressions import let, once
 from starsift.functions.text import is_blank, strip_start
 from starsift.schemas import REVIEW_FIELDS
 
@@ -45,8 +45,7 @@ def parse_review(text: Column, fields: Collection[str] = REVIEW_FIELDS) -> Colum
 
 def with_review(rows: DataFrame, text: Column, fields: Collection[str] = REVIEW_FIELDS) -> DataFrame:
     """Add ``malformed`` and the review ``fields`` read from ``text``, which are null if it is malformed."""
-    # Filters are not pushed through a generator, so none of them can repeat the parsing.
-    parsed = rows.withColumn("_review", F.explode(F.array(parse_review(text, fields))))
+    parsed = rows.withColumn("_review", once(parse_review(text, fields)))
     return parsed.select(*rows.columns, F.col("_review").isNull().alias("malformed"), "_review.*")
 
 

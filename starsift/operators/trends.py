@@ -6,11 +6,11 @@ calendar and not by its number of reviews.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.text import is_present
-from starsift.functions.times import review_time, review_year, utc_day
+from starsift.functions.times import review_year, utc_day, utc_year
+from starsift.operators.cleaning import dated, keep_valid
 from starsift.operators.ranking import top_per_group
 from starsift.operators.ratings import mean_stars, star_totals
 
@@ -43,10 +43,10 @@ def rating_trend_slopes(reviews: DataFrame) -> DataFrame:
     slope = F.col("slope")
     return (
         _rated(reviews)
-        .select("business_id", "stars", review_year(F.col("date")).alias("year"))
+        .withColumn("year", utc_year(F.col("review_time")))
         .groupBy("business_id")
         .agg(
-            F.count("year").alias("review_count"),
+            F.count("*").alias("review_count"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
             F.try_divide(F.covar_pop("stars", "year"), F.var_pop("year")).alias("slope"),
@@ -59,15 +59,15 @@ def rating_trend_slopes(reviews: DataFrame) -> DataFrame:
 
 def monthly_rating_trends(reviews: DataFrame, trailing_months: int = 12) -> DataFrame:
     """A monthly series without gaps per business, with the mean stars of the trailing months."""
-    month = F.col("month_start")
-    rated_months = _totals_per(reviews, "month_start", F.trunc(utc_day(review_time(F.col("date"))), "month"))
+    day = utc_day(F.col("review_time"))
+    month = (F.year(day) * 12 + F.month(day) - 1).alias("month_no")
+    rated_months = _rated(reviews).groupBy("business_id", month).agg(*star_totals())
     by_month = Window.partitionBy("business_id").orderBy("month_no")
     month_no = F.col("month_no")
     until_next_rated = F.sequence(month_no, F.coalesce(F.lead(month_no).over(by_month) - 1, month_no))
     is_rated = F.col("months_later") == 0
     every_month = (
-        rated_months.withColumn("month_no", F.year(month) * 12 + F.month(month) - 1)
-        .withColumn("months", until_next_rated)
+        rated_months.withColumn("months", until_next_rated)
         .select("business_id", "rated", "star_sum", F.posexplode("months").alias("months_later", "month_no"))
         .withColumn("rated", F.when(is_rated, F.col("rated")).otherwise(0))
         .withColumn("star_sum", F.when(is_rated, F.col("star_sum")))
@@ -101,12 +101,9 @@ def best_rated_businesses(reviews: DataFrame, k: int = 10, prior_reviews: int =
 
 
 def _rated(reviews: DataFrame) -> DataFrame:
-    return reviews.where(is_present("business_id") & F.col("stars").isNotNull())
-
-
-def _totals_per(reviews: DataFrame, name: str, period: Column) -> DataFrame:
-    return _rated(reviews).groupBy("business_id", period.alias(name)).agg(*star_totals()).where(F.col(name).isNotNull())
+    """The reviews that have a business, stars and a ``review_time``."""
+    return dated(keep_valid(reviews).where(F.col("stars").isNotNull()))
 
 
 def _yearly_totals(reviews: DataFrame) -> DataFrame:
-    return _totals_per(reviews, "year", review_year(F.col("date")))
+    return _rated(reviews).groupBy("business_id", utc_year(F.col("review_time")).alias("year")).agg(*star_totals())

@@ -58,9 +58,13 @@ class DataFolder:
     def exports(self) -> DataFrame:
         """The rows of the archived CSV exports, which are unpacked into files and read from there."""
         path = f"{scratch_folder(self.spark, 'exports').path}/files"
-        _restore_exports(self._table("export_lines", schemas.EXPORT_LINE_SCHEMA), path)
-        encoded_name = F.regexp_extract("_metadata.file_path", r"/name=x(\w*)/part=[^/]*/[^/]*$", 1)
-        return read_exports(self.spark, path, file_name=F.unhex(encoded_name).cast("string"))
+        # Not every file name is a valid folder name, but its digest is.
+        lines = self._table("export_lines", schemas.EXPORT_LINE_SCHEMA).withColumn("file", F.sha2("file_name", 256))
+        _restore_exports(lines, path)
+        digest = F.regexp_extract("_metadata.file_path", r"/file=(\w+)/part=[^/]*/[^/]*$", 1)
+        rows = read_exports(self.spark, path, file_name=digest)
+        names = lines.groupBy("file").agg(F.max("file_name").alias("file_name"))
+        return rows.withColumnRenamed("file_name", "file").join(names, "file", "left").select(rows.columns)
 
     def stop_words(self) -> StopWords:
         return load_stop_words(self.spark, self._path("stop_words"))
@@ -77,11 +81,10 @@ class DataFolder:
 
 def _restore_exports(lines: DataFrame, path: str) -> None:
     """Write each export in parts, one per split of the table so that none is large, each with a header line."""
-    part = ["name", "part"]
+    part = ["file", "part"]
     is_header, value = F.col("file_line") == 1, F.col("value")
     placed = lines.select(
-        # In hexadecimal, any file name is a valid folder name.
-        F.concat(F.lit("x"), F.hex("file_name")).alias("name"),
+        "file",
         F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("part"),
         "file_line",
         value,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import once
 from starsift.functions.numbers import to_number
 from starsift.functions.text import is_blank
 from starsift.sources.csv_files import CSV_DIALECT
@@ -28,7 +29,7 @@ def read_exports(spark: SparkSession, path: str, file_name: Column | None = None
     )
     split = lines.where(~is_blank(F.col("line"))).select(
         (F.col("_metadata.file_name") if file_name is None else file_name).alias("file_name"),
-        F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD_PATTERN), 1).alias("fields"),
+        once(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD_PATTERN), 1)).alias("fields"),
     )
 
     def field(position: int) -> Column:
@@ -41,7 +42,7 @@ def read_exports(spark: SparkSession, path: str, file_name: Column | None = None
         field(0).alias("analysis_type"),
         F.regexp_replace(field(1), "^'", "").alias("key"),
         field(2).alias("value_text"),
-    ).withColumn("value", to_number(F.col("value_text")))
+    ).withColumn("value", once(to_number(F.col("value_text"))))
 
 
 def write_exports(items: DataFrame, path: str) -> None:

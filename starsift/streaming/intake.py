@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import floor_div
-from starsift.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, review_time
+from starsift.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND
+from starsift.operators.cleaning import with_review_time
 from starsift.operators.parsing import decode_records
 from starsift.operators.versions import latest_within_tasks
 from starsift.schemas import RECORDING_SCHEMA, REVIEW_FIELDS
@@ -50,7 +51,7 @@ def with_intake_status(records: DataFrame) -> DataFrame:
         .when(_delay_micros() > LATE_AFTER_MINUTES * MICROS_PER_MINUTE, "late")
         .otherwise("on_time")
     )
-    return decode_records(records).withColumn("review_time", review_time(F.col("date"))).withColumn("status", status)
+    return with_review_time(decode_records(records)).withColumn("status", status)
 
 
 def intake_audit(records: DataFrame, path: str) -> StreamJob:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import floor_div
 from starsift.functions.text import review_class
-from starsift.functions.times import MICROS_PER_MINUTE, WINDOW_MINUTES, period_no, period_start, review_time
-from starsift.operators.cleaning import keep_valid
+from starsift.functions.times import MICROS_PER_MINUTE, WINDOW_MINUTES, period_no, period_start
+from starsift.operators.cleaning import dated, keep_valid
 from starsift.operators.keywords import StopWords, explode_keywords, most_frequent_first
 from starsift.operators.parsing import decode_records
 from starsift.operators.ranking import top_per_group
@@ -53,7 +53,7 @@ def sliding_ratings(
 
     A review counts however late it comes, unless ``lateness`` sets a watermark that bounds the state.
     """
-    rated = _dated(keep_valid(decode_records(records)).where(F.col("stars").isNotNull()))
+    rated = dated(keep_valid(decode_records(records)).where(F.col("stars").isNotNull()))
     if lateness:
         rated = rated.withWatermark("review_time", lateness)
     ratings = (
@@ -81,7 +81,7 @@ def keyword_bursts(
     """
     window_no, slot = F.col("window_no"), F.col("slot")
     mentions = explode_keywords(
-        _dated(decode_records(records)),
+        dated(decode_records(records)),
         stop_words,
         period_no(F.col("review_time"), WINDOW_MINUTES).alias("window_no"),
         distinct=True,
@@ -118,7 +118,7 @@ def complaint_spells(records: DataFrame, path: str, gap_minutes: int = 10) -> St
     stream keeps one row per business and slot of one gap's length. Reviews in a slot always share
     a spell, so reading only has to chain neighbouring slots.
     """
-    complaints = _dated(keep_valid(decode_records(records)).where(review_class(F.col("text")) == "bad"))
+    complaints = dated(keep_valid(decode_records(records)).where(review_class(F.col("text")) == "bad"))
     slots = complaints.groupBy("business_id", period_no(F.col("review_time"), gap_minutes).alias("slot")).agg(
         F.min("review_time").alias("first_time"),
         F.max("review_time").alias("last_time"),
@@ -139,7 +139,3 @@ def complaint_spells(records: DataFrame, path: str, gap_minutes: int = 10) -> St
         )
 
     return live_table(slots, ["business_id", "slot"], path).presented(chain)
-
-
-def _dated(reviews: DataFrame) -> DataFrame:
-    return reviews.withColumn("review_time", review_time(F.col("date"))).where(F.col("review_time").isNotNull())
