@@ -66,7 +66,10 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A folder made by this object, and the only kind of path that the library ever removes."""
+    """A new, uniquely named folder: the only kind of path that the library ever removes.
+
+    It goes when the application ends, or at the end of a ``with`` block on it.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -74,7 +77,9 @@ class TemporaryFolder(Location):
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        """Remove the folder now instead of when the application ends."""
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)

@@ -24,8 +24,9 @@ LINES_PER_WAVE = 500_000_000
 
 @dataclass(frozen=True)
 class Progress:
-    """How far a run has come: every line up to ``last_line_no`` has its final outcome."""
+    """How far a run over ``line_count`` lines has come: every line up to ``last_line_no`` has its outcome."""
 
+    line_count: int
     waves_done: int = 0
     last_line_no: int | None = None
 
@@ -56,14 +57,13 @@ class Publisher:
         Progress is saved after each wave of about ``lines_per_wave`` lines, reported to
         ``on_progress``, and cleared when all is sent.
         """
-        progress = self.progress()
-        if not progress.waves_done:
-            self._start_afresh()
-        for last_line_no in _wave_ends(_after(lines, progress), lines_per_wave):
-            wave = _after(lines, progress).where(F.col("line_no") <= last_line_no)
-            outcomes = deliver(to_records(wave), self._receiver, self._policy)
-            outcomes.write.mode("overwrite").parquet(f"{self._path}/outcomes/wave_{progress.waves_done}")
-            progress = Progress(progress.waves_done + 1, last_line_no)
+        line_count, wave_ends = _plan_waves(lines, lines_per_wave)
+        progress = self._begin(line_count)
+        for last_line_no in wave_ends:
+            if progress.waves_done and last_line_no <= progress.last_line_no:
+                continue
+            self._send_wave(lines.where(F.col("line_no") <= last_line_no), progress)
+            progress = Progress(line_count, progress.waves_done + 1, last_line_no)
             self._progress_file.replace_text(json.dumps(asdict(progress)))
             logger.info("published up to line %d", last_line_no)
             if on_progress:
@@ -75,9 +75,10 @@ class Publisher:
         )
         self._progress_file.replace_text("")
 
-    def progress(self) -> Progress:
-        """The saved progress of an unfinished run; no progress at all if there is none."""
-        return Progress(**json.loads(self._progress_file.read_text() or "{}"))
+    def progress(self) -> Progress | None:
+        """The saved progress of an unfinished run, if there is one."""
+        saved = self._progress_file.read_text()
+        return Progress(**json.loads(saved)) if saved else None
 
     def outcomes(self) -> DataFrame:
         return self._spark.read.schema(OUTCOME_SCHEMA).parquet(f"{self._path}/outcomes", recursiveFileLookup=True)
@@ -89,23 +90,31 @@ class Publisher:
         """Lines in the form that `publish` takes. Publish them with another ``path``."""
         return self._spark.read.schema(LINE_SCHEMA).parquet(f"{self._path}/undelivered")
 
-    def _start_afresh(self) -> None:
-        constant_table(self._spark, OUTCOME_SCHEMA).write.mode("overwrite").parquet(f"{self._path}/outcomes")
+    def _begin(self, line_count: int) -> Progress:
+        saved = self.progress()
+        if saved is None:
+            constant_table(self._spark, OUTCOME_SCHEMA).write.mode("overwrite").parquet(f"{self._path}/outcomes")
+            return Progress(line_count)
+        if saved.line_count != line_count:
+            raise ValueError(f"{self._path} holds an unfinished run over {saved.line_count} lines, not {line_count}")
+        return saved
+
+    def _send_wave(self, lines: DataFrame, progress: Progress) -> None:
+        if progress.waves_done:
+            lines = lines.where(F.col("line_no") > progress.last_line_no)
+        outcomes = deliver(to_records(lines), self._receiver, self._policy)
+        outcomes.write.mode("overwrite").parquet(f"{self._path}/outcomes/wave_{progress.waves_done}")
 
     def _set_aside(self, table: str, *statuses: str) -> None:
         lines = self.outcomes().where(F.col("status").isin(*statuses)).select("line_no", "value", "status")
         lines.write.mode("overwrite").parquet(f"{self._path}/{table}")
 
 
-def _after(lines: DataFrame, progress: Progress) -> DataFrame:
-    return lines if progress.last_line_no is None else lines.where(F.col("line_no") > progress.last_line_no)
-
-
-def _wave_ends(lines: DataFrame, lines_per_wave: int) -> list[int]:
-    """The last line number of each wave. Line numbers may have gaps, so the cuts are quantiles."""
+def _plan_waves(lines: DataFrame, lines_per_wave: int) -> tuple[int, list[int]]:
+    """The number of lines, and each wave's last line number. Line numbers may have gaps, so the cuts are quantiles."""
     count, last = lines.agg(F.count("*"), F.max("line_no")).first()
     waves = math.ceil(count / lines_per_wave)
     if waves <= 1:
-        return [last] * waves
+        return count, [last] * waves
     cuts = lines.agg(F.percentile_approx("line_no", [wave / waves for wave in range(1, waves)])).first()[0]
-    return sorted({*cuts, last})
+    return count, sorted({*cuts, last})

@@ -39,6 +39,7 @@ def resample_dump(
     draws = pool.draw(budgets(pool.total_bytes) if callable(budgets) else budgets, seed)
     (
         draws.join(lines.select("line_no", dump_line().alias("value")), "line_no")
+        .sortWithinPartitions("sample", "draw_no")
         .select("sample", "value")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

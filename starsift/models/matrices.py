@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starsift.models.linear_systems import Terms
 from starsift.operators.skew import Salting
-from starsift.workspace import cached, materialize
+from starsift.workspace import cached, materialized
 
 SETS_PER_BLOCK = 50_000
 
@@ -72,15 +72,17 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column) -> Iterator
                 sums = np.bincount(owners, values.to_numpy()[slots], len(sizes)) * np.frombuffer(weights.as_buffer())
                 yield pa.record_batch({"key": keys, "value": np.bincount(slots, sums[owners], len(keys))})
 
-    packed = materialize(
+    packing = (
         sets.select(members.alias("members"), weight.cast("double").alias("weight"))
         .mapInArrow(pack, "keys array<string>, slots binary, sizes binary, weights binary")
-        .withColumn("block", F.monotonically_increasing_id()),
-        "blocks",
+        .withColumn("block", F.monotonically_increasing_id())
     )
-    uses = packed.select("block", F.posexplode("keys").alias("slot", "key"))
     block_vector = F.collect_list(F.struct("slot", "key", F.coalesce("value", F.lit(0.0)))).alias("vector")
-    with _placed(packed.drop("keys"), "block") as blocks, _placed(uses, "key") as routes:
+    with (
+        materialized(packing, "blocks") as packed,
+        _placed(packed.drop("keys"), "block") as blocks,
+        _placed(packed.select("block", F.posexplode("keys").alias("slot", "key")), "key") as routes,
+    ):
 
         def terms(vector: DataFrame) -> DataFrame:
             per_block = routes.join(vector.hint("shuffle_hash"), "key", "left").groupBy("block").agg(block_vector)

@@ -12,7 +12,7 @@ from starsift.models.linear_systems import solve
 from starsift.models.matrices import overlap_matrix, summed
 from starsift.operators.cleaning import has_plausible_stars
 from starsift.operators.keywords import StopWords, with_keywords
-from starsift.workspace import materialize
+from starsift.workspace import materialize, materialized
 
 # MLlib holds the vocabulary and its coefficients in the memory of each process.
 MAX_MLLIB_KEYWORDS = 2_000_000
@@ -37,34 +37,26 @@ def learn_word_valences(
     minimise the squared error plus ``penalty`` times their own squares. A vocabulary too large for
     MLlib stays distributed throughout.
     """
-    examples = materialize(
-        with_keywords(reviews.where(has_plausible_stars()).select("stars", "text").dropna(), stop_words).select(
-            "stars", F.array_distinct("keywords").alias("keywords")
-        ),
-        "rated-keywords",
-    )
-    vocabulary = materialize(
-        examples.select(F.explode("keywords").alias("keyword"))
-        .groupBy("keyword")
-        .agg(F.count("*").alias("review_count"))
-        .where(F.col("review_count") >= min_reviews),
-        "vocabulary",
-    )
-    size = vocabulary.count()
-    count, mean, deviation = examples.agg(F.count("*"), F.avg("stars"), F.stddev_samp("stars")).first()
-    if not size or not deviation:
-        return vocabulary.withColumn("valence", F.lit(0.0))
-    if size <= max_mllib_keywords:
-        # MLlib averages the squared error and divides the penalty by the label's standard deviation.
-        valences = _fit_with_mllib(examples, vocabulary, penalty * deviation / count)
-    else:
-        valences = _fit_distributed(examples.withColumn("stars", F.col("stars") - mean), min_reviews, penalty)
+    rated = with_keywords(reviews.where(has_plausible_stars()).select("stars", "text").dropna(), stop_words)
+    with materialized(rated.select("stars", F.array_distinct("keywords").alias("keywords")), "examples") as examples:
+        held_by = examples.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
+        common = held_by.where(F.col("count") >= min_reviews).toDF("keyword", "review_count")
+        vocabulary = materialize(common, "vocabulary")
+        size = vocabulary.count()
+        count, mean, deviation = examples.agg(F.count("*"), F.avg("stars"), F.stddev_samp("stars")).first()
+        if not size or not deviation:
+            return vocabulary.withColumn("valence", F.lit(0.0))
+        if size <= max_mllib_keywords:
+            # MLlib averages the squared error and divides the penalty by the label's standard deviation.
+            valences = _fit_with_mllib(examples, vocabulary, penalty * deviation / count)
+        else:
+            valences = _fit_distributed(examples.withColumn("stars", F.col("stars") - mean), min_reviews, penalty)
     return vocabulary.join(valences, "keyword")
 
 
 def write_lexicon(valences: DataFrame, path: str) -> None:
-    """Replace ``path`` by a table of ``token`` and ``valence``, which sentiment scoring can use as its lexicon."""
-    valences.select(F.col("keyword").alias("token"), "valence").write.mode("overwrite").parquet(path)
+    """Write a new table of ``token`` and ``valence``, which sentiment scoring can use as its lexicon."""
+    valences.select(F.col("keyword").alias("token"), "valence").write.parquet(path)
 
 
 def _fit_with_mllib(examples: DataFrame, vocabulary: DataFrame, reg_param: float) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.workspace import materialize
+from starsift.workspace import materialize, materialized
 
 Order = Sequence[Column | str]
 
@@ -31,13 +31,13 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], k: int, order: Order)
 def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1 in ``order`` with a distributed sort. Ties take consecutive numbers."""
     # The stored row id lets a long run of ties span several ranges, and is stable when a task is retried.
-    identified = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "unsorted")
-    ranges = (
-        identified.repartitionByRange(*order, "_row")
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
-    return number_blocks(materialize(ranges, "sorted"), ["_range"], "_row", name)
+    with materialized(rows.withColumn("_row", F.monotonically_increasing_id()), "unsorted") as identified:
+        ranges = (
+            identified.repartitionByRange(*order, "_row")
+            .sortWithinPartitions(*order)
+            .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        )
+        return number_blocks(materialize(ranges, "sorted"), ["_range"], "_row", name)
 
 
 def number_blocks(rows: DataFrame, block: Sequence[str], counter: str, name: str) -> DataFrame:

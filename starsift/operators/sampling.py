@@ -15,7 +15,7 @@ from starsift.functions.sentiment import mean_score, score_points
 from starsift.functions.text import strip_end
 from starsift.operators.ranking import number_rows, top_per_group
 from starsift.operators.sentiment import Lexicon, with_sentiment
-from starsift.workspace import materialize
+from starsift.workspace import materialize, materialized
 
 
 def dump_line() -> Column:
@@ -46,14 +46,13 @@ class LinePool:
             raise ValueError("give at least one budget, and only positive ones")
         planned = {name: self._enough_draws(budget) for name, budget in budgets.items()}
         while True:
-            draws = materialize(self._pick(planned, budgets, seed), "draws")
-            drawn_bytes = dict(draws.groupBy("sample").agg(F.sum("line_bytes")).collect())
-            short = [name for name, budget in budgets.items() if drawn_bytes[name] < budget]
-            if not short:
-                break
+            with materialized(self._pick(planned, budgets, seed), "draws") as draws:
+                drawn_bytes = dict(draws.groupBy("sample").agg(F.sum("line_bytes")).collect())
+                short = [name for name, budget in budgets.items() if drawn_bytes[name] < budget]
+                if not short:
+                    totalled = _with_bytes_before(draws, block_size=math.isqrt(max(planned.values())) + 1)
+                    return materialize(totalled.where(F.col("bytes_before") < F.col("budget_bytes")), "kept-draws")
             planned.update({name: 2 * planned[name] for name in short})
-        totalled = _with_bytes_before(draws, block_size=math.isqrt(max(planned.values())) + 1)
-        return materialize(totalled.where(F.col("bytes_before") < F.col("budget_bytes")), "kept-draws")
 
     def _enough_draws(self, budget: int) -> int:
         """The expected number of draws plus four standard deviations."""

@@ -1,11 +1,13 @@
 """Queries that run a streaming job over the recorded stream to its end.
 
-Jobs whose output is made batch by batch get the recorded micro-batches through a `Replay`. The
+Jobs whose output is made batch by batch get the recorded micro-batches through `replay`. The
 others read the recording in place, since their result is the same wherever the batches are cut.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.keyed_results import with_numeric_values
@@ -14,29 +16,28 @@ from starsift.operators.ranking import top_per_group
 from starsift.plans import sql_fragments as sql
 from starsift.sources.data_folder import DataFolder
 from starsift.streaming import edits, intake, per_batch, running, windows
-from starsift.streaming.replay import Replay
+from starsift.streaming.job import StreamJob
+from starsift.streaming.replay import replay
 from starsift.workspace import scratch_folder
 
 _NAMED_STREAM = f"(SELECT * FROM {sql.STREAM} WHERE business_id <> '')"
 _DATED_STREAM = f"(SELECT * FROM {sql.timed(sql.STREAM)} WHERE review_time IS NOT NULL)"
 
 
-def _replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(DataFolder(spark, data_dir).recorded_stream())
-
-
-def _job_folder(spark: SparkSession) -> str:
-    return scratch_folder(spark, "stream").path
+def _replayed(data: DataFolder, make_job: Callable[..., StreamJob], *inputs: object) -> DataFrame:
+    """Run ``make_job(records, *inputs, folder)`` over the recorded micro-batches."""
+    folder = scratch_folder(data.spark, "stream").path
+    return replay(data.recorded_stream(), lambda records: make_job(records, *inputs, folder))
 
 
-def _per_batch(spark: SparkSession, data_dir: str, analysis_type: str) -> DataFrame:
-    replay, out = _replay(spark, data_dir), _job_folder(spark)
-    return replay.run(per_batch.single_analysis(replay.records, analysis_type, f"{out}/csv", f"{out}/checkpoint"))
+def _caught_up(data: DataFolder, make_job: Callable[..., StreamJob], *inputs: object) -> DataFrame:
+    """Run ``make_job(records, *inputs, folder)`` over the recording where it lies."""
+    return make_job(data.review_stream(), *inputs, scratch_folder(data.spark, "stream").path).catch_up()
 
 
 def decode_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's payload as the nine review fields."""
-    return intake.decoded_reviews(DataFolder(spark, data_dir).review_stream(), _job_folder(spark)).catch_up()
+    return _caught_up(DataFolder(spark, data_dir), intake.decoded_reviews)
 
 
 DECODE_REVIEW_STREAM_SQL = f"SELECT sequence_no, malformed, {sql.REVIEW_COLUMNS} FROM {sql.STREAM}"
@@ -44,7 +45,8 @@ DECODE_REVIEW_STREAM_SQL = f"SELECT sequence_no, malformed, {sql.REVIEW_COLUMNS}
 
 def stream_batch_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's five largest token counts in five-minute windows."""
-    return top_per_group(_per_batch(spark, data_dir, "trending_keywords"), ["batch_no"], 5, trending_first())
+    counts = _replayed(DataFolder(spark, data_dir), per_batch.single_analysis, "trending_keywords")
+    return top_per_group(counts, ["batch_no"], 5, trending_first())
 
 
 STREAM_BATCH_TRENDING_SQL = f"""
@@ -59,7 +61,7 @@ QUALIFY position <= 5
 
 def stream_batch_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean stars per business within each micro-batch."""
-    return _per_batch(spark, data_dir, "realtime_ratings")
+    return _replayed(DataFolder(spark, data_dir), per_batch.single_analysis, "realtime_ratings")
 
 
 STREAM_BATCH_RATINGS_SQL = f"SELECT batch_no, business_id, avg(stars) AS avg_rating FROM {sql.STREAM} GROUP BY ALL"
@@ -67,7 +69,7 @@ STREAM_BATCH_RATINGS_SQL = f"SELECT batch_no, business_id, avg(stars) AS avg_rat
 
 def stream_batch_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good, bad and neutral reviews per business within each micro-batch."""
-    return _per_batch(spark, data_dir, "sentiment_counts")
+    return _replayed(DataFolder(spark, data_dir), per_batch.single_analysis, "sentiment_counts")
 
 
 STREAM_BATCH_CLASS_COUNTS_SQL = f"""
@@ -77,9 +79,11 @@ SELECT batch_no, business_id, review_class, count(*) AS review_count FROM {sql.c
 
 def stream_review_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result store after the streaming job has put every micro-batch's three analyses into it."""
-    replay, out = _replay(spark, data_dir), _job_folder(spark)
-    store = replay.run(per_batch.review_analysis(replay.records, f"{out}/csv", f"{out}/store", f"{out}/checkpoint"))
-    return with_numeric_values(store.drop("put_no"))
+
+    def job(records: DataFrame, out: str) -> StreamJob:
+        return per_batch.review_analysis(records, f"{out}/csv", f"{out}/store", f"{out}/checkpoint")
+
+    return with_numeric_values(_replayed(DataFolder(spark, data_dir), job).drop("put_no"))
 
 
 STREAM_BATCH_ITEMS_SQL = f"""
@@ -100,9 +104,8 @@ QUALIFY batch_no = max(batch_no) OVER (PARTITION BY analysis_type, key)
 
 def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Businesses whose rating in a micro-batch is a star or more below their history."""
-    replay = _replay(spark, data_dir)
-    history = DataFolder(spark, data_dir).reviews()
-    return replay.run(per_batch.rating_alerts(replay.records, history, _job_folder(spark)))
+    data = DataFolder(spark, data_dir)
+    return _replayed(data, per_batch.rating_alerts, data.reviews())
 
 
 STREAM_RATING_ALERTS_SQL = f"""
@@ -116,8 +119,7 @@ WHERE n >= 2 AND past_n >= 5 AND (total + n) * past_n <= past_total * n
 
 def stream_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each micro-batch's records counted as malformed, undated, early, late or on time."""
-    replay = _replay(spark, data_dir)
-    return replay.run(intake.intake_audit(replay.records, _job_folder(spark)))
+    return _replayed(DataFolder(spark, data_dir), intake.intake_audit)
 
 
 STREAM_INTAKE_AUDIT_SQL = f"""
@@ -134,16 +136,14 @@ GROUP BY ALL
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well-formed payload once, with the sequence number of one of its deliveries."""
-    replay = _replay(spark, data_dir)
-    reviews = replay.run(intake.drop_redeliveries(replay.records, _job_folder(spark)))
+    reviews = _replayed(DataFolder(spark, data_dir), intake.drop_redeliveries)
     return reviews.select("payload_digest", "review_id", "business_id", "stars", "sequence_no")
 
 
 def stream_running_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's all-time rating: the history plus the stream."""
-    replay = _replay(spark, data_dir)
-    history = DataFolder(spark, data_dir).reviews()
-    return replay.run(running.running_ratings(replay.records, history, _job_folder(spark)))
+    data = DataFolder(spark, data_dir)
+    return _replayed(data, running.running_ratings, data.reviews())
 
 
 STREAM_RUNNING_RATINGS_SQL = f"""
@@ -156,8 +156,8 @@ GROUP BY business_id
 
 def stream_running_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's mean sentiment over the stream, and its band."""
-    replay, lexicon = _replay(spark, data_dir), DataFolder(spark, data_dir).lexicon()
-    return replay.run(running.running_sentiment(replay.records, lexicon, _job_folder(spark)))
+    data = DataFolder(spark, data_dir)
+    return _replayed(data, running.running_sentiment, data.lexicon())
 
 
 STREAM_RUNNING_SENTIMENT_SQL = f"""
@@ -169,8 +169,7 @@ GROUP BY business_id
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business ratings in which an edit replaces the earlier version and a redelivery counts once."""
-    replay = _replay(spark, data_dir)
-    return replay.run(edits.current_ratings(replay.records, _job_folder(spark)))
+    return _replayed(DataFolder(spark, data_dir), edits.current_ratings)
 
 
 STREAM_CURRENT_RATINGS_SQL = f"""
@@ -184,8 +183,8 @@ GROUP BY business_id
 
 def stream_keyword_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's top ten keywords so far, after each micro-batch."""
-    replay, stop_words = _replay(spark, data_dir), DataFolder(spark, data_dir).stop_words()
-    return replay.run(running.keyword_leaderboard(replay.records, stop_words, _job_folder(spark)))
+    data = DataFolder(spark, data_dir)
+    return _replayed(data, running.keyword_leaderboard, data.stop_words())
 
 
 STREAM_KEYWORD_LEADERBOARD_SQL = f"""
@@ -201,13 +200,13 @@ QUALIFY position <= 10
 
 def stream_approx_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many different people review each business."""
-    return running.approx_reviewers(DataFolder(spark, data_dir).review_stream(), _job_folder(spark)).catch_up()
+    return _caught_up(DataFolder(spark, data_dir), running.approx_reviewers)
 
 
 def stream_window_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five top keywords of every five-minute window, over the records that arrive on time."""
     data = DataFolder(spark, data_dir)
-    return windows.window_top_keywords(data.review_stream(), data.stop_words(), _job_folder(spark)).catch_up()
+    return _caught_up(data, windows.window_top_keywords, data.stop_words())
 
 
 STREAM_WINDOW_TOP_KEYWORDS_SQL = f"""
@@ -223,7 +222,7 @@ QUALIFY position <= 5
 def stream_keyword_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keywords with more mentions in five minutes than in the whole hour before."""
     data = DataFolder(spark, data_dir)
-    return windows.keyword_bursts(data.review_stream(), data.stop_words(), _job_folder(spark)).catch_up()
+    return _caught_up(data, windows.keyword_bursts, data.stop_words())
 
 
 STREAM_KEYWORD_BURSTS_SQL = f"""
@@ -239,7 +238,7 @@ QUALIFY mentions >= 3 AND mentions > previous_mentions
 
 def stream_sliding_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's rating over fifteen minutes, every five minutes."""
-    return windows.sliding_ratings(DataFolder(spark, data_dir).review_stream(), _job_folder(spark)).catch_up()
+    return _caught_up(DataFolder(spark, data_dir), windows.sliding_ratings)
 
 
 STREAM_SLIDING_RATINGS_SQL = f"""
@@ -253,7 +252,7 @@ GROUP BY business_id, opens
 
 def stream_complaint_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each business's runs of bad reviews that are at most ten minutes apart."""
-    return windows.complaint_spells(DataFolder(spark, data_dir).review_stream(), _job_folder(spark)).catch_up()
+    return _caught_up(DataFolder(spark, data_dir), windows.complaint_spells)
 
 
 STREAM_COMPLAINT_SPELLS_SQL = f"""

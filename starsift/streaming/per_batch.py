@@ -59,16 +59,16 @@ def review_analysis(
     return StreamJob([for_each_numbered_batch(reviews, checkpoint_path, analyse)], store.read)
 
 
-def single_analysis(records: DataFrame, analysis_type: str, output_path: str, checkpoint_path: str) -> StreamJob:
-    """Write one of the `ANALYSES` as CSV per batch. The result is what all its folders hold."""
+def single_analysis(records: DataFrame, analysis_type: str, path: str) -> StreamJob:
+    """Write one of the `ANALYSES` as CSV per batch under ``<path>/<analysis_type>``, which is also the result."""
 
     def analyse(reviews: DataFrame, batch_no: int) -> None:
-        write_batch_csv(ANALYSES[analysis_type](reviews), output_path, analysis_type, batch_no)
+        write_batch_csv(ANALYSES[analysis_type](reviews), path, analysis_type, batch_no)
 
     reviews = _reviews(records, "business_id", "stars", "text", "date")
     return StreamJob(
-        [for_each_numbered_batch(reviews, checkpoint_path, analyse)],
-        partial(read_analysis, records.sparkSession, output_path, analysis_type),
+        [for_each_numbered_batch(reviews, f"{path}/checkpoint", analyse)],
+        partial(read_analysis, records.sparkSession, path, analysis_type),
     )
 
 

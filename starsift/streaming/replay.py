@@ -5,6 +5,8 @@ Per-batch results depend on where the batches begin and end, so recomputing them
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +18,25 @@ from starsift.workspace import scratch_folder, spread
 class Replay:
     """Offers a table of records as the stream ``records``, one micro-batch per ``batch_no``.
 
-    The table is split by batch once. Each batch, with all of its files, is then moved into the
-    folder that the stream watches as soon as the batch before it is done.
+    The table is split by batch once, into the empty shared folder ``folder``. Each batch, with all
+    of its files, is then moved to where the stream looks as soon as the batch before it is done.
     """
 
-    def __init__(self, recording: DataFrame):
+    def __init__(self, recording: DataFrame, folder: str):
         self._spark = recording.sparkSession
-        root = scratch_folder(self._spark, "replay").path
-        self._waiting, self._inbox = f"{root}/waiting", f"{root}/inbox"
+        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         # Each batch gets only a few of the splits, and should still have work for every core.
         labelled = spread(recording, min_splits_per_core=8).withColumn("batch", F.col("batch_no"))
         labelled.write.partitionBy("batch").parquet(self._waiting)
         Location(self._spark, self._inbox).make_folder()
         self.records = self._spark.readStream.schema(recording.schema).parquet(self._inbox, recursiveFileLookup=True)
 
+    def batches_left(self) -> list[int]:
+        names = Location(self._spark, self._waiting).names("batch=*")
+        return sorted(int(name.removeprefix("batch=")) for name in names)
+
     def run(self, job: StreamJob) -> DataFrame:
         """Feed all batches that are left to ``job``, which must read ``records``, and return its result."""
-        folders = [name for name in Location(self._spark, self._waiting).names() if name.startswith("batch=")]
         with job.running() as queries:
 
             def wait() -> None:
@@ -41,7 +45,14 @@ class Replay:
 
             # A restarted job first finishes the batch in which it was stopped.
             wait()
-            for batch_no in sorted(int(folder.removeprefix("batch=")) for folder in folders):
+            for batch_no in self.batches_left():
                 Location(self._spark, f"{self._waiting}/batch={batch_no}").move_to(f"{self._inbox}/batch_{batch_no}")
                 wait()
         return job.read()
+
+
+def replay(recording: DataFrame, make_job: Callable[[DataFrame], StreamJob]) -> DataFrame:
+    """The result of the job that ``make_job`` builds on a `Replay` of the whole ``recording``."""
+    with scratch_folder(recording.sparkSession, "replay") as folder:
+        source = Replay(recording, folder)
+        return source.run(make_job(source.records))

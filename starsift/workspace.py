@@ -32,16 +32,25 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
-    """A new folder under the shared root that lasts until the application ends."""
+    """A temporary folder under the shared root."""
     return TemporaryFolder(spark, shared_root(spark), f"starsift-{label}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, so that a lost executor never repeats the work."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label).path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label).path)
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for a table that nothing reads after the block."""
+    with scratch_folder(rows.sparkSession, label) as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def checkpoint_partitioned(rows: DataFrame) -> DataFrame:

@@ -16,9 +16,9 @@ from tests.building import table
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any dependence on the session's time zone shows."""
+    """A session that retries a failed task once. It is far from UTC, so that relying on its time zone shows."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Pacific/Chatham",

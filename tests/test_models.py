@@ -86,8 +86,8 @@ def test_valences_minimise_the_penalised_error(spark, stop_words, out, max_mllib
 
     learned = learn_word_valences(reviews(spark, rows), stop_words, max_mllib_keywords=max_mllib_keywords)
     assert_same_rows(learned, [(name, counts[name], value) for name, value in zip(names, exact)], tolerance=1e-3)
-    write_lexicon(learned, out)
-    assert spark.read.parquet(out).dtypes == [("token", "string"), ("valence", "double")]
+    write_lexicon(learned, f"{out}/lexicon")
+    assert spark.read.parquet(f"{out}/lexicon").dtypes == [("token", "string"), ("valence", "double")]
 
 
 def test_predicted_stars_beat_the_mean(spark, data_dir):

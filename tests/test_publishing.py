@@ -1,10 +1,11 @@
 """Turning lines into records and delivering them. The receivers' refusals are made up for the tests."""
 
-from contextlib import nullcontext
+from contextlib import contextmanager, nullcontext
 from datetime import datetime
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from starsift.jobs.publish import Progress, Publisher
 from starsift.operators.records import MAX_PAYLOAD_BYTES, delivery_totals, partition_key_load, to_records
@@ -94,6 +95,23 @@ def test_undelivered_lines_can_be_published_later(spark, out):
     assert rows_of(received(spark, f"{out}/stream").select("sequence_no", "data")) == [(2, b'{"stars": 2}')]
 
 
+def test_a_lost_task_doubles_nothing(spark, out):
+    folder = folder_receiver(spark, f"{out}/stream")
+
+    class DiesOnceAfterDelivering:
+        @contextmanager
+        def connect(self):
+            with folder.connect() as send:
+                yield send
+            if TaskContext.get().attemptNumber() == 0:
+                raise MemoryError
+
+    publisher = Publisher(spark, DiesOnceAfterDelivering(), f"{out}/ledger")
+    publisher.publish(lines(spark, ["{}"] * 1200))
+    assert sorted(row.sequence_no for row in received(spark, f"{out}/stream").collect()) == list(range(1, 1201))
+    assert publisher.outcomes().count() == 1200
+
+
 @pytest.mark.parametrize("stop_after", [1, 3])
 def test_an_interrupted_run_resumes(spark, out, stop_after):
     line_nos = [-4, 1, 2, 30, 500, 10**12]
@@ -109,13 +127,15 @@ def test_an_interrupted_run_resumes(spark, out, stop_after):
     with pytest.raises(InterruptedError):
         publisher("before").publish(dump, lines_per_wave=2, on_progress=stop)
     resumed = publisher("after")
-    assert resumed.progress() == Progress(stop_after, line_nos[2 * stop_after - 1])
+    assert resumed.progress() == Progress(6, stop_after, line_nos[2 * stop_after - 1])
+    with pytest.raises(ValueError, match="unfinished run"):
+        resumed.publish(lines(spark, ["{}"]))
     resumed.publish(dump, lines_per_wave=2)
 
     for stream, expected in (("before", line_nos[: 2 * stop_after]), ("after", line_nos[2 * stop_after :])):
         assert sorted(row.sequence_no for row in received(spark, f"{out}/{stream}").collect()) == expected
     assert sorted(row.line_no for row in resumed.outcomes().collect()) == line_nos
-    assert resumed.progress() == Progress()
+    assert resumed.progress() is None
 
 
 def test_key_load_and_delivery_totals(spark):

@@ -43,7 +43,7 @@ def test_batches_stand_alone_and_survive_a_stop(spark, out):
         5: [review("a", 5, "good", -60)],
         10: [review("b")],
     }
-    replay, seen = Replay(recording(spark, batches)), []
+    replay, seen = Replay(recording(spark, batches), f"{out}/replay"), []
 
     def stop_once(batch_no: int) -> None:
         seen.append(batch_no)
@@ -78,12 +78,12 @@ def test_batches_stand_alone_and_survive_a_stop(spark, out):
 
 
 def test_empty_batches_are_skipped(inbox, out):
-    job = per_batch.single_analysis(inbox.records, "realtime_ratings", f"{out}/csv", f"{out}/saved")
+    job = per_batch.single_analysis(inbox.records, "realtime_ratings", out)
     inbox.add()
     assert rows_of(job.catch_up()) == []
     inbox.add(review("", 2), review(None, 3), review("a ", 4))
     assert_same_rows(job.catch_up(), [(1, "", 2.0), (1, None, 3.0), (1, "a ", 4.0)])
-    assert [folder.name for folder in Path(out, "csv", "realtime_ratings").iterdir()] == ["batch_1"]
+    assert [folder.name for folder in Path(out, "realtime_ratings").iterdir()] == ["batch_1"]
 
 
 def test_any_connector_can_be_the_source(spark, out):
@@ -149,7 +149,7 @@ def test_a_returning_reviewer_counts_once(inbox, out):
 
 def test_an_outsider_can_take_the_lead(spark, stop_words, out):
     batches = {0: [review(text="tea tea tea soup soup cake")], 1: [review(text="the")], 7: [review(text="cake " * 3)]}
-    replay = Replay(recording(spark, batches))
+    replay = Replay(recording(spark, batches), f"{out}/replay")
     assert_same_rows(
         replay.run(running.keyword_leaderboard(replay.records, stop_words, out, k=2)),
         [(0, 1, "tea", 3), (0, 2, "soup", 2), (1, 1, "tea", 3), (1, 2, "soup", 2), (7, 1, "cake", 4), (7, 2, "tea", 3)],
