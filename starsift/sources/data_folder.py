@@ -58,13 +58,14 @@ class DataFolder:
     def exports(self) -> DataFrame:
         """The rows of the archived CSV exports, which are unpacked into files and read from there."""
         path = f"{scratch_folder(self.spark, 'exports').path}/files"
-        # Not every file name is a valid folder name, but its digest is.
-        lines = self._table("export_lines", schemas.EXPORT_LINE_SCHEMA).withColumn("file", F.sha2("file_name", 256))
+        # Each split of the table makes its own part of a file, so that no part is large.
+        origin = F.struct("file_name", "_metadata.file_path", "_metadata.file_block_start")
+        lines = self._table("export_lines", schemas.EXPORT_LINE_SCHEMA).withColumn("part", F.md5(F.to_json(origin)))
         _restore_exports(lines, path)
-        digest = F.regexp_extract("_metadata.file_path", r"/file=(\w+)/part=[^/]*/[^/]*$", 1)
-        rows = read_exports(self.spark, path, file_name=digest)
-        names = lines.groupBy("file").agg(F.max("file_name").alias("file_name"))
-        return rows.withColumnRenamed("file_name", "file").join(names, "file", "left").select(rows.columns)
+        part = F.regexp_extract("_metadata.file_path", r"/part=(\w+)/[^/]*$", 1)
+        rows = read_exports(self.spark, path, file_name=part)
+        names = lines.groupBy("part").agg(F.max("file_name").alias("file_name"))
+        return rows.withColumnRenamed("file_name", "part").join(names, "part", "left").select(rows.columns)
 
     def stop_words(self) -> StopWords:
         return load_stop_words(self.spark, self._path("stop_words"))
@@ -80,23 +81,16 @@ class DataFolder:
 
 
 def _restore_exports(lines: DataFrame, path: str) -> None:
-    """Write each export in parts, one per split of the table so that none is large, each with a header line."""
-    part = ["file", "part"]
+    """Write one CSV file per ``part``. A part without its file's header line gets the standard one."""
     is_header, value = F.col("file_line") == 1, F.col("value")
-    placed = lines.select(
-        "file",
-        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("part"),
-        "file_line",
-        value,
-    )
     own_header = F.max(F.when(is_header & ~is_blank(value), value))
-    headers = placed.groupBy(*part).agg(F.coalesce(own_header, F.lit(EXPORT_HEADER)).alias("value"))
+    headers = lines.groupBy("part").agg(F.coalesce(own_header, F.lit(EXPORT_HEADER)).alias("value"))
     (
-        placed.where(~is_header)
+        lines.where(~is_header)
         .unionByName(headers, allowMissingColumns=True)
-        .repartition(*part)
-        .sortWithinPartitions(*part, F.asc_nulls_first("file_line"))
-        .drop("file_line")
-        .write.partitionBy(*part)
+        .repartition("part")
+        .sortWithinPartitions("part", F.asc_nulls_first("file_line"))
+        .select("part", "value")
+        .write.partitionBy("part")
         .text(path)
     )
