@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from starsift.models.linear_systems import Terms
 from starsift.operators.skew import Salting
+from starsift.session import fixed_partitions
 from starsift.workspace import cached, materialized
 
-SETS_PER_BLOCK = 50_000
+MEMBERS_PER_BLOCK = 4_000_000
 
 
 def summed(terms: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column) -> Iterator
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             waiting.append(batch)
-            if sum(map(len, waiting)) >= SETS_PER_BLOCK:
+            if sum(len(part.column("members").values) for part in waiting) >= MEMBERS_PER_BLOCK:
                 yield block_of(waiting)
                 waiting = []
         if waiting:
@@ -95,7 +96,7 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column) -> Iterator
 @contextmanager
 def _placed(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
     """``rows`` cached in the partitions that a join on ``keys`` expects."""
-    placed = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    placed = rows.repartition(fixed_partitions(rows.sparkSession), *keys)
     with cached(placed):
         # Spark knows how a cached table is partitioned only once it is filled.
         placed.count()

@@ -5,7 +5,7 @@ standard JSON object; what follows the object is ignored. A member of the wrong
 its own field, and a string field that holds something else gets that value's JSON text.
 
 Spark cannot prune the members of a strict parse by itself. Naming only the ``fields`` that are
-needed makes parsing about a third faster.
+needed makes parsing faster.
 """
 
 from __future__ import annotations

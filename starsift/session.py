@@ -5,18 +5,20 @@ Results do not depend on these settings, so the library also runs in a session m
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column operation doubles the time to build a plan.
+    # Recording the Python call site of every column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Running totals outgrow the heap, so streaming state lives on the executors' disks.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,3 +31,34 @@ DEFAULT_SETTINGS = {
 def build_session(app_name: str = "starsift", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session; ``settings`` override the defaults."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the executors are threads of this machine's one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle that adaptive execution cannot resize, as for streaming state.
+
+    That is the session's setting, except that a local session without one gets a partition per core.
+    """
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the duration of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

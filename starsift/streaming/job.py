@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starsift.files import Location
+from starsift.session import SHUFFLE_PARTITIONS, fixed_partitions, overridden
 from starsift.sources.keyed_table import KeyedTable
 from starsift.workspace import cached, constant_table
 
@@ -22,14 +23,32 @@ logger = logging.getLogger(__name__)
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+@dataclass(frozen=True)
+class Sink:
+    """One streaming query that is ready to start."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        # A query keeps a copy of the settings that it starts with.
+        settings = {
+            SHUFFLE_PARTITIONS: fixed_partitions(self.spark),
+            # Otherwise a batch's cached results are written as one tiny file per shuffle partition.
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+        }
+        with overridden(self.spark, settings):
+            return self.writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """Streaming queries that are ready to start, and a function that reads their result so far.
+    """The queries of a job, and a function that reads their result so far.
 
     Starting a job again resumes it from its checkpoint.
     """
 
-    writers: Sequence[DataStreamWriter]
+    sinks: Sequence[Sink]
     read: Callable[[], DataFrame]
 
     @contextmanager
@@ -37,8 +56,8 @@ class StreamJob:
         """Run the queries for the duration of the block. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         with ExitStack() as stack:
             queries = []
-            for writer in self.writers:
-                queries.append(writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start())
+            for sink in self.sinks:
+                queries.append(sink.start(**trigger))
                 stack.callback(queries[-1].stop)
             yield queries
 
@@ -60,9 +79,9 @@ class StreamJob:
 
 def append_table(rows: DataFrame, path: str) -> StreamJob:
     """Append each of ``rows`` exactly once to the Parquet table ``<path>/table``."""
-    table = f"{path}/table"
+    spark, table = rows.sparkSession, f"{path}/table"
     writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{path}/checkpoint")
-    return StreamJob([writer], lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
+    return StreamJob([Sink(spark, writer)], lambda: spark.read.schema(rows.schema).parquet(table))
 
 
 def live_table(
@@ -81,12 +100,13 @@ def live_table(
     return StreamJob([for_each_batch(totals, f"{path}/checkpoint", upsert)], table.read)
 
 
-def for_each_batch(rows: DataFrame, checkpoint_path: str, handle: BatchHandler) -> DataStreamWriter:
+def for_each_batch(rows: DataFrame, checkpoint_path: str, handle: BatchHandler) -> Sink:
     """Call ``handle`` with each micro-batch's new or changed rows and its id. After a stop it may see one twice."""
-    return rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path).foreachBatch(handle)
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
+    return Sink(rows.sparkSession, writer.foreachBatch(handle))
 
 
-def for_each_numbered_batch(rows: DataFrame, checkpoint_path: str, handle: BatchHandler) -> DataStreamWriter:
+def for_each_numbered_batch(rows: DataFrame, checkpoint_path: str, handle: BatchHandler) -> Sink:
     """Call ``handle`` with each micro-batch that has rows, cached, and with its number.
 
     The number is the recorded ``batch_no`` when a recording is replayed, else the micro-batch's id.

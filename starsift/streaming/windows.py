@@ -43,7 +43,7 @@ def window_top_keywords(
     # changed it, and nothing but each batch's leaders needs to be stored.
     ranking = live_table(counts, ["window_start", "keyword"], path, select=leaders).presented(leaders)
     set_aside = append_table(checked.where(~is_on_time).select(*records.columns, "status"), f"{path}/set_aside")
-    return StreamJob([*ranking.writers, *set_aside.writers], ranking.read)
+    return StreamJob([*ranking.sinks, *set_aside.sinks], ranking.read)
 
 
 def sliding_ratings(

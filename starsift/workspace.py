@@ -15,18 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from starsift.files import TemporaryFolder
+from starsift.session import SHUFFLE_PARTITIONS, fixed_partitions, is_local, overridden
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``.
-
-    Only a local session, whose executors are threads of one process, may leave it unset.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """The folder that every executor can reach: ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return Path(tempfile.gettempdir()).as_uri()
 
@@ -58,15 +55,11 @@ def checkpoint_partitioned(rows: DataFrame) -> DataFrame:
 
     Adaptive execution hides the partitioning, and is switched off while the checkpoint is made.
     """
-    spark, adaptive = rows.sparkSession, "spark.sql.adaptive.enabled"
+    spark = rows.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints").path)
-    before = spark.conf.get(adaptive)
-    spark.conf.set(adaptive, False)
-    try:
+    with overridden(spark, {"spark.sql.adaptive.enabled": False, SHUFFLE_PARTITIONS: fixed_partitions(spark)}):
         return rows.checkpoint()
-    finally:
-        spark.conf.set(adaptive, before)
 
 
 def constant_table(spark: SparkSession, schema: StructType | str, *rows: Sequence[Any]) -> DataFrame:

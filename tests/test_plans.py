@@ -12,18 +12,18 @@ from starsift.schemas import REVIEW_FIELDS, REVIEW_SCHEMA
 from tests.building import arrow_table, odd_reviews
 from tests.comparing import assert_matches_sql
 
-BATCH_PLANS = (quality, ratings, sentiment, keywords, reports, results, publishing)
 WORD_LISTS = ("lexicon", "modifier_words", "stop_words")
 GROWING_TABLES = ("reviews", "review_lines", "review_stream", "store_puts", "export_lines")
 
-
-def with_sql(*modules) -> list:
-    return [
+for_each_query_with_sql = pytest.mark.parametrize(
+    ("query", "sql"),
+    [
         pytest.param(query, sql, id=name)
-        for module in modules
+        for module in (quality, ratings, sentiment, keywords, reports, results, publishing, streams)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if (sql := getattr(module, f"{name.upper()}_SQL", None))
-    ]
+    ],
+)
 
 
 def empty_copy(data_dir: str, folder: Path) -> Path:
@@ -48,12 +48,12 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
     return str(empty_copy(data_dir, tmp_path_factory.mktemp("empty")))
 
 
-@pytest.mark.parametrize(("query", "sql"), with_sql(*BATCH_PLANS, streams))
+@for_each_query_with_sql
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
-@pytest.mark.parametrize(("query", "sql"), with_sql(*BATCH_PLANS))
+@for_each_query_with_sql
 def test_query_matches_its_sql_on_odd_tables(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 

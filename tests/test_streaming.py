@@ -88,8 +88,8 @@ def test_empty_batches_are_skipped(inbox, out):
 
 def test_any_connector_can_be_the_source(spark, out):
     records, seen = read_connector(spark, "rate-micro-batch", {"rowsPerBatch": "2"}, {"value": "data"}), []
-    writer = for_each_batch(records, out, lambda batch, _: seen.extend(row.data for row in batch.collect()))
-    StreamJob([writer], read=lambda: None).catch_up()
+    sink = for_each_batch(records, out, lambda batch, _: seen.extend(row.data for row in batch.collect()))
+    StreamJob([sink], read=lambda: None).catch_up()
     assert sorted(seen) == [0, 1]
 
 
