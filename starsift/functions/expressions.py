@@ -39,5 +39,5 @@ def constant_lookup(entries: Mapping[str, Any], value_type: str) -> Lookup:
     buckets: list[dict[str, Any]] = [{} for _ in range(3 * len(entries) + 1)]
     for key, value in entries.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
-    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string, {value_type}>>")
+    table = F.from_json(F.lit(json.dumps([bucket or None for bucket in buckets])), f"array<map<string, {value_type}>>")
     return lambda key: F.get(table, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
