@@ -55,7 +55,8 @@ class Publisher:
         """Publish numbered ``lines``, or go on where an interrupted run on them stopped.
 
         Progress is saved after each wave of about ``lines_per_wave`` lines, reported to
-        ``on_progress``, and cleared when all is sent.
+        ``on_progress``, and cleared when all is sent. A wave is a range of line numbers, so it
+        reads only its own part of a table that is stored in line order.
         """
         line_count, wave_ends = _plan_waves(lines, lines_per_wave)
         progress = self._begin(line_count)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from starsift.workspace import materialize, materialized
 
 Order = Sequence[Column | str]
 
+MAX_BROADCAST_BLOCKS = 1_000_000
+
 
 def top(rows: DataFrame, k: int, order: Order) -> DataFrame:
     """The first ``k`` rows, with their ``position`` from 1. Each task passes on only its own best ``k``."""
@@ -43,14 +46,13 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFr
 def number_blocks(rows: DataFrame, block: Sequence[str], counter: str, name: str) -> DataFrame:
     """Replace ``block`` and a ``counter`` that rises by one within each block by one numbering from 1.
 
-    A block is one task's share of the data, so the running total below sees one row per task.
+    A block is one task's share of the data, so the block sizes that are fetched are one row per task.
     """
-    earlier_blocks = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0))
-    shifts = (
-        rows.groupBy(*block)
-        .agg(F.count("*").alias("size"), F.min(counter).alias("first"))
-        .select(*block, (rows_before + 1 - F.col("first")).alias("_shift"))
-    )
+    sizes = rows.groupBy(*block).agg(F.count("*").alias("size"), F.max(counter).alias("last")).toArrow()
+    sizes = sizes.sort_by([(column, "ascending") for column in block])
+    shift = pc.subtract(pc.cumulative_sum(sizes["size"]), sizes["last"])
+    shifts = rows.sparkSession.createDataFrame(sizes.select(block).append_column("_shift", shift))
+    if sizes.num_rows <= MAX_BROADCAST_BLOCKS:
+        shifts = F.broadcast(shifts)
     others = [column for column in rows.columns if column not in (*block, counter)]
     return rows.join(shifts, list(block)).select((F.col(counter) + F.col("_shift")).alias(name), *others)

@@ -20,17 +20,16 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return top_per_group(rows, keys, 1, [F.desc_nulls_last(column) for column in order]).select(rows.columns)
 
 
-def latest_within_tasks(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Drop rows that a nearby row with the same ``key`` beats in ``order``, with nulls least. No shuffle.
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each ``key`` among every few thousand consecutive rows, without a shuffle.
 
-    Stateful streaming operators other than aggregations shuffle every input row. This is their
-    missing combine step: it keeps a flood of copies from landing in one task.
+    Streaming deduplication shuffles every input row. This is its missing combine step: it keeps a
+    flood of copies from landing in one task.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best_first = batch.sort_by([(column, "descending") for column in order], null_placement="at_end")
-            keys = best_first.column(key)
-            yield best_first.take(pc.index_in(pc.unique(keys), keys))
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(pc.unique(keys), keys))
 
     return rows.mapInArrow(thin, rows.schema)

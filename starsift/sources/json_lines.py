@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starsift.operators.parsing import parse_lines
 from starsift.operators.ranking import number_blocks
 from starsift.schemas import REVIEW_FIELDS
+from starsift.session import overridden
+from starsift.workspace import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -20,12 +22,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """`read_lines` with ``line_no``, counted from 1 through the files in the order of their paths.
 
-    The files are scanned once more to count the lines of each split.
+    One scan counts the lines of each split, and a second stores them with their numbers in a scratch
+    table. So a job can read them repeatedly, or by ranges of ``line_no``, without counting again.
     """
     lines = read_lines(spark, path).select(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("counter"), "value"
     )
-    return number_blocks(lines, ["file_path", "file_block_start"], "counter", "line_no")
+    # Both scans must cut the same splits, even if executors come or go between them.
+    with overridden(spark, {"spark.sql.files.minPartitionNum": spark.sparkContext.defaultParallelism}):
+        return materialize(number_blocks(lines, ["file_path", "file_block_start"], "counter", "line_no"), "lines")
 
 
 def read_reviews(spark: SparkSession, path: str, fields: Collection[str] = REVIEW_FIELDS) -> DataFrame:

@@ -11,7 +11,7 @@ from starsift.functions.numbers import floor_div
 from starsift.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND
 from starsift.operators.cleaning import with_review_time
 from starsift.operators.parsing import decode_records
-from starsift.operators.versions import latest_within_tasks
+from starsift.operators.versions import drop_nearby_copies
 from starsift.schemas import RECORDING_SCHEMA, REVIEW_FIELDS
 from starsift.streaming.job import BatchLog, StreamJob, append_table, for_each_numbered_batch
 from starsift.workspace import run_together
@@ -32,7 +32,7 @@ def drop_redeliveries(records: DataFrame, path: str) -> StreamJob:
     The state holds one 32-byte digest per payload.
     """
     digested = records.select(F.unhex(F.sha2("data", 256)).alias("digest"), "sequence_no", "data")
-    first_seen = latest_within_tasks(digested, "digest", ["sequence_no"]).dropDuplicates(["digest"])
+    first_seen = drop_nearby_copies(digested, "digest").dropDuplicates(["digest"])
     reviews = decode_records(first_seen).where(~F.col("malformed"))
     return append_table(
         reviews.select(F.lower(F.hex("digest")).alias("payload_digest"), "sequence_no", *REVIEW_FIELDS), path

@@ -1,20 +1,28 @@
 """Properties that matter on a cluster: pruned scans, few shuffles, no Python per row, and spread-out hot keys."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.models.matrices import overlap_matrix, sparse_matrix, summed
+from starsift.operators.keywords import top_keywords
 from starsift.operators.parsing import parse_lines
 from starsift.operators.ranking import number_rows
+from starsift.operators.ratings import business_ratings
+from starsift.operators.sentiment import business_sentiment
 from starsift.operators.skew import Salting, salted_join
+from starsift.operators.trends import yearly_ratings
+from starsift.operators.versions import drop_nearby_copies
 from starsift.plans import keywords, ratings, sentiment
 from starsift.sources.data_folder import DataFolder
-from starsift.workspace import materialize, shared_root
-from tests.building import table
-from tests.comparing import assert_same_rows
+from starsift.workspace import materialize, materialized, shared_root
+from tests.building import odd_reviews, reviews, table
+from tests.comparing import assert_same_rows, rows_of
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -50,6 +58,19 @@ def test_filters_do_not_repeat_the_parsing(spark, data_dir):
     assert plan_of(parsed.where("stars > 3 AND text != ''")).count("from_json") == plan_of(parsed).count("from_json")
 
 
+def test_results_do_not_depend_on_splitting_or_doubling(spark, lexicon, stop_words):
+    history = reviews(spark, odd_reviews())
+    doubled = history.union(history).repartition(7)
+    analyses = (
+        business_ratings,
+        yearly_ratings,
+        lambda rows: business_sentiment(rows, lexicon).drop("review_count"),
+        lambda rows: top_keywords(rows, stop_words).drop("occurrences"),
+    )
+    for analysis in analyses:
+        assert_same_rows(analysis(doubled), rows_of(analysis(history.coalesce(1))), tolerance=0)
+
+
 def test_salting_spreads_only_the_hot_key(spark):
     pairs = [("hot" if number % 3 == 0 else f"k{number % 50}", number) for number in range(900)]
     rows = table(spark, "key string, n int", pairs)
@@ -61,6 +82,27 @@ def test_salting_spreads_only_the_hot_key(spark):
     assert_same_rows(joined, [(key, number, 300 if key == "hot" else 12) for key, number in pairs])
 
 
+def test_a_salted_matrix_passes_on_each_value_once(spark):
+    hub_and_spokes = spark.range(120_000).select(F.lit("hub").alias("source"), F.col("id").cast("string"))
+    with sparse_matrix(hub_and_spokes, "source", "id", F.lit(0.5)) as product:
+        values = summed(product(table(spark, "key string, value double", [("hub", 6.0)])))
+        assert rows_of(values.groupBy("value").count()) == [(3.0, 120_000)]
+
+
+def test_overlaps_add_up_across_blocks(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    monkeypatch.setattr("starsift.models.matrices.MEMBERS_PER_BLOCK", 5)
+    sets = table(spark, "members array<string>, weight int", [(["a", "b"], 1), (["b", "c"], 2), ([], 9)] * 5)
+    with overlap_matrix(sets.coalesce(1), F.col("members"), F.col("weight")) as product:
+        values = summed(product(table(spark, "key string, value double", [("a", 1.0), ("b", 10.0)])))
+        assert_same_rows(values, [("a", 55.0), ("b", 155.0), ("c", 100.0)])
+
+
+def test_copies_are_thinned_before_a_stateful_shuffle(spark):
+    copies = spark.range(3000, numPartitions=3).withColumn("key", F.lit("hot"))
+    assert_same_rows(drop_nearby_copies(copies, "key"), [(0, "hot"), (1000, "hot"), (2000, "hot")])
+
+
 def test_numbering_spans_partitions_and_ties(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "7"})
     values = [500 if number % 2 else number * 37 % 1000 for number in range(1000)]
@@ -73,6 +115,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert f"{spark.conf.get('spark.checkpoint.dir')}/starsift-test-" in file
 
 
+def test_a_temporary_table_goes_with_its_block(spark):
+    with materialized(spark.range(3, numPartitions=1), "test") as rows:
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
