@@ -109,6 +109,14 @@ def test_merge_keeps_the_latest_version(spark, out):
     assert_same_rows(merged.read().select("review_id", "text"), expected)
 
 
+def test_a_resampled_dump_merges_back_to_its_source(command, tmp_path, out):
+    source = write_dump(tmp_path / "source.json", [{"review_id": name, "text": "x" * 993} for name in "ab"])
+    written = command("resample", dump=source, output=f"{out}/dumps", sizes_mb=1)
+    assert written == {"1MB": {"records": 1024, "bytes": 2**20}}
+    merged = command("merge", dump=f"{out}/dumps/sample=1MB", table=f"{out}/table", quarantine=f"{out}/bad")
+    assert merged == {"inserted": 2}
+
+
 def test_publish_then_stream(spark, command, dump, out):
     counts = command("publish", dump=dump, records=f"{out}/the records", ledger=f"{out}/ledger")
     assert counts == {"sent": 3, "blank": 1, "malformed": 1}

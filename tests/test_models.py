@@ -148,6 +148,13 @@ def test_segments_are_tight(spark, data_dir):
     assert distances(labels)[np.arange(len(points)), labels].sum() <= 1.1 * best
 
 
+@pytest.mark.parametrize("ratings", [[3], [1, 5], [1, 1.001, 1.01, 2, 1000]], ids=len)
+def test_few_kinds_of_business_get_a_segment_each(spark, lexicon, ratings):
+    rows = [{"business_id": f"{stars} {twin}", "stars": stars} for stars in ratings for twin in range(20)] * 5
+    segmented = business_segments(reviews(spark, rows), lexicon).select("avg_rating", "segment").distinct()
+    assert sorted(row.segment for row in segmented.collect()) == list(range(len(ratings)))
+
+
 def test_topics_find_planted_themes(spark, stop_words):
     themes = {"café": ("tea latte cake scone", 5.0), "garage": ("tires brakes engine oil", 1.0)}
     pick = random.Random(0)

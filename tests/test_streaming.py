@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsift.sources.keyed_table import KeyedTable
 from starsift.streaming import edits, intake, per_batch, running, windows
 from starsift.streaming.job import StreamJob, for_each_batch
 from starsift.streaming.replay import Replay
@@ -156,6 +157,15 @@ def test_an_outsider_can_take_the_lead(spark, stop_words, out):
     )
 
 
+def test_the_leaderboard_survives_a_replayed_batch(inbox, stop_words, out):
+    job = running.keyword_leaderboard(inbox.records, stop_words, out, k=1)
+    for text in ("tea tea", "soup", "soup soup"):
+        inbox.add(review(text=text))
+        job.catch_up()
+        lose_last_commit(out)
+    assert_same_rows(job.catch_up(), [(0, 1, "tea", 2), (1, 1, "tea", 2), (2, 1, "soup", 3)])
+
+
 def test_edits_replace_earlier_versions(inbox, out):
     job = edits.current_ratings(inbox.records, out)
     inbox.add(
@@ -178,6 +188,22 @@ def test_edits_replace_earlier_versions(inbox, out):
     assert_same_rows(job.catch_up(), [("a", 2, 0.2), ("b", 1, 5.0), (None, 1, 2.0)])
 
 
+def test_a_stop_between_the_two_edit_tables_counts_nothing_twice(inbox, out, monkeypatch):
+    upsert = KeyedTable.upsert
+
+    def fail_on_versions(table: KeyedTable, *args) -> None:
+        if table.path.endswith("versions"):
+            raise InterruptedError
+        upsert(table, *args)
+
+    inbox.add(review("a", 1, review_id="r"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "upsert", fail_on_versions)
+        edits.current_ratings(inbox.records, out).catch_up()
+    inbox.add(review("a", 5, review_id="r"))
+    assert rows_of(edits.current_ratings(inbox.records, out).catch_up()) == [("a", 1, 5.0)]
+
+
 def test_window_counts_span_batches(spark, inbox, stop_words, out):
     job = windows.window_top_keywords(inbox.records, stop_words, out, k=1)
     inbox.add(review(text="tea tea tea soup soup", minutes=-4), review(text="late " * 9, minutes=-11), "{broken")
@@ -209,6 +235,14 @@ def test_sliding_windows_take_very_late_reviews(inbox, out):
     )
 
 
+def test_sliding_windows_can_be_closed_to_late_reviews(inbox, out):
+    job = windows.sliding_ratings(inbox.records, out, lateness="1 hour")
+    inbox.add(review("a", 1, minutes=0))
+    job.catch_up()
+    inbox.add(review("late", 1, minutes=-30), review("too late", 1, minutes=-600))
+    assert {row.business_id for row in job.catch_up().collect()} == {"a", "late"}
+
+
 def test_late_mentions_can_undo_a_burst(inbox, stop_words, out):
     job = windows.keyword_bursts(inbox.records, stop_words, out)
     inbox.add(*[review(text="tea soup soup", minutes=7)] * 3, *[review(text="tea soup", minutes=-56)] * 2)
