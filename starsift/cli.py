@@ -22,10 +22,10 @@ from starsift.session import build_session
 from starsift.sources.exports import write_exports
 from starsift.sources.json_lines import read_numbered_lines, read_reviews
 from starsift.sources.receivers import folder_receiver
+from starsift.sources.record_streams import read_connector, read_records
 from starsift.sources.result_store import ResultStore
 from starsift.sources.word_lists import load_lexicon, load_stop_words
 from starsift.streaming.per_batch import review_analysis
-from starsift.streaming.source import read_connector, read_records
 
 Args = argparse.Namespace
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.files import Location
-from starsift.operators.records import OUTCOME_SCHEMA, deliver, to_records
+from starsift.operators.records import to_records
 from starsift.schemas import LINE_SCHEMA
-from starsift.sources.receivers import DeliveryPolicy, Receiver
+from starsift.sources.receivers import OUTCOME_SCHEMA, DeliveryPolicy, Receiver, deliver
 from starsift.workspace import constant_table, run_together
 
 logger = logging.getLogger(__name__)

@@ -45,6 +45,9 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column) -> Iterator
 
     Pairs are never formed. The rows are packed into blocks, and a product sends each block the
     values of the strings that it holds, sums them per row and hands the sums back per string.
+
+    A block is one row: its distinct strings in ``keys``, and as raw NumPy arrays each member's place
+    among them (``slots``) and each packed row's number of members (``sizes``) and weight.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,27 +1,17 @@
-"""Stream records: making them from dump lines, delivering them, and measuring their keys' load."""
+"""Stream records: making them from dump lines, and measuring their keys' load."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.functions.text import strip
 from starsift.functions.times import period_no, period_start
 from starsift.operators.parsing import with_review
-from starsift.sources.receivers import DeliveryPolicy, Receiver, deliver_group
 
 MAX_PAYLOAD_BYTES = 1024 * 1024
 DEFAULT_KEY = "default_partition"
 
-OUTCOME_SCHEMA = (
-    "line_no bigint, status string, partition_key string, payload_bytes bigint, "
-    "attempts int, delivered boolean, wait_seconds int, value string"
-)
-
 
 def to_records(lines: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES, default_key: str = DEFAULT_KEY) -> DataFrame:
     """One record per line: its trimmed text as ``data``, keyed by business.
@@ -45,40 +35,6 @@ def to_records(lines: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES, default_key
     )
 
 
-def deliver(records: DataFrame, receiver: Receiver, policy: DeliveryPolicy) -> DataFrame:
-    """Send the fit rows of `to_records` and return every line's outcome.
-
-    ``status`` is ``sent``, ``undelivered`` or the line's defect; ``value`` keeps the text of lines
-    that were not sent. Each task sends the records it read, so no key is gathered in one place and
-    there is no order within a key. Computing the result does the sending: write it exactly once.
-    """
-
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with receiver.connect() as send:
-            for batch in batches:
-                unfit = batch.filter(batch.column("defect").is_valid())
-                untried = np.zeros(unfit.num_rows, np.int32)
-                yield outcome(unfit, attempts=untried, delivered=untried.astype(bool), wait_seconds=untried)
-                for group in policy.groups(batch.filter(batch.column("defect").is_null())):
-                    yield outcome(group, **deliver_group(group, send, policy))
-
-    def outcome(group: pa.RecordBatch, **results: np.ndarray) -> pa.RecordBatch:
-        unsent = group.column("data").take(pa.array(np.arange(group.num_rows), mask=results["delivered"]))
-        return pa.record_batch({**dict(zip(group.column_names, group.columns)), "data": unsent, **results})
-
-    schema = f"{records.schema.toDDL()}, attempts int, delivered boolean, wait_seconds int"
-    return records.mapInArrow(send_all, schema).select(
-        "line_no",
-        F.coalesce("defect", F.when(F.col("delivered"), "sent").otherwise("undelivered")).alias("status"),
-        "partition_key",
-        "payload_bytes",
-        "attempts",
-        "delivered",
-        "wait_seconds",
-        F.col("data").cast("string").alias("value"),
-    )
-
-
 def delivery_totals(received: DataFrame) -> DataFrame:
     """Per key, the lines that a `FolderReceiver` holds. ``deliveries`` beyond ``records`` were sent again."""
     return (

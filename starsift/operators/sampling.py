@@ -121,6 +121,7 @@ def sampled_business_sentiment(reviews: DataFrame, lexicon: Lexicon, size: int =
     scores = with_sentiment(sample_texts(reviews, size, seed), lexicon).select(
         "business_id", score_points(F.col("sentiment")).alias("points")
     )
+    # All reviews are added without points, so that one aggregation counts them and averages the sample.
     return (
         scores.unionByName(reviews.select("business_id"), allowMissingColumns=True)
         .groupBy("business_id")

@@ -20,11 +20,17 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Running totals outgrow the heap, so streaming state lives on the executors' disks.
+}
+
+# What a streaming query runs with, in any session that does not set these itself.
+STREAM_SETTINGS = {
+    # Running totals outgrow the heap, so state lives on the executors' disks.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise a batch's cached results are written as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

@@ -1 +1 @@
-"""Readers and writers: JSON lines, CSV, keyed tables, word lists and stream receivers."""
+"""Readers and writers: JSON lines, record streams, CSV, keyed tables, word lists and receivers."""

@@ -11,8 +11,8 @@ from starsift.operators.keywords import StopWords
 from starsift.operators.sentiment import Lexicon
 from starsift.sources.exports import EXPORT_HEADER, read_exports
 from starsift.sources.json_lines import write_lines
+from starsift.sources.record_streams import read_records
 from starsift.sources.word_lists import load_lexicon, load_stop_words
-from starsift.streaming.source import read_records
 from starsift.workspace import scratch_folder, spread
 
 

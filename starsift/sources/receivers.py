@@ -18,13 +18,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.files import Location
 
 # This module runs on the executors. Shipping it with the tasks spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+OUTCOME_SCHEMA = (
+    "line_no bigint, status string, partition_key string, payload_bytes bigint, "
+    "attempts int, delivered boolean, wait_seconds int, value string"
+)
+
 Send = Callable[[pa.RecordBatch], Iterable[bool]]
 
 
@@ -63,6 +69,42 @@ class DeliveryPolicy:
             start += size
 
 
+def deliver(records: DataFrame, receiver: Receiver, policy: DeliveryPolicy) -> DataFrame:
+    """Send the fit rows of `operators.records.to_records` and return every line's outcome.
+
+    ``status`` is ``sent``, ``undelivered`` or the line's defect; ``value`` keeps the text of lines
+    that were not sent. Each task sends the records it read, so no key is gathered in one place and
+    there is no order within a key. Computing the result does the sending: write it exactly once.
+    """
+
+    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with receiver.connect() as send:
+            for batch in batches:
+                unfit = batch.filter(batch.column("defect").is_valid())
+                untried = np.zeros(unfit.num_rows, np.int32)
+                yield _outcomes(unfit, attempts=untried, delivered=untried.astype(bool), wait_seconds=untried)
+                for group in policy.groups(batch.filter(batch.column("defect").is_null())):
+                    yield _outcomes(group, **deliver_group(group, send, policy))
+
+    schema = f"{records.schema.toDDL()}, attempts int, delivered boolean, wait_seconds int"
+    return records.mapInArrow(send_all, schema).select(
+        "line_no",
+        F.coalesce("defect", F.when(F.col("delivered"), "sent").otherwise("undelivered")).alias("status"),
+        "partition_key",
+        "payload_bytes",
+        "attempts",
+        "delivered",
+        "wait_seconds",
+        F.col("data").cast("string").alias("value"),
+    )
+
+
+def _outcomes(records: pa.RecordBatch, **results: np.ndarray) -> pa.RecordBatch:
+    """``records`` with the columns ``results``, and without the payloads that were delivered."""
+    unsent = records.column("data").take(pa.array(np.arange(records.num_rows), mask=results["delivered"]))
+    return pa.record_batch({**dict(zip(records.column_names, records.columns)), "data": unsent, **results})
+
+
 def deliver_group(group: pa.RecordBatch, send: Send, policy: DeliveryPolicy) -> dict[str, np.ndarray]:
     """Send ``group``, then only its refused records, until all are accepted or the attempts run out.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.jobs.publish import Publisher
 from starsift.sources.receivers import folder_receiver
+from starsift.sources.record_streams import read_records
 from starsift.streaming.running import running_totals
-from starsift.streaming.source import read_records
 
 
 def publish_and_consume(lines: DataFrame, path: str) -> DataFrame:

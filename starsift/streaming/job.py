@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starsift.files import Location
-from starsift.session import SHUFFLE_PARTITIONS, fixed_partitions, overridden
+from starsift.session import SHUFFLE_PARTITIONS, STREAM_SETTINGS, fixed_partitions, overridden
 from starsift.sources.keyed_table import KeyedTable
 from starsift.workspace import cached, constant_table
 
@@ -31,13 +31,9 @@ class Sink:
     writer: DataStreamWriter
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
+        unset = {name: value for name, value in STREAM_SETTINGS.items() if self.spark.conf.get(name, None) is None}
         # A query keeps a copy of the settings that it starts with.
-        settings = {
-            SHUFFLE_PARTITIONS: fixed_partitions(self.spark),
-            # Otherwise a batch's cached results are written as one tiny file per shuffle partition.
-            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
-        }
-        with overridden(self.spark, settings):
+        with overridden(self.spark, {**unset, SHUFFLE_PARTITIONS: fixed_partitions(self.spark)}):
             return self.writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start()
 
 

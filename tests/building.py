@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsift.schemas import LINE_SCHEMA, RECORDING_SCHEMA, REVIEW_FIELDS, REVIEW_SCHEMA
-from starsift.streaming.source import read_records
+from starsift.sources.record_streams import read_records
 
 NOON = datetime(2025, 1, 11, 12)
 

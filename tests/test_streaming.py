@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.record_streams import read_connector
 from starsift.streaming import edits, intake, per_batch, running, windows
 from starsift.streaming.job import StreamJob, for_each_batch
 from starsift.streaming.replay import Replay
-from starsift.streaming.source import read_connector
 from tests.building import NOON, Inbox, folder_lines, recording, reviews
 from tests.comparing import assert_same_rows, rows_of
 
