@@ -35,6 +35,9 @@ def constant_lookup(entries: Mapping[str, Any], value_type: str) -> Lookup:
     """Look strings up in a fixed mapping in constant time; unknown ones give null.
 
     Spark searches a map entry by entry, so the entries are hashed into many tiny maps.
+
+    Use it inside or after a generator such as `once`. A plain selection on rows held in memory is
+    evaluated before constants are folded, and would rebuild the maps for every word.
     """
     buckets: list[dict[str, Any]] = [{} for _ in range(3 * len(entries) + 1)]
     for key, value in entries.items():

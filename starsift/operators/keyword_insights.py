@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import let, once
+from starsift.functions.expressions import let
 from starsift.functions.text import is_present, review_class, sentences, tokens
 from starsift.functions.times import utc_year
 from starsift.operators.classes import class_totals, opinionated
@@ -131,9 +131,8 @@ def complaints_and_praises(reviews: DataFrame, lexicon: Lexicon, stop_words: Sto
     scored = with_sentiment(
         keep_valid(reviews).select("business_id", F.explode(sentences(F.col("text"))).alias("text")), lexicon
     )
-    opinions = scored.withColumn("sentiment", once(score)).where(score != 0)
     no_subjects = stop_words.plus(lexicon.listed_words)
-    subjects = explode_keywords(opinions, no_subjects, "business_id", "sentiment", distinct=True)
+    subjects = explode_keywords(scored.where(score != 0), no_subjects, "business_id", "sentiment", distinct=True)
     return subjects.groupBy("business_id", F.col("keyword").alias("subject")).agg(
         F.count_if(score > 0).alias("praises"), F.count_if(score < 0).alias("complaints")
     )

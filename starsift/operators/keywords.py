@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import Lookup
+from starsift.functions.expressions import Lookup, once
 from starsift.functions.text import tokens
 from starsift.functions.times import WINDOW_MINUTES, period_no, period_start
 from starsift.operators.cleaning import dated
@@ -44,7 +44,7 @@ def trending_first() -> list[Column]:
 def with_keywords(reviews: DataFrame, stop_words: StopWords) -> DataFrame:
     """Add the arrays ``tokens`` and ``keywords``, both in text order and with repeats."""
     prepared, is_keyword = stop_words.keyword_test(reviews)
-    return prepared.withColumn("tokens", tokens(F.col("text"))).select(
+    return prepared.withColumn("tokens", once(tokens(F.col("text")))).select(
         *reviews.columns, "tokens", F.filter("tokens", is_keyword).alias("keywords")
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import once
 from starsift.functions.sentiment import (
     CONTRAST_WORD,
     VALENCE_SCALE,
@@ -50,7 +51,7 @@ def with_sentiment(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``sentiment``, the score of each row's ``text``."""
     text = F.col("text")
     prepared, meaning = lexicon.attach(reviews, F.transform(words(text), F.lower))
-    return prepared.select(*reviews.columns, sentiment_score(text, meaning).alias("sentiment"))
+    return prepared.select(*reviews.columns, once(sentiment_score(text, meaning)).alias("sentiment"))
 
 
 def sentiment_totals() -> list[Column]:
