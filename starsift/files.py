@@ -30,24 +30,29 @@ class Location:
         matches = self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
         return sorted(status.getPath().getName() for status in matches)
 
-    def read_text(self) -> str:
-        """The content of a small file; empty if the file is missing."""
-        if not self.exists():
-            return ""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str = "") -> None:
+    def read_text(self) -> str:
+        """The text of a small file; empty if the file is missing."""
+        return self.read_bytes().decode() if self.exists() else ""
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace a small file."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
     def replace_text(self, text: str) -> None:
         """`write_text` in one step: after a crash the file has either its old content or the new one."""
         draft = Location(self._spark, f"{self._path}.next")
