@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 PAGE_SCHEMA = "page_id long, url string, html string"
@@ -12,3 +13,8 @@ TURN_SCHEMA = "conv_id long, turn long, role string, text string"
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def columns_of(rows: DataFrame) -> list[Column]:
+    """All columns, including those whose names hold dots or backticks."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from starsift.files import Location
 from starsift.llm.arrays import slices_by_bytes
+from starsift.llm.tables import columns_of
 from starsift.workspace import scratch_folder
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -58,8 +59,7 @@ def text_or_empty(text: Column | str) -> Column:
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Append the fields of a costly ``struct``, evaluated once. They replace columns of the same names."""
-    kept = [F.col(f"`{name.replace('`', '``')}`") for name in rows.drop(*names).columns]
-    return rows.select(*kept, F.inline(F.array(struct)).alias(*names))
+    return rows.select(*columns_of(rows.drop(*names)), F.inline(F.array(struct)).alias(*names))
 
 
 def with_text_columns(

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 def words_of(text: str | None) -> list[str]:
@@ -39,3 +44,15 @@ def near_duplicate_classes(texts: dict[int, str | None], width: int, percent: in
                     low, high = sorted((classes[a], classes[b]))
                     classes = {key: low if label == high else label for key, label in classes.items()}
     return classes
+
+
+def conversation_summaries(rows: list[tuple]) -> list[tuple]:
+    """Per conversation: its id, the number and checksum of its turns, and the length and checksum of its answers."""
+    conversations, summaries = defaultdict(list), []
+    for conv_id, turn, role, text in rows:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        answers = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        summaries.append((conv_id, len(turns), sha256(said), len(answers), sha256(answers)))
+    return summaries

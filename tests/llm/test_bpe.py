@@ -1,4 +1,3 @@
-import hashlib
 import itertools
 import json
 import random
@@ -17,6 +16,7 @@ from starsift.llm.workers import tokenizer_file
 from tests.building import table
 from tests.comparing import assert_same_rows
 from tests.llm.building import ODD_TEXTS, column_of, documents, prose, with_clutter
+from tests.llm.by_hand import sha256
 
 WORD_BPE = queries.WORD_TOKENIZER
 
@@ -101,12 +101,9 @@ def test_decoding_skips_null_and_unknown_ids(spark):
 
 
 def test_query_equals_the_library(spark, data_dir):
-    def sha(text):
-        return hashlib.sha256(text.encode()).hexdigest()
-
     texts = column_of(data_dir, "documents", "doc_id", "text")
     expected = [
-        (doc_id, len(ids), sha(" ".join(map(str, ids))), sha(decoded))
+        (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(decoded))
         for doc_id, ids, decoded in zip(texts, *by_library(WORD_BPE, texts.values()))
     ]
     assert_same_rows(queries.bpe_round_trip(spark, data_dir), expected)
