@@ -6,15 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.bpe import encode_and_decode
+from starsift.llm.capture_index import capture_histories
+from starsift.llm.labelled_pages import labelled_pages
+from starsift.llm.language_model import fit_language_model, score_documents
+from starsift.llm.main_text import extract_main_text, train_block_tree
+from starsift.llm.minmax import Similarity
+from starsift.llm.mixing import Mix, Recipe
+from starsift.llm.near_duplicates import near_duplicate_groups
+from starsift.llm.neighbours import build_index, nearest_neighbours
 from starsift.llm.repetition import judge_repetition
 from starsift.llm.tables import read_table
 from starsift.llm.token_counts import count_tokens
+from starsift.llm.warc import read_archives, write_archives
 from starsift.llm.workers import text_or_empty, tokenizer_file
-from starsift.workspace import spread
+from starsift.workspace import scratch_folder, spread
 
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 4096
+TRAINING_MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_passes=2)
 
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +34,24 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *base, "kept", "covered_fraction", "longest_repeat")
 
 
+def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under models of the corpus, of which a seventh is held out of training."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    docs = _texts(spark, data_dir)
+    model = fit_language_model(docs.where(~held_out), tokenizer_file(PIECE_TOKENIZER))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the menus, adverts and comments around it."""
+    pages = spread(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    extracted = extract_main_text(pages, train_block_tree(labelled_pages(spark)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than a model's context."""
     return count_tokens(_texts(spark, data_dir), tokenizer_file(PIECE_TOKENIZER)).select(
@@ -34,15 +62,77 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages, read the archives back, and give each page's entry in their merged index."""
+    with scratch_folder(spark, "archives") as folder:
+        write_archives(spread(read_table(spark, data_dir, "pages")), folder)
+        index = capture_histories(read_archives(spark, folder))
+    record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*record, "url_key", "timestamp", "capture_no", "position")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where(F.col("vec_id") % 100 == 0))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those that share 85% of their three-word shingles."""
+    return near_duplicate_groups(_texts(spark, data_dir), Similarity(shingle_words=3, percent=85))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the training mix takes."""
+    return Mix(read_table(spark, data_dir, "documents"), TRAINING_MIX).usage()
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with checksums of the ids and of the text that they decode to."""
-    return encode_and_decode(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER)).select(
+    return encoded_documents(_texts(spark, data_dir)).drop("token_ids")
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """Each row's ``token_ids`` and their number, with checksums of the ids and of the text that they decode to."""
+    return encode_and_decode(docs, tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+# All columns of `lattice_scores` but the last, in DuckDB. The fold is the CRC-32 of the id, bit by bit.
+WORD_COUNT_SCORES_SQL = r"""
+    WITH docs AS (
+        SELECT doc_id, text, coalesce(xor(4294967295, list_reduce(
+            [4294967295] || flatten([[ascii(digit), 0, 0, 0, 0, 0, 0, 0] FOR digit IN split(doc_id::VARCHAR, '')]),
+            lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384))) % 7 = 2, false) AS held_out
+        FROM documents),
+    tokens AS (
+        SELECT doc_id, held_out, unnest(regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') || ['']) AS token
+        FROM docs),
+    counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+    totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+    SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+        sum(log10((coalesce(c, 0) + 1) / (n + v + 1))) AS base_score
+    FROM tokens LEFT JOIN counts USING (token), totals
+    GROUP BY doc_id, held_out, n"""
+
+# The first five columns of `archived_captures`.
+RECORD_TYPES_SQL = """
+    WITH payloads AS (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
+            min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+        FROM pages)
+    SELECT page_id, payload_bytes, payload_digest,
+        if(payload_bytes >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,
+        if(record_type = 'revisit', first_id, NULL) AS refers_to
+    FROM payloads"""
