@@ -32,3 +32,9 @@ def percent(part: Column, whole: Column) -> Column:
 def hashed_uniform(*columns: Column) -> Column:
     """A pseudo-random number strictly between 0 and 1 that depends only on the values of ``columns``."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(2**52)
+
+
+def fingerprint_of(*columns: str) -> Column:
+    """An aggregate that names the content of ``columns`` in all rows, whatever their order."""
+    total = F.zeroifnull(F.sum(F.xxhash64(*columns).cast("decimal(28)")))
+    return F.md5(F.concat_ws(" ", F.count("*"), total))

@@ -68,7 +68,16 @@ def keyword_counts(reviews: DataFrame, stop_words: StopWords | None, *groups: st
     Splitting at spaces is far cheaper than lower-casing and tokenizing, and no token spans a
     space. So the pieces are counted first, and only the distinct ones are tokenized.
     """
-    pieces = reviews.select(*groups, F.explode(F.split("text", " ")).alias("text")).groupBy(*groups, "text").count()
+    pieces = reviews.select(*groups, F.explode(text_pieces()).alias("text"))
+    return count_pieces(pieces.groupBy(*groups, "text").count(), stop_words, *groups)
+
+
+def text_pieces() -> Column:
+    return F.split(F.coalesce("text", F.lit("")), " ")
+
+
+def count_pieces(pieces: DataFrame, stop_words: StopWords | None, *groups: str) -> DataFrame:
+    """The occurrences of every keyword in pieces of ``text`` that each occur ``count`` times."""
     occurrences = explode_keywords(pieces, stop_words, *groups, "count")
     return occurrences.groupBy(*groups, "keyword").agg(F.sum("count").alias("occurrences"))
 

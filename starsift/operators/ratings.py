@@ -36,6 +36,12 @@ def pooled_stars() -> Column:
     return F.try_divide(F.sum("star_sum"), F.sum("rated"))
 
 
+def counted_stars() -> Column:
+    """The mean over a group of rows that each stand for ``review_count`` reviews with the same ``stars``."""
+    rated = F.when(F.col("stars").isNotNull() & (F.col("review_count") > 0), F.col("review_count"))
+    return F.sum(rated * F.col("stars")) / F.sum(rated)
+
+
 def useful_votes() -> Column:
     """A review's useful votes, with null and negative values taken as 0."""
     return F.greatest(F.col("useful"), F.lit(0)).cast("long")

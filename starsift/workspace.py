@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from starsift.files import TemporaryFolder
+from starsift.files import Location, TemporaryFolder
 from starsift.session import SHUFFLE_PARTITIONS, fixed_partitions, is_local, overridden
 
+_supplied_applications: set[str] = set()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -33,6 +37,21 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_root(spark), f"starsift-{label}")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, so that it need not be installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context.applicationId in _supplied_applications or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    target = Location(spark, f"{scratch_folder(spark, 'library').path}/{package.name}-library.zip")
+    target.write_bytes(content.getvalue())
+    context.addPyFile(target.uri())
+    _supplied_applications.add(context.applicationId)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table, so that a lost executor never repeats the work."""
     return _written(rows, scratch_folder(rows.sparkSession, label).path)
@@ -89,6 +108,6 @@ def spread(scan: DataFrame, min_splits_per_core: float = 0.75) -> DataFrame:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
