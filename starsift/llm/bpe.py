@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import balanced_slices
 from starsift.llm.bpe_codec import BpeCodec
-from starsift.llm.workers import Columns, read_tokenizer, ship_library, with_text_columns
+from starsift.llm.workers import Columns, read_tokenizer, with_text_columns
+from starsift.workspace import ship_library
 
 # A word is encoded once per batch, so larger batches are faster.
 BATCH_BYTES = 2**22

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.balanced import join_lookup
 from starsift.llm.loser_tree import merge_runs
-from starsift.llm.workers import ship_library
-from starsift.workspace import materialize, materialized
+from starsift.workspace import materialize, materialized, ship_library
 
 RANGE_LINES = 500_000
 BLOCK_LINES = 128

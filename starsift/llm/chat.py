@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from starsift.llm.balanced import join_lookup, with_total_before
 from starsift.llm.token_counts import count_tokens
-from starsift.llm.workers import ship_library, text_or_empty
-from starsift.workspace import materialize
+from starsift.llm.workers import text_or_empty
+from starsift.workspace import materialize, ship_library
 
 TURN, SAYS, END = "<turn>", "<says>", "</turn>\n"
 

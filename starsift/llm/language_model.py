@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from starsift.llm.arrays import lists, owners, slices_by_bytes
 from starsift.llm.lattice import PieceModel
 from starsift.llm.words import Words
-from starsift.llm.workers import Columns, read_tokenizer, ship_library, text_or_empty, with_text_columns
-from starsift.workspace import materialize, spread
+from starsift.llm.workers import Columns, read_tokenizer, text_or_empty, with_text_columns
+from starsift.workspace import materialize, ship_library, spread
 
 # Together these bound the broadcast of frequent words to 15 MB.
 FREQUENT_WORDS = 2**18

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from starsift.llm.arrays import lists, ranges, run_starts
 from starsift.llm.stable_hashing import StableHashes
-from starsift.llm.workers import ship_library
 from starsift.operators.ranking import top_per_group
-from starsift.workspace import materialize
+from starsift.workspace import materialize, ship_library
 
 # The components of all vectors in a shard: 32 MB as doubles.
 SHARD_VALUES = 2**22

@@ -23,8 +23,8 @@ from starsift.files import Location
 from starsift.llm.arrays import slices_by_bytes
 from starsift.llm.balanced import join_lookup
 from starsift.llm.warc_records import Visit, compressed_record, members, parse_record
-from starsift.llm.workers import BATCH_BYTES, ship_library
-from starsift.workspace import materialized
+from starsift.llm.workers import BATCH_BYTES
+from starsift.workspace import materialized, ship_library
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 2**28

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import os
-import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 from urllib.parse import urlsplit
@@ -18,29 +16,12 @@ from pyspark.sql.types import StructType
 from starsift.files import Location
 from starsift.llm.arrays import slices_by_bytes
 from starsift.llm.tables import columns_of
-from starsift.workspace import scratch_folder
+from starsift.workspace import ship_library
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
 BATCH_BYTES = 2**20
 
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so that it need not be installed there."""
-    context, package = spark.sparkContext, Path(__file__).parents[1]
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = Location(spark, f"{scratch_folder(spark, 'library').path}/{package.name}-library.zip")
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
-    _supplied_applications.add(context.applicationId)
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""

@@ -46,7 +46,3 @@ def with_clutter(rows: DataFrame, *names: str) -> DataFrame:
 def column_of(data_dir: str, name: str, key: str, value: str) -> dict:
     rows = pq.read_table(f"{data_dir}/{name}.parquet")
     return dict(zip(rows[key].to_pylist(), rows[value].to_pylist()))
-
-
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()

@@ -13,8 +13,8 @@ from starsift.llm.html_blocks import text_blocks
 from starsift.llm.labelled_pages import labelled_pages
 from starsift.llm.main_text import extract_main_text, train_block_tree
 from tests.building import table
-from tests.comparing import assert_same_rows
-from tests.llm.building import column_of, plan_of, prose, with_clutter
+from tests.comparing import assert_same_rows, plan_of
+from tests.llm.building import column_of, prose, with_clutter
 
 TITLE = "Tea & <cake> for two"
 PARAGRAPHS = [prose(60, 1), "Short.", prose(25, 2), prose(90, 3)]

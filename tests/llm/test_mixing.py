@@ -8,8 +8,8 @@ import pytest
 from starsift.llm import queries
 from starsift.llm.mixing import Mix, Recipe, golden_stride
 from tests.building import table
-from tests.comparing import assert_same_rows, rows_of
-from tests.llm.building import ODD_TEXTS, column_of, plan_of, prose, with_clutter
+from tests.comparing import assert_same_rows, plan_of, rows_of
+from tests.llm.building import ODD_TEXTS, column_of, prose, with_clutter
 from tests.llm.by_hand import words_of
 
 SCHEMA = "doc_id long, source string, text string"

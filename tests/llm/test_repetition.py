@@ -6,8 +6,8 @@ from starsift.llm import queries
 from starsift.llm.repetition import RepetitionRules, drop_repetitive, judge_repetition
 from starsift.llm.suffix_arrays import maximal_repeats, suffix_array
 from tests.building import table
-from tests.comparing import assert_same_rows
-from tests.llm.building import ODD_TEXTS, column_of, documents, plan_of, prose, with_clutter
+from tests.comparing import assert_same_rows, plan_of
+from tests.llm.building import ODD_TEXTS, column_of, documents, prose, with_clutter
 from tests.llm.by_hand import repeated_places, words_of
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]

@@ -9,8 +9,8 @@ from starsift.llm import queries
 from starsift.llm.arrays import balanced_slices
 from starsift.llm.token_counts import count_tokens
 from starsift.llm.workers import tokenizer_file
-from tests.comparing import assert_same_rows
-from tests.llm.building import ODD_TEXTS, column_of, documents, plan_of, prose, with_clutter
+from tests.comparing import assert_same_rows, plan_of
+from tests.llm.building import ODD_TEXTS, column_of, documents, prose, with_clutter
 
 
 def library_counts(path, texts):
