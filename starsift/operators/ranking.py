@@ -24,8 +24,13 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], k: int, order: Order)
     """The first ``k`` rows of each group, with their ``position`` from 1.
 
     Spark applies a limit on ``row_number`` before the shuffle too, so even a huge group sends at
-    most ``k`` rows from each task.
+    most ``k`` rows from each task. It does so for small limits only; with larger ones, each task's
+    share of a group is cut first, in a shuffle of its own.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_share = F.row_number().over(Window.partitionBy(*groups, "_task").orderBy(*order))
+        shares = rows.withColumn("_task", F.spark_partition_id()).withColumn("_place", in_share)
+        rows = shares.where(F.col("_place") <= k).select(rows.columns)
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     others = [column for column in rows.columns if column not in groups]
     return rows.select(*groups, position.alias("position"), *others).where(F.col("position") <= k)
@@ -34,13 +39,18 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], k: int, order: Order)
 def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1 in ``order`` with a distributed sort. Ties take consecutive numbers."""
     # The stored row id lets a long run of ties span several ranges, and is stable when a task is retried.
-    with materialized(rows.withColumn("_row", F.monotonically_increasing_id()), "unsorted") as identified:
-        ranges = (
-            identified.repartitionByRange(*order, "_row")
-            .sortWithinPartitions(*order)
-            .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-        )
-        return number_blocks(materialize(ranges, "sorted"), ["_range"], "_row", name)
+    with materialized(rows.withColumn("_id", F.monotonically_increasing_id()), "unsorted") as identified:
+        return number_distinct_rows(identified, [*order, "_id"], name).drop("_id")
+
+
+def number_distinct_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """`number_rows` for an ``order`` without ties."""
+    ranges = (
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+    )
+    return number_blocks(materialize(ranges, "sorted"), ["_range"], "_row", name)
 
 
 def number_blocks(rows: DataFrame, block: Sequence[str], counter: str, name: str) -> DataFrame:

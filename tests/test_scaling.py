@@ -6,13 +6,12 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.models.matrices import overlap_matrix, sparse_matrix, summed
 from starsift.operators.keywords import top_keywords
 from starsift.operators.parsing import parse_lines
-from starsift.operators.ranking import number_rows
+from starsift.operators.ranking import number_rows, top_per_group
 from starsift.operators.ratings import business_ratings
 from starsift.operators.sentiment import business_sentiment
 from starsift.operators.skew import Salting, salted_join
@@ -22,11 +21,7 @@ from starsift.plans import keywords, ratings, sentiment
 from starsift.sources.data_folder import DataFolder
 from starsift.workspace import materialize, materialized, shared_root
 from tests.building import odd_reviews, reviews, table
-from tests.comparing import assert_same_rows, rows_of
-
-
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -53,6 +48,12 @@ def test_top_k_per_group_is_cut_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(sentiment.most_useful_reviews(spark, data_dir)))
 
 
+def test_a_long_top_list_is_cut_per_task_first(spark):
+    top = top_per_group(spark.range(9000, numPartitions=3).withColumn("key", F.col("id") % 2), ["key"], 1001, ["id"])
+    assert_same_rows(top, [(number % 2, number // 2 + 1, number) for number in range(2002)])
+    assert re.search(r"hashpartitioning\(key#\d+L, _task", plan_of(top))
+
+
 def test_filters_do_not_repeat_the_parsing(spark, data_dir):
     parsed = parse_lines(DataFolder(spark, data_dir).review_lines())
     assert plan_of(parsed.where("stars > 3 AND text != ''")).count("from_json") == plan_of(parsed).count("from_json")
