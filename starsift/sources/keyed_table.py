@@ -1,4 +1,4 @@
-"""A Parquet table with upserts."""
+"""Parquet tables with upserts."""
 
 from __future__ import annotations
 
@@ -56,8 +56,7 @@ class KeyedTable:
             self._commit(rows, _Commit(len(commits), not live, load))
         else:
             newest = rows.select(*self.schema.names, F.lit(len(commits)).alias("version"))
-            merged = latest(self._scan(live).unionByName(newest), self.keys, self._order)
-            self._commit(merged, _Commit(len(commits), True, load))
+            self._commit(self._merged(self._scan(live).unionByName(newest)), _Commit(len(commits), True, load))
 
     def replace(self, rows: DataFrame, load: str = "") -> None:
         """Make ``rows`` the whole content. They may be computed from `read`."""
@@ -67,18 +66,22 @@ class KeyedTable:
         """Whether a write of this name was committed. It guards updates that must not be applied twice."""
         return any(commit.load == load for commit in self._commits())
 
+    def writes(self) -> int:
+        """How many writes have been committed, through any handle."""
+        return len(self._commits())
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
         live = self._live(self._commits())
         rows = self._scan(live)
-        return (latest(rows, self.keys, self._order) if len(live) > 1 else rows).drop("version")
+        return (self._merged(rows) if len(live) > 1 else rows).drop("version")
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys that occur in ``wanted``. Only those keys' rows are merged."""
+        """The current rows that match ``wanted``, which has some of the key columns. Only those are merged."""
         rows = self._scan(self._live(self._commits()))
-        wanted_keys = wanted.select(*(F.col(key).alias(f"_wanted_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in self.keys]
-        return latest(rows.join(wanted_keys, same_key, "left_semi"), self.keys, self._order).drop("version")
+        wanted_keys = wanted.select(*(F.col(key).alias(f"_wanted_{key}") for key in wanted.columns))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in wanted.columns]
+        return self._merged(rows.join(wanted_keys, same_key, "left_semi")).drop("version")
 
     def unmerged(self) -> DataFrame:
         """The rows that `read` chooses from, replaced ones included. Reading them needs no shuffle."""
@@ -89,6 +92,9 @@ class KeyedTable:
         commits = self._commits()
         return [self._folder(commit) for commit in commits[: len(commits) - len(self._live(commits))]]
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, self._order)
+
     def _commit(self, rows: DataFrame, commit: _Commit) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         typed.write.mode("overwrite").parquet(self._folder(commit))
@@ -116,3 +122,11 @@ class KeyedTable:
         if not commits:
             return constant_table(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, commits))
+
+
+class TotalsTable(KeyedTable):
+    """A `KeyedTable` in which an upsert adds to the numbers that a key has, without reading them."""
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*sums)

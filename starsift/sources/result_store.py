@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.versions import latest
@@ -24,20 +24,23 @@ class ResultStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, f"{ITEM_SCHEMA}, put_no bigint, batch_no int", ITEM_KEYS, ["put_no"])
-        self._last_put_no: int | None = None
+        schema = f"{ITEM_SCHEMA}, put_no bigint, batch_no int, removed boolean"
+        self._table = KeyedTable(spark, path, schema, ITEM_KEYS, ["put_no"])
+        self._last_put_no = self._writes_seen = 0
 
     def apply_log(self, puts: DataFrame) -> None:
         """Merge writes that carry their own ``put_no``. Their order and any repeats make no difference."""
-        self._table.upsert(latest_puts(puts).withColumn("batch_no", F.lit(None)))
-        self._last_put_no = None
+        self._table.upsert(latest_puts(puts).withColumns({"batch_no": F.lit(None), "removed": F.lit(False)}))
 
-    def put(self, items: DataFrame, batch_no: int | None = None) -> None:
-        """Add ``items``, at most one per key, replacing whatever their keys held."""
-        if self._last_put_no is None:
+    def put(self, items: DataFrame, batch_no: int | None = None, removed: Column | bool = False) -> None:
+        """Add ``items``, at most one per key, replacing whatever their keys held. Keys that are ``removed`` go."""
+        writes = self._table.writes()
+        if writes != self._writes_seen:
             self._last_put_no = self._table.unmerged().agg(F.max("put_no")).first()[0] or 0
         self._last_put_no += 1
-        self._table.upsert(items.withColumns({"put_no": F.lit(self._last_put_no), "batch_no": F.lit(batch_no)}))
+        marks = {"put_no": F.lit(self._last_put_no), "batch_no": F.lit(batch_no), "removed": F.lit(removed)}
+        self._table.upsert(items.withColumns(marks))
+        self._writes_seen = writes + 1
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where("removed IS NOT TRUE").drop("removed")

@@ -51,6 +51,14 @@ def test_the_highest_put_wins_in_any_order(spark, out):
     assert ("t", "a", "fresh", 10, 0) in rows_of(store.read())
 
 
+def test_the_last_put_wins_whichever_handle_makes_it(spark, out):
+    first, second = ResultStore(spark, out), ResultStore(spark, out)
+    for store, value in ((first, "1"), (second, "2"), (second, "3"), (first, "last")):
+        store.put(table(spark, ITEM_SCHEMA, [("t", "a", value), ("t", "b", value)]))
+    second.put(table(spark, ITEM_SCHEMA, [("t", "b", None)]), removed=True)
+    assert rows_of(first.read().select("key", "value")) == [("a", "last")]
+
+
 def test_keys_spell_out_missing_pieces_and_utc_times(spark):
     results = {
         "temporal_trends": table(spark, "business_id string, year int, avg_rating double", [("a_1", None, None)]),
