@@ -34,7 +34,7 @@ class Lexicon(WordTable):
         listed = valences.select(F.col("token").alias("word"), "valence").unionByName(
             modifiers.select("word", "effect"), allowMissingColumns=True
         )
-        self.listed_words = listed.select("word")
+        self.listed_words, self.modifiers = listed.select("word"), modifiers
         contrast = constant_table(valences.sparkSession, "word string", [CONTRAST_WORD])
         effect = F.max("effect")
         meaning = F.struct(
@@ -69,15 +69,21 @@ def pooled_sentiment() -> Column:
     return mean_score(F.sum("points"), F.sum("review_count"))
 
 
+def business_points(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each business's `sentiment_totals`."""
+    scored = with_sentiment(reviews.select("business_id", "text"), lexicon)
+    return scored.groupBy("business_id").agg(*sentiment_totals())
+
+
+def banded_means(points: DataFrame) -> DataFrame:
+    """`business_points` as mean scores with their bands."""
+    means = points.select("business_id", "review_count", mean_sentiment().alias("avg_sentiment"))
+    return means.withColumn("band", sentiment_band(F.col("avg_sentiment")))
+
+
 def business_sentiment(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each business's number of reviews, their mean score and its band. Null text scores 0 and counts."""
-    return (
-        with_sentiment(reviews.select("business_id", "text"), lexicon)
-        .groupBy("business_id")
-        .agg(*sentiment_totals())
-        .select("business_id", "review_count", mean_sentiment().alias("avg_sentiment"))
-        .withColumn("band", sentiment_band(F.col("avg_sentiment")))
-    )
+    return banded_means(business_points(reviews, lexicon))
 
 
 def sentiment_split(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:

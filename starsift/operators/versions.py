@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,16 +21,19 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return top_per_group(rows, keys, 1, [F.desc_nulls_last(column) for column in order]).select(rows.columns)
 
 
-def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep the first row of each ``key`` among every few thousand consecutive rows, without a shuffle.
+def drop_nearby_copies(rows: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
+    """Among every few thousand consecutive rows, keep the one of each ``key`` that is greatest in ``order``, or first.
 
-    Streaming deduplication shuffles every input row. This is its missing combine step: it keeps a
-    flood of copies from landing in one task.
+    Stateful streaming operators see every input row. This is their missing combine step: it keeps a flood
+    of copies from landing in one task. Nothing is shuffled, and only these columns go to Python.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(key)
-            yield batch.take(pc.index_in(pc.unique(keys), keys))
+    @F.arrow_udf("boolean")
+    def is_best(candidates: pa.Array) -> pa.Array:
+        batch, best = pa.RecordBatch.from_struct_array(candidates), np.zeros(len(candidates), bool)
+        ranked = pc.sort_indices(batch, [(column, "descending") for column in (key, *order)])
+        keys = batch[key].take(ranked)
+        best[ranked.take(pc.index_in(pc.unique(keys), keys))] = True
+        return pa.array(best)
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.where(is_best.asNondeterministic()(F.struct(key, *order)))

@@ -12,12 +12,15 @@ from starsift.workspace import materialize
 
 MAX_INLINE_WORDS = 100_000
 
+# A joined list is repeated this often, which spreads even the most common word over as many tasks.
+_SALTS = 32
+
 
 class WordTable:
     """A table with one row per ``word`` and its ``meaning``.
 
     A list of up to ``max_inline`` words travels with the query plan, so that looking words up needs
-    no shuffle and works on streams. A longer list stays distributed and is joined.
+    no shuffle. A longer list stays distributed and is joined, with the same results.
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_WORDS):
@@ -36,28 +39,32 @@ class WordTable:
         """The ``rows`` whose ``column`` is not a listed word."""
         if self._inline:
             return rows.where(self._inline(F.col(column)).isNull())
-        return rows.join(self.entries.select(F.col("word").alias(column)), column, "left_anti").select(rows.columns)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        listed = self._salted_entries().select(F.col("word").alias(column), "_salt")
+        return salted.join(listed, [column, "_salt"], "left_anti").select(rows.columns)
 
     def attach(self, rows: DataFrame, words: Column) -> tuple[DataFrame, Lookup]:
-        """Prepare ``rows`` for looking up the elements of the array ``words``.
+        """Prepare ``rows``, a table or a micro-batch, for looking up the elements of the array ``words``.
 
         Returns the rows, possibly with helper columns, and a function from a word to its meaning
         that is valid on them.
         """
         if self._inline:
             return rows, self._inline
-        if rows.isStreaming:
-            raise ValueError(f"a list of over {self._max_inline} words must be applied to each micro-batch")
         # A text's listed words are found once, however many copies of the text there are.
         text_key = F.sha2(F.to_json(words), 256).alias("_text_key")
         listed = (
             rows.select(text_key, F.array_distinct(words).alias("words"))
             .distinct()
             .select("_text_key", F.explode_outer("words").alias("word"))
-            .join(self.entries, "word")
+            .withColumn("_salt", F.pmod(F.hash("_text_key"), F.lit(_SALTS)))
+            .join(self._salted_entries(), ["word", "_salt"])
             .groupBy("_text_key")
             .agg(F.map_from_entries(F.collect_list(F.struct("word", "meaning"))).alias("_meanings"))
         )
         # With both sides read from files, adaptive execution can split a much-copied text's partition.
         joined = rows.select("*", text_key).join(materialize(listed, "meanings"), "_text_key", "left")
         return joined, lambda word: F.col("_meanings")[word]
+
+    def _salted_entries(self) -> DataFrame:
+        return self.entries.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,8 @@ from starsift.operators.keywords import StopWords
 from starsift.operators.sentiment import Lexicon
 from starsift.schemas import LEXICON_SCHEMA, MODIFIER_SCHEMA, STOP_WORD_SCHEMA
 
+logger = logging.getLogger(__name__)
+
 # Common opinion words of reviews by valence, on a scale from -4 to 4.
 DEFAULT_VALENCES = {
     3.0: "amazing awesome best brilliant delicious excellent fantastic love loved outstanding perfect superb wonderful",
@@ -30,6 +34,8 @@ DEFAULT_MODIFIERS = {
 
 def load_lexicon(spark: SparkSession, valences_path: str | None = None, modifiers_path: str | None = None) -> Lexicon:
     """A lexicon from a table of ``token, valence`` and one of ``word, effect``, or from the defaults."""
+    if not valences_path:
+        logger.warning("scoring with the small default lexicon; the command 'learn' makes a full one from reviews")
     return Lexicon(
         _table_or_default(spark, valences_path, LEXICON_SCHEMA, DEFAULT_VALENCES),
         _table_or_default(spark, modifiers_path, MODIFIER_SCHEMA, DEFAULT_MODIFIERS),

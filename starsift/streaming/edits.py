@@ -8,70 +8,52 @@ from pyspark.sql import functions as F
 from starsift.functions.text import is_present
 from starsift.functions.times import review_time
 from starsift.operators.parsing import decode_records
-from starsift.operators.ratings import added_up
-from starsift.operators.versions import latest
-from starsift.sources.keyed_table import KeyedTable
-from starsift.streaming.job import StreamJob, for_each_batch
-from starsift.workspace import cached
-
-_NEWEST_LAST = ("review_time", "sequence_no")
-_COUNT_SCHEMA = "business_id string, stars double, reviews bigint"
+from starsift.operators.ratings import added_up, counted_stars
+from starsift.operators.versions import drop_nearby_copies
+from starsift.streaming.job import StreamJob, summed_table
 
 
 def current_ratings(records: DataFrame, path: str) -> StreamJob:
     """Each business's number of current reviews and their mean stars.
 
     A review's current version has the latest review time, undated being oldest, then the highest
-    sequence number. Each batch is merged into ``<path>/versions``, which holds that version without
-    its text, and what changed is applied to ``<path>/table``. That table counts reviews per business
-    and star value: taking a version out of whole counts leaves no trace, unlike with a floating-point sum.
+    sequence number. Spark's state store holds each review's versions without their texts, stamped with
+    the batch that brought them. So a batch reads only the reviews that it touches, and sees both the
+    version that was current before it and the one that is now.
+
+    The difference is added to ``<path>/table``, which counts reviews per business and star value: taking
+    a version out of whole counts leaves no trace, unlike with a floating-point sum.
     """
+    age = ["written_at", "sequence_no"]
     arriving = (
         decode_records(records, ["review_id", "business_id", "stars", "date"])
         .where(is_present("review_id"))
-        .select("review_id", review_time(F.col("date")).alias("review_time"), "sequence_no", "business_id", "stars")
+        .withColumn("written_at", F.unix_micros(review_time(F.col("date"))))
+        .select("review_id", *age, "business_id", "stars")
+    )
+    # On a stream this is the micro-batch's own timestamp, which a replay of the batch keeps.
+    this_batch = F.unix_micros(F.current_timestamp())
+    histories = (
+        drop_nearby_copies(arriving, "review_id", age)
+        .withColumn("batch", this_batch)
+        .groupBy("review_id")
+        .agg(F.collect_list(F.struct(*age, "business_id", "stars", "batch")).alias("versions"))
     )
-    spark = records.sparkSession
-    versions = KeyedTable(spark, f"{path}/versions", arriving.schema, ["review_id"])
-    counts = KeyedTable(spark, f"{path}/table", _COUNT_SCHEMA, ["business_id", "stars"])
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        offered, load = latest(batch, ["review_id"], _NEWEST_LAST), f"batch {batch_id}"
-        with cached(offered):
-            changes = _changes(offered, versions.lookup(offered))
-            with cached(changes):
-                # The counts go first: until the versions are written too, a replay finds the same changes.
-                if not counts.has_load(load):
-                    moved = changes.select(F.inline(F.array_compact(F.array(_counted("new", 1), _counted("old", -1)))))
-                    totals = moved.unionByName(counts.lookup(moved)).groupBy(*counts.keys).agg(*added_up("reviews"))
-                    counts.upsert(totals, load)
-                versions.upsert(changes.select("new.*"))
-
-    def ratings() -> DataFrame:
-        stars, reviews = F.col("stars"), F.col("reviews")
-        mean = F.sum(stars * reviews) / F.sum(F.when(stars.isNotNull(), reviews))
-        current = counts.read().where(reviews > 0)
-        return current.groupBy("business_id").agg(F.sum(reviews).alias("review_count"), mean.alias("avg_rating"))
-
-    return StreamJob([for_each_batch(arriving, f"{path}/checkpoint", merge)], ratings)
-
-
-def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered versions that become current as ``new``, each with the version it replaces as ``old``."""
 
-    def packed(versions: DataFrame, name: str) -> DataFrame:
-        return versions.select("review_id", F.struct("*").alias(name))
+    def counted(versions: Column, sign: int) -> Column:
+        current = F.array_max(versions)
+        fields = (current[name].alias(name) for name in ("business_id", "stars"))
+        return F.when(current.isNotNull(), F.struct(*fields, F.lit(sign).alias("review_count")))
 
-    def age(name: str) -> Column:
-        return F.struct(*(f"{name}.{field}" for field in _NEWEST_LAST))
+    earlier = F.filter("versions", lambda version: version.batch != this_batch)
+    moves = histories.select(F.inline(F.array_compact(F.array(counted(F.col("versions"), 1), counted(earlier, -1)))))
 
-    paired = packed(offered, "new").join(packed(stored, "old"), "review_id", "left")
-    return paired.where(F.col("old").isNull() | (age("new") > age("old")))
+    def changes(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("business_id", "stars").agg(*added_up("review_count")).where("review_count != 0")
 
+    def ratings(counts: DataFrame) -> DataFrame:
+        current = counts.where("review_count > 0").groupBy("business_id")
+        return current.agg(*added_up("review_count"), counted_stars().alias("avg_rating"))
 
-def _counted(name: str, reviews: int) -> Column:
-    version = F.col(name)
-    return F.when(
-        version.isNotNull(),
-        F.struct(f"{name}.business_id", f"{name}.stars", F.lit(reviews).alias("reviews")),
-    )
+    schema = "business_id string, stars double, review_count bigint"
+    return summed_table(moves, changes, schema, ["business_id", "stars"], path).presented(ratings)

@@ -29,18 +29,18 @@ def decoded_reviews(records: DataFrame, path: str) -> StreamJob:
 def drop_redeliveries(records: DataFrame, path: str) -> StreamJob:
     """Append each well-formed payload's review once, however often and however far apart it is delivered.
 
-    The state holds one 32-byte digest per payload.
+    The state holds one 32-byte digest per well-formed payload.
     """
-    digested = records.select(F.unhex(F.sha2("data", 256)).alias("digest"), "sequence_no", "data")
+    reviews = decode_records(records).where(~F.col("malformed"))
+    digested = reviews.select(F.unhex(F.sha2("data", 256)).alias("digest"), "sequence_no", *REVIEW_FIELDS)
     first_seen = drop_nearby_copies(digested, "digest").dropDuplicates(["digest"])
-    reviews = decode_records(first_seen).where(~F.col("malformed"))
     return append_table(
-        reviews.select(F.lower(F.hex("digest")).alias("payload_digest"), "sequence_no", *REVIEW_FIELDS), path
+        first_seen.select(F.lower(F.hex("digest")).alias("payload_digest"), "sequence_no", *REVIEW_FIELDS), path
     )
 
 
-def with_intake_status(records: DataFrame) -> DataFrame:
-    """Decode ``records`` and add ``review_time`` and ``status``.
+def with_intake_status(records: DataFrame, *fields: str) -> DataFrame:
+    """Decode the date and any further ``fields`` of ``records``, and add ``review_time`` and ``status``.
 
     The status is ``malformed``, ``undated``, ``early`` (dated after its arrival), ``late`` or ``on_time``.
     """
@@ -51,7 +51,7 @@ def with_intake_status(records: DataFrame) -> DataFrame:
         .when(_delay_micros() > LATE_AFTER_MINUTES * MICROS_PER_MINUTE, "late")
         .otherwise("on_time")
     )
-    return with_review_time(decode_records(records)).withColumn("status", status)
+    return with_review_time(decode_records(records, ["date", *fields])).withColumn("status", status)
 
 
 def intake_audit(records: DataFrame, path: str) -> StreamJob:

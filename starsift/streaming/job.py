@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from starsift.files import Location
 from starsift.session import SHUFFLE_PARTITIONS, STREAM_SETTINGS, fixed_partitions, overridden
-from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.keyed_table import KeyedTable, TotalsTable
 from starsift.workspace import cached, constant_table
 
 logger = logging.getLogger(__name__)
@@ -96,6 +96,25 @@ def live_table(
     return StreamJob([for_each_batch(totals, f"{path}/checkpoint", upsert)], table.read)
 
 
+def summed_table(
+    rows: DataFrame, totals: Callable[[DataFrame], DataFrame], schema: str, keys: Sequence[str], path: str
+) -> StreamJob:
+    """Add each micro-batch's ``totals`` to ``<path>/table``, exactly once and without reading the table.
+
+    Unlike a streaming aggregation, ``totals`` may use any batch operator.
+    """
+    table = TotalsTable(rows.sparkSession, f"{path}/table", schema, keys)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if table.has_load(load := f"batch {batch_id}"):
+            # Any state behind a replayed batch is saved only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(totals(batch), load)
+
+    return StreamJob([for_each_batch(rows, f"{path}/checkpoint", add)], table.read)
+
+
 def for_each_batch(rows: DataFrame, checkpoint_path: str, handle: BatchHandler) -> Sink:
     """Call ``handle`` with each micro-batch's new or changed rows and its id. After a stop it may see one twice."""
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
@@ -105,21 +124,33 @@ def for_each_batch(rows: DataFrame, checkpoint_path: str, handle: BatchHandler)
 def for_each_numbered_batch(rows: DataFrame, checkpoint_path: str, handle: BatchHandler) -> Sink:
     """Call ``handle`` with each micro-batch that has rows, cached, and with its number.
 
-    The number is the recorded ``batch_no`` when a recording is replayed, else the micro-batch's id.
+    The number is the recorded ``batch_no`` when a recording is replayed, else the micro-batch's id. Outputs
+    are named by it, so a recorded batch that does not arrive as exactly one micro-batch is an error.
     """
 
     def numbered(batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         with cached(batch):
             number = F.col("batch_no") if "batch_no" in batch.columns else F.lit(batch_id)
-            count, batch_no = batch.agg(F.count("*"), F.max(number)).first()
+            count, least, batch_no = batch.agg(F.count("*"), F.min(number), F.max(number)).first()
+            if least != batch_no:
+                raise ValueError(f"micro-batch {batch_id} mixes the recorded batches {least} to {batch_no}")
             if count:
+                if recorded_batch(batch):
+                    _claim(Location(rows.sparkSession, f"{checkpoint_path}/recorded/{batch_no}"), batch_no, batch_id)
                 handle(batch, batch_no)
                 logger.info("batch %d: %d rows in %.2f s", batch_no, count, time.monotonic() - started)
 
     return for_each_batch(rows, checkpoint_path, numbered)
 
 
+def _claim(marker: Location, batch_no: int, batch_id: int) -> None:
+    if not (owner := marker.read_text()):
+        marker.write_text(str(batch_id))
+    elif int(owner) != batch_id:
+        raise ValueError(f"the recorded batch {batch_no} is split over the micro-batches {owner} and {batch_id}")
+
+
 def recorded_batch(rows: DataFrame) -> list[str]:
     """The column ``batch_no`` if ``rows`` has it. Keep it in selections that feed `for_each_numbered_batch`."""
     return [column for column in rows.columns if column == "batch_no"]

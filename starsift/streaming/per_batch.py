@@ -5,21 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.files import Location
 from starsift.operators.classes import class_counts
 from starsift.operators.cleaning import keep_valid
+from starsift.operators.exact_means import exact_means, where_below
 from starsift.operators.keyed_results import keyed_items, name_missing_business, with_numeric_values
 from starsift.operators.keywords import trending_keywords
 from starsift.operators.parsing import decode_records
-from starsift.operators.ratings import business_ratings, mean_stars, star_totals
+from starsift.operators.ratings import business_ratings
 from starsift.schemas import REVIEW_SCHEMA
+from starsift.session import fixed_partitions
 from starsift.sources.csv_files import read_batch_csv, write_batch_csv
 from starsift.sources.result_store import ResultStore
 from starsift.streaming.job import BatchLog, StreamJob, for_each_numbered_batch, recorded_batch
-from starsift.workspace import cached, constant_table, materialize, run_together
+from starsift.workspace import cached, checkpoint_partitioned, constant_table, run_together
 
 ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "trending_keywords": lambda reviews: trending_keywords(reviews).drop("position"),
@@ -27,6 +29,13 @@ ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sentiment_counts": class_counts,
 }
 
+# The review fields that each analysis reads.
+_FIELDS = {
+    "trending_keywords": ("text", "date"),
+    "realtime_ratings": ("business_id", "stars"),
+    "sentiment_counts": ("business_id", "text"),
+}
+
 ALERT_SCHEMA = "batch_no int, business_id string, batch_reviews bigint, batch_rating double, history_rating double"
 
 
@@ -65,7 +74,7 @@ def single_analysis(records: DataFrame, analysis_type: str, path: str) -> Stream
     def analyse(reviews: DataFrame, batch_no: int) -> None:
         write_batch_csv(ANALYSES[analysis_type](reviews), path, analysis_type, batch_no)
 
-    reviews = _reviews(records, "business_id", "stars", "text", "date")
+    reviews = _reviews(records, *_FIELDS[analysis_type])
     return StreamJob(
         [for_each_numbered_batch(reviews, f"{path}/checkpoint", analyse)],
         partial(read_analysis, records.sparkSession, path, analysis_type),
@@ -93,29 +102,26 @@ def rating_alerts(
     min_batch_reviews: int = 2,
     min_history_reviews: int = 5,
 ) -> StreamJob:
-    """Log each business whose mean stars in a batch are at least ``drop`` below its mean in ``history``."""
-    alerts = BatchLog(records.sparkSession, f"{path}/table", ALERT_SCHEMA)
-
-    def totals(reviews: DataFrame, least: int) -> DataFrame:
-        return keep_valid(reviews).groupBy("business_id").agg(*star_totals()).where(F.col("rated") >= least)
+    """Log each business whose mean stars in a batch are at least ``drop`` below its mean in ``history``.
 
-    usual = materialize(totals(history, min_history_reviews).toDF("business_id", "past_rated", "past_sum"), "history")
-
-    def exact_product(stars: Column, count: str) -> Column:
-        return stars.try_cast("decimal(23, 6)") * F.col(count).cast("decimal(14, 0)")
-
-    # Cross-multiplied, because in doubles 10/3 is not a full star below 13/3.
-    raised_sum = F.col("star_sum") + drop * F.col("rated")
-    has_dropped = exact_product(raised_sum, "past_rated") <= exact_product(F.col("past_sum"), "rated")
+    The means are compared as exact fractions: in doubles, 10/3 is not a full star below 13/3. The history
+    is totalled once and kept partitioned by business, so a batch shuffles only its own totals.
+    """
+    spark = records.sparkSession
+    alerts = BatchLog(spark, f"{path}/table", ALERT_SCHEMA)
+    now, past = F.col("now"), F.col("past")
+    usual = exact_means(keep_valid(history), "past").where(past.rated >= min_history_reviews)
+    usual = checkpoint_partitioned(usual.repartition(fixed_partitions(spark), "business_id"))
 
     def check(reviews: DataFrame, batch_no: int) -> None:
-        dropped = totals(reviews, min_batch_reviews).join(usual, "business_id").where(has_dropped)
+        recent = exact_means(keep_valid(reviews), "now").where(now.rated >= min_batch_reviews)
+        dropped = where_below(recent.hint("shuffle_hash").join(usual, "business_id"), now, past, drop)
         alerts.write(
             dropped.select(
                 "business_id",
-                F.col("rated").alias("batch_reviews"),
-                mean_stars().alias("batch_rating"),
-                (F.col("past_sum") / F.col("past_rated")).alias("history_rating"),
+                now.rated.alias("batch_reviews"),
+                now["mean"].alias("batch_rating"),
+                past["mean"].alias("history_rating"),
             ),
             batch_no,
         )

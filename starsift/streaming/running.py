@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,22 @@ from starsift.operators.keywords import StopWords, explode_keywords, most_freque
 from starsift.operators.parsing import decode_records
 from starsift.operators.ranking import top
 from starsift.operators.ratings import added_up, pooled_stars, star_totals
-from starsift.operators.sentiment import Lexicon, business_sentiment
+from starsift.operators.sentiment import Lexicon, banded_means, business_points
 from starsift.operators.sketches import distinct_estimate, distinct_sketch
-from starsift.streaming.job import BatchLog, StreamJob, for_each_numbered_batch, live_table, recorded_batch
+from starsift.streaming.job import (
+    BatchLog,
+    StreamJob,
+    for_each_numbered_batch,
+    live_table,
+    recorded_batch,
+    summed_table,
+)
 
 
 def running_totals(records: DataFrame, path: str) -> StreamJob:
     """Each business's reviews, mean stars, and good and bad reviews."""
     totals = (
-        with_class(decode_records(records))
+        with_class(decode_records(records, ["business_id", "stars", "text"]))
         .groupBy("business_id")
         .agg(F.count("*").alias("review_count"), F.avg("stars").alias("avg_rating"), *class_totals())
     )
@@ -28,8 +37,13 @@ def running_totals(records: DataFrame, path: str) -> StreamJob:
 
 
 def running_sentiment(records: DataFrame, lexicon: Lexicon, path: str) -> StreamJob:
-    """Each business's mean sentiment and its band, by the same rules as in batch."""
-    return live_table(business_sentiment(decode_records(records), lexicon), ["business_id"], path)
+    """Each business's mean sentiment and its band, by the same rules as in batch.
+
+    Each micro-batch is scored as a table, so the lexicon may have any size.
+    """
+    reviews, totals = decode_records(records, ["business_id", "text"]), partial(business_points, lexicon=lexicon)
+    schema = "business_id string, review_count bigint, points bigint"
+    return summed_table(reviews, totals, schema, ["business_id"], path).presented(banded_means)
 
 
 def approx_reviewers(records: DataFrame, path: str, precision: int = 12) -> StreamJob:
@@ -91,7 +105,7 @@ def keyword_leaderboard(records: DataFrame, stop_words: StopWords, path: str, k:
     batch_column = recorded_batch(records)
     # Every record also counts under a null keyword, so that a batch without keywords gets its board too.
     counts = (
-        explode_keywords(decode_records(records), stop_words, *batch_column)
+        explode_keywords(decode_records(records, ["text"]), stop_words, *batch_column)
         .unionByName(records.select(batch_column), allowMissingColumns=True)
         .groupBy("keyword")
         .agg(F.count("*").alias("occurrences"), *(F.max(column).alias(column) for column in batch_column))

@@ -26,7 +26,7 @@ def window_top_keywords(
     never delivers a record more than ``disorder_minutes`` behind a later arrival, say so: finished
     windows are then dropped from the state.
     """
-    checked, is_on_time = with_intake_status(records), F.col("status") == "on_time"
+    checked, is_on_time = with_intake_status(records, "text"), F.col("status") == "on_time"
     occurrences = explode_keywords(checked.where(is_on_time), stop_words, "review_time")
     if disorder_minutes is not None:
         occurrences = occurrences.withWatermark("review_time", f"{LATE_AFTER_MINUTES + disorder_minutes} minutes")
@@ -42,7 +42,8 @@ def window_top_keywords(
     # Counts only grow. So a window's leader also led the changed keywords in the batch that last
     # changed it, and nothing but each batch's leaders needs to be stored.
     ranking = live_table(counts, ["window_start", "keyword"], path, select=leaders).presented(leaders)
-    set_aside = append_table(checked.where(~is_on_time).select(*records.columns, "status"), f"{path}/set_aside")
+    others = with_intake_status(records).where(~is_on_time)
+    set_aside = append_table(others.select(*records.columns, "status"), f"{path}/set_aside")
     return StreamJob([*ranking.sinks, *set_aside.sinks], ranking.read)
 
 
@@ -53,7 +54,8 @@ def sliding_ratings(
 
     A review counts however late it comes, unless ``lateness`` sets a watermark that bounds the state.
     """
-    rated = dated(keep_valid(decode_records(records)).where(F.col("stars").isNotNull()))
+    reviews = decode_records(records, ["business_id", "stars", "date"])
+    rated = dated(keep_valid(reviews).where(F.col("stars").isNotNull()))
     if lateness:
         rated = rated.withWatermark("review_time", lateness)
     ratings = (
@@ -81,7 +83,7 @@ def keyword_bursts(
     """
     window_no, slot = F.col("window_no"), F.col("slot")
     mentions = explode_keywords(
-        dated(decode_records(records)),
+        dated(decode_records(records, ["text", "date"])),
         stop_words,
         period_no(F.col("review_time"), WINDOW_MINUTES).alias("window_no"),
         distinct=True,
@@ -118,7 +120,8 @@ def complaint_spells(records: DataFrame, path: str, gap_minutes: int = 10) -> St
     stream keeps one row per business and slot of one gap's length. Reviews in a slot always share
     a spell, so reading only has to chain neighbouring slots.
     """
-    complaints = dated(keep_valid(decode_records(records)).where(review_class(F.col("text")) == "bad"))
+    reviews = decode_records(records, ["business_id", "text", "date"])
+    complaints = dated(keep_valid(reviews).where(review_class(F.col("text")) == "bad"))
     slots = complaints.groupBy("business_id", period_no(F.col("review_time"), gap_minutes).alias("slot")).agg(
         F.min("review_time").alias("first_time"),
         F.max("review_time").alias("last_time"),

@@ -8,6 +8,7 @@ import pytest
 from starsift.operators.keyword_insights import complaints_and_praises
 from starsift.operators.sentiment import Lexicon, business_sentiment, sentiment_split, with_sentiment
 from starsift.sources.word_lists import load_lexicon
+from starsift.streaming.running import running_sentiment
 from tests import by_hand
 from tests.building import Inbox, reviews, texts
 from tests.comparing import assert_same_rows, rows_of
@@ -70,16 +71,23 @@ def test_a_huge_text_is_read_to_its_end(spark, lexicon):
     assert rows_of(with_sentiment(texts(spark, [text]), lexicon).select("sentiment")) == [(by_hand.sentiment("great"),)]
 
 
-def test_a_joined_lexicon_is_refused_on_a_stream(spark, word_tables, tmp_path):
-    stream = Inbox(spark, tmp_path / "in").records.selectExpr("string(data) AS text")
-    with pytest.raises(ValueError, match="micro-batch"):
-        with_sentiment(stream, Lexicon(*word_tables[:2], max_inline=2))
+def test_a_stream_is_scored_like_a_table_with_a_very_long_lexicon(spark, word_tables, tmp_path):
+    filler = spark.range(100_001).selectExpr("concat('filler', id)", "1.0D")
+    lexicon, inbox = Lexicon(word_tables[0].union(filler), word_tables[1]), Inbox(spark, tmp_path / "in")
+    rows = [{"business_id": name, "text": text} for name, text in zip(["a", "", None] * 20, random_texts(60))]
+    rows.append({"business_id": "last word", "text": "filler100000"})
+    for batch in (rows[:30], rows[30:]):
+        inbox.add(*batch)
+        running = running_sentiment(inbox.records, lexicon, str(tmp_path)).catch_up()
+    assert ("last word", 1, 0.25, "Negative") in rows_of(running)
+    assert_same_rows(running, rows_of(business_sentiment(reviews(spark, rows), lexicon)), tolerance=0)
 
 
-def test_default_lexicon(spark):
+def test_default_lexicon(spark, caplog):
     scored = with_sentiment(texts(spark, ["really friendly", "wasn't friendly", "a table"]), load_lexicon(spark))
     liked, disliked, plain = (row.sentiment for row in scored.collect())
     assert liked > plain == 0 > disliked
+    assert "small default lexicon" in caplog.text
 
 
 def test_null_text_counts_in_the_mean(spark, lexicon):

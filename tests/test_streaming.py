@@ -1,18 +1,20 @@
 """Streaming jobs across batches, restarts and replays."""
 
+import math
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsift.schemas import RECORDING_SCHEMA
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.record_streams import read_connector
 from starsift.streaming import edits, intake, per_batch, running, windows
-from starsift.streaming.job import StreamJob, for_each_batch
+from starsift.streaming.job import BatchLog, StreamJob, for_each_batch
 from starsift.streaming.replay import Replay
 from tests.building import NOON, Inbox, folder_lines, recording, reviews
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture
@@ -105,6 +107,26 @@ def test_alerts_compare_exact_fractions_and_are_logged_once(spark, inbox, out):
     assert_same_rows(job.catch_up(), [(0, "a", 3, 10 / 3, 13 / 3)])
 
 
+def test_alerts_neither_round_nor_overflow_nor_shuffle_the_history(spark, inbox, out, monkeypatch):
+    cases = {
+        "just above": ([4.0] * 5, [3.0000002, 3]),
+        "one bit above": ([4.0] * 5, [math.nextafter(3, 4), 3, 3, 3]),
+        "a trace above": ([1.0] * 5, [5e-324, 0]),
+        "exactly below": ([1.0] * 5, [0, -0.0]),
+        "huge": ([1e18, 4.0, 4.0, 4.0, 4.0], [5, 5]),
+        "beyond doubles": ([1.7e308] * 5, [1.6e308] * 2),
+        "cancelled": ([1e300, 10.0, -1e300, 5.0, 5.0], [3, 3]),
+    }
+    history = reviews(spark, [review(name, value) for name, (past, _) in cases.items() for value in past])
+    inbox.add(*(review(name, value) for name, (_, now) in cases.items() for value in now))
+    plans, write = [], BatchLog.write
+    monkeypatch.setattr(BatchLog, "write", lambda log, rows, no: plans.append(plan_of(rows)) or write(log, rows, no))
+    alerts = per_batch.rating_alerts(inbox.records, history, out).catch_up()
+    expected = [("exactly below", 1.0), ("huge", 2e17), ("beyond doubles", 1.7e308), ("cancelled", 4.0)]
+    assert_same_rows(alerts.select("business_id", "history_rating"), expected)
+    assert "ShuffledHashJoin" in plans[0] and plans[0].count("Exchange") == 2
+
+
 def test_intake_audit(spark, inbox, out):
     inbox.add(b"\xff", "{}", *(review(minutes=minutes) for minutes in (0.001, 0, -10, -10.001)))
     audit = intake.intake_audit(inbox.records, out).catch_up()
@@ -188,22 +210,46 @@ def test_edits_replace_earlier_versions(inbox, out):
     assert_same_rows(job.catch_up(), [("a", 2, 0.2), ("b", 1, 5.0), (None, 1, 2.0)])
 
 
-def test_a_stop_between_the_two_edit_tables_counts_nothing_twice(inbox, out, monkeypatch):
+@pytest.mark.parametrize("written", [False, True], ids=["before", "after"])
+def test_a_stop_around_writing_the_edits_counts_nothing_twice(inbox, out, monkeypatch, written):
     upsert = KeyedTable.upsert
 
-    def fail_on_versions(table: KeyedTable, *args) -> None:
-        if table.path.endswith("versions"):
-            raise InterruptedError
-        upsert(table, *args)
+    def fail(table: KeyedTable, *args) -> None:
+        if written:
+            upsert(table, *args)
+        raise InterruptedError
 
     inbox.add(review("a", 1, review_id="r"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", fail_on_versions)
+        patch.setattr(KeyedTable, "upsert", fail)
         edits.current_ratings(inbox.records, out).catch_up()
-    inbox.add(review("a", 5, review_id="r"))
+    inbox.add(review("a", 2, review_id="r"), review("a", 5, review_id="r"))
     assert rows_of(edits.current_ratings(inbox.records, out).catch_up()) == [("a", 1, 5.0)]
 
 
+def test_a_batch_of_edits_touches_only_its_own_reviews(inbox, out, monkeypatch):
+    job = edits.current_ratings(inbox.records, out)
+    inbox.add(*(review(f"b{number}", 1, review_id=str(number)) for number in range(2000)))
+    job.catch_up()
+    inbox.add(review("b7", 5, review_id="7"))
+    with monkeypatch.context() as patch:
+        patch.delattr(KeyedTable, "_scan")
+        with job.running(availableNow=True) as [query]:
+            query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert rows_of(job.read().where("avg_rating > 1")) == [("b7", 1, 5.0)]
+
+
+@pytest.mark.parametrize(("arrivals", "error"), [([[4], [4]], "is split over"), ([[4, 5]], "mixes the recorded")])
+def test_a_recorded_batch_must_arrive_as_one_micro_batch(spark, out, arrivals, error):
+    Path(out, "inbox").mkdir()
+    records = spark.readStream.schema(RECORDING_SCHEMA).parquet(f"{out}/inbox")
+    with pytest.raises(StreamingQueryException, match=error):
+        for numbers in arrivals:
+            recording(spark, {number: [review("a", 1)] for number in numbers}).write.parquet(f"{out}/inbox", "append")
+            per_batch.single_analysis(records, "realtime_ratings", out).catch_up()
+
+
 def test_window_counts_span_batches(spark, inbox, stop_words, out):
     job = windows.window_top_keywords(inbox.records, stop_words, out, k=1)
     inbox.add(review(text="tea tea tea soup soup", minutes=-4), review(text="late " * 9, minutes=-11), "{broken")
