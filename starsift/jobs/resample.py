@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.sampling import LinePool, dump_line
+from starsift.operators.skew import ROWS_PER_SALT
 
 logger = logging.getLogger(__name__)
 
@@ -37,8 +39,14 @@ def resample_dump(
     """
     pool = LinePool(lines)
     draws = pool.draw(budgets(pool.total_bytes) if callable(budgets) else budgets, seed)
+    sizes = draws.groupBy("sample").agg(F.count("*"), F.sum("line_bytes")).collect()
+    written = {sample: {"records": records, "bytes": size} for sample, records, size in sizes}
+    # When a small dump is blown up, each line's draws are spread over several tasks.
+    salts = math.ceil(sum(records for _, records, _ in sizes) / pool.count / ROWS_PER_SALT)
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
     (
-        draws.join(lines.select("line_no", dump_line().alias("value")), "line_no")
+        draws.withColumn("salt", F.col("draw_no") % salts)
+        .join(lines.select("line_no", dump_line().alias("value"), every_salt), ["line_no", "salt"])
         .sortWithinPartitions("sample", "draw_no")
         .select("sample", "value")
         .write.mode("overwrite")
@@ -46,7 +54,5 @@ def resample_dump(
         .partitionBy("sample")
         .text(output_path, lineSep="\n")
     )
-    sizes = draws.groupBy("sample").agg(F.count("*"), F.sum("line_bytes")).collect()
-    written = {sample: {"records": records, "bytes": size} for sample, records, size in sizes}
     logger.info("resampled into %s: %s", output_path, written)
     return ResampleRun(draws, written)

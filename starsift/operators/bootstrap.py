@@ -1,61 +1,124 @@
-"""How sure a mean rating is, found by resampling a business's reviews with replacement."""
+"""How sure a mean rating is, found by resampling a business's reviews with replacement.
+
+Drawing n reviews with replacement is one multinomial draw over the business's exact star values. So a
+business costs the same with ten reviews as with a billion, and equal histograms share their interval.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import keep_valid
-from starsift.operators.ratings import mean_stars, pooled_stars, star_totals
+from starsift.operators.ratings import added_up
+from starsift.operators.skew import salted_join
+from starsift.workspace import materialize
+
+MAX_ROW_VALUES = 2048
 
-# Star values closer than about 0.4% share a level. This bounds the levels of a business, whatever its stars.
-_LEVELS_PER_UNIT = 256
+_HISTOGRAMS_PER_BLOCK = 1000
 
 
 def rating_confidence_intervals(
-    reviews: DataFrame, confidence: float = 0.9, resamples: int = 1000, seed: int = 0
+    reviews: DataFrame,
+    confidence: float = 0.9,
+    resamples: int = 1000,
+    seed: int = 0,
+    max_row_values: int = MAX_ROW_VALUES,
 ) -> DataFrame:
     """Each named business's mean stars with a bootstrap interval from ``low`` to ``high``.
 
-    Drawing n reviews with replacement is one multinomial draw over the business's star levels, so
-    a business costs the same with ten reviews as with a billion.
+    A business with over ``max_row_values`` different stars gets the same kind of draw, spread over several tasks.
     """
-    rated = keep_valid(reviews).where(F.col("stars").isNotNull())
-    levels = rated.groupBy("business_id", F.rint(F.asinh("stars") * _LEVELS_PER_UNIT).alias("level")).agg(
-        *star_totals(),
-        F.var_pop("stars").alias("variance"),
-        F.min("stars").alias("least"),
-        F.max("stars").alias("most"),
-    )
-    variance = F.when(F.col("least") < F.col("most"), F.col("variance")).otherwise(0.0)
-    level = F.struct("level", "rated", mean_stars().alias("mean"), variance.alias("variance"))
-    businesses = levels.groupBy("business_id").agg(
+    stars, tail = F.col("stars"), int(resamples * (1 - confidence) / 2)
+    rated = keep_valid(reviews).where(stars.isNotNull())
+    levels = materialize(rated.groupBy("business_id", "stars").agg(F.count("*").alias("rated")), "star-counts")
+    summary = [
         F.sum("rated").alias("review_count"),
-        pooled_stars().alias("avg_rating"),
-        F.min("least").alias("least"),
-        F.max("most").alias("most"),
+        (F.sum(stars * F.col("rated")) / F.sum("rated")).alias("avg_rating"),
+        F.min(stars).alias("least"),
+        F.max(stars).alias("most"),
+        F.count("*").alias("values"),
+    ]
+    wide = materialize(levels.groupBy("business_id").agg(*summary).where(F.col("values") > max_row_values), "wide")
+    narrow = levels.join(wide, "business_id", "left_anti").groupBy("business_id").agg(*summary, _histogram())
+    narrow = materialize(narrow.withColumn("shape", F.md5(F.to_json("histogram"))), "histograms")
+
+    varied = narrow.where("least < most")
+    shapes = materialize(_resample_shapes(varied, resamples, tail, seed), "intervals")
+    bounded = salted_join(varied, shapes, "shape", size="businesses", scatter_by="business_id")
+    bounded = bounded.unionByName(narrow.where("least = most"), allowMissingColumns=True)
+    if not wide.isEmpty():
+        in_parts = _resample_in_parts(levels, wide, max_row_values, resamples, tail, seed)
+        bounded = bounded.unionByName(wide.join(in_parts, "business_id"), allowMissingColumns=True)
+    limits = (F.least(F.greatest(name, "least"), "most").alias(name) for name in ("low", "high"))
+    return bounded.select("business_id", "review_count", "avg_rating", *limits)
+
+
+def _histogram() -> Column:
+    return F.sort_array(F.collect_list(F.struct("stars", "rated"))).alias("histogram")
+
+
+def _resample_shapes(businesses: DataFrame, resamples: int, tail: int, seed: int) -> DataFrame:
+    """One interval per distinct histogram. The blocks, and so the draws, depend only on the data and the seed."""
+
+    def resample(block: pa.Table) -> pa.Table:
+        block = block.sort_by("shape")
+        random = np.random.default_rng([seed, block["block"][0].as_py()])
+        histograms = block["histogram"].combine_chunks()
+        stars, rated = (field.to_numpy() for field in histograms.flatten().flatten())
+        lengths, counts = histograms.value_lengths().to_numpy(), block["review_count"].to_numpy()
+        starts, unvisited = np.cumsum(lengths) - lengths, counts.copy()
+        undrawn, means = np.repeat(counts[:, None], resamples, axis=1), np.zeros((len(counts), resamples))
+        # A multinomial is a chain of binomials, and one link of all chains is drawn at a time.
+        for level in range(lengths.max()):
+            rows = np.flatnonzero(lengths > level)
+            at = starts[rows] + level
+            drawn = random.binomial(undrawn[rows], (rated[at] / unvisited[rows])[:, None])
+            means[rows] += drawn / counts[rows, None] * stars[at, None]
+            undrawn[rows] -= drawn
+            unvisited[rows] -= rated[at]
+        low, high = np.sort(means)[:, [tail, -1 - tail]].T
+        return pa.table({"shape": block["shape"], "businesses": block["businesses"], "low": low, "high": high})
+
+    shapes = businesses.groupBy("shape", "histogram", "review_count").agg(F.count("*").alias("businesses"))
+    blocks = max(math.ceil(shapes.count() / _HISTOGRAMS_PER_BLOCK), 1)
+    blocked = shapes.withColumn("block", F.pmod(F.xxhash64("shape"), F.lit(blocks))).repartition(blocks, "block")
+    return blocked.groupBy("block").applyInArrow(resample, "shape string, businesses long, low double, high double")
+
+
+def _resample_in_parts(
+    levels: DataFrame, businesses: DataFrame, part_values: int, resamples: int, tail: int, seed: int
+) -> DataFrame:
+    """Each part of a business repeats the draw of how many reviews fall to each part, then draws its own."""
+
+    def resample(rows: pa.Table) -> pa.Table:
+        [part] = rows.drop_columns("histogram").to_pylist()
+        stars, rated = (field.to_numpy() for field in rows["histogram"][0].values.flatten())
+        numbers, sizes = np.array([(size["part"], size["rated"]) for size in part["sizes"]]).T
+        to_parts = np.random.default_rng(part["seed"]).multinomial(sizes.sum(), sizes / sizes.sum(), resamples)
+        random = np.random.default_rng([part["seed"], 1 + part["part"]])
+        drawn = random.multinomial(to_parts[:, numbers == part["part"]].ravel(), rated / rated.sum())
+        names = pa.repeat(part["business_id"], resamples)
+        return pa.table({"business_id": names, "resample": np.arange(resamples), "mean": drawn / sizes.sum() @ stars})
+
+    sized = salted_join(levels, businesses, "business_id", size="values", scatter_by="stars")
+    part = F.pmod(F.xxhash64("stars"), F.ceil(F.col("values") / part_values)).alias("part")
+    parts = sized.groupBy("business_id", part).agg(*added_up("rated"), _histogram())
+    sizes = parts.groupBy("business_id").agg(
+        F.sort_array(F.collect_list(F.struct("part", "rated"))).alias("sizes"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), "business_id"), 1).alias("seed"),
-        F.sort_array(F.collect_list(level)).alias("levels"),
     )
-    tail = int(resamples * (1 - confidence) / 2)
-
-    def interval(business: dict) -> np.ndarray:
-        random, count = np.random.default_rng(business["seed"]), business["review_count"]
-        rated, mean, variance = np.array([[row["rated"], row["mean"], row["variance"]] for row in business["levels"]]).T
-        drawn = random.multinomial(count, rated / count, resamples)
-        sums = np.sort(random.normal(drawn @ mean, np.sqrt(drawn @ variance)))
-        return np.clip(sums[[tail, -1 - tail]] / count, business["least"], business["most"])
-
-    def add_intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            low, high = np.array([interval(business) for business in batch.to_pylist()]).T
-            means = batch.select(["business_id", "review_count", "avg_rating"])
-            yield means.append_column("low", pa.array(low)).append_column("high", pa.array(high))
-
-    return businesses.mapInArrow(
-        add_intervals, "business_id string, review_count bigint, avg_rating double, low double, high double"
+    drawn = parts.join(sizes, "business_id").repartition("business_id", "part").groupBy("business_id", "part")
+    means = drawn.applyInArrow(resample, "business_id string, resample long, mean double")
+    ordered = F.sort_array(F.collect_list("mean"))
+    return (
+        means.groupBy("business_id", "resample")
+        .agg(*added_up("mean"))
+        .groupBy("business_id")
+        .agg(ordered[tail].alias("low"), ordered[resamples - 1 - tail].alias("high"))
     )

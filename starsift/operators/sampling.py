@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from starsift.functions.expressions import let
 from starsift.functions.numbers import floor_div, hashed_uniform
-from starsift.functions.sentiment import mean_score, score_points
+from starsift.functions.sentiment import mean_score
 from starsift.functions.text import strip_end
-from starsift.operators.ranking import number_rows, top_per_group
-from starsift.operators.sentiment import Lexicon, with_sentiment
+from starsift.operators.ranking import number_distinct_rows, top_per_group
+from starsift.operators.sentiment import Lexicon, sentiment_totals, with_sentiment
 from starsift.workspace import materialize, materialized
 
+# Bounds the broadcast of the sampled texts' digests to 16 MB.
+MAX_LISTED_DIGESTS = 2_000_000
+
 
 def dump_line() -> Column:
     """A line as it is written to a resampled dump."""
@@ -28,7 +31,7 @@ class LinePool:
 
     def __init__(self, lines: DataFrame):
         size = (F.octet_length(dump_line()).cast("long") + 1).alias("line_bytes")
-        self._candidates = number_rows(lines.select("line_no", size), ["line_no"], "slot")
+        self._candidates = number_distinct_rows(lines.select("line_no", size), ["line_no"], "slot")
         self.count, self.total_bytes, self._deviation = self._candidates.agg(
             F.count("*"), F.sum("line_bytes"), F.stddev_pop("line_bytes")
         ).first()
@@ -117,17 +120,34 @@ def _sum_of(numbers: Column) -> Column:
 
 
 def sampled_business_sentiment(reviews: DataFrame, lexicon: Lexicon, size: int = 200, seed: int = 0) -> DataFrame:
-    """Each business's mean sentiment over a random sample of ``size`` reviews; exact for smaller businesses."""
-    scores = with_sentiment(sample_texts(reviews, size, seed), lexicon).select(
-        "business_id", score_points(F.col("sentiment")).alias("points")
-    )
-    # All reviews are added without points, so that one aggregation counts them and averages the sample.
+    """Each business's mean sentiment over a random sample of ``size`` reviews; exact for smaller businesses.
+
+    No text is shuffled. The sample is drawn on digests, and the scan that scores skips the other texts of
+    the largest businesses: as many of them as `MAX_LISTED_DIGESTS` allows. That limit changes no result.
+    """
+    # Inside a struct, a null id joins like any other.
+    texts = reviews.select(F.struct("business_id").alias("business"), F.xxhash64("text").alias("digest"), "text")
+    large = materialize(texts.groupBy("business").count().where(F.col("count") > size), "large-businesses")
+    entered = texts.join(large, "business", "left_semi").select("business", "digest").toDF("business_id", "text")
+    drawn = sample_texts(entered, size, seed).toDF("business", "digest")
+    drawn = materialize(drawn.groupBy("business", "digest").agg(F.count("*").alias("times")), "sample")
+
+    listable = MAX_LISTED_DIGESTS // (size + 8)
+    largest = large.orderBy(F.desc("count"), "business").limit(listable)
+    listed = drawn.join(largest, "business").groupBy("business").agg(F.collect_list("digest").alias("digests"))
+    needed = texts.join(F.broadcast(listed), "business", "left").where("array_contains(digests, digest) IS NOT FALSE")
+    # The reviews of a business that is known to be small need no digest, and are totalled before the shuffle.
+    may_be_large = F.col("digests").isNotNull() | F.lit(large.count() > listable)
+    needed = needed.select("business", F.when(may_be_large, F.col("digest")).otherwise(0).alias("digest"), "text")
+    totals = with_sentiment(needed, lexicon).groupBy("business", "digest").agg(*sentiment_totals())
+
+    times, rows, points = F.col("times"), F.col("review_count"), F.col("points")
+    sample_size = F.coalesce(F.sum(times), F.sum(rows))
+    mean = mean_score(F.coalesce(F.sum(times * floor_div(points, rows)), F.sum(points)), sample_size)
     return (
-        scores.unionByName(reviews.select("business_id"), allowMissingColumns=True)
-        .groupBy("business_id")
-        .agg(
-            F.count_if(F.col("points").isNull()).alias("review_count"),
-            F.count("points").alias("sample_size"),
-            mean_score(F.sum("points"), F.count("points")).alias("avg_sentiment"),
-        )
+        totals.join(drawn, ["business", "digest"], "left")
+        .groupBy("business")
+        .agg(sample_size.alias("sample_size"), mean.alias("avg_sentiment"))
+        .join(large, "business", "left")
+        .select("business.*", F.coalesce("count", "sample_size").alias("review_count"), "sample_size", "avg_sentiment")
     )

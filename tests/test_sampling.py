@@ -2,12 +2,14 @@
 
 import math
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pytest
 
 from starsift.jobs.resample import resample_dump
+from starsift.operators import sampling
 from starsift.operators.bootstrap import rating_confidence_intervals
 from starsift.operators.sampling import LinePool, sample_texts, sampled_business_sentiment
 from starsift.schemas import LINE_SCHEMA
@@ -26,7 +28,8 @@ def test_an_empty_input_is_refused(spark, out):
         resample_dump(lines(spark, []), out, {"any": 10})
 
 
-def test_draws_are_uniform_and_written(spark, out):
+def test_draws_are_uniform_and_written(spark, out, monkeypatch):
+    monkeypatch.setattr("starsift.jobs.resample.ROWS_PER_SALT", 300)
     candidates = {-5: "", 3: "{broken", 4: " {}", 90: "x" * 40, 10**15: "  "}
     run = resample_dump(table(spark, LINE_SCHEMA, candidates.items()), out, lambda size: {"big": 1000 * size})
     draws = sorted(run.draws.collect(), key=lambda draw: draw.draw_no)
@@ -76,6 +79,25 @@ def test_sampled_sentiment_is_exact_for_small_businesses(spark, lexicon):
         assert row.avg_sentiment == pytest.approx(np.mean(scores), abs=allowed)
 
 
+def shuffled_columns(plan) -> set[str]:
+    own = plan.schema().fieldNames() if plan.nodeName() == "Exchange" else []
+    return set(own).union(*(shuffled_columns(plan.children().apply(no)) for no in range(plan.children().size())))
+
+
+def test_sampled_sentiment_shuffles_no_text_however_few_digests_are_listed(spark, lexicon, monkeypatch, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    history, entered = reviews(spark, odd_reviews()), []
+    monkeypatch.setattr(sampling, "sample_texts", lambda rows, *rest: entered.append(rows) or sample_texts(rows, *rest))
+    all_listed = sampled_business_sentiment(history, lexicon, size=5)
+    monkeypatch.setattr(sampling, "MAX_LISTED_DIGESTS", 30)
+    two_listed = sampled_business_sentiment(history, lexicon, size=5)
+    assert_same_rows(two_listed, rows_of(all_listed), tolerance=0)
+    assert dict(entered[0].dtypes)["text"] == "bigint"
+    for result in (all_listed, two_listed):
+        shuffled = shuffled_columns(result._jdf.queryExecution().executedPlan())
+        assert "digest" in shuffled and "text" not in shuffled
+
+
 def exact_percentiles(stars: list[float], shares: list[float]) -> np.ndarray:
     """Percentiles of the mean of resampled half-star ratings, by convolution."""
     one_draw = np.bincount([round(2 * (value - min(stars))) for value in stars]) / len(stars)
@@ -85,12 +107,14 @@ def exact_percentiles(stars: list[float], shares: list[float]) -> np.ndarray:
     return min(stars) + np.searchsorted(np.cumsum(total), shares) / (2 * len(stars))
 
 
-def test_intervals_match_the_exact_distribution(spark):
+@pytest.mark.parametrize("max_row_values", [1000, 3], ids=["whole", "in parts"])
+def test_intervals_match_the_exact_distribution(spark, max_row_values):
     rows = [*odd_reviews(), {"business_id": "once", "stars": 4.5}, {"business_id": "unrated"}]
     rated = [row for row in rows if row.get("business_id") and row.get("stars") is not None]
     businesses = by_hand.grouped(rated, lambda row: row["business_id"])
-    intervals = rows_of(rating_confidence_intervals(reviews(spark, rows)))
-    assert_same_rows(rating_confidence_intervals(reviews(spark, rows).repartition(5)), intervals, tolerance=0)
+    estimate = partial(rating_confidence_intervals, max_row_values=max_row_values)
+    intervals = rows_of(estimate(reviews(spark, rows)))
+    assert_same_rows(estimate(reviews(spark, rows).repartition(5)), intervals, tolerance=0)
     assert len(intervals) == len(businesses)
     for name, count, mean, low, high in intervals:
         stars = [row["stars"] for row in businesses[name]]
