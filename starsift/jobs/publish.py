@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.files import Location
+from starsift.functions.numbers import fingerprint_of
 from starsift.operators.records import to_records
 from starsift.schemas import LINE_SCHEMA
 from starsift.sources.receivers import OUTCOME_SCHEMA, DeliveryPolicy, Receiver, deliver
@@ -19,14 +20,15 @@ from starsift.workspace import constant_table, run_together
 
 logger = logging.getLogger(__name__)
 
-LINES_PER_WAVE = 500_000_000
+# A wave of this size keeps the cores busy for some seconds, which is all that an interruption can cost.
+WAVE_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Progress:
-    """How far a run over ``line_count`` lines has come: every line up to ``last_line_no`` has its outcome."""
+    """How far a run over the dump with this ``fingerprint`` has come: lines up to ``last_line_no`` are done."""
 
-    line_count: int
+    fingerprint: str
     waves_done: int = 0
     last_line_no: int | None = None
 
@@ -49,22 +51,23 @@ class Publisher:
     def publish(
         self,
         lines: DataFrame,
-        lines_per_wave: int = LINES_PER_WAVE,
+        lines_per_wave: int | None = None,
         on_progress: Callable[[Progress], None] | None = None,
     ) -> None:
         """Publish numbered ``lines``, or go on where an interrupted run on them stopped.
 
-        Progress is saved after each wave of about ``lines_per_wave`` lines, reported to
-        ``on_progress``, and cleared when all is sent. A wave is a range of line numbers, so it
-        reads only its own part of a table that is stored in line order.
+        Progress is saved after each wave, reported to ``on_progress``, and cleared when all is sent. A wave
+        has about ``lines_per_wave`` lines, by default `WAVE_BYTES_PER_CORE`. It is a range of line numbers,
+        so it reads only its own part of a table that is stored in line order. Resuming with other lines
+        than those of the interrupted run is an error.
         """
-        line_count, wave_ends = _plan_waves(lines, lines_per_wave)
-        progress = self._begin(line_count)
+        fingerprint, wave_ends = _plan_waves(lines, lines_per_wave)
+        progress = self._begin(fingerprint)
         for last_line_no in wave_ends:
             if progress.waves_done and last_line_no <= progress.last_line_no:
                 continue
             self._send_wave(lines.where(F.col("line_no") <= last_line_no), progress)
-            progress = Progress(line_count, progress.waves_done + 1, last_line_no)
+            progress = Progress(fingerprint, progress.waves_done + 1, last_line_no)
             self._progress_file.replace_text(json.dumps(asdict(progress)))
             logger.info("published up to line %d", last_line_no)
             if on_progress:
@@ -91,13 +94,13 @@ class Publisher:
         """Lines in the form that `publish` takes. Publish them with another ``path``."""
         return self._spark.read.schema(LINE_SCHEMA).parquet(f"{self._path}/undelivered")
 
-    def _begin(self, line_count: int) -> Progress:
+    def _begin(self, fingerprint: str) -> Progress:
         saved = self.progress()
         if saved is None:
             constant_table(self._spark, OUTCOME_SCHEMA).write.mode("overwrite").parquet(f"{self._path}/outcomes")
-            return Progress(line_count)
-        if saved.line_count != line_count:
-            raise ValueError(f"{self._path} holds an unfinished run over {saved.line_count} lines, not {line_count}")
+            return Progress(fingerprint)
+        if saved.fingerprint != fingerprint:
+            raise ValueError(f"{self._path} holds an unfinished run over another dump")
         return saved
 
     def _send_wave(self, lines: DataFrame, progress: Progress) -> None:
@@ -111,11 +114,14 @@ class Publisher:
         lines.write.mode("overwrite").parquet(f"{self._path}/{table}")
 
 
-def _plan_waves(lines: DataFrame, lines_per_wave: int) -> tuple[int, list[int]]:
-    """The number of lines, and each wave's last line number. Line numbers may have gaps, so the cuts are quantiles."""
-    count, last = lines.agg(F.count("*"), F.max("line_no")).first()
-    waves = math.ceil(count / lines_per_wave)
+def _plan_waves(lines: DataFrame, lines_per_wave: int | None) -> tuple[str, list[int]]:
+    """The dump's fingerprint, and each wave's last line number. Numbers may have gaps, so the cuts are quantiles."""
+    size = F.zeroifnull(F.sum(F.octet_length("value"))) + F.count("*")
+    measures = lines.agg(fingerprint_of("line_no", "value"), F.count("*"), size, F.max("line_no"))
+    fingerprint, count, size, last = measures.first()
+    wave_bytes = WAVE_BYTES_PER_CORE * lines.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(count / lines_per_wave if lines_per_wave else size / wave_bytes)
     if waves <= 1:
-        return count, [last] * waves
+        return fingerprint, [last] * waves
     cuts = lines.agg(F.percentile_approx("line_no", [wave / waves for wave in range(1, waves)])).first()[0]
-    return count, sorted({*cuts, last})
+    return fingerprint, sorted({*cuts, last})

@@ -31,6 +31,10 @@ OUTCOME_SCHEMA = (
     "attempts int, delivered boolean, wait_seconds int, value string"
 )
 
+ARRIVAL_SCHEMA = "line_no bigint, partition_key string, data binary, position bigint"
+
+_SENT_COLUMNS = ("line_no", "partition_key", "data", "position")
+
 Send = Callable[[pa.RecordBatch], Iterable[bool]]
 
 
@@ -40,8 +44,8 @@ class Receiver(Protocol):
     def connect(self) -> AbstractContextManager[Send]:
         """A function that takes a group of records and answers, for each one, whether it was accepted.
 
-        A group has the columns ``line_no``, ``partition_key`` and ``data``. An exception counts as
-        a refusal of the whole group.
+        A group has the columns ``line_no``, ``partition_key`` and ``data``, and ``position`` if it is
+        published in order. An exception counts as a refusal of the whole group.
         """
 
 
@@ -112,9 +116,10 @@ def deliver_group(group: pa.RecordBatch, send: Send, policy: DeliveryPolicy) ->
     """
     attempts, waits = np.zeros((2, group.num_rows), np.int32)
     pending = np.ones(group.num_rows, bool)
+    records = group.select([name for name in _SENT_COLUMNS if name in group.column_names])
     for attempt in range(1, policy.max_attempts + 1):
         attempts[pending] = attempt
-        pending[pending.copy()] = ~_answers(group.select(["line_no", "partition_key", "data"]).filter(pending), send)
+        pending[pending.copy()] = ~_answers(records.filter(pending), send)
         if not pending.any():
             break
         waits[pending] += policy.wait_after(attempt)
@@ -175,3 +180,27 @@ def folder_receiver(spark: SparkSession, path: str) -> FolderReceiver:
     folder = Location(spark, path)
     folder.make_folder()
     return FolderReceiver(folder.uri())
+
+
+@dataclass(frozen=True)
+class ArrivalLog:
+    """Accepts every group into a Parquet file of its own, which is visible before the group is acknowledged."""
+
+    uri: str
+
+    @contextmanager
+    def connect(self) -> Iterator[Send]:
+        fs, folder = FileSystem.from_uri(self.uri)
+
+        def send(group: pa.RecordBatch) -> list[bool]:
+            name = f"group-{uuid.uuid4().hex}.parquet"
+            pq.write_table(pa.table(group), f"{folder}/.{name}", filesystem=fs, write_statistics=False)
+            fs.move(f"{folder}/.{name}", f"{folder}/{name}")
+            return [True] * group.num_rows
+
+        yield send
+
+
+def arrival_log(spark: SparkSession, path: str) -> ArrivalLog:
+    """A receiver whose folder ``path`` reads as a table of `ARRIVAL_SCHEMA`."""
+    return ArrivalLog(folder_receiver(spark, path).uri)

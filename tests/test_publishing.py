@@ -2,15 +2,17 @@
 
 from contextlib import contextmanager, nullcontext
 from datetime import datetime
+from unittest.mock import ANY
 
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from starsift.jobs.publish import Progress, Publisher
+from starsift.jobs.publish_in_order import OrderedPublisher, consume_in_order
 from starsift.operators.records import MAX_PAYLOAD_BYTES, delivery_totals, partition_key_load, to_records
 from starsift.schemas import LINE_SCHEMA, RECORD_SCHEMA
-from starsift.sources.receivers import DeliveryPolicy, deliver_group, folder_receiver
+from starsift.sources.receivers import ARRIVAL_SCHEMA, DeliveryPolicy, arrival_log, deliver_group, folder_receiver
 from tests.building import line, lines, table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -127,9 +129,10 @@ def test_an_interrupted_run_resumes(spark, out, stop_after):
     with pytest.raises(InterruptedError):
         publisher("before").publish(dump, lines_per_wave=2, on_progress=stop)
     resumed = publisher("after")
-    assert resumed.progress() == Progress(6, stop_after, line_nos[2 * stop_after - 1])
-    with pytest.raises(ValueError, match="unfinished run"):
-        resumed.publish(lines(spark, ["{}"]))
+    assert resumed.progress() == Progress(ANY, stop_after, line_nos[2 * stop_after - 1])
+    for other_dump in (lines(spark, ["{}"]), dump.selectExpr("line_no", "replace(value, 'a', 'b') AS value")):
+        with pytest.raises(ValueError, match="unfinished run"):
+            resumed.publish(other_dump)
     resumed.publish(dump, lines_per_wave=2)
 
     for stream, expected in (("before", line_nos[: 2 * stop_after]), ("after", line_nos[2 * stop_after :])):
@@ -138,6 +141,48 @@ def test_an_interrupted_run_resumes(spark, out, stop_after):
     assert resumed.progress() is None
 
 
+def test_by_default_waves_follow_the_size_of_the_dump(spark, out, monkeypatch):
+    monkeypatch.setattr("starsift.jobs.publish.WAVE_BYTES_PER_CORE", 300 // spark.sparkContext.defaultParallelism)
+    publisher, saved = Publisher(spark, folder_receiver(spark, f"{out}/stream"), f"{out}/ledger"), []
+    publisher.publish(lines(spark, ["{}"] * 300), on_progress=saved.append)
+    assert [progress.last_line_no for progress in saved] == [100, 200, 300]
+
+
+def test_ordered_publishing_resends_only_what_was_not_saved(spark, out):
+    keys = {number: "hot" if number % 3 else f"k{number % 4}" for number in range(1, 61)}
+    dump, log = lines(spark, [*({"business_id": key} for key in keys.values()), "{broken", ""]), arrival_log(spark, out)
+
+    class DiesOnceAfterDeliveringLine50:
+        @contextmanager
+        def connect(self):
+            def send(group):
+                answers = forward(group)
+                if 50 in group["line_no"].to_pylist() and TaskContext.get().attemptNumber() == 0:
+                    raise SystemExit
+                return answers
+
+            with log.connect() as forward:
+                yield send
+
+    policy = DeliveryPolicy(group_records=1)
+    publisher = OrderedPublisher(spark, DiesOnceAfterDeliveringLine50(), f"{out}/_ledger", policy)
+    assert not publisher.publish(dump, should_stop=lambda group: group["line_no"][0].as_py() > 20)
+    assert publisher.is_unfinished() and spark.read.parquet(out).count() == 20
+    with pytest.raises(ValueError, match="unfinished run"):
+        publisher.publish(dump.where("line_no != 5"))
+    assert publisher.publish(dump.repartition(5)) and not publisher.is_unfinished()
+
+    expected = [(no, key, list(keys.values())[:no].count(key), 1 + (no == 50)) for no, key in keys.items()]
+    assert_same_rows(consume_in_order(spark.read.parquet(out)).drop("data"), expected)
+    assert rows_of(spark.read.parquet(f"{out}/_ledger/quarantine")) == [(61, "{broken", "malformed")]
+
+
+def test_a_consumer_waits_at_a_missing_position(spark):
+    places = [("a", 2), ("a", 1), ("a", 4), ("b", 2)]
+    arrivals = table(spark, ARRIVAL_SCHEMA, [(no, key, b"", place) for no, (key, place) in enumerate(places)])
+    assert_same_rows(consume_in_order(arrivals).select("partition_key", "position"), [("a", 1), ("a", 2)])
+
+
 def test_key_load_and_delivery_totals(spark):
     arrivals = [(1, 7, "a", b"12"), (2, 5, "a", b"\xff"), (2, 6, "a", b"\xff"), (3, 5, "A", b"")]
     rows = [(number, datetime(2025, 1, 1, 9, minute, 59), key, data) for number, minute, key, data in arrivals]
