@@ -1,7 +1,7 @@
 """The four batch analyses of a review dump: ratings, sentiment, top keywords and yearly trends.
 
-One pass over the dump gives totals per business and year, from which three of the analyses and
-the record counts follow. A second pass counts keywords. The dump itself is never cached.
+The dump is parsed once and never cached. One aggregation yields the totals per business and year, from
+which three of the analyses follow, the counts of the texts' pieces, and any lines to set aside.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.files import Location
 from starsift.functions.times import review_year
 from starsift.operators.cleaning import fill_defaults, keep_valid
 from starsift.operators.keyed_results import keyed_items, name_missing_business
-from starsift.operators.keywords import StopWords, top_keywords
-from starsift.operators.parsing import split_malformed
+from starsift.operators.keywords import StopWords, count_pieces, most_frequent_first, text_pieces
+from starsift.operators.parsing import with_review, without_blank_lines
+from starsift.operators.ranking import top
 from starsift.operators.ratings import mean_stars, pooled_stars, star_totals
 from starsift.operators.sentiment import Lexicon, pooled_sentiment, sentiment_totals, with_sentiment
 from starsift.sources.csv_files import write_csv
@@ -40,6 +41,9 @@ FOLDERS = {
 
 _USED_FIELDS = ("business_id", "stars", "text", "date")
 
+# What a row of the one aggregation counts.
+_REVIEWS, _PIECES, _REJECTS = range(3)
+
 
 @dataclass(frozen=True)
 class BatchRun:
@@ -51,7 +55,7 @@ class BatchRun:
 
 def analyse_reviews(reviews: DataFrame, lexicon: Lexicon, stop_words: StopWords) -> BatchRun:
     """The four analyses of ``reviews``, ready to be keyed: a null business id counts as the id "None"."""
-    totals, keywords = _summarize(name_missing_business(reviews), lexicon, stop_words)
+    totals, keywords, _ = _summarize(name_missing_business(reviews), F.lit(None), lexicon, stop_words)
     return BatchRun(_results(totals, totals, keywords), {"records": _record_count(totals)})
 
 
@@ -77,14 +81,14 @@ def run_validated_analysis(
     Malformed lines go to ``quarantine`` and the input's counts to ``summary.json``. Missing stars
     count as 0, and reviews without a business are left out of the ratings and the sentiment.
     """
-    reviews, malformed = split_malformed(read_lines(spark, input_path))
-    quarantine = f"{output_path}/quarantine"
-    write_lines(malformed, quarantine)
-    totals, keywords = _summarize(fill_defaults(reviews), lexicon, stop_words)
+    reviews = with_review(without_blank_lines(read_lines(spark, input_path)), F.col("value"), _USED_FIELDS)
+    rejected = F.when(F.col("malformed"), F.col("value"))
+    totals, keywords, malformed = _summarize(fill_defaults(reviews), rejected, lexicon, stop_words)
+    write_lines(malformed, f"{output_path}/quarantine")
     results = _results(keep_valid(totals), totals.where(F.col("year").isNotNull()), keywords)
     counts = {
         "records": _record_count(totals),
-        "invalid_records": read_lines(spark, quarantine).count(),
+        "invalid_records": malformed.count(),
         "businesses": results["avg_rating"].count(),
     }
     run_together(spark, *_csv_writes(results, output_path, header=True))
@@ -93,18 +97,36 @@ def run_validated_analysis(
     return BatchRun(results, counts)
 
 
-def _summarize(reviews: DataFrame, lexicon: Lexicon, stop_words: StopWords) -> list[DataFrame]:
-    """The totals per business and year, and the top keywords, both as written tables."""
-
-    def totals() -> DataFrame:
-        scored = with_sentiment(reviews.select(*_USED_FIELDS), lexicon)
-        by_year = scored.groupBy("business_id", review_year(F.col("date")).alias("year"))
-        return materialize(by_year.agg(*star_totals(), *sentiment_totals()), "yearly-totals")
-
-    def keywords() -> DataFrame:
-        return materialize(top_keywords(reviews, stop_words).drop("position"), "top-keywords")
-
-    return run_together(reviews.sparkSession, totals, keywords)
+def _summarize(
+    reviews: DataFrame, rejected: Column, lexicon: Lexicon, stop_words: StopWords
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """From one scan: the totals per business and year, the top keywords, and the lines that are ``rejected``."""
+    scored = with_sentiment(reviews.select(*_USED_FIELDS, rejected.alias("rejected")), lexicon).select(
+        F.when(F.isnull("rejected"), _REVIEWS).otherwise(_REJECTS).alias("kind"),
+        F.coalesce("rejected", "business_id").alias("key"),
+        review_year(F.col("date")).alias("year"),
+        "stars",
+        "sentiment",
+        "text",
+    )
+    # Each review becomes a first row for itself, and one more for each piece of its text.
+    entries = scored.select("*", F.posexplode(F.concat(F.array("key"), text_pieces())).alias("place", "entry"))
+    own = {name: F.when(F.col("place") == 0, F.col(name)) for name in ("kind", "year", "stars", "sentiment")}
+    groups = entries.withColumns(own).fillna({"kind": _PIECES}).groupBy("kind", "entry", "year")
+    summary = materialize(groups.agg(*star_totals(), *sentiment_totals()), "summary")
+
+    def counted(kind: int, name: str) -> DataFrame:
+        return summary.where(F.col("kind") == kind).withColumnRenamed("entry", name)
+
+    keywords = count_pieces(counted(_PIECES, "text").withColumnRenamed("review_count", "count"), stop_words)
+    top_ten = materialize(top(keywords, 10, most_frequent_first()).drop("position"), "top-keywords")
+    return counted(_REVIEWS, "business_id"), top_ten, _repeated(counted(_REJECTS, "value"), F.col("review_count"))
+
+
+def _repeated(rows: DataFrame, times: Column, step: int = 10_000) -> DataFrame:
+    """Each row ``times`` times, in two steps so that no array grows large."""
+    batches = rows.withColumn("_left", F.explode(F.sequence(times, F.lit(1), F.lit(-step))))
+    return batches.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_left", F.lit(step)))))
 
 
 def _results(business_totals: DataFrame, yearly_totals: DataFrame, keywords: DataFrame) -> dict[str, DataFrame]:

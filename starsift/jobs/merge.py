@@ -5,16 +5,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.numbers import fingerprint_of
 from starsift.functions.text import is_present
 from starsift.functions.times import review_time
 from starsift.operators.parsing import classify_lines
 from starsift.operators.versions import latest
 from starsift.schemas import REVIEW_FIELDS, REVIEW_SCHEMA
 from starsift.sources.keyed_table import KeyedTable
-from starsift.workspace import materialize, run_together
+from starsift.workspace import materialize, materialized
 
 # Decides between versions with the same review time that have no line number to order them.
-_TIE_BREAKERS = ("stars", "text", "business_id", "user_id", "useful", "funny", "cool", "date")
+TIE_BREAKERS = ("stars", "text", "business_id", "user_id", "useful", "funny", "cool", "date")
+
+
+def history_versions(reviews: DataFrame, quarantine_path: str) -> DataFrame:
+    """The typed ``reviews`` that have an id, with their ``review_time``. The others are quarantined."""
+    _quarantine(reviews.where(~is_present("review_id")), quarantine_path)
+    return reviews.where(is_present("review_id")).withColumn("review_time", _written_at())
+
+
+def line_versions(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """The reviews in ``lines``, with ``review_time`` and ``line_no``. Malformed and id-less lines are quarantined."""
+    has_id, status = is_present("review_id"), F.col("status")
+    reason = F.when(status == "malformed", status).otherwise("no_review_id").alias("reason")
+    rejected = classify_lines(lines, ["review_id"]).where(~has_id & (status != "blank"))
+    _quarantine(rejected.select("line_no", "value", reason), quarantine_path)
+    return classify_lines(lines).where(has_id).select(*REVIEW_FIELDS, _written_at().alias("review_time"), "line_no")
+
+
+def _quarantine(rejected: DataFrame, path: str) -> None:
+    """Each load's rejects get a folder that is named after them, so a rerun replaces its own."""
+    with materialized(rejected, "rejects") as rows:
+        rows.write.mode("overwrite").parquet(f"{path}/load={rows.agg(fingerprint_of(*rows.columns)).first()[0]}")
 
 
 class ReviewTable:
@@ -25,13 +47,8 @@ class ReviewTable:
 
     def load_history(self, reviews: DataFrame, quarantine_path: str) -> None:
         """Start the table afresh from typed ``reviews``. Rows without an id are added to the quarantine."""
-        has_id = is_present("review_id")
-        timed = reviews.where(has_id).withColumn("review_time", _written_at())
-        run_together(
-            self._table.spark,
-            lambda: self._table.replace(latest(timed, ["review_id"], ["review_time", *_TIE_BREAKERS])),
-            lambda: reviews.where(~has_id).write.mode("append").parquet(quarantine_path),
-        )
+        versions = history_versions(reviews, quarantine_path)
+        self._table.replace(latest(versions, ["review_id"], ["review_time", *TIE_BREAKERS]))
 
     def merge_dump(self, lines: DataFrame, quarantine_path: str) -> DataFrame:
         """Upsert the versions in ``lines`` that are at least as new as the stored ones.
@@ -40,11 +57,7 @@ class ReviewTable:
         are added to the quarantine. Returns each written ``review_id`` with its ``outcome``, which
         is ``inserted`` or ``replaced``.
         """
-        has_id, status = is_present("review_id"), F.col("status")
-        parsed = classify_lines(lines)
-        reason = F.when(status == "malformed", status).otherwise("no_review_id").alias("reason")
-        rejected = parsed.where(~has_id & (status != "blank")).select("line_no", "value", reason)
-        offered = parsed.where(has_id).select(*REVIEW_FIELDS, _written_at().alias("review_time"), "line_no")
+        offered = line_versions(lines, quarantine_path)
         stored = self.read().select("review_id", _written_at().alias("stored_time"), F.lit("replaced").alias("outcome"))
         winners = (
             latest(offered, ["review_id"], ["review_time", "line_no"])
@@ -52,11 +65,7 @@ class ReviewTable:
             .where(F.col("stored_time").isNull() | (F.col("review_time") >= F.col("stored_time")))
             .select(*REVIEW_FIELDS, F.coalesce("outcome", F.lit("inserted")).alias("outcome"))
         )
-        changes, _ = run_together(
-            self._table.spark,
-            lambda: materialize(winners, "review-changes"),
-            lambda: rejected.write.mode("append").parquet(quarantine_path),
-        )
+        changes = materialize(winners, "review-changes")
         self._table.upsert(changes)
         return changes.select("review_id", "outcome")
 

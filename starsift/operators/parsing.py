@@ -5,7 +5,8 @@ standard JSON object; what follows the object is ignored. A member of the wrong
 its own field, and a string field that holds something else gets that value's JSON text.
 
 Spark cannot prune the members of a strict parse by itself. Naming only the ``fields`` that are
-needed makes parsing faster.
+needed makes parsing faster. Spark's JSON file source would prune, but it reads each element of a
+top-level array as a record, and so loses or invents lines.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.functions.expressions import let, once
+from starsift.functions.expressions import once
 from starsift.functions.text import is_blank, strip_start
 from starsift.schemas import REVIEW_FIELDS
 
@@ -27,9 +28,9 @@ _STANDARD_JSON = {
 }
 
 
-def parse_review(text: Column, fields: Collection[str] = REVIEW_FIELDS) -> Column:
-    """A struct of the review's ``fields``; null if ``text`` is not well-formed."""
-    body = strip_start(text)
+def with_review(rows: DataFrame, text: Column, fields: Collection[str] = REVIEW_FIELDS) -> DataFrame:
+    """Add ``malformed`` and the review ``fields`` read from ``text``, which are null if it is malformed."""
+    body = F.when(text.startswith("{"), text).otherwise(strip_start(text))
 
     def parse(names: Collection[str]) -> Column:
         schema = ", ".join([*(f"{name} {REVIEW_FIELDS[name]}" for name in names), f"{_SUSPECT} string"])
@@ -37,29 +38,27 @@ def parse_review(text: Column, fields: Collection[str] = REVIEW_FIELDS) -> Colum
 
     # The parser flags broken syntax and mistyped members alike. Reading the few flagged records
     # again, with no typed field to trip over, tells the two apart.
-    def well_formed(review: Column) -> Column:
-        return F.when(review[_SUSPECT].isNull() | parse([])[_SUSPECT].isNull(), review.dropFields(_SUSPECT))
-
-    return F.when(F.is_valid_utf8(text), let(parse(fields), well_formed))
+    review, malformed = F.col("_review"), F.col("malformed")
+    is_broken = review.isNull() | (review[_SUSPECT].isNotNull() & parse([])[_SUSPECT].isNotNull())
+    parsed = rows.withColumn("_review", once(parse(fields)))
+    checked = parsed.withColumn("malformed", once(is_broken | ~F.is_valid_utf8(text)))
+    return checked.select(*rows.columns, malformed, *(F.when(~malformed, review[name]).alias(name) for name in fields))
 
 
-def with_review(rows: DataFrame, text: Column, fields: Collection[str] = REVIEW_FIELDS) -> DataFrame:
-    """Add ``malformed`` and the review ``fields`` read from ``text``, which are null if it is malformed."""
-    parsed = rows.withColumn("_review", once(parse_review(text, fields)))
-    return parsed.select(*rows.columns, F.col("_review").isNull().alias("malformed"), "_review.*")
+def without_blank_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("value").startswith("{") | ~is_blank(F.col("value")))
 
 
 def parse_lines(lines: DataFrame, fields: Collection[str] = REVIEW_FIELDS) -> DataFrame:
     """One review per line that is not blank; a malformed line gives nothing but nulls."""
-    value = F.col("value")
-    return with_review(lines.where(~is_blank(value)), value, fields).select(*fields)
+    return with_review(without_blank_lines(lines), F.col("value"), fields).select(*fields)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's review fields and its ``status``: ``blank``, ``valid`` or ``malformed``."""
+def classify_lines(lines: DataFrame, fields: Collection[str] = REVIEW_FIELDS) -> DataFrame:
+    """Add each line's review ``fields`` and its ``status``: ``blank``, ``valid`` or ``malformed``."""
     value = F.col("value")
     status = F.when(~F.col("malformed"), "valid").when(is_blank(value), "blank").otherwise("malformed")
-    return with_review(lines, value).withColumn("status", status).drop("malformed")
+    return with_review(lines, value, fields).withColumn("status", status).drop("malformed")
 
 
 def split_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +66,7 @@ def split_malformed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     value = F.col("value")
     return (
         with_review(lines, value).where(~F.col("malformed")).select(*REVIEW_FIELDS),
-        lines.where(parse_review(value, ["review_id"]).isNull() & ~is_blank(value)),
+        with_review(without_blank_lines(lines), value, []).where("malformed").select(lines.columns),
     )
 
 
