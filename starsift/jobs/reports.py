@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.jobs.batch_analysis import run_batch_analysis
+from starsift.operators.keywords import StopWords
 from starsift.operators.reports import band_distribution, histogram, keyword_ranking
+from starsift.operators.sentiment import Lexicon
 from starsift.sources.csv_files import write_csv
-from starsift.sources.exports import read_exports
+from starsift.sources.exports import read_exports, write_exports
+from starsift.sources.result_store import ResultStore
+from starsift.workspace import materialize, run_together
 
 
 def rating_histogram(exports: DataFrame) -> DataFrame:
@@ -30,13 +37,34 @@ def keyword_frequencies(exports: DataFrame) -> DataFrame:
     return keyword_ranking(_of_type(exports, "keywords"))
 
 
-def write_reports(spark: SparkSession, exports_path: str, output_path: str) -> None:
-    """Overwrite one CSV folder with a header per report."""
-    exports = read_exports(spark, exports_path)
-    write_csv(rating_histogram(exports).orderBy("bin"), f"{output_path}/rating_histogram", header=True)
-    write_csv(trend_histogram(exports).orderBy("bin"), f"{output_path}/trend_histogram", header=True)
-    write_csv(sentiment_split(exports), f"{output_path}/sentiment_split", header=True)
-    write_csv(keyword_frequencies(exports).orderBy("position"), f"{output_path}/keyword_ranking", header=True)
+def write_reports(spark: SparkSession, exports_path: str, output_path: str) -> dict[str, DataFrame]:
+    """Overwrite one CSV folder with a header per report, and return the reports by their folders' names."""
+    exports = parsed_once(read_exports(spark, exports_path))
+    reports = {
+        "rating_histogram": rating_histogram(exports).orderBy("bin"),
+        "trend_histogram": trend_histogram(exports).orderBy("bin"),
+        "sentiment_split": sentiment_split(exports),
+        "keyword_ranking": keyword_frequencies(exports).orderBy("position"),
+    }
+    writes = (partial(write_csv, rows, f"{output_path}/{name}", header=True) for name, rows in reports.items())
+    run_together(spark, *writes)
+    return reports
+
+
+def analyse_and_report(
+    spark: SparkSession, input_path: str, output_path: str, lexicon: Lexicon, stop_words: StopWords
+) -> dict[str, DataFrame]:
+    """The whole batch path: from a dump by way of ``analyses``, ``store`` and ``exports`` to the ``reports``."""
+    store, exports = f"{output_path}/store", f"{output_path}/exports"
+    run_batch_analysis(spark, input_path, f"{output_path}/analyses", store, lexicon, stop_words)
+    write_exports(ResultStore(spark, store).read(), exports)
+    return write_reports(spark, exports, f"{output_path}/reports")
+
+
+def parsed_once(exports: DataFrame) -> DataFrame:
+    """What the reports need of ``exports``, as a written table. A histogram reads its values twice."""
+    keyword = F.when(F.col("analysis_type") == "keywords", F.col("key")).alias("key")
+    return materialize(exports.select("analysis_type", keyword, "value"), "exports")
 
 
 def _of_type(exports: DataFrame, analysis_type: str) -> DataFrame:

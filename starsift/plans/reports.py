@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.jobs import reports
+from starsift.operators.ranking import top
 from starsift.operators.reports import rating_histograms
 from starsift.plans import sql_fragments as sql
 from starsift.plans.ratings import BUSINESS_RATINGS_SQL, YEARLY_RATINGS_SQL
+from starsift.plans.results import four_analyses_sql
 from starsift.sources.data_folder import DataFolder
+from starsift.workspace import scratch_folder
 
 
 def read_result_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +32,8 @@ FROM (
         [[m.quoted1, m.plain1], [m.quoted2, m.plain2], [m.quoted3, m.plain3]],
         lambda field: nullif(concat(replace(field[1], '""', '"'), field[2]), '')) AS fields
     FROM (
-        SELECT file_name, regexp_extract(value, '^{_CSV_FIELD}(?:,{_CSV_FIELD}(?:,{_CSV_FIELD})?)?',
+        SELECT file_name, regexp_extract(
+            regexp_replace(value, '\\r$', ''), '^{_CSV_FIELD}(?:,{_CSV_FIELD}(?:,{_CSV_FIELD})?)?',
             ['quoted1', 'plain1', 'quoted2', 'plain2', 'quoted3', 'plain3']) AS m
         FROM export_lines
         WHERE file_line <> 1 AND {sql.stripped("value")} <> ''))
@@ -39,7 +46,7 @@ def _exported(analysis_type: str) -> str:
 
 def rating_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported business ratings in 20 bins."""
-    return reports.rating_histogram(DataFolder(spark, data_dir).exports())
+    return reports.rating_histogram(reports.parsed_once(DataFolder(spark, data_dir).exports()))
 
 
 RATING_HISTOGRAM_REPORT_SQL = f"SELECT * FROM {sql.histogram(_exported('avg_rating'))}"
@@ -47,7 +54,7 @@ RATING_HISTOGRAM_REPORT_SQL = f"SELECT * FROM {sql.histogram(_exported('avg_rati
 
 def trend_histogram_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported business-year ratings in 20 bins."""
-    return reports.trend_histogram(DataFolder(spark, data_dir).exports())
+    return reports.trend_histogram(reports.parsed_once(DataFolder(spark, data_dir).exports()))
 
 
 TREND_HISTOGRAM_REPORT_SQL = f"SELECT * FROM {sql.histogram(_exported('temporal_trends'))}"
@@ -89,3 +96,42 @@ FROM {sql.histogram(f"(SELECT avg_rating AS value FROM ({BUSINESS_RATINGS_SQL}))
 UNION ALL
 SELECT 'temporal_trends', * FROM {sql.histogram(f"(SELECT avg_rating AS value FROM ({YEARLY_RATINGS_SQL}))")}
 """
+
+
+def analyse_then_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse the dump, store and export the results, and list the four reports over that export in one table."""
+    data, out = DataFolder(spark, data_dir), scratch_folder(spark, "batch-path").path
+    made = reports.analyse_and_report(spark, data.restore_dump(), out, data.lexicon(), data.stop_words())
+    bands = top(made["sentiment_split"], 3, [F.desc("frequency"), "band"])
+    parts = {
+        "avg_rating": made["rating_histogram"].withColumn("position", F.col("bin") + 1),
+        "temporal_trends": made["trend_histogram"].withColumn("position", F.col("bin") + 1),
+        "sentiment": bands.withColumnRenamed("band", "label"),
+        "keywords": made["keyword_ranking"].withColumnRenamed("keyword", "label"),
+    }
+    typed = (rows.withColumn("analysis_type", F.lit(name)) for name, rows in parts.items())
+    table = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), typed)
+    position, frequency = F.col("position").cast("int"), F.col("frequency").cast("long")
+    return table.select("analysis_type", position, "label", "lower_edge", "upper_edge", frequency, "pct")
+
+
+def _bins_sql(analysis_type: str) -> str:
+    values = f"(SELECT value FROM items WHERE analysis_type = '{analysis_type}')"
+    columns = "bin + 1, NULL, lower_edge, upper_edge, frequency, NULL"
+    return f"SELECT '{analysis_type}', {columns} FROM {sql.histogram(values)}"
+
+
+ANALYSE_THEN_REPORT_SQL = f"""
+WITH items AS MATERIALIZED ({four_analyses_sql(sql.DUMP)})
+SELECT analysis_type, (row_number() OVER (same_type ORDER BY frequency DESC, label))::INT AS position, label,
+    NULL::DOUBLE AS lower_edge, NULL::DOUBLE AS upper_edge, frequency,
+    CASE WHEN analysis_type = 'sentiment' THEN {sql.percent("sum(frequency) OVER same_type")} END AS pct
+FROM (
+    SELECT analysis_type, {sql.band("value")} AS label, count(*) AS frequency
+    FROM items WHERE analysis_type = 'sentiment' GROUP BY ALL
+    UNION ALL
+    SELECT analysis_type, key, value::BIGINT FROM items WHERE analysis_type = 'keywords')
+WINDOW same_type AS (PARTITION BY analysis_type)
+UNION ALL {_bins_sql("avg_rating")}
+UNION ALL {_bins_sql("temporal_trends")}
+"""

@@ -25,7 +25,7 @@ def batch_review_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_numeric_values(store.read().select("analysis_type", "key", "value"))
 
 
-def _four_analyses(source: str) -> str:
+def four_analyses_sql(source: str) -> str:
     return f"""
     WITH named AS (SELECT * REPLACE (coalesce(business_id, 'None') AS business_id) FROM {sql.scored(sql.timed(source))})
     SELECT 'avg_rating' AS analysis_type, business_id AS key, avg(stars) AS value FROM named GROUP BY ALL
@@ -38,7 +38,7 @@ def _four_analyses(source: str) -> str:
 
 
 BATCH_REVIEW_ANALYSIS_SQL = f"""
-WITH results AS ({_four_analyses(sql.DUMP)})
+WITH results AS ({four_analyses_sql(sql.DUMP)})
 SELECT * FROM results
 UNION ALL
 SELECT analysis_type, key, {sql.number("value")} FROM {sql.STORE} ANTI JOIN results USING (analysis_type, key)
@@ -52,7 +52,7 @@ def keyed_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_numeric_values(keyed_items(run.results))
 
 
-KEYED_RESULTS_SQL = _four_analyses("reviews")
+KEYED_RESULTS_SQL = four_analyses_sql("reviews")
 
 
 def validated_review_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

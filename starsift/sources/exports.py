@@ -21,15 +21,17 @@ def read_exports(spark: SparkSession, path: str, file_name: Column | None = None
 
     Exports are quirky. Headers may misname columns, so fields count by position. A quote left open
     closes at the line's end, missing and empty fields are null, and one apostrophe before a key is
-    removed. ``file_name`` can derive the name that a row is listed under from ``_metadata``.
+    removed. Lines may end in CRLF. ``file_name`` can derive the name that a row is listed under from
+    ``_metadata``.
     """
     # The CSV reader only skips the headers here. It would read a cut-off empty field as a quote character.
     lines = spark.read.csv(
         path, "line string", header=True, sep="\x1e\x1f\x1e", quote="", lineSep="\n", recursiveFileLookup=True
     )
+    line = F.regexp_replace("line", r"\r\z", "")
     split = lines.where(~is_blank(F.col("line"))).select(
         (F.col("_metadata.file_name") if file_name is None else file_name).alias("file_name"),
-        once(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(_FIELD_PATTERN), 1)).alias("fields"),
+        once(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_PATTERN), 1)).alias("fields"),
     )
 
     def field(position: int) -> Column:

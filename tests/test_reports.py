@@ -83,3 +83,10 @@ def test_csv_outputs_round_trip(spark, tmp_path):
         with file.open(newline="", encoding="utf-8") as text:
             seen_by_others += [fields[0] for fields in csv.reader(text)]
     assert sorted(seen_by_others) == sorted(name or "" for name, _ in rows)
+
+
+@pytest.mark.parametrize("ending", ["", "\r"], ids=["LF", "CRLF"])
+def test_line_endings_make_no_difference(spark, tmp_path, ending):
+    rows = [EXPORT_HEADER, "keywords,soup", "keywords,tea,", "keywords,cake,3", '"keywords","pie","4']
+    exports = read_exports(spark, write_dump(tmp_path / "export.csv", [row + ending for row in rows]))
+    assert_same_rows(exports.select("key", "value_text"), [("soup", None), ("tea", None), ("cake", "3"), ("pie", "4")])
