@@ -1,36 +1,41 @@
 """Models that read a review's text: one predicts its stars, the other whether it is good or bad.
 
-Both are linear in hashed words, so their size is fixed whatever the vocabulary.
+Both are linear in ``hashed_features`` hashed words, so their size is fixed whatever the vocabulary. Raise
+it when the frequent words come near that number. Training runs until the loss settles within ``tolerance``.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.files import Location
 from starsift.functions.expressions import let
 from starsift.functions.sentiment import NEGATION_REACH, NEUTRAL_FROM, POSITIVE_FROM
 from starsift.functions.text import tokens
 from starsift.operators.cleaning import MAX_STARS, MIN_STARS, has_plausible_stars
-from starsift.workspace import cached, constant_table, materialize
+from starsift.workspace import cached, materialize
 
 logger = logging.getLogger(__name__)
 
 HASHED_FEATURES = 2**16
-TRAINING_STEPS = 20
+TOLERANCE = 1e-3
+
+_MAX_STEPS = 10_000
 
 # Tokens that turn the next few words around; "t" is what tokenizing leaves of "n't".
 NEGATING_TOKENS = ("no", "not", "nor", "never", "nothing", "without", "hardly", "cannot", "t")
 
 
-def with_features(rows: DataFrame) -> DataFrame:
+def with_features(rows: DataFrame, hashed_features: int) -> DataFrame:
     """Add ``features``: a unit vector over the tokens of ``text``, plus a second term for each negated token."""
 
     def with_negated(words: Column) -> Column:
@@ -40,15 +45,25 @@ def with_features(rows: DataFrame) -> DataFrame:
         return F.concat(words, F.transform(negated, lambda word: F.concat(F.lit("not "), word)))
 
     terms = rows.withColumn("_terms", let(tokens(F.col("text")), with_negated))
-    hashing = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=HASHED_FEATURES, binary=True)
+    hashing = HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=hashed_features, binary=True)
     unit_length = Normalizer(inputCol="_counts", outputCol="features")
     return unit_length.transform(hashing.transform(terms)).drop("_terms", "_counts")
 
 
-def _training_set(labelled: DataFrame, *prior_labels: float) -> DataFrame:
-    """``label`` and ``features``. One wordless example per prior label lets a model fit however few rows there are."""
-    priors = constant_table(labelled.sparkSession, "label double", *([label] for label in prior_labels))
-    return with_features(labelled.unionByName(priors, allowMissingColumns=True)).drop("text")
+def _train(
+    learner: LinearRegression | LogisticRegression, labelled: DataFrame, penalty: float, hashed_features: int
+) -> tuple[LinearRegressionModel | LogisticRegressionModel | None, float | None]:
+    """The model and the mean ``label``. There is no model unless the labels differ, and no mean without rows."""
+    training = with_features(labelled, hashed_features).drop("text")
+    with cached(training):
+        count, mean, varied = training.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).first()
+        if not varied:
+            return None, mean
+        model = learner.setParams(regParam=penalty / count, standardization=False, maxIter=_MAX_STEPS).fit(training)
+        if model.summary.totalIterations >= _MAX_STEPS:
+            raise ArithmeticError(f"the model has not converged after {_MAX_STEPS} steps")
+    logger.info("converged in %d steps", model.summary.totalIterations)
+    return model, mean
 
 
 @dataclass(frozen=True)
@@ -60,28 +75,25 @@ class StarPredictions:
     baseline_error: float | None
 
 
-def predict_stars(reviews: DataFrame, penalty: float = 1.0) -> StarPredictions:
+def predict_stars(
+    reviews: DataFrame, penalty: float = 1.0, hashed_features: int = HASHED_FEATURES, tolerance: float = TOLERANCE
+) -> StarPredictions:
     """Learn stars from text by ridge regression, test that on held-out reviews and fill in missing stars.
 
     Three sixteenths of the texts are held out, by their MD5, so copies of a text never fall on
-    both sides. The baseline always predicts the training mean.
+    both sides. The baseline always predicts the training mean; without training rows, both predict 3.
     """
     stars, predicted = F.col("stars"), F.col("predicted_stars")
     texts = reviews.select("review_id", "stars", "text").where(F.col("text").isNotNull())
     is_held_out = F.md5("text") < "3"
-    training = _training_set(
-        texts.where(has_plausible_stars() & ~is_held_out).select(stars.alias("label"), "text"),
-        (MIN_STARS + MAX_STARS) / 2,
-    )
-    with cached(training):
-        count, mean = training.agg(F.count("*"), F.avg("label")).first()
-        model = LinearRegression(regParam=penalty / count, standardization=False, maxIter=TRAINING_STEPS).fit(training)
-    unseen = with_features(texts.where(stars.isNull() | (has_plausible_stars() & is_held_out)))
-    within_scale = F.least(F.greatest("prediction", F.lit(MIN_STARS)), F.lit(MAX_STARS))
-    predictions = materialize(
-        model.transform(unseen).select("review_id", stars, within_scale.alias("predicted_stars")),
-        "predicted-stars",
-    )
+    labelled = texts.where(has_plausible_stars() & ~is_held_out).select(stars.alias("label"), "text")
+    model, mean = _train(LinearRegression(solver="l-bfgs", tol=tolerance), labelled, penalty, hashed_features)
+    mean = mean or (MIN_STARS + MAX_STARS) / 2
+    unseen = texts.where(stars.isNull() | (has_plausible_stars() & is_held_out))
+    if model:
+        unseen = model.transform(with_features(unseen, hashed_features))
+    within_scale = F.least(F.greatest("prediction" if model else F.lit(mean), F.lit(MIN_STARS)), F.lit(MAX_STARS))
+    predictions = materialize(unseen.select("review_id", stars, within_scale.alias("predicted_stars")), "predictions")
     errors = predictions.agg(F.sqrt(F.avg((predicted - stars) ** 2)), F.sqrt(F.avg((mean - stars) ** 2))).first()
     logger.info("held-out error: %s stars; always predicting the mean: %s", *errors)
     return StarPredictions(predictions, *errors)
@@ -89,32 +101,47 @@ def predict_stars(reviews: DataFrame, penalty: float = 1.0) -> StarPredictions:
 
 @dataclass(frozen=True)
 class ReviewClassifier:
-    """A logistic regression that tells reviews with 4 to 5 stars from those with 1 to 2 by their text."""
+    """A logistic regression that tells reviews with 4 to 5 stars from those with 1 to 2 by their text.
+
+    Without examples of both kinds there is no ``model``, and every text gets ``good_share``.
+    """
 
-    model: LogisticRegressionModel
+    model: LogisticRegressionModel | None
+    good_share: float
 
     @classmethod
-    def train(cls, reviews: DataFrame, penalty: float = 0.1) -> ReviewClassifier:
+    def train(
+        cls,
+        reviews: DataFrame,
+        penalty: float = 0.1,
+        hashed_features: int = HASHED_FEATURES,
+        tolerance: float = TOLERANCE,
+    ) -> ReviewClassifier:
         stars = F.col("stars")
         label = F.when(stars.between(4, 5), 1.0).when(stars.between(1, 2), 0.0)
-        training = _training_set(reviews.select(label.alias("label"), "text").dropna(), 0.0, 1.0)
-        with cached(training):
-            strength = penalty / training.count()
-            regression = LogisticRegression(regParam=strength, standardization=False, maxIter=TRAINING_STEPS)
-            return cls(regression.fit(training))
+        labelled = reviews.select(label.alias("label"), "text").dropna()
+        model, good_share = _train(LogisticRegression(tol=tolerance), labelled, penalty, hashed_features)
+        return cls(model, 0.5 if good_share is None else good_share)
 
     @classmethod
-    def load(cls, path: str) -> ReviewClassifier:
-        return cls(LogisticRegressionModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> ReviewClassifier:
+        saved = json.loads(Location(spark, f"{path}/classifier.json").read_bytes())
+        return cls(LogisticRegressionModel.load(f"{path}/model") if saved["has_model"] else None, saved["good_share"])
 
-    def save(self, path: str) -> None:
-        """Write the model to a new folder."""
-        self.model.save(path)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier to a folder, replacing any that is there."""
+        if self.model:
+            self.model.write().overwrite().save(f"{path}/model")
+        saved = {"has_model": self.model is not None, "good_share": self.good_share}
+        Location(spark, f"{path}/classifier.json").write_text(json.dumps(saved))
 
     def classify(self, reviews: DataFrame) -> DataFrame:
         """Add ``p_good``, which is null for null text, and ``review_class``. This works on streams too."""
-        probability = F.when(F.col("text").isNotNull(), vector_to_array(F.col("probability"))[1])
-        scored = self.model.transform(with_features(reviews)).select(*reviews.columns, probability.alias("p_good"))
+        scored, probability = reviews, F.lit(self.good_share)
+        if self.model:
+            scored = self.model.transform(with_features(reviews, self.model.numFeatures))
+            probability = vector_to_array(F.col("probability"))[1]
+        scored = scored.select(*reviews.columns, F.when(F.col("text").isNotNull(), probability).alias("p_good"))
         p_good = F.col("p_good")
         verdict = F.when(p_good < NEUTRAL_FROM, "bad").when(p_good >= POSITIVE_FROM, "good").otherwise("neutral")
         return scored.withColumn("review_class", verdict)

@@ -1,78 +1,156 @@
-"""The themes that reviews talk about, found by latent Dirichlet allocation."""
+"""The themes that reviews talk about, found by probabilistic latent semantic analysis (Hofmann, 1999).
+
+Every review takes part in every pass, and every keyword is hashed into one of a fixed number of slots.
+So the model's size depends on neither the corpus nor its vocabulary. Topics are named by a join.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import logging
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.cleaning import keep_valid
-from starsift.operators.keywords import StopWords, with_keywords
+from starsift.operators.keywords import StopWords, explode_keywords, with_keywords
+from starsift.operators.ranking import top_per_group
 from starsift.operators.ratings import added_up, pooled_stars
-from starsift.workspace import constant_table, materialize
+from starsift.workspace import constant_table, materialize, materialized, ship_library
+
+logger = logging.getLogger(__name__)
 
 TOPIC_SCHEMA = (
     "business_id string, topic int, topic_keywords string, topic_rating double, topic_share double, "
     "business_share double"
 )
 
-VOCABULARY_SIZE = 2**16
+HASHED_SLOTS = 2**18
 KEYWORDS_PER_TOPIC = 10
 
-# The model is fitted online, from a fresh random mini-batch of the reviews in every step.
-_STEPS = 30
-_REVIEWS_PER_STEP_AND_CORE = 256
+_SMOOTHING = 0.01
+_STEPS_PER_REVIEW = 12
+_REVIEWS_PER_BLOCK = 1024
 
 
 def review_topics(
-    reviews: DataFrame, stop_words: StopWords, topics: int = 8, max_review_share: float = 0.1, seed: int = 0
+    reviews: DataFrame,
+    stop_words: StopWords,
+    topics: int = 8,
+    max_review_share: float = 0.1,
+    hashed_slots: int = HASHED_SLOTS,
+    tolerance: float = 0.002,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per named business and topic.
 
     A topic has its leading ``topic_keywords``, its ``topic_share`` of all reviews, and
     ``topic_rating``, the mean stars weighted by how much each review is about it. ``business_share``
-    is its share of the business's reviews; null if they hold none of the model's keywords.
+    is its share of the business's reviews; null if they hold no keyword.
 
-    Keywords in more than ``max_review_share`` of the reviews belong to no theme and are ignored.
-    There are no rows if no two reviews share a keyword.
+    Keywords in more than ``max_review_share`` of the reviews belong to no theme and count as stop words.
+    Fitting ends when a pass gains less than ``tolerance`` in log likelihood per keyword. There are no
+    rows if there are no keywords.
     """
-    distinct = F.array_distinct("keywords").alias("keywords")
-    documents = materialize(with_keywords(reviews, stop_words).select("business_id", "stars", distinct), "documents")
-    count = documents.count()
-    vocabulary = _vocabulary(documents, max_reviews=max(max_review_share * count, KEYWORDS_PER_TOPIC))
-    if not vocabulary:
-        return constant_table(reviews.sparkSession, TOPIC_SCHEMA)
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "keywords", "features").transform(documents)
-    batch_size = _REVIEWS_PER_STEP_AND_CORE * reviews.sparkSession.sparkContext.defaultParallelism
-    model = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, batch_size / count),
-        learningOffset=2.0,
-        learningDecay=0.55,
-        docConcentration=[0.05],
-        optimizeDocConcentration=False,
-    ).fit(vectors)
-    labels = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(KEYWORDS_PER_TOPIC).collect())
-    ]
-    return _mixes(model.transform(vectors), labels)
-
-
-def _vocabulary(documents: DataFrame, max_reviews: float) -> list[str]:
-    held_by = documents.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
-    chosen = held_by.where(F.col("count").between(2, max_reviews)).orderBy(F.desc("count"), "keyword")
-    return [row.keyword for row in chosen.limit(VOCABULARY_SIZE).collect()]
+    spark = reviews.sparkSession
+    ship_library(spark)
+
+    def slot(keyword: Column) -> Column:
+        return F.pmod(F.xxhash64(keyword), F.lit(hashed_slots))
+
+    held_by = materialize(explode_keywords(reviews, stop_words, distinct=True).groupBy("keyword").count(), "keywords")
+    is_common = F.col("count") > max(max_review_share * reviews.count(), KEYWORDS_PER_TOPIC)
+    vocabulary = held_by.where(~is_common).withColumn("slot", slot(F.col("keyword")))
+    used = vocabulary.groupBy("slot").agg(*added_up("count")).toArrow().sort_by("slot")
+    if not used.num_rows:
+        return constant_table(spark, TOPIC_SCHEMA)
+
+    shares = np.random.default_rng(seed).dirichlet(np.ones(topics), used.num_rows)
+    start = _Topics(used["slot"].to_numpy(), shares * used["count"].to_numpy()[:, None])
+    themed = with_keywords(reviews, stop_words.plus(held_by.where(is_common).select("keyword").toDF("word")))
+    slots = F.transform(F.array_distinct("keywords"), slot).alias("slots")
+    with materialized(themed.select("business_id", "stars", slots), "documents") as documents:
+        model = _fit(documents.select("slots"), start, tolerance)
+        return _mixes(_with_mix(documents, model), _labels(vocabulary, model))
+
+
+@dataclass(frozen=True)
+class _Topics:
+    """The slots in use, sorted, and how often each topic is expected to have produced each of them."""
+
+    slots: np.ndarray
+    counts: np.ndarray
+
+    def explain(self, reviews: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Each review's mix of topics, and per slot their expected counts followed by its log likelihood."""
+        size, topics = self.counts.shape
+        emissions = (self.counts + _SMOOTHING) / (self.counts + _SMOOTHING).sum(axis=0)
+        mixes, totals = np.zeros((len(reviews), topics)), np.zeros((size, topics + 1))
+        for first in range(0, len(reviews), _REVIEWS_PER_BLOCK):
+            block = reviews[first : first + _REVIEWS_PER_BLOCK]
+            places, lengths = np.searchsorted(self.slots, block.flatten()), block.value_lengths().to_numpy()
+            worded = np.flatnonzero(lengths)
+            lengths, emitted, mix = lengths[worded], emissions[places], np.ones((len(worded), topics))
+            for _ in range(_STEPS_PER_REVIEW):
+                joint = np.repeat(mix / mix.sum(axis=1, keepdims=True), lengths, axis=0) * emitted
+                likelihood = joint @ np.ones((topics, 1))
+                mix = np.add.reduceat(joint / likelihood, np.cumsum(lengths) - lengths) + _SMOOTHING
+            mixes[first + worded] = mix / mix.sum(axis=1, keepdims=True)
+            np.add.at(totals, places, np.hstack([joint / likelihood, np.log(likelihood)]))
+        return mixes, totals
+
+
+def _fit(documents: DataFrame, model: _Topics, tolerance: float) -> _Topics:
+    """Expectation maximization. A pass fetches one row per slot."""
+    sums = [*(f"topic_{topic}" for topic in range(model.counts.shape[1])), "likelihood"]
+    schema, previous = ", ".join(["place long", *(f"{name} double" for name in sums)]), -math.inf
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = sum((shared.value.explain(batch["slots"])[1] for batch in batches), np.zeros((1, len(sums))))
+        places = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch([places, *totals[places].T], ["place", *sums])
+
+    while True:
+        shared = documents.sparkSession.sparkContext.broadcast(model)
+        totals = documents.mapInArrow(expect, schema).groupBy("place").agg(*added_up(*sums)).toArrow().sort_by("place")
+        shared.unpersist()
+        model = _Topics(model.slots, np.column_stack(totals.columns[1:-1]))
+        likelihood = totals["likelihood"].to_numpy().sum() / model.counts.sum()
+        logger.info("log likelihood per keyword: %.4f", likelihood)
+        if likelihood - previous <= tolerance:
+            return model
+        previous = likelihood
+
+
+def _with_mix(documents: DataFrame, model: _Topics) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("array<double>")
+    def mix(slots: pa.Array) -> pa.Array:
+        mixes, _ = shared.value.explain(slots)
+        return pa.FixedSizeListArray.from_arrays(mixes.ravel(), mixes.shape[1]).cast(pa.list_(pa.float64()))
+
+    return documents.withColumn("mix", mix("slots"))
+
+
+def _labels(vocabulary: DataFrame, model: _Topics) -> list[str]:
+    """Each topic's leading keywords. A keyword's reviews are shared among the topics as those of its slot are."""
+    shares = pa.table({"slot": model.slots, "shares": list(model.counts / model.counts.sum(axis=1, keepdims=True))})
+    weighted = vocabulary.join(vocabulary.sparkSession.createDataFrame(shares), "slot").select(
+        "keyword", "count", F.posexplode("shares").alias("topic", "share")
+    )
+    leading = top_per_group(weighted, ["topic"], KEYWORDS_PER_TOPIC, [F.expr("count * share").desc(), "keyword"])
+    rows = sorted(leading.collect())
+    return [", ".join(row.keyword for row in rows if row.topic == topic) for topic in range(model.counts.shape[1])]
 
 
 def _mixes(assigned: DataFrame, labels: list[str]) -> DataFrame:
     weight, stars = F.col("weight"), F.col("stars")
-    per_topic = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "weight")
+    per_topic = F.posexplode("mix").alias("topic", "weight")
     totals = materialize(
         assigned.select("business_id", stars, per_topic)
         .groupBy("business_id", "topic")

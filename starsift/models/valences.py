@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +11,8 @@ from starsift.operators.cleaning import has_plausible_stars
 from starsift.operators.keywords import StopWords, with_keywords
 from starsift.workspace import materialize, materialized
 
-# MLlib holds the vocabulary and its coefficients in the memory of each process.
-MAX_MLLIB_KEYWORDS = 2_000_000
+# A lexicon's valences run up to this, in tenths. A word that is worth a whole star gets the full value.
+MAX_VALENCE = 4.0
 
 # Valences are found to about this many stars.
 _ACCURACY = 1e-3
@@ -25,51 +22,37 @@ _CONSTANT = ""
 
 
 def learn_word_valences(
-    reviews: DataFrame,
-    stop_words: StopWords,
-    min_reviews: int = 20,
-    penalty: float = 10.0,
-    max_mllib_keywords: int = MAX_MLLIB_KEYWORDS,
+    reviews: DataFrame, stop_words: StopWords, min_reviews: int = 20, penalty: float = 10.0
 ) -> DataFrame:
     """``keyword``, ``review_count`` and ``valence`` for the keywords of at least ``min_reviews`` rated reviews.
 
     Stars are modelled as a constant plus the valences of a review's distinct keywords. The valences
-    minimise the squared error plus ``penalty`` times their own squares. A vocabulary too large for
-    MLlib stays distributed throughout.
+    minimise the squared error plus ``penalty`` times their own squares. The vocabulary stays distributed.
     """
     rated = with_keywords(reviews.where(has_plausible_stars()).select("stars", "text").dropna(), stop_words)
     with materialized(rated.select("stars", F.array_distinct("keywords").alias("keywords")), "examples") as examples:
         held_by = examples.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
         common = held_by.where(F.col("count") >= min_reviews).toDF("keyword", "review_count")
         vocabulary = materialize(common, "vocabulary")
-        size = vocabulary.count()
-        count, mean, deviation = examples.agg(F.count("*"), F.avg("stars"), F.stddev_samp("stars")).first()
-        if not size or not deviation:
+        mean, deviation = examples.agg(F.avg("stars"), F.stddev_samp("stars")).first()
+        if not deviation or vocabulary.isEmpty():
             return vocabulary.withColumn("valence", F.lit(0.0))
-        if size <= max_mllib_keywords:
-            # MLlib averages the squared error and divides the penalty by the label's standard deviation.
-            valences = _fit_with_mllib(examples, vocabulary, penalty * deviation / count)
-        else:
-            valences = _fit_distributed(examples.withColumn("stars", F.col("stars") - mean), min_reviews, penalty)
+        valences = _fit(examples.withColumn("stars", F.col("stars") - mean), min_reviews, penalty)
     return vocabulary.join(valences, "keyword")
 
 
-def write_lexicon(valences: DataFrame, path: str) -> None:
-    """Write a new table of ``token`` and ``valence``, which sentiment scoring can use as its lexicon."""
-    valences.select(F.col("keyword").alias("token"), "valence").write.parquet(path)
+def on_lexicon_scale(valences: DataFrame) -> DataFrame:
+    """``valences`` converted from stars to the scale that the rules of sentiment scoring assume."""
+    scaled = F.least(F.greatest(F.col("valence"), F.lit(-1.0)), F.lit(1.0)) * MAX_VALENCE
+    return valences.withColumn("valence", F.round(scaled, 1))
 
 
-def _fit_with_mllib(examples: DataFrame, vocabulary: DataFrame, reg_param: float) -> DataFrame:
-    keywords = vocabulary.select("keyword").toArrow().sort_by("keyword")
-    vectorizer = CountVectorizerModel.from_vocabulary(keywords["keyword"].to_pylist(), "keywords", "features")
-    regression = LinearRegression(
-        labelCol="stars", regParam=reg_param, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-9
-    )
-    coefficients = regression.fit(vectorizer.transform(examples)).coefficients.toArray()
-    return examples.sparkSession.createDataFrame(keywords.append_column("valence", pa.array(coefficients)))
+def write_lexicon(valences: DataFrame, path: str) -> None:
+    """Write or replace a table of ``token`` and ``valence``, which sentiment scoring can use as its lexicon."""
+    valences.select(F.col("keyword").alias("token"), "valence").write.mode("overwrite").parquet(path)
 
 
-def _fit_distributed(examples: DataFrame, min_reviews: int, penalty: float) -> DataFrame:
+def _fit(examples: DataFrame, min_reviews: int, penalty: float) -> DataFrame:
     """Solve the normal equations, with the constant as one more keyword that every review holds."""
     members, count = F.array_append("keywords", _CONSTANT), F.count("*")
     diagonal = F.when(F.col("key") == _CONSTANT, 0.0).otherwise(penalty)

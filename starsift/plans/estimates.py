@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starsift.models import adjusted_ratings, segments, topics, valences, word_graphs
+from starsift.jobs.learn_lexicon import learn_and_score
+from starsift.models import adjusted_ratings, recommendations, segments, topics, valences, word_graphs
 from starsift.models.text_models import ReviewClassifier, predict_stars
 from starsift.operators import bootstrap, sampling, sketches
 from starsift.sources.data_folder import DataFolder
+from starsift.sources.json_lines import read_reviews
 from starsift.streaming.scoring import learned_classes
 from starsift.workspace import scratch_folder
 
@@ -33,7 +36,7 @@ def approx_result_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_business_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business sentiment from at most 200 randomly chosen reviews of each business."""
     data = DataFolder(spark, data_dir)
-    return sampling.sampled_business_sentiment(data.reviews(), data.lexicon())
+    return sampling.sampled_business_sentiment(data.review_texts(), data.lexicon())
 
 
 def rating_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +69,21 @@ def learn_word_valences(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned
 
 
+def learn_lexicon_then_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of a lexicon learned from the history, and the mean score by it of each business in the dump."""
+    data, out = DataFolder(spark, data_dir), scratch_folder(spark, "lexicon").path
+    dump = read_reviews(spark, data.restore_dump(), ["business_id", "stars", "text"])
+    run = learn_and_score(data.review_texts(), dump, out, data.lexicon(), data.stop_words())
+    words = run.words.select(F.lit("word"), "keyword", "review_count", "valence")
+    businesses = run.businesses.select(F.lit("business"), "business_id", "review_count", "avg_sentiment")
+    return words.union(businesses).toDF("kind", "key", "review_count", "value")
+
+
+def recommend_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten further businesses for each reviewer, learned from who rated what."""
+    return recommendations.recommend_businesses(DataFolder(spark, data_dir).reviews()).suggestions
+
+
 def predict_stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars predicted from the text, for held-out reviews and for reviews without stars."""
     return predict_stars(DataFolder(spark, data_dir).review_texts()).predictions
@@ -74,7 +92,7 @@ def predict_stars_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_learned_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream record classed by a model that was trained on the history and saved."""
     data, out = DataFolder(spark, data_dir), scratch_folder(spark, "classifier").path
-    ReviewClassifier.train(data.review_texts()).save(f"{out}/model")
+    ReviewClassifier.train(data.review_texts()).save(spark, f"{out}/model")
     return learned_classes(data.review_stream(), f"{out}/model", f"{out}/classes").catch_up()
 
 

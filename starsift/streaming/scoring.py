@@ -12,5 +12,5 @@ from starsift.streaming.job import StreamJob, append_table
 def learned_classes(records: DataFrame, model_path: str, path: str) -> StreamJob:
     """Append each record's ``p_good`` and ``review_class``, by the saved `ReviewClassifier`, to a table."""
     texts = decode_records(records, ["text"]).select("sequence_no", "text")
-    classed = ReviewClassifier.load(model_path).classify(texts)
+    classed = ReviewClassifier.load(records.sparkSession, model_path).classify(texts)
     return append_table(classed.drop("text"), path)

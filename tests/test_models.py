@@ -10,6 +10,7 @@ import pytest
 
 from starsift.functions.text import BAD_WORDS, GOOD_WORDS
 from starsift.models.adjusted_ratings import reviewer_adjusted_ratings
+from starsift.models.recommendations import recommend_businesses
 from starsift.models.segments import FEATURES, business_segments
 from starsift.models.text_models import ReviewClassifier, predict_stars
 from starsift.models.topics import review_topics
@@ -73,8 +74,7 @@ def test_polarity_is_the_fixed_point(spark, stop_words):
     assert_same_rows(spread_word_polarity(texts(spark, TEXTS), stop_words), expected, tolerance=1e-8)
 
 
-@pytest.mark.parametrize("max_mllib_keywords", [1000, 2], ids=["mllib", "distributed"])
-def test_valences_minimise_the_penalised_error(spark, stop_words, out, max_mllib_keywords):
+def test_valences_minimise_the_penalised_error(spark, stop_words, out):
     rows = [*odd_reviews(), {"text": "rare good", "stars": 5.0}]
     used = [row for row in rows if row.get("text") is not None and is_labelled(row)]
     sets = [set(by_hand.keywords(row["text"])) for row in used]
@@ -84,10 +84,12 @@ def test_valences_minimise_the_penalised_error(spark, stop_words, out, max_mllib
     design -= design.mean(axis=0)
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(len(names)), design.T @ [row["stars"] for row in used])
 
-    learned = learn_word_valences(reviews(spark, rows), stop_words, max_mllib_keywords=max_mllib_keywords)
+    learned = learn_word_valences(reviews(spark, rows), stop_words)
     assert_same_rows(learned, [(name, counts[name], value) for name, value in zip(names, exact)], tolerance=1e-3)
-    write_lexicon(learned, f"{out}/lexicon")
-    assert spark.read.parquet(f"{out}/lexicon").dtypes == [("token", "string"), ("valence", "double")]
+    for _ in range(2):
+        write_lexicon(learned, f"{out}/lexicon")
+    written = spark.read.parquet(f"{out}/lexicon")
+    assert (written.dtypes, written.count()) == ([("token", "string"), ("valence", "double")], len(names))
 
 
 def test_predicted_stars_beat_the_mean(spark, data_dir):
@@ -126,6 +128,40 @@ def test_models_fit_without_labelled_reviews(spark):
     assert_same_rows(classed.select("p_good", "review_class"), [(0.5, "neutral"), (None, "neutral")])
 
 
+def test_models_learn_from_real_rows_only_and_replace_their_files(spark, out):
+    praised = reviews(spark, [{"text": f"fine {number}", "stars": 5.0} for number in range(12)])
+    result = predict_stars(praised)
+    assert (result.held_out_error, result.baseline_error) == (0, 0)
+    mixed = praised.union(reviews(spark, [{"text": "bad", "stars": 1.0}]))
+    for history, class_of_bad in ((mixed, "bad"), (mixed, "bad"), (praised, "good")):
+        ReviewClassifier.train(history, hashed_features=512).save(spark, out)
+        assert ReviewClassifier.load(spark, out).classify(texts(spark, ["bad"])).first().review_class == class_of_bad
+
+
+def test_recommendations_follow_neighbourhoods_and_ignore_held_out_visits(spark):
+    def is_held_out(user: str, business: str) -> bool:
+        return hashlib.md5(f"{user}|{business}".encode()).hexdigest()[0] in "012"
+
+    pick, everywhere = random.Random(2), [f"town {town} place {place}" for town in range(8) for place in range(10)]
+    visits = [(f"u{user}", name) for user in range(300) for name in pick.sample(everywhere[user % 8 * 10 :][:10], 4)]
+    visits += [("been everywhere", name) for name in everywhere[3:]]
+    training = [visit for visit in visits if not is_held_out(*visit)]
+    rows = [{"user_id": user, "business_id": name, "stars": 5.0} for user, name in [*training, *visits]]
+    result = recommend_businesses(reviews(spark, [*rows, {}, {"user_id": "", "business_id": "b", "stars": 5.0}]), k=30)
+
+    suggested = by_hand.grouped(sorted(rows_of(result.suggestions)), lambda row: row[0])
+    seen = by_hand.grouped(training, lambda visit: visit[0])
+    assert suggested.keys() == seen.keys()
+    for user, own in suggested.items():
+        eligible = {name for _, name in training} - {name for _, name in seen[user]}
+        assert [row[1] for row in own] == list(range(1, min(30, len(eligible)) + 1))
+        assert len({row[2] for row in own} & eligible) == len(own)
+    assert result.hits == len(set(visits) & {row[::2] for own in suggested.values() for row in own})
+    assert result.hits > 2 * result.baseline_hits > 0
+    without_held_out = recommend_businesses(reviews(spark, rows[: len(training)]), k=30)
+    assert_same_rows(without_held_out.suggestions, rows_of(result.suggestions))
+
+
 def test_segments_are_tight(spark, data_dir):
     data = DataFolder(spark, data_dir)
     segmented = business_segments(data.reviews(), data.lexicon()).toPandas()
@@ -174,3 +210,14 @@ def test_topics_find_planted_themes(spark, stop_words):
         assert set(leading.topic_keywords.split(", ")[:4]) == set(words.split())
         assert (leading.business_share, leading.topic_share) == pytest.approx((1, 0.5), abs=0.05)
         assert leading.topic_rating == pytest.approx(stars, abs=0.2)
+
+
+def test_topics_take_in_a_small_theme_and_every_rare_keyword(spark, stop_words):
+    themes = {"café": "tea latte cake scone", "garage": "tires brakes engine oil", "vet": "paw fur tail leash"}
+    pick, names = random.Random(0), ["café", "garage"] * 20_000 + ["vet"] * 40
+    rows = [{"business_id": name, "text": " ".join(pick.sample(themes[name].split(), 3))} for name in names]
+    history = reviews(spark, [*rows, {"business_id": "terse", "text": "unheard"}])
+    mixes = review_topics(history, stop_words, topics=3, max_review_share=0.6).collect()
+    leading = {row.business_id: row for row in sorted(mixes, key=lambda row: row.business_share)}
+    for name, words in (themes | {"terse": "unheard"}).items():
+        assert set(words.split()) <= set(leading[name].topic_keywords.split(", "))
