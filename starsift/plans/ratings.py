@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.jobs.refresh import YearlyRatingTable
-from starsift.operators import ratings, trends
+from starsift.operators import competitors, ratings, trends
 from starsift.operators.parsing import parse_lines
 from starsift.plans import sql_fragments as sql
 from starsift.sources.data_folder import DataFolder
@@ -138,3 +138,24 @@ SELECT business_id, year, count(*) AS review_count, count(line_no) AS new_review
 FROM {sql.timed(f"(SELECT * FROM reviews UNION ALL BY NAME SELECT * FROM {sql.DUMP})")}
 GROUP BY ALL
 """
+
+
+def business_competitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's five closest competitors by shared reviewers, and how those people rate the two."""
+    return competitors.business_competitors(DataFolder(spark, data_dir).reviews())
+
+
+BUSINESS_COMPETITORS_SQL = f"""
+WITH visits AS (
+    SELECT user_id, business_id, avg(stars) AS rating, count(*) OVER (PARTITION BY business_id) AS reviewers
+    FROM {sql.NAMED_REVIEWS} WHERE stars IS NOT NULL AND user_id <> '' GROUP BY user_id, business_id)
+SELECT business_id, (row_number() OVER closest)::INT AS position, * EXCLUDE (business_id)
+FROM (
+    SELECT own.business_id, other.business_id AS competitor_id, count(*) AS shared_reviewers,
+        count(*) / (max(own.reviewers + other.reviewers) - count(*)) AS overlap,
+        avg(own.rating) AS own_rating, avg(other.rating) AS competitor_rating
+    FROM visits own JOIN visits other ON own.user_id = other.user_id AND own.business_id <> other.business_id
+    GROUP BY ALL HAVING count(*) >= 2)
+WINDOW closest AS (PARTITION BY business_id ORDER BY overlap DESC, competitor_id)
+QUALIFY position <= 5
+"""
