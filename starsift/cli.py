@@ -11,17 +11,21 @@ from pyspark.sql import SparkSession
 
 from starsift.jobs.batch_analysis import run_batch_analysis, run_validated_analysis
 from starsift.jobs.ingest import ingest_dump
+from starsift.jobs.learn_lexicon import learn_and_score
 from starsift.jobs.merge import ReviewTable
-from starsift.jobs.publish import LINES_PER_WAVE, Publisher
+from starsift.jobs.publish import Publisher
+from starsift.jobs.publish_in_order import OrderedPublisher
 from starsift.jobs.refresh import YearlyRatingTable
-from starsift.jobs.reports import write_reports
+from starsift.jobs.refresh_analysis import CurrentAnalysis
+from starsift.jobs.reports import analyse_and_report, write_reports
 from starsift.jobs.resample import SIZES_MB, resample_dump
 from starsift.operators.keywords import StopWords
 from starsift.operators.sentiment import Lexicon
+from starsift.schemas import REVIEW_SCHEMA
 from starsift.session import build_session
 from starsift.sources.exports import write_exports
 from starsift.sources.json_lines import read_numbered_lines, read_reviews
-from starsift.sources.receivers import folder_receiver
+from starsift.sources.receivers import arrival_log, folder_receiver
 from starsift.sources.record_streams import read_connector, read_records
 from starsift.sources.result_store import ResultStore
 from starsift.sources.word_lists import load_lexicon, load_stop_words
@@ -31,6 +35,7 @@ Args = argparse.Namespace
 
 _LOCATIONS = {
     "dump": "file or folder of JSON lines",
+    "history": "Parquet table of rated reviews, such as 'ingest' writes",
     "output": "folder for the results; they are replaced",
     "store": "folder of the keyed result store",
     "table": "folder of the table",
@@ -66,7 +71,21 @@ def merge(spark: SparkSession, args: Args) -> dict:
 
 def refresh(spark: SparkSession, args: Args) -> dict:
     """Add a dump to the stored yearly ratings, unless it was added before."""
-    return {"added": YearlyRatingTable(spark, args.table).add(read_reviews(spark, args.dump), args.load)}
+    reviews = read_reviews(spark, args.dump, ["business_id", "stars", "date"])
+    return {"added": YearlyRatingTable(spark, args.table).add(reviews, args.load)}
+
+
+def update(spark: SparkSession, args: Args) -> None:
+    """Merge a dump into a review table, and bring the four analyses in the store up to date with it."""
+    analysis = CurrentAnalysis(spark, args.table, args.store, *_word_lists(spark, args))
+    analysis.merge_dump(read_numbered_lines(spark, args.dump))
+
+
+def learn(spark: SparkSession, args: Args) -> dict:
+    """Learn a lexicon from rated reviews, score a dump with it, and compare it with the given or default one."""
+    history = spark.read.schema(REVIEW_SCHEMA).parquet(args.history)
+    dump = read_reviews(spark, args.dump, ["business_id", "stars", "text"])
+    return learn_and_score(history, dump, args.output, *_word_lists(spark, args)).correlations
 
 
 def resample(spark: SparkSession, args: Args) -> dict:
@@ -82,6 +101,12 @@ def publish(spark: SparkSession, args: Args) -> dict:
     return dict(publisher.outcomes().groupBy("status").count().collect())
 
 
+def publish_in_order(spark: SparkSession, args: Args) -> dict:
+    """Publish a dump with each record's place within its key, saving progress after every group."""
+    publisher = OrderedPublisher(spark, arrival_log(spark, args.records), args.ledger)
+    return {"finished": publisher.publish(read_numbered_lines(spark, args.dump))}
+
+
 def stream(spark: SparkSession, args: Args) -> None:
     """Run the three per-batch analyses on a stream of records."""
     if args.records:
@@ -103,18 +128,29 @@ def report(spark: SparkSession, args: Args) -> None:
     write_reports(spark, args.exports, args.output)
 
 
+def summarise(spark: SparkSession, args: Args) -> None:
+    """Analyse a dump, store and export the results, and write the reports, all below one folder."""
+    analyse_and_report(spark, args.dump, args.output, *_word_lists(spark, args))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsift", description="Analyse business reviews with Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def add(job: Callable, *locations: str) -> argparse.ArgumentParser:
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in locations:
             command.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
         return command
 
-    for command in (add(analyse, "dump", "output", "store"), add(validate, "dump", "output")):
+    for command in (
+        add(analyse, "dump", "output", "store"),
+        add(validate, "dump", "output"),
+        add(summarise, "dump", "output"),
+        add(update, "dump", "table", "store"),
+        add(learn, "history", "dump", "output"),
+    ):
         command.add_argument("--lexicon", help="Parquet table of token and valence")
         command.add_argument("--modifiers", help="Parquet table of word and effect")
         command.add_argument("--stop-words", help="Parquet table of word")
@@ -126,7 +162,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--sizes-mb", type=int, nargs="+", default=SIZES_MB)
     command.add_argument("--seed", type=int, default=0)
 
-    add(publish, "dump", "records", "ledger").add_argument("--lines-per-wave", type=int, default=LINES_PER_WAVE)
+    add(publish, "dump", "records", "ledger").add_argument("--lines-per-wave", type=int)
+    add(publish_in_order, "dump", "records", "ledger")
 
     command = add(stream, "output", "store", "checkpoint")
     source = command.add_mutually_exclusive_group(required=True)

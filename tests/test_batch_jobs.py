@@ -4,11 +4,14 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starsift.cli import build_parser
 from starsift.jobs.merge import ReviewTable
 from starsift.jobs.refresh import YearlyRatingTable
 from starsift.schemas import REVIEW_FIELDS
+from starsift.sources.csv_files import read_csv
+from starsift.sources.data_folder import DataFolder
 from starsift.sources.result_store import ResultStore
 from tests.building import folder_lines, lines, reviews, write_dump
 from tests.comparing import assert_same_rows, rows_of
@@ -103,10 +106,62 @@ def test_merge_keeps_the_latest_version(spark, out):
     assert_same_rows(changes, [("tie", "replaced"), ("undated", "replaced"), ("new", "inserted")])
     assert_same_rows(merged.read().select("review_id", "text"), expected)
     assert rows_of(spark.read.parquet(f"{out}/rows").select("text")) == [("no id",)]
-    assert_same_rows(spark.read.parquet(f"{out}/lines").drop("value"), [(7, "no_review_id"), (8, "malformed")])
 
-    merged.merge_dump(lines(spark, dump), f"{out}/lines")
+    for again in (dump, ["{also broken"]):
+        merged.merge_dump(lines(spark, again), f"{out}/lines")
     assert_same_rows(merged.read().select("review_id", "text"), expected)
+    quarantined = spark.read.parquet(f"{out}/lines").select("line_no", "reason")
+    assert_same_rows(quarantined, [(7, "no_review_id"), (8, "malformed"), (1, "malformed")])
+
+
+def test_updates_leave_no_trace_of_replaced_versions_even_after_a_crash(spark, command, tmp_path, out, monkeypatch):
+    def update(name: str, *versions: dict | str) -> None:
+        command("update", dump=write_dump(tmp_path / name, versions), table=f"{out}/table", store=f"{out}/store")
+
+    first = {"review_id": "r", "business_id": "gone", "stars": 1e300, "text": "bad soup", "date": "2020-01-01"}
+    edit = {"review_id": "r", "stars": 0.1, "text": "good tea", "date": "2021-01-01"}
+    update("a.json", first, {"review_id": "s", "text": "tea"}, "{broken")
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(ResultStore, "put")
+        update("b.json", edit)
+    update("a.json", first, {"review_id": "s", "text": "tea"}, "{broken")
+    assert_same_rows(
+        ResultStore(spark, f"{out}/store").read().select("analysis_type", "key", "value"),
+        [
+            ("avg_rating", "None", "0.1"),
+            ("sentiment", "None", "0.2294"),
+            ("temporal_trends", "None_2021", "0.1"),
+            ("temporal_trends", "None_None", None),
+            ("keywords", "tea", "2"),
+            ("keywords", "good", "1"),
+        ],
+    )
+    assert spark.read.parquet(f"{out}/table/quarantined_lines").count() == 1
+
+
+def test_a_learned_lexicon_serves_the_analysis(spark, command, data_dir, out):
+    dump, lists = DataFolder(spark, data_dir).restore_dump(), {"modifiers": f"{data_dir}/modifier_words.parquet"}
+    history, given = f"{data_dir}/reviews.parquet", f"{data_dir}/lexicon.parquet"
+    correlations = command("learn", history=history, dump=dump, output=out, lexicon=given, **lists)
+    assert correlations["learned"] > 0.9 * correlations["given"] > 0
+    valences = [row.valence for row in spark.read.parquet(f"{out}/lexicon").collect()]
+    assert all(abs(valence) <= 4 and round(valence, 1) == valence for valence in valences)
+
+    command("analyse", dump=dump, output=f"{out}/csv", store=f"{out}/store", lexicon=f"{out}/lexicon", **lists)
+    scored = read_csv(spark, f"{out}/business_sentiment", "id string, n long, mean double, band string", header=True)
+    analysed = read_csv(spark, f"{out}/csv/sentiment", "id string, mean double")
+    assert_same_rows(analysed, rows_of(scored.select("id", "mean")))
+
+
+def test_both_batch_jobs_parse_each_line_once(spark, command, tmp_path, out, monkeypatch):
+    lines_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: lines_read.add(1) or value).asNondeterministic()
+    source = lines(spark, [*DUMP, *["{broken"] * 25_000]).select(counted("value").alias("value"))
+    for module in ("starsift.sources.json_lines", "starsift.jobs.batch_analysis"):
+        monkeypatch.setattr(f"{module}.read_lines", lambda *_: source)
+    command("analyse", dump="", output=f"{out}/csv", store=f"{out}/store")
+    assert command("validate", dump="", output=f"{out}/csv")["invalid_records"] == 25_001
+    assert lines_read.value == 2 * 25_005
 
 
 def test_a_resampled_dump_merges_back_to_its_source(command, tmp_path, out):
