@@ -11,13 +11,13 @@ from itertools import accumulate
 
 BLOCK_FIELDS = """
     text: string, words: double, link_density: double, heading: double, in_margin: double, in_article: double,
-    in_main: double, in_densest: double, beside_title: double, text_share: double"""
+    in_main: double, in_densest: double, beside_title: double, text_share: double, depth_share: double"""
 
 # Elements by how they affect the text.
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_GROUPS = set("article aside body center dialog div fieldset footer form header main menu nav section td".split())
+_BOXES = set("article aside body center dialog div fieldset footer form header main menu nav section td".split())
 _LINES = set("address blockquote br caption dd details dl dt figcaption figure hgroup hr legend li ol p pre".split())
-_BLOCKS = _HEADINGS | _GROUPS | _LINES | set("summary table tbody tfoot th thead tr ul".split())
+_BLOCKS = _HEADINGS | _BOXES | _LINES | set("summary table tbody tfoot th thead tr ul".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_PROSE = set("audio button canvas datalist object select svg template video".split())
 _UNPARSED = set("iframe noembed noframes noscript script style textarea title".split())
@@ -42,6 +42,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+# Class names that describe a state or a subject, such as "has-comments" or "tag-social", mark no region.
+_QUALIFIER = re.compile(r"(?<!\S)(?:\S+?[-_])?(?:has|with|without|no|is|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -52,68 +54,83 @@ def text_blocks(html: str) -> list[tuple]:
     ``link_density`` is the share of a block's characters that lie in links, and ``heading`` its level or 0.
     The ``in_`` flags say whether it lies in an element marked as margin (menu, advert, comments and the like),
     as article or as main part, and in the group that holds the most unlinked text. ``text_share`` is its own
-    group's text against that one's, and ``beside_title`` says whether its group has a first-level heading.
+    group's text against that one's, ``beside_title`` says whether its group has a first-level heading, and
+    ``depth_share`` is how much of its group's text is nested as deeply as the block is.
     """
     page = _Page(html)
-    blocks, elements = page.blocks, page.closed
+    in_article, in_main = (page.within(page.marked(region)) for region in ("article", "main"))
+    in_margin = _margins(page, in_article)
+    groups = [block.box.group for block in page.blocks]
+    words_at_depth: Counter[tuple[_Element, int]] = Counter()
+    for block, group, marginal in zip(page.blocks, groups, in_margin):
+        if not marginal:
+            group.has_title |= block.heading == 1
+            group.words += block.unlinked_words
+            words_at_depth[group, block.box.depth] += block.unlinked_words
+            if group.outer:
+                group.outer.group.nested_words += block.unlinked_words
+
+    densest = max(page.closed, key=_Element.weight)
+    in_densest = page.within([densest])
+    if not densest.has_title:
+        # A title often stands just before the box with the text, perhaps with a byline between them.
+        for number in range(max(densest.first - 3, 0), densest.first):
+            levels = (1, 2) if number == densest.first - 1 else (1,)
+            if page.blocks[number].heading in levels and not in_margin[number]:
+                groups[number], in_densest[number] = densest, True
+    return [
+        (
+            *(block.text, block.words, block.link_density, block.heading, *map(float, (*flags, group.has_title))),
+            group.weight() / (densest.weight() or 1),
+            words_at_depth[group, block.box.depth] / (group.words or 1),
+        )
+        for block, group, *flags in zip(page.blocks, groups, in_margin, in_article, in_main, in_densest)
+    ]
 
-    def within(chosen: Iterable[_Element]) -> list[bool]:
-        steps = [0] * (len(blocks) + 1)
-        for element in chosen:
-            steps[element.first] += 1
-            steps[element.end] -= 1
-        return [depth > 0 for depth in accumulate(steps[:-1])]
 
-    in_article = within(element for element in elements if element.region == "article")
-    in_main = within(element for element in elements if element.region == "main")
-    words = [0, *accumulate(block.unlinked_words for block in blocks)]
-    titles = [0, *accumulate(block.heading == 1 for block in blocks)]
+def _margins(page: _Page, in_article: list[bool]) -> list[bool]:
+    words = [0, *accumulate(block.unlinked_words for block in page.blocks)]
+    titles = [0, *accumulate(block.heading == 1 for block in page.blocks)]
     articles = [0, *accumulate(in_article)]
 
     def wraps_page(element: _Element) -> bool:
-        """Like a form around everything, or a class such as "has-sidebar"."""
+        """Like a form around everything, or a class such as "content-and-sidebar"."""
         its_words, its_titles, its_articles = (n[element.end] - n[element.first] for n in (words, titles, articles))
         holds_most = its_words > 0.6 * words[-1] and its_titles > 0 and its_articles == articles[-1]
         return holds_most and element.tag not in _MARGIN_TAGS
 
-    in_margin = within(element for element in elements if element.region == "margin" and not wraps_page(element))
-    for block, marginal in zip(blocks, in_margin):
-        if not marginal:
-            block.group.has_title |= block.heading == 1
-            block.group.words += block.unlinked_words
-            if block.group.outer:
-                block.group.outer.words += block.unlinked_words / 2
-    densest = max(elements, key=_Element.weight)
-    most = densest.weight() or 1.0
-    return [
-        (block.text, block.words, block.link_density, block.heading, *map(float, flags), block.group.weight() / most)
-        for block, *flags in zip(
-            blocks, in_margin, in_article, in_main, within([densest]), (block.group.has_title for block in blocks)
-        )
-    ]
+    return page.within(element for element in page.marked("margin") if not wraps_page(element))
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class _Element:
-    """An element that holds the blocks ``first:end``. ``outer`` is the nearest group around it."""
+    """An element that holds the blocks ``first:end``. ``outer`` is the nearest box around it.
+
+    A box's ``group`` is the box itself, unless it wraps a single block or is an unmarked part of an article.
+    """
 
     tag: str
     first: int = 0
     end: int = 0
     outer: _Element | None = None
+    group: _Element | None = None
+    depth: int = 0
     region: str | None = None
+    content: str | None = None
     hidden: bool = False
     linked: bool = False
-    in_content: bool = False
     heading: int = 0
     words: float = 0.0
+    nested_words: float = 0.0
     has_title: bool = False
 
-    def group(self) -> _Element:
-        return self if self.tag in _GROUPS or not self.outer else self.outer
+    def box(self) -> _Element:
+        return self if self.tag in _BOXES or not self.outer else self.outer
 
     def weight(self) -> float:
-        return self.words * (3 if self.has_title else 1)
+        """The group's amount of text, which counts for more if the markup or a title points to it."""
+        marked = {"article": 4, "main": 2, None: 1}[self.content]
+        return (self.words + self.nested_words / 2) * marked * (6 if self.has_title else 1)
 
 
 @dataclass(slots=True)
@@ -123,7 +140,7 @@ class _Block:
     link_density: float
     unlinked_words: float
     heading: int
-    group: _Element
+    box: _Element
 
 
 class _Page:
@@ -149,6 +166,20 @@ class _Page:
         self._add_text(html[place:])
         self._end_block()
         self._close("")
+        for element in reversed(self.closed):
+            is_part = element.end - element.first < 2 or element.content == "article"
+            element.group = element.outer.group if element.outer and is_part and not element.region else element
+
+    def marked(self, region: str) -> list[_Element]:
+        return [element for element in self.closed if element.region == region]
+
+    def within(self, elements: Iterable[_Element]) -> list[bool]:
+        """For each block, whether any of ``elements`` holds it."""
+        steps = [0] * (len(self.blocks) + 1)
+        for element in elements:
+            steps[element.first] += 1
+            steps[element.end] -= 1
+        return [depth > 0 for depth in accumulate(steps[:-1])]
 
     def _add_text(self, markup: str) -> None:
         if not self._open[-1].hidden:
@@ -160,7 +191,7 @@ class _Page:
             text, inner = " ".join(tokens), self._open[-1]
             # The length stands in for the words of scripts that use no spaces.
             words, density = max(len(tokens), len(text) // 12), self._link_chars / (len(text) - len(tokens) + 1)
-            self.blocks.append(_Block(text, words, density, words * (1 - density), inner.heading, inner.group()))
+            self.blocks.append(_Block(text, words, density, words * (1 - density), inner.heading, inner.box()))
         self._parts, self._link_chars = [], 0
 
     def _start_tag(self, tag: str, attributes: str) -> None:
@@ -174,16 +205,17 @@ class _Page:
             self._close(tag)
         parent = self._open[-1]
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        region = _region(tag, values, parent.in_content) if tag in _BLOCKS and tag != "body" else None
+        region = _region(tag, values, parent.content is not None) if tag in _BLOCKS and tag != "body" else None
         hidden = tag in _NOT_PROSE or "hidden" in values or bool(_UNDISPLAYED.search(values.get("style", "")))
         element = _Element(
             tag,
             first=len(self.blocks),
-            outer=parent.group(),
+            outer=parent.box(),
+            depth=parent.depth + (tag in _BOXES and tag != "td"),
             region=region,
+            content=next((kind for kind in ("article", "main") if kind in (region, parent.content)), None),
             hidden=parent.hidden or (hidden and tag not in ("html", "body")),
             linked=parent.linked or (tag == "a" and "href" in values),
-            in_content=parent.in_content or region in ("article", "main"),
             heading=int(tag[1]) if tag in _HEADINGS else parent.heading,
         )
         self._open.append(element)
@@ -206,7 +238,7 @@ class _Page:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
             element.end = len(self.blocks)
-            if element.region or element.group() is element:
+            if element.region or element.box() is element:
                 self.closed.append(element)
             if element.tag == tag:
                 return
@@ -216,7 +248,7 @@ def _region(tag: str, attributes: dict[str, str], in_content: bool) -> str | Non
     names = {tag}
     if attributes:
         named = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        names.update(part.lower() for part in _NAME_PART.findall(named))
+        names.update(part.lower() for part in _NAME_PART.findall(_QUALIFIER.sub("", named)))
     if in_content or names & _ARTICLE_NAMES:
         # An article's own header holds its title.
         names.discard("header")

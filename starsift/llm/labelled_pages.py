@@ -7,12 +7,13 @@ what it does see: the layout, how much of it the markup names, and the lengths a
 from __future__ import annotations
 
 import random
+from itertools import batched, starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
-def labelled_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
+def labelled_pages(spark: SparkSession, count: int = 800, seed: int = 0) -> DataFrame:
     """``count`` rows of ``html`` and its main ``text``."""
     pick = random.Random(seed)
     pages = [_Composer(pick).page() for _ in range(count)]
@@ -24,6 +25,7 @@ class _Composer:
         self._pick = pick
         self._named_share = pick.choice([0.0, 0.0, 0.5, 0.9, 1.0])
         self._paragraph_words = pick.choice([12, 40, 80, 160, 400])
+        self._clutter = pick.choice([0.3, 1.0, 1.0, 1.2])
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
@@ -35,22 +37,28 @@ class _Composer:
         columns = [column, maybe(0.6, self._sidebar())][:: pick.choice([1, -1])]
         if pick.random() < 0.15:
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
-        top = [maybe(0.3, self._notice()), maybe(0.6, self._masthead()), self._menu(), maybe(0.4, self._advert())]
-        body = "".join([*top, *columns, maybe(0.3, self._form()), self._footer(), maybe(0.2, self._notice())])
+        above = [(0.3, self._notice()), (0.6, self._masthead()), (0.8, self._menu()), (0.4, self._advert())]
+        below = [(0.3, self._form()), (0.8, self._footer()), (0.2, self._notice())]
+        body = "".join([*starmap(maybe, above), *columns, *starmap(maybe, below)])
         return f"<html><body>{body}</body></html>", "\n".join(self._main_text)
 
     def _article(self) -> str:
         pick, level = self._pick, self._pick.choice([1, 1, 1, 1, 2])
         title = f"<h{level}>{self._prose(1, 14)}</h{level}>" if pick.random() < 0.85 else ""
-        wrapping = pick.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"])
-        body = "".join(self._article_part(wrapping) for _ in range(self._length(1, 20)))
+        wrappings = pick.choices(["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br>"], k=2)
+        parts = [self._article_part(pick.choice(wrappings)) for _ in range(self._length(1, 20))]
+        if pick.random() < 0.15:
+            parts = [f"<section>{''.join(section)}</section>" for section in batched(parts, 3)]
+        body = "".join(parts)
         body += self._maybe(0.2, self._region(None, "share", self._links(2, 5, 2, "{} ")))
         layout = pick.random()
         if layout < 0.15:
             body = f"<div>{body}</div>"
-        elif layout < 0.25:
-            return f"<div>{title}{self._region('article', 'post', body)}</div>"
         elif layout < 0.35:
+            return f"<div>{title}{self._region('article', 'post', body)}</div>"
+        elif layout < 0.40:
+            return title + body
+        elif layout < 0.50:
             body += f'<div class="comments">{self._comments()}</div>'
         return self._region("article", "post", (f"<div>{title}</div>" if pick.random() < 0.2 else title) + body)
 
@@ -64,7 +72,7 @@ class _Composer:
         elif kind < 0.15:
             lead = "<table><tr>" + "".join(f"<td>{self._prose(1, 8)}</td>" for _ in range(4)) + "</tr></table>"
         elif kind < 0.20:
-            lead = f'<div class="ad">{self._filler(2, 40)}</div>'
+            lead = self._advert()
         elif kind < 0.22:
             lead = self._region(None, "related", self._links(1, 4, 9))
         shortest = 1 if self._pick.random() < 0.2 else self._paragraph_words // 6
@@ -138,4 +146,4 @@ class _Composer:
         return round(least * (most / least) ** self._pick.random())
 
     def _maybe(self, chance: float, content: str) -> str:
-        return content if self._pick.random() < chance else ""
+        return content if self._pick.random() < chance * self._clutter else ""

@@ -25,7 +25,7 @@ from starsift.workspace import materialized
 
 MAX_LABELLED_PAGES = 2000
 
-_PLACE = ("in_margin", "in_article", "in_main", "in_densest", "beside_title", "text_share")
+_PLACE = ("in_margin", "in_article", "in_main", "in_densest", "beside_title", "text_share", "depth_share")
 
 # A feature is a field of the block itself (0), of the one before it (-1) or of the one after it (1).
 FEATURES = (
@@ -60,7 +60,9 @@ def train_block_tree(labelled: DataFrame, max_pages: int = MAX_LABELLED_PAGES, m
     with materialized(pages.select(F.inline(F.transform("blocks", example))), "labelled-blocks") as examples:
         if examples.isEmpty():
             return True
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=12, impurity="entropy", seed=0)
+        learner = DecisionTreeClassifier(
+            maxDepth=max_depth, maxBins=128, minInstancesPerNode=15, impurity="entropy", seed=0
+        )
         model = learner.fit(examples.withColumn("features", array_to_vector("features")))
     return _read_tree(re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)", model.toDebugString))
 

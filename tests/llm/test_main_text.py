@@ -21,6 +21,7 @@ PARAGRAPHS = [prose(60, 1), "Short.", prose(25, 2), prose(90, 3)]
 PARTS = {
     "title": html.escape(TITLE),
     "body": "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS),
+    "sections": "".join(f"<section><div><p>{paragraph}</p></div></section>" for paragraph in PARAGRAPHS),
     "lines": "<br><br>".join(PARAGRAPHS),
     "links": "".join(f'<li><a href="/{no}">{prose(2, no)}</a>' for no in range(5)),
     "blurb": prose(30, 4),
@@ -36,6 +37,10 @@ LAYOUTS = {
     "unnamed": """<div class="k1"><ul>{links}</ul></div><div class="k2">{blurb} <a href="/ok">OK</a></div>
         <div class="k3"><h1>{title}</h1>{body}</div><div class="k4"><h3>Your say</h3><div><a href="/u">Ann</a>
         <p>{remark}</p></div></div><div class="k5"><ul>{links}</ul><p>{blurb}</p></div>""",
+    "sections": """<article class="has-comments tag-social"><header><h1>{title}</h1></header>{sections}</article>
+        <section><article><b>Ann</b><p>{remark}</p></article><article><b>Bob</b><p>{blurb}</p></article></section>""",
+    "title apart": """<nav>{links}</nav><div><h1>{title}</h1><div class="entry-content">{body}</div></div>{blurb}""",
+    "bare": "<h1>{title}</h1>{body}",
     "table in a form": """<form><table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{lines}<td><h4>More</h4>
         <ul>{links}</ul></table><p>{blurb}</form>""",
 }
