@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import ROWS_PER_SALT, Salting
+from starsift.operators.skew import Salting
+from starsift.session import fixed_partitions
 from starsift.workspace import materialize
 
+_MIN_LINKS_PER_SALT = 32
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` of the two-column table ``links``, the smallest node it reaches as ``root``.
@@ -20,13 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         ends = edges.select(F.posexplode(F.array("root", "node")).alias("upward", "root"))
         degrees = ends.groupBy("root").agg(F.sum("upward").alias("parents"), F.count("*").alias("links"))
-        unsettled, busiest = degrees.agg(F.count_if(F.expr("parents > 0 AND links > 1")), F.max("links")).first()
+        unsettled, busiest, total = degrees.agg(
+            F.count_if(F.expr("parents > 0 AND links > 1")), F.max("links"), F.sum("parents")
+        ).first()
         if not unsettled:
             return edges
         parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
         with_parent, above, keys = edges.join(parents, "node"), parents.toDF("root", "above"), ["root"]
-        if busiest > ROWS_PER_SALT:
-            salting = Salting(degrees, "root", "links")
+        fair_share = max(total // fixed_partitions(links.sparkSession), _MIN_LINKS_PER_SALT)
+        if busiest > fair_share:
+            salting = Salting(degrees, "root", "links", fair_share)
             with_parent, above, keys = salting.scatter(with_parent, "node"), salting.replicate(above), salting.join_keys
         holder = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         edges = _stored(with_parent.join(above, keys, "left"), holder, F.coalesce("above", "root"))

@@ -4,11 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starsift.llm import components, queries
+from starsift.llm import queries
 from starsift.llm.components import connected_components
 from starsift.llm.minmax import Similarity, signatures
 from starsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from starsift.operators.skew import Salting
 from tests.building import table
 from tests.comparing import assert_same_rows
 from tests.llm.building import ODD_TEXTS, column_of, documents, prose, with_clutter
@@ -83,9 +82,7 @@ def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
 
-def test_components_of_a_long_path_and_a_salted_star(spark, monkeypatch):
-    monkeypatch.setattr(components, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(components, "Salting", lambda *arguments: Salting(*arguments, rows_per_salt=20))
+def test_components_of_a_long_path_and_a_salted_star(spark):
     path = random.Random(1).sample(range(24), 24)
     links = [*zip(path, path[1:]), *((170, leaf) for leaf in range(100, 200)), (300, 300)]
     expected = [(node, 0) for node in range(1, 24)] + [(node, 100) for node in range(101, 200)]
