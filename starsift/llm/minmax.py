@@ -46,17 +46,22 @@ class Similarity:
         return bands(values), values
 
 
-def signatures(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of distinct shingles and, for those that have any, the minima and then the maxima.
-
-    Each permutation gives two values, so a signature costs half as many hash evaluations as it is long.
-    """
+def hashed_shingles(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of each text's distinct shingles, and the offsets between the texts."""
     words = Words(pc.ascii_lower(texts))
     word_hashes = pd.util.hash_array(words.vocabulary.cast(pa.large_binary()).to_numpy(False), categorize=False)
     hashes = np.uint64(0)
     for ids in _shingle_words(words, similarity.shingle_words):
         hashes = (hashes ^ (hashes >> 29) ^ np.append(word_hashes, np.uint64(0))[ids]) * _ODD_MULTIPLIER
-    hashes, offsets = _distinct_per_text(hashes, words, similarity.shingle_words)
+    return _distinct_per_text(hashes, words, similarity.shingle_words)
+
+
+def signatures(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of distinct shingles and, for those that have any, the minima and then the maxima.
+
+    Each permutation gives two values, so a signature costs half as many hash evaluations as it is long.
+    """
+    hashes, offsets = hashed_shingles(texts, similarity)
     sizes = np.diff(offsets)
 
     points, starts = (hashes >> 32).astype(np.uint32), offsets[:-1][sizes > 0]

@@ -6,9 +6,11 @@ No step lists the pairs of a group:
 2. All buckets with the same smallest node form a *cell*, so a text travels once per cell and not once per band.
 3. A cell is cut into blocks of bounded size. A task compares one block, skipping texts that it has already
    connected, and reports one link per text. Every block also gets the cell's smallest node.
-4. In a cell of several blocks, the *strays* that did not join its largest group then meet every block.
+4. In a cell of several blocks, the *strays* that did not join its largest group then meet every block,
+   unless they have so many shingles of their own that they cannot be similar to anything there.
 
-So a huge group of mutually similar texts costs linear work, and no candidate is ever dropped.
+So a huge group of near copies costs linear work, as do many different texts that share a passage, and no
+candidate is dropped without proof.
 """
 
 from __future__ import annotations
@@ -20,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.llm.arrays import lists
 from starsift.llm.balanced import join_lookup
 from starsift.llm.components import connected_components
-from starsift.llm.minmax import ShingleSets, Similarity, sketch
-from starsift.llm.workers import text_or_empty, with_text_columns
+from starsift.llm.minmax import ShingleSets, Similarity, hashed_shingles, sketch
+from starsift.llm.workers import Columns, text_or_empty, with_text_columns
 from starsift.workspace import materialize, materialized
 
 BLOCK_BYTES = 2**21
@@ -122,8 +125,9 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, block_bytes
         roots = connected_components(_confirmed(tiles, similarity))
         if large.isEmpty():
             return roots
-        tiles = _stray_tiles(placed.where("blocks > 1"), roots, texts, block_bytes)
-        further = materialize(_confirmed(tiles, similarity), "links")
+        crowded = placed.where("blocks > 1").select("cell", "node", "weight")
+        linkable = crowded.join(_loners(texts.join(crowded, "node", "left_semi"), similarity), "node", "left_anti")
+        further = materialize(_confirmed(_stray_tiles(linkable, roots, texts, block_bytes), similarity), "links")
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
@@ -143,13 +147,34 @@ def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> D
     return texts.join(nodes.select("node", "buckets"), "node")
 
 
-def _stray_tiles(placed: DataFrame, roots: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
+def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that would miss the threshold even if one text had all the shingles that they share with any."""
+
+    def shingles(batch: pa.Array) -> Columns:
+        hashes, offsets = hashed_shingles(batch, similarity)
+        return {"shingles": lists(hashes.view(np.int64), offsets)}
+
+    sets = with_text_columns(texts.select("node", "text"), "text", "shingles array<long>", shingles)
+    return (
+        sets.withColumn("size", F.size("shingles").cast("long"))
+        .select("node", "size", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where("texts = 1")
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("own"))
+        .where(100 * (F.col("size") - F.col("own")) < similarity.percent * F.col("size"))
+    )
+
+
+def _stray_tiles(members: DataFrame, roots: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
     """A tile for each block of a cell's strays with each block of all its members."""
-    known = placed.drop("size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    known = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     known = materialize(known, "large-cell-members")
     groups = known.groupBy("cell", "root").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"))
     cells = groups.groupBy("cell").agg(
         F.max(F.struct("weight", "root"))["root"].alias("largest"),
+        _blocks(F.sum("weight"), block_bytes, "blocks"),
         _blocks(F.sum("weight") - F.max("weight"), block_bytes, "stray_blocks"),
         F.sum("size").alias("size"),
     )
@@ -162,8 +187,8 @@ def _stray_tiles(placed: DataFrame, roots: DataFrame, texts: DataFrame, block_by
     answering = F.transform(_every_block("stray_blocks"), lambda strays: role(strays, _own_block("blocks"), False))
     asking = F.transform(_every_block("blocks"), lambda block: role(_own_block("stray_blocks"), block, True))
     roles = F.when(F.col("root") == F.col("largest"), answering).otherwise(F.concat(answering, asking))
-    members = join_lookup(known, open_cells, "cell", "size", "node", "inner")
-    return members.join(texts, "node").select("*", F.inline(roles))
+    placed = join_lookup(known, open_cells, "cell", "size", "node", "inner")
+    return placed.join(texts, "node").select("*", F.inline(roles))
 
 
 def _blocks(weight: Column, block_bytes: int, name: str) -> Column:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starsift.llm import queries
+from starsift.llm import near_duplicates, queries
 from starsift.llm.components import connected_components
 from starsift.llm.minmax import Similarity, signatures
 from starsift.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -67,6 +67,16 @@ def test_a_crowded_group_with_strays_loses_no_link(spark, without_broadcasts):
     assert_same_rows(near_duplicate_groups(documents(spark, texts), STRICT, block_bytes=40_000), expected)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_block_by_block(spark, monkeypatch):
+    texts = [f"{prose(80)} {numbered(0, 15, f'own{number}x')}" for number in range(150)]
+    texts.append(f"{texts[77]} end")
+    compared, confirm = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda *args: compared.append(args[0].count()) or confirm(*args))
+    groups = near_duplicate_groups(documents(spark, texts), STRICT, block_bytes=40_000)
+    assert_same_rows(groups, expected_rows(dict(enumerate(texts)), STRICT))
+    assert compared[1] < 50 < compared[0]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(200, seed) for seed in range(4))
     rows = [(5, a), (5, a), (9, a + " x"), (None, a), (5, b), (None, c), (None, c), (2, d), (2, d + " x")]
