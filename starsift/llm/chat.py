@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.llm.balanced import join_lookup, with_total_before
+from starsift.llm.balanced import join_lookup
 from starsift.llm.token_counts import count_tokens
 from starsift.llm.workers import text_or_empty
+from starsift.operators.ranking import number_rows
 from starsift.workspace import materialize, ship_library
 
 TURN, SAYS, END = "<turn>", "<says>", "</turn>\n"
@@ -61,7 +62,8 @@ def chat_windows(turns: DataFrame, tokenizer: str, budget: WindowBudget = Window
     fit is never cut: it gets a window that is marked ``over_budget``.
 
     Null roles and texts are empty, and null ids form one conversation. Turns are ordered by ``turn`` with
-    null last, then by role and text; repeated rows are all kept. Other columns are ignored.
+    null last, then by role, the start of the text and its hash. Repeated rows are all kept, other columns
+    are ignored, and no turns give no windows.
     """
     rows = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
     rows = _with_sections(rows, budget)
@@ -144,26 +146,31 @@ def _summary(conv_id: int | None, windows: Iterator[tuple]) -> tuple:
 def _with_sections(rows: DataFrame, budget: WindowBudget) -> DataFrame:
     """Give each turn its ``section``, and lend the turns that later sections repeat to those as ``borrowed``.
 
-    Only the conversations that need several sections are numbered, which takes a shuffle of their own.
+    Only the conversations that need several sections are numbered, which takes a distributed sort.
     """
+    in_one_section = {"section": F.lit(0).cast("long"), "borrowed": F.lit(False)}
     keyed = rows.withColumn("key", F.coalesce(F.col("conv_id").cast("string"), F.lit("")))
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > budget.section_turns)
-    sized = join_lookup(keyed, materialize(sizes, "long-conversations"), "key", "size", "turn", "left")
-    short = sized.where("size IS NULL").withColumns({"section": F.lit(0), "borrowed": F.lit(False)})
-
-    stratum = F.coalesce(F.shiftright(F.col("turn").cast("long"), 12), F.lit(2**62))
-    numbered = with_total_before(sized.where("size > 0").withColumn("stratum", stratum), F.lit(1), "key", _turn_order())
-    place, last_place = F.col("before"), F.col("size") - 1
+    sizes = materialize(sizes, "long-conversations")
+    if sizes.isEmpty():
+        return rows.withColumns(in_one_section)
+    sized = join_lookup(keyed.withColumn("content", F.hash("turn", "text")), sizes, "key", "size", "content", "left")
+    numbered = number_rows(sized.where("size > 0").drop("size"), ["key", *_turn_order()])
+    extents = numbered.groupBy("key").agg(F.min("position").alias("first"), F.count("*").alias("size"))
+
+    place, last_place = F.col("position") - F.col("first"), F.col("size") - 1
     is_system = (place == 0) & (F.col("role") == "system")
     needed_until = F.when(is_system, last_place).otherwise(F.least(place + budget.history_turns, last_place))
     own, last = (F.floor(number / budget.section_turns) for number in (place, needed_until))
-    long = numbered.withColumn("section", F.explode(F.sequence(own, last)))
-    long = long.withColumn("borrowed", F.col("section") > own)
-    return short.unionByName(long.select(short.columns)).drop("key", "size")
+    long = join_lookup(numbered, extents, "key", "size", "position", "inner")
+    long = long.withColumn("section", F.explode(F.sequence(own, last))).withColumn("borrowed", F.col("section") > own)
+    short = sized.where("size IS NULL").select(rows.columns).withColumns(in_one_section)
+    return short.unionByName(long.select(short.columns))
 
 
 def _turn_order() -> list[Column | str]:
-    return [F.asc_nulls_last("turn"), "role", "text"]
+    """Sort keys of bounded length, since a distributed sort samples them."""
+    return [F.asc_nulls_last("turn"), "role", F.left("text", F.lit(100)), F.xxhash64("text")]
 
 
 def _with_reach(rows: DataFrame, budget: WindowBudget) -> DataFrame:
@@ -183,7 +190,8 @@ def _with_reach(rows: DataFrame, budget: WindowBudget) -> DataFrame:
         }
     )
     start, system_tokens = F.col("end") - tokens, F.col("system_tokens")
-    rows = rows.withColumn("starts", F.collect_list(start).over(in_order.rowsBetween(-budget.history_turns, 0)))
+    recent = Window.partitionBy("conv_id", "section").orderBy("index").rowsBetween(-budget.history_turns, 0)
+    rows = rows.withColumn("starts", F.collect_list(start).over(recent))
     room = budget.max_tokens - system_tokens
     earliest = F.greatest(system_tokens, start - budget.history_tokens, F.col("end") - room)
     history = F.filter("starts", lambda earlier: (earlier >= earliest) & (earlier < start))
