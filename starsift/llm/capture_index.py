@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starsift.llm.balanced import join_lookup
 from starsift.llm.loser_tree import merge_runs
+from starsift.operators.ranking import number_distinct_rows
 from starsift.workspace import materialize, materialized, ship_library
 
 RANGE_LINES = 500_000
@@ -80,12 +81,12 @@ def capture_histories(captures: DataFrame, range_lines: int = RANGE_LINES, block
 
 
 def _dividers(lines: DataFrame, range_lines: int) -> list[str]:
-    """The lines between the ranges. What is fetched is a fixed number of lines per range."""
+    """The lines between the ranges: evenly spaced ones of a sorted sample. One line per range is fetched."""
     total = lines.count()
     n_ranges = max(math.ceil(total / range_lines), lines.sparkSession.sparkContext.defaultParallelism)
     one_in = max(total // (n_ranges * _SAMPLES_PER_RANGE), 1)
-    sample = sorted(row.line for row in lines.where(F.xxhash64("line") % one_in == 0).distinct().collect())
-    return sorted({sample[len(sample) * number // n_ranges] for number in range(1, n_ranges)} if sample else ())
+    sample = number_distinct_rows(lines.where(F.xxhash64("line") % one_in == 0).distinct(), ["line"])
+    return sorted(row.line for row in sample.where(F.col("position") % _SAMPLES_PER_RANGE == 0).collect())
 
 
 def _cut_run(run: Iterator[pa.RecordBatch], dividers: list[str], block_lines: int) -> Iterator[pa.RecordBatch]:
