@@ -7,6 +7,8 @@ and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.llm.mixing import Mix
@@ -14,6 +16,7 @@ from starsift.llm.near_duplicates import drop_near_duplicates
 from starsift.llm.queries import TRAINING_MIX, encoded_documents
 from starsift.llm.repetition import drop_repetitive
 from starsift.llm.tables import read_table
+from starsift.session import build_session
 from starsift.workspace import materialize, spread
 
 
@@ -51,3 +54,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a table of documents into mixed, deduplicated token ids.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("starsift corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
