@@ -88,3 +88,8 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path, configure):
     write_dump(tmp_path / "b.json", values[50:])
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     assert_same_rows(read_numbered_lines(spark, str(tmp_path)), enumerate(values, 1))
+
+
+def test_an_array_or_a_byte_order_mark_makes_exactly_one_malformed_line(spark, tmp_path):
+    dump = write_dump(tmp_path / "dump.json", ["[]", '[{"stars":1},{"stars":2},{}]', '\ufeff{"stars":3}'])
+    assert rows_of(read_reviews(spark, dump).select("stars")) == [(None,)] * 3
