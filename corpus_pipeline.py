@@ -8,6 +8,7 @@ and no documents give no rows.
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from starsift.llm.queries import TRAINING_MIX, encoded_documents
 from starsift.llm.repetition import drop_repetitive
 from starsift.llm.tables import read_table
 from starsift.session import build_session
-from starsift.workspace import materialize, spread
+from starsift.workspace import materialize, materialized, spread
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each is written as Parquet and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with ExitStack() as tables:
+        for name, stage in earlier:
+            docs = tables.enter_context(materialized(stage(spark, docs, sf_dir), name))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
