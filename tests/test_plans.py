@@ -58,6 +58,14 @@ def test_query_matches_its_sql_on_odd_tables(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
 
 
+@for_each_query_with_sql
+def test_query_matches_its_sql_with_nulls_and_repeats(spark, data_dir, query, sql):
+    folder = Path(data_dir).with_name("odd")
+    if not folder.is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder 'odd'")
+    assert_matches_sql(query(spark, str(folder)), sql, str(folder))
+
+
 @pytest.mark.parametrize(
     "query",
     [query for _, query in inspect.getmembers(estimates, inspect.isfunction) if query.__module__ == estimates.__name__],
