@@ -45,6 +45,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 # Class names that describe a state or a subject, such as "has-comments" or "tag-social", mark no region.
 _QUALIFIER = re.compile(r"(?<!\S)(?:\S+?[-_])?(?:has|with|without|no|is|tag|category)[-_]\S*")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands of them.
+_NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _UNDISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -183,7 +185,7 @@ class _Page:
 
     def _add_text(self, markup: str) -> None:
         if not self._open[-1].hidden:
-            self._parts.append(text := unescape(markup))
+            self._parts.append(text := unescape(_NUMERIC_REFERENCE.sub(r"&#\1", markup)))
             self._link_chars += len("".join(text.split())) if self._open[-1].linked else 0
 
     def _end_block(self) -> None:

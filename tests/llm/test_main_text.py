@@ -60,8 +60,9 @@ def tree(spark):
         ('<div hidden><p>no</div><p style="display: none">no</p><svg><text>no</text></svg>yes', ["yes"]),
         ("</div></p><b>one<p>two</b> three</h3><script>never closed", ["one", "two three"]),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000 + "<a " * 20_000, ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
-    ids=["text", "code", "brackets", "hidden", "broken", "deep"],
+    ids=["text", "code", "brackets", "hidden", "broken", "deep", "numbers"],
 )
 def test_blocks(markup, texts):
     assert [block[0] for block in text_blocks(markup)] == texts
