@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -91,6 +92,8 @@ class _PieceCounter(_Counter):
 
 class _JsonCounter(_Counter):
     def __init__(self, content: bytes):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._model = Tokenizer.from_buffer(content)
         self._model.no_truncation()
         self._model.no_padding()
