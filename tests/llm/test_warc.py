@@ -9,9 +9,10 @@ from datetime import datetime
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from starsift.llm import queries
+from starsift.llm import queries, warc
 from starsift.llm.capture_index import capture_histories, url_key
 from starsift.llm.loser_tree import merge_runs
 from starsift.llm.tables import PAGE_SCHEMA
@@ -59,6 +60,22 @@ def test_round_trip_with_revisits(spark, tmp_path, without_broadcasts):
     assert {header.get(b"WARC-Refers-To") for header in headers} - response_ids == {None}
 
 
+def test_a_task_that_dies_while_writing_doubles_nothing(spark, tmp_path, monkeypatch):
+    write = warc._write
+
+    def dies_once(*arguments):
+        for archive in write(*arguments):
+            yield archive
+            if TaskContext.get().attemptNumber() == 0:
+                raise MemoryError
+
+    monkeypatch.setattr(warc, "_write", dies_once)
+    write_archives(table(spark, PAGE_SCHEMA, [(no, "", f"page {no}") for no in range(40)]), str(tmp_path))
+    captures = read_archives(spark, str(tmp_path)).collect()
+    assert sorted(capture.page_id for capture in captures) == list(range(40))
+    assert len(list(tmp_path.glob("*.warc.gz"))) == 2 * len({capture.archive for capture in captures})
+
+
 def test_damaged_records_are_errors():
     # Deliberately corrupted for the test.
     record = compressed_record(Visit(1, "http://example.org/", "2024-01-01T00:00:00Z"), b"soup", sha256("soap"), None)
