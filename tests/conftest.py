@@ -24,6 +24,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        # Tiny tasks otherwise spend their time on clearing large memory pages.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # These spare each short streaming query its own class loader and many helper processes.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.streaming.checkpointFileManagerClass": (
