@@ -40,9 +40,11 @@ def sparse_matrix(rows: DataFrame, source: str, target: str, weight: Column) ->
 
 
 @contextmanager
-def overlap_matrix(sets: DataFrame, members: Column, weight: Column) -> Iterator[Terms]:
+def overlap_matrix(sets: DataFrame, members: Column, weight: Column, among: DataFrame | None = None) -> Iterator[Terms]:
     """The matrix whose entry for two strings is the total ``weight`` of the rows whose ``members`` hold both.
 
+    A table ``among`` restricts the matrix to the strings in its column ``key``.
+
     Pairs are never formed. The rows are packed into blocks, and a product sends each block the
     values of the strings that it holds, sums them per row and hands the sums back per string.
 
@@ -71,10 +73,10 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column) -> Iterator
         for batch in batches:
             for slots, sizes, weights, vector in zip(*batch.columns):
                 slots, sizes = np.frombuffer(slots.as_buffer(), np.int32), np.frombuffer(sizes.as_buffer(), np.int32)
-                _, keys, values = vector.values.sort(by="slot").flatten()
-                owners = np.repeat(np.arange(len(sizes)), sizes)
-                sums = np.bincount(owners, values.to_numpy()[slots], len(sizes)) * np.frombuffer(weights.as_buffer())
-                yield pa.record_batch({"key": keys, "value": np.bincount(slots, sums[owners], len(keys))})
+                routed, keys, values = vector.values.flatten()
+                by_slot, owners = np.bincount(routed, values, slots.max() + 1), np.repeat(np.arange(len(sizes)), sizes)
+                sums = np.bincount(owners, by_slot[slots], len(sizes)) * np.frombuffer(weights.as_buffer())
+                yield pa.record_batch({"key": keys, "value": np.bincount(slots, sums[owners])[routed]})
 
     packing = (
         sets.select(members.alias("members"), weight.cast("double").alias("weight"))
@@ -82,10 +84,15 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column) -> Iterator
         .withColumn("block", F.monotonically_increasing_id())
     )
     block_vector = F.collect_list(F.struct("slot", "key", F.coalesce("value", F.lit(0.0)))).alias("vector")
+
+    def routes_of(packed: DataFrame) -> DataFrame:
+        routes = packed.select("block", F.posexplode("keys").alias("slot", "key"))
+        return routes if among is None else routes.join(among, "key", "left_semi")
+
     with (
         materialized(packing, "blocks") as packed,
         _placed(packed.drop("keys"), "block") as blocks,
-        _placed(packed.select("block", F.posexplode("keys").alias("slot", "key")), "key") as routes,
+        _placed(routes_of(packed), "key") as routes,
     ):
 
         def terms(vector: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.models.linear_systems import solve
-from starsift.models.matrices import overlap_matrix, summed
+from starsift.models.matrices import overlap_matrix
 from starsift.operators.cleaning import has_plausible_stars
 from starsift.operators.keywords import StopWords, with_keywords
 from starsift.workspace import materialize, materialized
@@ -69,6 +69,5 @@ def _fit(examples: DataFrame, min_reviews: int, penalty: float) -> DataFrame:
         .where(F.col("reviews") >= min_reviews),
         "equations",
     )
-    with overlap_matrix(examples, members, F.lit(1)) as shared_reviews:
-        solution = solve(equations, lambda vector: summed(shared_reviews(vector)).join(equations, "key", "left_semi"))
-    return solution.toDF("keyword", "valence")
+    with overlap_matrix(examples, members, F.lit(1), among=equations) as shared_reviews:
+        return solve(equations, shared_reviews).toDF("keyword", "valence")
