@@ -111,8 +111,10 @@ def _summarize(
     )
     # Each review becomes a first row for itself, and one more for each piece of its text.
     entries = scored.select("*", F.posexplode(F.concat(F.array("key"), text_pieces())).alias("place", "entry"))
-    own = {name: F.when(F.col("place") == 0, F.col(name)) for name in ("kind", "year", "stars", "sentiment")}
-    groups = entries.withColumns(own).fillna({"kind": _PIECES}).groupBy("kind", "entry", "year")
+    # A piece's keys are not null, because only such keys get into Spark's fast first-level hash table.
+    of_piece = {"kind": _PIECES, "year": 0, "stars": None, "sentiment": None}
+    own = {name: F.when(F.col("place") == 0, F.col(name)).otherwise(value) for name, value in of_piece.items()}
+    groups = entries.withColumns(own).groupBy("kind", "entry", "year")
     summary = materialize(groups.agg(*star_totals(), *sentiment_totals()), "summary")
 
     def counted(kind: int, name: str) -> DataFrame:
