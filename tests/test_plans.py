@@ -2,6 +2,7 @@
 
 import inspect
 import shutil
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from starsift.plans import estimates, keywords, publishing, quality, ratings, reports, results, sentiment, streams
 from starsift.schemas import REVIEW_FIELDS, REVIEW_SCHEMA
+from starsift.workspace import run_together
 from tests.building import arrow_table, odd_reviews
 from tests.comparing import assert_matches_sql
 
@@ -49,21 +51,14 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
 
 
 @for_each_query_with_sql
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, data_dir, odd_dir, query, sql):
+    """On the ordinary tables, on `odd_dir` and on any folder ``odd`` of nulls and repeats, all at the same time."""
 
+    def compare(folder: str) -> None:
+        assert_matches_sql(query(spark.newSession(), folder), sql, folder)
 
-@for_each_query_with_sql
-def test_query_matches_its_sql_on_odd_tables(spark, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
-
-
-@for_each_query_with_sql
-def test_query_matches_its_sql_with_nulls_and_repeats(spark, data_dir, query, sql):
-    folder = Path(data_dir).with_name("odd")
-    if not folder.is_dir():
-        pytest.skip("TEST_DATA_DIR has no folder 'odd'")
-    assert_matches_sql(query(spark, str(folder)), sql, str(folder))
+    folders = [data_dir, odd_dir, *map(str, Path(data_dir).parent.glob("odd"))]
+    run_together(spark, *(partial(compare, folder) for folder in folders))
 
 
 @pytest.mark.parametrize(
