@@ -121,25 +121,25 @@ def summarize_windows(windows: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
     parsed = read_windows(windows).select(
         "conv_id",
-        "first_turn",
+        # This gathers each conversation, without a shuffle if its windows are together already.
+        F.row_number().over(Window.partitionBy("conv_id").orderBy("first_turn")).alias("window_no"),
         F.size("turns").alias("new_turns"),
         F.array_join(lines, "").alias("lines"),
         F.array_join("targets", "").alias("target"),
         F.length("text").alias("chars"),
     )
-    return parsed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(summarize, fields)
+    return parsed.sortWithinPartitions("conv_id", "window_no").mapInArrow(summarize, fields)
 
 
 def _summary(conv_id: int | None, windows: Iterator[tuple]) -> tuple:
     turns, targets = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_windows = 0
-    for _, _, new_turns, lines, target, chars in windows:
+    for _, n_windows, new_turns, lines, target, chars in windows:
         turns.update(lines.encode())
         targets.update(target.encode())
         n_turns += new_turns
         loss_chars += len(target)
         formatted_chars += chars
-        n_windows += 1
     return conv_id, n_turns, turns.hexdigest(), loss_chars, targets.hexdigest(), formatted_chars, n_windows
 
 
