@@ -181,7 +181,7 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float], source_no: Co
 def _fingerprint(docs: DataFrame) -> Column:
     """The id and a hash of the whole row. Rows with equal fingerprints can stand in for each other."""
     content = F.xxhash64(*(part for column in columns_of(docs) for part in (column.isNull(), column.cast("string"))))
-    return F.struct("doc_id", content.alias("content")).alias("fingerprint")
+    return F.concat_ws(" ", "doc_id", F.hex(content)).alias("fingerprint")
 
 
 def _whole(dividend: Column | str, divisor: int) -> Column:
