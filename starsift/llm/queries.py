@@ -94,8 +94,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame) -> DataFrame:
     """Each row's ``token_ids`` and their number, with checksums of the ids and of the text that they decode to."""
-    # An array prints as "[1, 2]". Joining strings instead would hold an object for every token of a long text.
-    spelled = F.replace(F.btrim(F.col("token_ids").cast("string"), F.lit("[]")), F.lit(","))
+    # From "[1,2]" to "1 2". Joining strings instead would hold an object for every token of a long text.
+    spelled = F.replace(F.btrim(F.to_json("token_ids"), F.lit("[]")), F.lit(","), F.lit(" "))
     return encode_and_decode(docs, tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
