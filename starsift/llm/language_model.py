@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from starsift.llm.arrays import lists, owners, slices_by_bytes
 from starsift.llm.lattice import PieceModel
 from starsift.llm.words import Words
-from starsift.llm.workers import Columns, read_tokenizer, text_or_empty, with_text_columns
-from starsift.workspace import materialize, ship_library, spread
+from starsift.llm.workers import Columns, prepare_workers, read_tokenizer, text_or_empty, with_text_columns
+from starsift.workspace import materialize, spread
 
 # Together these bound the broadcast of frequent words to 15 MB.
 FREQUENT_WORDS = 2**18
@@ -56,7 +56,7 @@ def fit_language_model(
     but not its result. A null text is empty, and repeated rows count each time.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     batch_counts = docs.select(text_or_empty("text")).mapInArrow(_count_words, "word string, count long")
     counts = materialize(batch_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     levels = counts.groupBy(F.floor(8 * F.log2("count"))).agg(

@@ -22,6 +22,16 @@ Columns = Mapping[str, np.ndarray | pa.Array]
 
 BATCH_BYTES = 2**20
 
+# Spark's default of 64 MB is held several times over, outside the heap and in Python, by every task.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and have texts sent to Python in small batches unless the session says otherwise."""
+    ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -51,7 +61,7 @@ def with_text_columns(
     Only that column goes to Python, with null as the empty text. Batches are cut by bytes rather than
     rows, which bounds a worker's memory whatever the length of the texts.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     names = fields.names
 
