@@ -1,4 +1,5 @@
 import math
+import struct
 import zlib
 from collections import Counter
 
@@ -48,6 +49,18 @@ def test_lattice_sums_over_all_segmentations():
     assert TOY.expected_uses(pa.array(words), counts) == pytest.approx(uses)
 
 
+def test_the_scores_of_a_unigram_vocabulary_are_its_probabilities():
+    # A made-up model file: one protocol buffer message per piece, of its text, score and kind.
+    pieces = [("<unk>", 1.0, 2), ("▁a", 0.6, 1), ("bc", 0.3, 1), ("BC", 0.1, 1)]
+    messages = [
+        b"\x0a" + bytes([len(text.encode())]) + text.encode() + struct.pack("<BfBB", 0x15, math.log(share), 0x18, kind)
+        for text, share, kind in pieces
+    ]
+    model = PieceModel.from_sentencepiece(b"".join(b"\x0a" + bytes([len(message)]) + message for message in messages))
+    shares = dict(zip(model.pieces, np.exp(model.log_probs)))
+    assert shares[b" a"] / shares[b"bc"] == pytest.approx(0.6 / 0.4)
+
+
 def test_a_very_long_word_does_not_underflow():
     assert TOY.log10_probs(pa.array(["b" * 70_000]))[0] == pytest.approx(math.log10(3 / 20) - 70_000 * math.log10(20))
 
