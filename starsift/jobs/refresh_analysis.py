@@ -14,7 +14,7 @@ from starsift.jobs.merge import TIE_BREAKERS, history_versions, line_versions
 from starsift.operators.keyed_results import name_missing_business, to_keyed
 from starsift.operators.keywords import StopWords, count_pieces, most_frequent_first, text_pieces
 from starsift.operators.ranking import top
-from starsift.operators.ratings import added_up, counted_stars
+from starsift.operators.ratings import counted_stars
 from starsift.operators.sentiment import Lexicon, pooled_sentiment, with_sentiment
 from starsift.operators.versions import latest
 from starsift.schemas import REVIEW_SCHEMA
