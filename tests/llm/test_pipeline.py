@@ -16,7 +16,7 @@ from tests.llm.by_hand import near_duplicate_classes, words_of
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, out):
     clean = [(no, prose(120, no), ["a", "b", "c", None][no % 4]) for no in range(40)]
-    clean += [(None, prose(150, 50), "a"), (60, prose(30_000, 60), "c")]
+    clean += [(None, prose(150, 50), "a"), *((no, prose(30_000, no), "c") for no in (60, 61, 62))]
     copies = [clean[0], (70, clean[1][1], "c"), (71, clean[2][1] + " and more", None)]
     junk = [(100 + no, text, "a") for no, text in enumerate([*ODD_TEXTS, "buy now " * 100])]
     docs = table(spark, "doc_id long, text string, source string", clean + copies + junk)
@@ -32,6 +32,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, out):
     assert_same_rows(filtered, clean + copies)
     assert_same_rows(distinct, clean)
     assert set(mixed) == set(clean) and set(Counter(mixed).values()) == {1, 2}
+    # The target of "c" is 1.48 times its size, so in any order the second pass ends in its second long text.
+    assert sorted(times for row, times in Counter(mixed).items() if row[0] in (60, 61, 62)) == [1, 2, 2]
     library = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     assert_same_rows(docs.select("doc_id", "token_ids"), [(no, library.encode(text).ids) for no, text, _ in mixed])
 
