@@ -21,6 +21,7 @@ from starsift.llm.arrays import lists, owners, slices_by_bytes
 from starsift.llm.lattice import PieceModel
 from starsift.llm.words import Words
 from starsift.llm.workers import Columns, prepare_workers, read_tokenizer, text_or_empty, with_text_columns
+from starsift.operators.skew import Salting
 from starsift.workspace import materialize, spread
 
 # Together these bound the broadcast of frequent words to 15 MB.
@@ -29,6 +30,13 @@ FREQUENT_WORD_BYTES = 32
 
 _BATCH_BYTES = 2**22
 
+# A word that fewer texts of a batch mention is too thinly spread there to overload a task.
+_CROWD_TEXTS = 4
+
+_SCANNED = """
+    n_words long, n_known long, log_counts double, score double,
+    rare array<struct<word: string, n: long, crowded: boolean>>"""
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -87,21 +95,21 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     those seen in training. ``base_score`` is their log10 probability by add-one smoothed counts. ``score``
     is the log10 probability under the subword model, summed over all ways to cut the text into pieces.
 
-    Frequent words are scored in the scan, and only the others are joined, so no common word is shuffled.
+    Frequent words are scored in the scan, and only the others are joined with their counts.
     A null or empty text is just its end. Null and repeated ids are passed on, and other columns are ignored.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(model.frequent)
     scanned = with_text_columns(
         docs.select("doc_id", "text"),
         "text",
-        "n_words long, n_known long, log_counts double, score double, rare array<struct<word: string, n: long>>",
+        _SCANNED,
         lambda texts: _score_frequent_words(texts, frequent.value),
         _BATCH_BYTES,
     )
     # Stored row numbers identify documents even if ids repeat, and stay the same if a task is run again.
     scanned = materialize(scanned.drop("text").withColumn("row", F.monotonically_increasing_id()), "rare-words")
 
-    mentions = scanned.select("row", F.inline("rare")).join(model.counts, "word", "left")
+    mentions = _with_counts(scanned.select("row", F.inline("rare")), model.counts)
     times, count = F.col("n"), F.zeroifnull("count")
     rare = _with_word_scores(mentions, model.pieces).select(
         "row",
@@ -122,6 +130,19 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _with_counts(mentions: DataFrame, counts: DataFrame) -> DataFrame:
+    """Append each word's training ``count``.
+
+    A word may be in most texts without being one of the model's frequent words: it is too long, or the model
+    has learned from another corpus. Counting the ``crowded`` mentions finds such words, and they are salted.
+    """
+    key = F.xxhash64("word").alias("key")
+    salting = Salting(mentions.where("crowded").groupBy(key).count(), "key", "count")
+    scattered = salting.scatter(mentions.select("*", key), "row").drop("key", "crowded")
+    replicated = salting.replicate(counts.select("*", key)).drop("key")
+    return scattered.join(replicated, ["word" if name == "key" else name for name in salting.join_keys], "left")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices_by_bytes(batch[0], _BATCH_BYTES):
@@ -178,7 +199,9 @@ def _score_frequent_words(texts: pa.Array, frequent: pa.Table) -> Columns:
         return np.bincount(text_of_word, per_word, len(texts)).astype(float)
 
     mentions, times = np.unique((text_of_word * size + words.ids)[is_rare], return_counts=True)
-    rare = pa.StructArray.from_arrays([words.vocabulary.take(mentions % size).cast(texts.type), times], ["word", "n"])
+    ids = mentions % size
+    fields = [words.vocabulary.take(ids).cast(texts.type), times, np.bincount(ids)[ids] >= _CROWD_TEXTS]
+    rare = pa.StructArray.from_arrays(fields, ["word", "n", "crowded"])
     return {
         "n_words": words.counts,
         "n_known": np.bincount(text_of_word[~is_rare], minlength=len(texts)),

@@ -2,15 +2,18 @@ import math
 import struct
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from starsift.llm import queries
+from starsift.llm import language_model, queries
 from starsift.llm.language_model import fit_language_model, score_documents
 from starsift.llm.lattice import PieceModel
 from starsift.llm.workers import read_tokenizer, tokenizer_file
+from starsift.operators.skew import Salting
 from tests.building import table
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.building import ODD_TEXTS, column_of, documents, prose, with_clutter
@@ -83,6 +86,24 @@ def test_odd_rows_score_as_by_hand_whichever_words_are_joined(spark, frequent_wo
     assert_same_rows(score_documents(docs, model), expected)
 
 
+def test_common_words_outside_the_frequent_ones_are_joined_in_several_tasks(spark, monkeypatch, configure):
+    rule = "=" * 80
+    model = fit_language_model(documents(spark, [f"the {rule}"] * 9), tokenizer_file(queries.PIECE_TOKENIZER), passes=0)
+    monkeypatch.setattr(language_model, "Salting", partial(Salting, rows_per_salt=10))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    join, joined = language_model._with_counts, []
+    monkeypatch.setattr(language_model, "_with_counts", lambda *sides: joined.append(join(*sides)) or joined[0])
+
+    text = f"the {rule} unseen"
+    scores = score_documents(documents(spark, [text] * 300), model)
+
+    base = 3 * math.log10(10 / 31) + math.log10(1 / 31)
+    assert_same_rows(scores, [(doc_id, 4, 3, base, score_by_hand(text, model.pieces)) for doc_id in range(300)])
+    loads = joined[0].groupBy("word", F.spark_partition_id()).count().collect()
+    assert {load.word for load in loads} == {rule, "unseen"}
+    assert max(load["count"] for load in loads) < 200
+
+
 def test_without_training_the_vocabulary_scores_stay(spark):
     docs, path = documents(spark, ["the cat"]), tokenizer_file(queries.PIECE_TOKENIZER)
     model, prior = fit_language_model(docs.limit(0), path), PieceModel.from_sentencepiece(read_tokenizer(spark, path))
