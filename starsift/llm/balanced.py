@@ -7,23 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.llm.key_filter import MAX_KEYS, split_by_keys
 from starsift.operators.skew import Salting
 
 MAX_BROADCAST_BYTES = 2**23
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, size: str, scatter_by: str, how: str) -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, size: str, scatter_by: str, how: str, sparse: bool = False
+) -> DataFrame:
     """Join ``rows`` with their key's one row in the flat table ``lookup``, whose column ``size`` counts them.
 
     A lookup that measures at most `MAX_BROADCAST_BYTES` is broadcast, and ``rows`` stay where they are.
     Otherwise both are shuffled, with each large key spread over several tasks by the column ``scatter_by``.
+
+    A ``sparse`` lookup lacks the keys of most rows, and a Bloom filter keeps those out of the shuffle.
+    If ``how`` is "left" rather than "inner", that takes a second scan of ``rows``.
     """
     varying = [name for name, kind in lookup.dtypes if kind in ("string", "binary")]
     row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in varying), F.lit(8 * (len(lookup.columns) + 1)))
-    if lookup.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= MAX_BROADCAST_BYTES:
+    n_keys, n_bytes = lookup.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    if n_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
     salting = Salting(lookup, key, size)
-    return salting.scatter(rows, scatter_by).join(salting.replicate(lookup), salting.join_keys, how).drop("_salt")
+
+    def shuffled(some: DataFrame) -> DataFrame:
+        return salting.scatter(some, scatter_by).join(salting.replicate(lookup), salting.join_keys, how).drop("_salt")
+
+    if not sparse or n_keys > MAX_KEYS:
+        return shuffled(rows)
+    possible, unmatched = split_by_keys(rows, lookup, key, n_keys)
+    joined = shuffled(possible)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def with_total_before(

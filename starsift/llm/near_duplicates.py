@@ -62,7 +62,7 @@ def drop_near_duplicates(
     """
     groups = _groups(docs, _sketches(docs, similarity), similarity, block_bytes)
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
-    rows = join_lookup(rows, groups, "digest", "copies", "doc_id", "left")
+    rows = join_lookup(rows, groups, "digest", "copies", "doc_id", "left", sparse=True)
     chosen = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("component_id"))
     alone, repeated = ~F.col("has_words").eqNullSafe(True), F.col("first_rows") > 1
     kept = rows.where(alone | (chosen & ~repeated))
@@ -135,14 +135,15 @@ def _cell_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("cell"), F.count("*").alias("size"))
     with materialized(buckets.where("size > 1"), "shared-buckets") as shared:
-        members = join_lookup(entries, shared, "bucket", "size", "node", "inner").select("cell", "node").distinct()
+        in_shared = join_lookup(entries, shared, "bucket", "size", "node", "inner", sparse=True)
+        members = in_shared.select("cell", "node").distinct()
         return materialize(members.join(nodes.drop("buckets"), "node"), "cell-members")
 
 
 def _candidate_texts(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
     wanted = members.select("digest", "node", "first_id", "copies").distinct()
     rows = docs.select("doc_id", _digest(), text_or_empty("text").alias("text"))
-    rows = join_lookup(rows, wanted, "digest", "copies", "doc_id", "inner")
+    rows = join_lookup(rows, wanted, "digest", "copies", "doc_id", "inner", sparse=True)
     texts = rows.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).select("node", "text").dropDuplicates(["node"])
     return texts.join(nodes.select("node", "buckets"), "node")
 

@@ -73,7 +73,7 @@ def write_archives(
     with materialized(payloads.where("copies > 1"), "repeated-payloads") as repeated:
         is_later = F.col("copies").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_page_id"))
         revisits = (is_later & (F.length("payload") >= min_revisit_bytes)).alias("revisits")
-        planned = join_lookup(visits, repeated, "digest", "copies", "page_id", "left").select(
+        planned = join_lookup(visits, repeated, "digest", "copies", "page_id", "left", sparse=True).select(
             "payload", "digest", revisits, *Visit._fields, *(f"first_{name}" for name in Visit._fields)
         )
         manifest = planned.mapInArrow(lambda batches: _write(_records(batches), uri, archive_bytes), _MANIFEST_SCHEMA)
