@@ -77,7 +77,10 @@ def test_texts_that_only_share_a_passage_are_not_compared_block_by_block(spark,
     assert compared[1] < 50 < compared[0]
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+@pytest.mark.parametrize("large_lookups", [False, True])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, request, large_lookups):
+    if large_lookups:
+        request.getfixturevalue("without_broadcasts")
     a, b, c, d = (prose(200, seed) for seed in range(4))
     rows = [(5, a), (5, a), (9, a + " x"), (None, a), (5, b), (None, c), (None, c), (2, d), (2, d + " x")]
     rows += [(1, ""), (3, "")]
