@@ -7,10 +7,12 @@ a given accuracy in far fewer passes over the data than repeating the defining f
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from starsift.workspace import checkpoint_partitioned
@@ -21,24 +23,28 @@ logger = logging.getLogger(__name__)
 Terms = Callable[[DataFrame], DataFrame]
 
 
-def solve(equations: DataFrame, coupling: Terms, max_steps: int = 1000) -> DataFrame:
+def solve(equations: DataFrame, coupling: Terms, max_steps: int = 1000, core: np.ndarray | None = None) -> DataFrame:
     """Solve ``diagonal * x + coupling(x) = constant`` and return ``key`` and ``solution``.
 
     ``equations`` has one row per unknown: ``key``, ``diagonal``, ``constant``, the ``tolerance``
     within which the equation must hold, and ``scale``, the rough size of the unknown's coefficient.
 
+    Unknowns that can nearly stand in for each other cost many steps. ``core`` is the system's matrix among
+    a small set that takes them in, and is solved exactly within each step. The further column ``place`` then
+    gives an unknown's row in it, or is null.
+
     This is the single-reduction form of preconditioned conjugate gradients (Chronopoulos and Gear,
     1989). A step is one Spark job: it checkpoints the new state, which cuts the lineage, and
     measures the two dot products on the way.
     """
     state = equations.select(
         "key",
+        (F.lit(None) if core is None else F.col("place")).cast("int").alias("place"),
         *(F.col(name).cast("double") for name in ("diagonal", "scale", "tolerance")),
         F.col("constant").cast("double").alias("residual"),
-        *(F.lit(0.0).alias(name) for name in ("solution", "direction", "direction_image")),
+        *(F.lit(0.0).alias(name) for name in ("solution", "scaled", "direction", "direction_image")),
     )
-    residual, image = F.col("residual"), F.col("image")
-    scaled = residual / F.col("scale")
+    residual, scaled, image, in_core = F.col("residual"), F.col("scaled"), F.col("image"), F.isnotnull("place")
     # An "image" is the system's matrix times a vector. One aggregation adds up its terms and joins it to the state.
     state_with_image = [
         *(F.max(name).alias(name) for name in state.columns[1:]),
@@ -49,9 +55,14 @@ def solve(equations: DataFrame, coupling: Terms, max_steps: int = 1000) -> DataF
         F.sum(image * scaled).alias("curvature"),
         F.bool_or(F.abs(residual) > F.col("tolerance")).alias("unsolved"),
     ]
-    previous_norm, step = None, 1.0
+    if core is not None:
+        inverse, core_residual = np.linalg.inv(core), _by_place(state.where(in_core).collect(), "residual")
+        measures.append(F.collect_list(F.when(in_core, F.struct("place", residual, image))).alias("core"))
+    previous_norm, step, core_image = None, 1.0, 0.0
 
     for steps_done in range(max_steps):
+        exact = F.lit(None) if core is None else _at_place(inverse @ core_residual)
+        state = state.withColumn("scaled", F.coalesce(exact, residual / F.col("scale")))
         observation = Observation()
         state = checkpoint_partitioned(
             state.unionByName(coupling(state.select("key", scaled.alias("value"))), allowMissingColumns=True)
@@ -67,6 +78,9 @@ def solve(equations: DataFrame, coupling: Terms, max_steps: int = 1000) -> DataF
         norm = measured["norm"]
         momentum = norm / previous_norm if previous_norm else 0.0
         step, previous_norm = norm / (measured["curvature"] - momentum * norm / step), norm
+        if core is not None:
+            core_image = _by_place(measured["core"], "image") + momentum * core_image
+            core_residual = _by_place(measured["core"], "residual") - step * core_image
         direction = scaled + momentum * F.col("direction")
         direction_image = image + momentum * F.col("direction_image")
         state = state.withColumns(
@@ -78,3 +92,12 @@ def solve(equations: DataFrame, coupling: Terms, max_steps: int = 1000) -> DataF
             }
         )
     raise ArithmeticError(f"the system is not solved after {max_steps} steps")
+
+
+def _by_place(rows: list[Row], name: str) -> np.ndarray:
+    values = {row["place"]: row[name] for row in rows}
+    return np.array([values[place] for place in range(len(values))])
+
+
+def _at_place(values: np.ndarray) -> Column:
+    return F.get(F.from_json(F.lit(json.dumps(values.tolist())), "array<double>"), F.col("place"))

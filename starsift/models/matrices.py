@@ -5,11 +5,12 @@ Both kinds stay cached where they are for the duration of a ``with`` block; only
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from starsift.workspace import cached, materialized
 
 MEMBERS_PER_BLOCK = 4_000_000
 
+# Single precision counts this many rows exactly.
+_ROWS_PER_PRODUCT = 4096
+
 
 def summed(terms: DataFrame) -> DataFrame:
     return terms.groupBy("key").agg(F.sum("value").alias("value"))
@@ -103,6 +107,28 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column, among: Data
         yield terms
 
 
+def dense_overlaps(sets: DataFrame, members: Column, keys: Sequence[str]) -> np.ndarray:
+    """For every two of a few ``keys``, the number of rows whose ``members`` hold both. Each task counts its own."""
+    size = len(keys)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, totals = pa.array(keys, pa.string()), np.zeros((size, size))
+        for batch in batches:
+            for first in range(0, len(batch), _ROWS_PER_PRODUCT):
+                lists = batch["members"][first : first + _ROWS_PER_PRODUCT]
+                places = pc.index_in(lists.flatten(), wanted).fill_null(size).to_numpy()
+                holds = np.zeros((len(lists), size + 1), np.float32)
+                holds[np.repeat(np.arange(len(lists)), lists.value_lengths()), places] = 1
+                totals += (holds.T @ holds)[:size, :size]
+        cells = np.flatnonzero(np.triu(totals))
+        yield pa.record_batch({"key": cells, "value": totals.flat[cells]})
+
+    counted = summed(sets.select(members.alias("members")).mapInArrow(count, "key long, value double")).toArrow()
+    upper = np.zeros((size, size))
+    upper.flat[counted["key"].to_numpy()] = counted["value"].to_numpy()
+    return upper + np.triu(upper, 1).T
+
+
 @contextmanager
 def _placed(rows: DataFrame, *keys: str) -> Iterator[DataFrame]:
     """``rows`` cached in the partitions that a join on ``keys`` expects."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.expressions import constant_lookup
 from starsift.models.linear_systems import solve
-from starsift.models.matrices import overlap_matrix
+from starsift.models.matrices import dense_overlaps, overlap_matrix
 from starsift.operators.cleaning import has_plausible_stars
 from starsift.operators.keywords import StopWords, with_keywords
 from starsift.workspace import materialize, materialized
@@ -20,6 +22,10 @@ _ACCURACY = 1e-3
 # No keyword is empty, so the empty string can name the regression's constant.
 _CONSTANT = ""
 
+# The words of stock phrases nearly always come together, and the more reviews there are, the more steps it takes to
+# tell them apart. So each step solves for this many of the commonest keywords at once. The solution is the same.
+CORE_KEYWORDS = 1024
+
 
 def learn_word_valences(
     reviews: DataFrame, stop_words: StopWords, min_reviews: int = 20, penalty: float = 10.0
@@ -31,13 +37,12 @@ def learn_word_valences(
     """
     rated = with_keywords(reviews.where(has_plausible_stars()).select("stars", "text").dropna(), stop_words)
     with materialized(rated.select("stars", F.array_distinct("keywords").alias("keywords")), "examples") as examples:
-        held_by = examples.select(F.explode("keywords").alias("keyword")).groupBy("keyword").count()
-        common = held_by.where(F.col("count") >= min_reviews).toDF("keyword", "review_count")
-        vocabulary = materialize(common, "vocabulary")
         mean, deviation = examples.agg(F.avg("stars"), F.stddev_samp("stars")).first()
+        equations = materialize(_equations(examples, mean, min_reviews, penalty), "equations")
+        vocabulary = equations.where(F.col("key") != _CONSTANT).select("key", "reviews").toDF("keyword", "review_count")
         if not deviation or vocabulary.isEmpty():
             return vocabulary.withColumn("valence", F.lit(0.0))
-        valences = _fit(examples.withColumn("stars", F.col("stars") - mean), min_reviews, penalty)
+        valences = _fit(examples, equations)
     return vocabulary.join(valences, "keyword")
 
 
@@ -52,22 +57,31 @@ def write_lexicon(valences: DataFrame, path: str) -> None:
     valences.select(F.col("keyword").alias("token"), "valence").write.mode("overwrite").parquet(path)
 
 
-def _fit(examples: DataFrame, min_reviews: int, penalty: float) -> DataFrame:
-    """Solve the normal equations, with the constant as one more keyword that every review holds."""
-    members, count = F.array_append("keywords", _CONSTANT), F.count("*")
-    diagonal = F.when(F.col("key") == _CONSTANT, 0.0).otherwise(penalty)
-    equations = materialize(
-        examples.select("stars", F.explode(members).alias("key"))
+def _members() -> Column:
+    return F.array_append("keywords", _CONSTANT)
+
+
+def _equations(examples: DataFrame, mean: float | None, min_reviews: int, penalty: float) -> DataFrame:
+    """The normal equations, with the constant as one more keyword that every review holds."""
+    count, diagonal = F.count("*"), F.when(F.col("key") == _CONSTANT, 0.0).otherwise(penalty)
+    return (
+        examples.select("stars", F.explode(_members()).alias("key"))
         .groupBy("key")
         .agg(
             count.alias("reviews"),
             diagonal.alias("diagonal"),
             (count + diagonal).alias("scale"),
-            F.sum("stars").alias("constant"),
+            F.sum(F.col("stars") - mean).alias("constant"),
             F.lit(_ACCURACY * penalty).alias("tolerance"),
         )
-        .where(F.col("reviews") >= min_reviews),
-        "equations",
+        .where(F.col("reviews") >= min_reviews)
     )
-    with overlap_matrix(examples, members, F.lit(1), among=equations) as shared_reviews:
-        return solve(equations, shared_reviews).toDF("keyword", "valence")
+
+
+def _fit(examples: DataFrame, equations: DataFrame) -> DataFrame:
+    commonest = equations.orderBy(F.desc("reviews"), "key").limit(CORE_KEYWORDS).collect()
+    places = {row.key: place for place, row in enumerate(commonest)}
+    core = dense_overlaps(examples, _members(), list(places)) + np.diag([row.diagonal for row in commonest])
+    placed = equations.withColumn("place", constant_lookup(places, "int")(F.col("key")))
+    with overlap_matrix(examples, _members(), F.lit(1), among=equations) as shared_reviews:
+        return solve(placed, shared_reviews, core=core).toDF("keyword", "valence")

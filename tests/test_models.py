@@ -92,6 +92,38 @@ def test_valences_minimise_the_penalised_error(spark, stop_words, out):
     assert (written.dtypes, written.count()) == ([("token", "string"), ("valence", "double")], len(names))
 
 
+def phrased_reviews(count: int) -> list[dict]:
+    """Made-up reviews of overlapping stock phrases and 1,200 rarer words."""
+    pick = random.Random(3)
+    phrases = [" ".join(f"w{word}" for word in pick.sample(range(120), 4)) for _ in range(90)]
+    rows = []
+    for _ in range(count):
+        chosen = pick.choices(range(90), [1 / (rank + 1) for rank in range(90)], k=3)
+        words = [*(phrases[rank] for rank in chosen), *(f"rare{pick.randrange(1200)}" for _ in range(3))]
+        rows.append({"business_id": "b", "text": " ".join(words), "stars": 1.0 + min(chosen) % 4 + pick.randrange(2)})
+    return rows
+
+
+def solver_steps(caplog) -> int:
+    (steps,) = (record.args[0] for record in caplog.records if record.name == "starsift.models.linear_systems")
+    return steps
+
+
+def test_valences_of_stock_phrases_take_few_passes(spark, stop_words, caplog):
+    rows = phrased_reviews(20_000)
+    sets = [set(row["text"].split()) for row in rows]
+    counts = Counter(word for members in sets for word in members)
+    names = sorted(word for word, count in counts.items() if count >= 20)
+    design = indicator(sets, names)
+    design -= design.mean(axis=0)
+    exact = np.linalg.solve(design.T @ design + 10 * np.eye(len(names)), design.T @ [row["stars"] for row in rows])
+
+    with caplog.at_level("INFO", "starsift"):
+        learned = learn_word_valences(reviews(spark, rows), stop_words)
+    assert_same_rows(learned, [(name, counts[name], value) for name, value in zip(names, exact)], tolerance=1e-3)
+    assert solver_steps(caplog) <= 20
+
+
 def test_predicted_stars_beat_the_mean(spark, data_dir):
     result = predict_stars(DataFolder(spark, data_dir).reviews())
     assert result.held_out_error < 0.85 * result.baseline_error
