@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -23,6 +24,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that ``action`` leaves in a local session."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for file, size in sizes().items() if file not in before)
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance=1e-9) -> None:
     """Both hold the same rows in any order, with floats equal to within ``tolerance``."""
     actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else map(tuple, actual), key=_sort_key)
