@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ KEYWORDS_PER_TOPIC = 10
 
 _SMOOTHING = 0.01
 _STEPS_PER_REVIEW = 12
-_REVIEWS_PER_BLOCK = 1024
+
+# So few that a block stays in the processor's cache through all its steps.
+_KEYWORDS_PER_BLOCK = 8192
 
 
 def review_topics(
@@ -85,23 +88,46 @@ class _Topics:
     slots: np.ndarray
     counts: np.ndarray
 
-    def explain(self, reviews: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Each review's mix of topics, and per slot their expected counts followed by its log likelihood."""
-        size, topics = self.counts.shape
-        emissions = (self.counts + _SMOOTHING) / (self.counts + _SMOOTHING).sum(axis=0)
-        mixes, totals = np.zeros((len(reviews), topics)), np.zeros((size, topics + 1))
-        for first in range(0, len(reviews), _REVIEWS_PER_BLOCK):
-            block = reviews[first : first + _REVIEWS_PER_BLOCK]
-            places, lengths = np.searchsorted(self.slots, block.flatten()), block.value_lengths().to_numpy()
-            worded = np.flatnonzero(lengths)
-            lengths, emitted, mix = lengths[worded], emissions[places], np.ones((len(worded), topics))
+    @cached_property
+    def _emissions(self) -> np.ndarray:
+        smoothed = np.ascontiguousarray(self.counts) + _SMOOTHING
+        return smoothed / smoothed.sum(axis=0)
+
+    @cached_property
+    def _place_of_slot(self) -> np.ndarray:
+        places = np.zeros(self.slots[-1] + 1, np.intp)
+        places[self.slots] = np.arange(len(self.slots))
+        return places
+
+    def explain(self, reviews: pa.ListArray, totals: np.ndarray | None = None) -> np.ndarray:
+        """Each review's mix of topics. Per slot, adds their expected counts and its log likelihood to ``totals``."""
+        topics = self.counts.shape[1]
+        mixes = np.zeros((len(reviews), topics))
+        for rows, slots in _blocks(reviews):
+            places = self._place_of_slot[slots]
+            emitted, mix = self._emissions.take(places, axis=0), np.full((len(rows), 1, topics), 1 / topics)
             for _ in range(_STEPS_PER_REVIEW):
-                joint = np.repeat(mix / mix.sum(axis=1, keepdims=True), lengths, axis=0) * emitted
-                likelihood = joint @ np.ones((topics, 1))
-                mix = np.add.reduceat(joint / likelihood, np.cumsum(lengths) - lengths) + _SMOOTHING
-            mixes[first + worded] = mix / mix.sum(axis=1, keepdims=True)
-            np.add.at(totals, places, np.hstack([joint / likelihood, np.log(likelihood)]))
-        return mixes, totals
+                prior, likelihood = mix, emitted @ mix.mT
+                mix = prior * ((1 / likelihood).mT @ emitted) + _SMOOTHING
+                mix /= slots.shape[1] + topics * _SMOOTHING
+            mixes[rows] = mix[:, 0]
+            if totals is not None:
+                terms = np.concatenate([prior * emitted / likelihood, np.log(likelihood)], axis=2)
+                cells = places[..., None] * (topics + 1) + np.arange(topics + 1)
+                # NumPy adds to single cells many times faster than to whole rows.
+                np.add.at(totals.reshape(-1), cells.ravel(), terms.ravel())
+        return mixes
+
+
+def _blocks(reviews: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of equally long reviews, and their slots as one matrix. Empty reviews are in no block."""
+    slots, lengths = reviews.flatten().to_numpy(), reviews.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    for length in np.unique(lengths[lengths > 0]).tolist():
+        alike, per_block = np.flatnonzero(lengths == length), max(_KEYWORDS_PER_BLOCK // length, 1)
+        for first in range(0, len(alike), per_block):
+            rows = alike[first : first + per_block]
+            yield rows, slots[starts[rows, None] + np.arange(length)]
 
 
 def _fit(documents: DataFrame, model: _Topics, tolerance: float) -> _Topics:
@@ -110,7 +136,9 @@ def _fit(documents: DataFrame, model: _Topics, tolerance: float) -> _Topics:
     schema, previous = ", ".join(["place long", *(f"{name} double" for name in sums)]), -math.inf
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = sum((shared.value.explain(batch["slots"])[1] for batch in batches), np.zeros((1, len(sums))))
+        totals = np.zeros((len(shared.value.slots), len(sums)))
+        for batch in batches:
+            shared.value.explain(batch["slots"], totals)
         places = np.flatnonzero(totals.any(axis=1))
         yield pa.record_batch([places, *totals[places].T], ["place", *sums])
 
@@ -131,7 +159,7 @@ def _with_mix(documents: DataFrame, model: _Topics) -> DataFrame:
 
     @F.arrow_udf("array<double>")
     def mix(slots: pa.Array) -> pa.Array:
-        mixes, _ = shared.value.explain(slots)
+        mixes = shared.value.explain(slots)
         return pa.FixedSizeListArray.from_arrays(mixes.ravel(), mixes.shape[1]).cast(pa.list_(pa.float64()))
 
     return documents.withColumn("mix", mix("slots"))
