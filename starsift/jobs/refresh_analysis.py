@@ -11,6 +11,7 @@ from starsift.files import Location
 from starsift.functions.sentiment import score_points
 from starsift.functions.times import review_time, review_year
 from starsift.jobs.merge import TIE_BREAKERS, history_versions, line_versions
+from starsift.llm.key_filter import split_by_keys
 from starsift.operators.keyed_results import name_missing_business, to_keyed
 from starsift.operators.keywords import StopWords, count_pieces, most_frequent_first, text_pieces
 from starsift.operators.ranking import top
@@ -35,6 +36,8 @@ class CurrentAnalysis:
     Only the versions that a load brings in or pushes out are analysed. They are added to and taken from
     whole-number totals, which therefore keep no trace of them. A load's changes are written down first,
     so one that was cut short is completed before the next begins.
+
+    Most reviews have a single version. The ids tell which have more, and only their texts need a shuffle.
     """
 
     def __init__(self, spark: SparkSession, path: str, store_path: str, lexicon: Lexicon, stop_words: StopWords):
@@ -51,13 +54,17 @@ class CurrentAnalysis:
 
     def merge_dump(self, lines: DataFrame) -> None:
         """Merge numbered ``lines``. Malformed ones and those without an id go to ``<path>/quarantined_lines``."""
-        self._merge(line_versions(lines, f"{self._path}/quarantined_lines"))
+        with materialized(line_versions(lines, f"{self._path}/quarantined_lines"), "offered-reviews") as versions:
+            self._merge(versions)
 
     def _merge(self, versions: DataFrame) -> None:
         self._complete_open_load()
-        best = latest(versions, ["review_id"], ["review_time", "line_no", *TIE_BREAKERS]).to(self.reviews.schema)
-        with materialized(best, "offered-reviews") as offered:
-            changes = _changes(offered, self.reviews.lookup(offered.select("review_id")))
+        with materialized(_contested_ids(versions, self.reviews.unmerged()), "contested-ids") as contested:
+            n_contested, schema = contested.count(), self.reviews.schema
+            rivals, unrivalled = split_by_keys(versions, contested, "review_id", n_contested)
+            offered = latest(rivals, ["review_id"], ["review_time", "line_no", *TIE_BREAKERS]).to(schema)
+            changes = _changes(offered, self.reviews.lookup(contested, n_contested))
+            changes = changes.unionByName(unrivalled.to(schema).withColumn("sign", F.lit(1)))
             changes.write.mode("overwrite").parquet(f"{self._path}/changes")
         self._open_load.replace_text(f"load {self.reviews.writes()}")
         self._complete_open_load()
@@ -93,6 +100,13 @@ class CurrentAnalysis:
         return items.withColumn("removed", F.isnull("value"))
 
 
+def _contested_ids(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids that are offered more than once, or are offered and already stored."""
+    ids = offered.select("review_id", F.lit(True).alias("offered")).union(stored.select("review_id", F.lit(False)))
+    is_contested = F.bool_or("offered") & (F.count("*") > 1)
+    return ids.groupBy("review_id").agg(is_contested.alias("contested")).where("contested").select("review_id")
+
+
 def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The offered versions that win, with the ``sign`` 1, and the stored ones that they replace, with -1."""
 

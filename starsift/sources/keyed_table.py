@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starsift.files import Location
+from starsift.llm.key_filter import split_by_keys
 from starsift.operators.versions import latest
 from starsift.workspace import constant_table
 
@@ -76,9 +77,14 @@ class KeyedTable:
         rows = self._scan(live)
         return (self._merged(rows) if len(live) > 1 else rows).drop("version")
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted``, which has some of the key columns. Only those are merged."""
+    def lookup(self, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
+        """The current rows that match ``wanted``, which has some of the key columns. Only those are merged.
+
+        Given ``n_wanted``, its number of rows, a Bloom filter keeps most other rows out of the shuffle too.
+        """
         rows = self._scan(self._live(self._commits()))
+        if n_wanted is not None:
+            rows, _ = split_by_keys(rows, wanted, wanted.columns[0], n_wanted)
         wanted_keys = wanted.select(*(F.col(key).alias(f"_wanted_{key}") for key in wanted.columns))
         same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in wanted.columns]
         return self._merged(rows.join(wanted_keys, same_key, "left_semi")).drop("version")
