@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.models.linear_systems import Terms
 from starsift.operators.skew import Salting
-from starsift.session import fixed_partitions
+from starsift.session import SHUFFLE_PARTITIONS, fixed_partitions, overridden
 from starsift.workspace import cached, materialized
 
 MEMBERS_PER_BLOCK = 4_000_000
@@ -54,7 +54,11 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column, among: Data
 
     A block is one row: its distinct strings in ``keys``, and as raw NumPy arrays each member's place
     among them (``slots``) and each packed row's number of members (``sizes``) and weight.
+
+    Every product pays for every partition, filled or not. So while the matrix is in use, the session's
+    shuffle partitions are at most one per block, or one per core if that is more.
     """
+    spark = sets.sparkSession
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -78,9 +82,10 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column, among: Data
             for slots, sizes, weights, vector in zip(*batch.columns):
                 slots, sizes = np.frombuffer(slots.as_buffer(), np.int32), np.frombuffer(sizes.as_buffer(), np.int32)
                 routed, keys, values = vector.values.flatten()
-                by_slot, owners = np.bincount(routed, values, slots.max() + 1), np.repeat(np.arange(len(sizes)), sizes)
-                sums = np.bincount(owners, by_slot[slots], len(sizes)) * np.frombuffer(weights.as_buffer())
-                yield pa.record_batch({"key": keys, "value": np.bincount(slots, sums[owners])[routed]})
+                by_slot, filled = np.bincount(routed, values, slots.max() + 1), sizes > 0
+                slots, sizes, weights = slots.astype(np.intp), sizes[filled], np.frombuffer(weights.as_buffer())[filled]
+                sums = np.add.reduceat(by_slot.take(slots), np.cumsum(sizes) - sizes) * weights
+                yield pa.record_batch({"key": keys, "value": np.bincount(slots, np.repeat(sums, sizes))[routed]})
 
     packing = (
         sets.select(members.alias("members"), weight.cast("double").alias("weight"))
@@ -93,8 +98,12 @@ def overlap_matrix(sets: DataFrame, members: Column, weight: Column, among: Data
         routes = packed.select("block", F.posexplode("keys").alias("slot", "key"))
         return routes if among is None else routes.join(among, "key", "left_semi")
 
+    def busy_partitions(packed: DataFrame) -> int:
+        return min(fixed_partitions(spark), max(packed.count(), spark.sparkContext.defaultParallelism))
+
     with (
         materialized(packing, "blocks") as packed,
+        overridden(spark, {SHUFFLE_PARTITIONS: busy_partitions(packed)}),
         _placed(packed.drop("keys"), "block") as blocks,
         _placed(routes_of(packed), "key") as routes,
     ):

@@ -19,7 +19,7 @@ from starsift.operators.trends import yearly_ratings
 from starsift.operators.versions import drop_nearby_copies
 from starsift.plans import keywords, ratings, sentiment
 from starsift.sources.data_folder import DataFolder
-from starsift.workspace import materialize, materialized, shared_root
+from starsift.workspace import checkpoint_partitioned, materialize, materialized, shared_root
 from tests.building import odd_reviews, reviews, table
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -99,6 +99,17 @@ def test_overlaps_add_up_across_blocks(spark, configure, monkeypatch):
         assert_same_rows(values, [("a", 55.0), ("b", 155.0), ("c", 100.0)])
 
 
+def test_a_product_of_few_blocks_starts_few_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "64"})
+    sets = table(spark, "members array<string>", [([],), (["a", "b"],), ([],), (["b"],), ([],)])
+    with overlap_matrix(sets.coalesce(1), F.col("members"), F.lit(1)) as product:
+        terms = product(table(spark, "key string, value double", [("a", 1.0), ("b", 10.0)]))
+        values = checkpoint_partitioned(summed(terms))
+    assert_same_rows(values, [("a", 11.0), ("b", 21.0)])
+    assert values.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+
+
 def test_copies_are_thinned_before_a_stateful_shuffle(spark):
     copies = spark.range(3000, numPartitions=3).withColumn("key", F.lit("hot"))
     assert_same_rows(drop_nearby_copies(copies, "key"), [(0, "hot"), (1000, "hot"), (2000, "hot")])
