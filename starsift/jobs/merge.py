@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import fingerprint_of
@@ -24,19 +24,30 @@ def history_versions(reviews: DataFrame, quarantine_path: str) -> DataFrame:
     return reviews.where(is_present("review_id")).withColumn("review_time", _written_at())
 
 
-def line_versions(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """The reviews in ``lines``, with ``review_time`` and ``line_no``. Malformed and id-less lines are quarantined."""
+def parse_dump(lines: DataFrame) -> DataFrame:
+    """`classify_lines` in a form worth storing: only the lines that may be quarantined keep their ``value``."""
+    unusable = F.when(~is_present("review_id"), F.col("value")).alias("value")
+    return classify_lines(lines).select("line_no", unusable, "status", *REVIEW_FIELDS)
+
+
+def line_versions(lines: DataFrame, quarantine_path: str, parsed: bool = False) -> DataFrame:
+    """The reviews in ``lines``, with ``review_time`` and ``line_no``. Malformed and id-less lines are quarantined.
+
+    With ``parsed``, the lines come from `parse_dump` and are not parsed again.
+    """
     has_id, status = is_present("review_id"), F.col("status")
     reason = F.when(status == "malformed", status).otherwise("no_review_id").alias("reason")
-    rejected = classify_lines(lines, ["review_id"]).where(~has_id & (status != "blank"))
+    ids, reviews = (lines, lines) if parsed else (classify_lines(lines, ["review_id"]), classify_lines(lines))
+    rejected = ids.where(~has_id & (status != "blank"))
     _quarantine(rejected.select("line_no", "value", reason), quarantine_path)
-    return classify_lines(lines).where(has_id).select(*REVIEW_FIELDS, _written_at().alias("review_time"), "line_no")
+    return reviews.where(has_id).select(*REVIEW_FIELDS, _written_at().alias("review_time"), "line_no")
 
 
 def _quarantine(rejected: DataFrame, path: str) -> None:
     """Each load's rejects get a folder that is named after them, so a rerun replaces its own."""
-    with materialized(rejected, "rejects") as rows:
-        rows.write.mode("overwrite").parquet(f"{path}/load={rows.agg(fingerprint_of(*rows.columns)).first()[0]}")
+    seen = Observation()
+    with materialized(rejected.observe(seen, fingerprint_of(*rejected.columns).alias("name")), "rejects") as rows:
+        rows.write.mode("overwrite").parquet(f"{path}/load={seen.get['name']}")
 
 
 class ReviewTable:

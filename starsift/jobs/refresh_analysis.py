@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.files import Location
 from starsift.functions.sentiment import score_points
 from starsift.functions.times import review_time, review_year
-from starsift.jobs.merge import TIE_BREAKERS, history_versions, line_versions
+from starsift.jobs.merge import TIE_BREAKERS, history_versions, line_versions, parse_dump
 from starsift.llm.key_filter import split_by_keys
 from starsift.operators.keyed_results import name_missing_business, to_keyed
 from starsift.operators.keywords import StopWords, count_pieces, most_frequent_first, text_pieces
@@ -54,13 +54,15 @@ class CurrentAnalysis:
 
     def merge_dump(self, lines: DataFrame) -> None:
         """Merge numbered ``lines``. Malformed ones and those without an id go to ``<path>/quarantined_lines``."""
-        with materialized(line_versions(lines, f"{self._path}/quarantined_lines"), "offered-reviews") as versions:
-            self._merge(versions)
+        with materialized(parse_dump(lines), "parsed-dump") as dump:
+            self._merge(line_versions(dump, f"{self._path}/quarantined_lines", parsed=True))
 
     def _merge(self, versions: DataFrame) -> None:
         self._complete_open_load()
-        with materialized(_contested_ids(versions, self.reviews.unmerged()), "contested-ids") as contested:
-            n_contested, schema = contested.count(), self.reviews.schema
+        seen = Observation()
+        ids = _contested_ids(versions, self.reviews.unmerged()).observe(seen, F.count("*").alias("ids"))
+        with materialized(ids, "contested-ids") as contested:
+            n_contested, schema = seen.get["ids"], self.reviews.schema
             rivals, unrivalled = split_by_keys(versions, contested, "review_id", n_contested)
             offered = latest(rivals, ["review_id"], ["review_time", "line_no", *TIE_BREAKERS]).to(schema)
             changes = _changes(offered, self.reviews.lookup(contested, n_contested))
@@ -87,9 +89,8 @@ class CurrentAnalysis:
         }
         due = [partial(table.upsert, rows, load) for table, rows in updates.items() if not table.has_load(load)]
         run_together(self._spark, *due)
-        touched = name_missing_business(changes).select("business_id").distinct()
-        with materialized(self._totals.lookup(touched), "touched-totals") as totals:
-            self.store.put(_business_items(totals).unionByName(self._keyword_items()), removed=F.col("removed"))
+        items = _business_items(self._totals.last_touched("business_id"))
+        self.store.put(items.unionByName(self._keyword_items()), removed=F.col("removed"))
         self._open_load.replace_text("")
 
     def _keyword_items(self) -> DataFrame:
@@ -123,12 +124,14 @@ def _changes(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _business_items(totals: DataFrame) -> DataFrame:
-    """The ratings, sentiment and yearly ratings behind ``totals``. Those of emptied groups are ``removed``."""
-    removed = F.sum("review_count") == 0
-    measures = [removed.alias("removed"), counted_stars().alias("avg_rating")]
-    overall = totals.groupBy("business_id").agg(*measures, F.when(~removed, pooled_sentiment()).alias("avg_sentiment"))
-    return (
-        to_keyed(overall, "avg_rating", "removed")
-        .unionByName(to_keyed(overall, "sentiment", "removed"))
-        .unionByName(to_keyed(totals.groupBy("business_id", "year").agg(*measures), "temporal_trends", "removed"))
+    """The ratings, sentiment and yearly ratings whose ``totals`` changed. Those of emptied groups are ``removed``."""
+    removed, overall = F.sum("review_count") == 0, F.col("overall")
+    groups = totals.groupingSets([["business_id"], ["business_id", "year"]], "business_id", "year").agg(
+        (F.grouping("year") == 1).alias("overall"),
+        F.bool_or("changed").alias("changed"),
+        removed.alias("removed"),
+        counted_stars().alias("avg_rating"),
+        F.when(~removed, pooled_sentiment()).alias("avg_sentiment"),
     )
+    analyses = {"avg_rating": overall, "sentiment": overall, "temporal_trends": ~overall}
+    return to_keyed(groups.where("changed"), analyses, "removed")

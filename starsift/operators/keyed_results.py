@@ -33,23 +33,31 @@ def name_missing_business(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("business_id", F.coalesce("business_id", F.lit(MISSING)))
 
 
-def to_keyed(result: DataFrame, analysis_type: str, *kept: str) -> DataFrame:
+def to_keyed(result: DataFrame, analysis_type: str | Mapping[str, Column], *kept: str) -> DataFrame:
     """One item per row of ``result``, after the ``kept`` columns.
 
+    To key several analyses in one pass, map each type to a condition. A row gives an item for each that it meets.
+
     Key pieces are joined by underscores. Ids may hold those too, so keys are never split again.
     """
+    if isinstance(analysis_type, str):
+        return result.select(*kept, *_item(result, analysis_type))
+    items = (F.when(condition, F.struct(*_item(result, name))) for name, condition in analysis_type.items())
+    return result.select(*kept, F.inline(F.array_compact(F.array(*items))))
+
+
+def _item(result: DataFrame, analysis_type: str) -> list[Column]:
     key_columns, value_column = LAYOUTS[analysis_type]
 
     def piece(name: str) -> Column:
         is_instant = isinstance(result.schema[name].dataType, TimestampType)
         return F.coalesce(utc_text(F.col(name)) if is_instant else F.col(name).cast("string"), F.lit(MISSING))
 
-    return result.select(
-        *kept,
+    return [
         F.lit(analysis_type).alias("analysis_type"),
         F.concat_ws("_", *map(piece, key_columns)).alias("key"),
         F.col(value_column).cast("string").alias("value"),
-    )
+    ]
 
 
 def keyed_items(results: Mapping[str, DataFrame], *kept: str) -> DataFrame:

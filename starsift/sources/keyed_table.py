@@ -77,17 +77,30 @@ class KeyedTable:
         rows = self._scan(live)
         return (self._merged(rows) if len(live) > 1 else rows).drop("version")
 
-    def lookup(self, wanted: DataFrame, n_wanted: int | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, n_wanted: int | None = None, with_version: bool = False) -> DataFrame:
         """The current rows that match ``wanted``, which has some of the key columns. Only those are merged.
 
         Given ``n_wanted``, its number of rows, a Bloom filter keeps most other rows out of the shuffle too.
+        ``with_version`` adds ``version``, the number of the last write that shows in the row.
         """
         rows = self._scan(self._live(self._commits()))
         if n_wanted is not None:
             rows, _ = split_by_keys(rows, wanted, wanted.columns[0], n_wanted)
         wanted_keys = wanted.select(*(F.col(key).alias(f"_wanted_{key}") for key in wanted.columns))
         same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in wanted.columns]
-        return self._merged(rows.join(wanted_keys, same_key, "left_semi")).drop("version")
+        found = self._merged(rows.join(wanted_keys, same_key, "left_semi"))
+        return found if with_version else found.drop("version")
+
+    def last_touched(self, key: str) -> DataFrame:
+        """The current rows that share their ``key`` with a row of the last write, and whether it ``changed`` each.
+
+        A write in full counts as changing every row.
+        """
+        commits = self._commits()
+        rows = self._scan(commits[-1:])
+        if len(self._live(commits)) > 1:
+            rows = self.lookup(rows.select(key).distinct(), with_version=True)
+        return rows.withColumn("changed", F.col("version") == len(commits) - 1).drop("version")
 
     def unmerged(self) -> DataFrame:
         """The rows that `read` chooses from, replaced ones included. Reading them needs no shuffle."""
@@ -135,4 +148,4 @@ class TotalsTable(KeyedTable):
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
-        return rows.groupBy(*self.keys).agg(*sums)
+        return rows.groupBy(*self.keys).agg(*sums, F.max("version").alias("version"))

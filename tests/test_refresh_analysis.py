@@ -1,10 +1,14 @@
-"""What keeping the analyses current moves between tasks. All reviews are made up."""
+"""What keeping the analyses current reads, writes and shuffles. All reviews and broken lines are made up."""
 
 import random
+from unittest.mock import patch
+
+from pyspark.sql import functions as F
 
 from starsift.jobs.refresh_analysis import CurrentAnalysis
-from tests.building import lines, reviews
-from tests.comparing import assert_same_rows, shuffled_bytes
+from starsift.sources.keyed_table import TotalsTable
+from tests.building import line, lines, reviews, table
+from tests.comparing import assert_same_rows, plan_of, shuffled_bytes
 
 
 def test_reviews_with_a_single_version_are_not_shuffled(spark, configure, lexicon, stop_words, out):
@@ -30,3 +34,55 @@ def test_reviews_with_a_single_version_are_not_shuffled(spark, configure, lexico
     assert_same_rows(analysis.reviews.read().select("review_id", "stars"), stars.items())
     stored = {(row.analysis_type, row.key): float(row.value) for row in analysis.store.read().collect()}
     assert (stored["avg_rating", "b"], stored["keywords", "tea"]) == (sum(stars.values()) / len(stars), len(stars))
+
+
+def test_a_dump_and_its_totals_are_each_read_once(spark, lexicon, stop_words, out):
+    lines_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: lines_read.add(1) or value).asNondeterministic()
+    dump = lines(spark, [{"review_id": "r", "text": "good tea"}, {"text": "no id"}, "{broken", " "])
+    analysis = CurrentAnalysis(spark, f"{out}/table", f"{out}/store", lexicon, stop_words)
+    with patch.object(analysis.store, "put") as put:
+        analysis.merge_dump(dump.withColumn("value", counted("value")))
+    assert lines_read.value == 4
+    assert plan_of(put.call_args.args[0]).count("ReadSchema: struct<business_id") == 1
+
+
+def test_odd_loads_put_only_the_items_that_they_touch(spark, lexicon, stop_words, out):
+    def version(review_id, stars, year):
+        return {"review_id": review_id, "stars": stars, "date": year and f"{year}-01-01"}
+
+    analysis = CurrentAnalysis(spark, f"{out}/table", f"{out}/store", lexicon, stop_words)
+    history = [version("kept", 5.0, 2019), version("moved", 4.0, 2020), version("undated", None, None), {}]
+    analysis.merge_history(reviews(spark, history * 2))
+    dump = [version("moved", 1.0, 2021), version("moved", 1.0, 2021), version("", 3.0, 2021), "{broken", ""]
+    for load in (dump, [], dump):
+        analysis.merge_dump(lines(spark, load))
+    assert_same_rows(
+        analysis.store.read().select("analysis_type", "key", "value", "put_no"),
+        [
+            ("avg_rating", "None", "3.0", 2),
+            ("sentiment", "None", "0.0", 2),
+            ("temporal_trends", "None_2019", "5.0", 1),
+            ("temporal_trends", "None_2021", "1.0", 2),
+            ("temporal_trends", "None_None", None, 1),
+        ],
+    )
+    assert spark.read.parquet(f"{out}/table/quarantined_rows").count() == 2
+    assert_same_rows(
+        spark.read.parquet(f"{out}/table/quarantined_lines").drop("load"),
+        [(3, line(dump[2]), "no_review_id"), (4, "{broken", "malformed")],
+    )
+
+
+def test_touched_totals_are_whole_before_and_after_a_write_in_full(spark, out):
+    schema = "shop string, year int, n bigint"
+    totals = TotalsTable(spark, out, schema, ["shop", "year"], merge_after=2)
+
+    def touched_by(*rows):
+        totals.upsert(table(spark, schema, rows))
+        return totals.last_touched("shop")
+
+    first = [(None, 1, 5), (None, 2, 7), ("b", 1, 9)]
+    assert_same_rows(touched_by(*first), [(*row, True) for row in first])
+    assert_same_rows(touched_by((None, 2, -7)), [(None, 1, 5, False), (None, 2, 0, True)])
+    assert_same_rows(touched_by(("b", 1, 1)), [(None, 1, 5, True), (None, 2, 0, True), ("b", 1, 10, True)])
