window_token_counts: count quiet windows in small tasks

Symptom: Each scan task held a count for nearly every word of its split, because it sees few reviews of any one window; with large splits that table spills.
Evidence: On 400,000 reviews a scan task held 185 MB for one file of about 6.5 MB, and 13.2 million partial counts (197 MB) were shuffled for 12.1 million results.
Fix: Size the windows from the dates, shuffle the texts of quiet windows to one task per 10,000 reviews and count there; crowded windows and small inputs are still counted in the scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 671 -> 555 s, shuffle 2.00 -> 0.63 GB, spill 1.78 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 839 -> 143 MB; at 6 GB of input CPU 2985 -> 1750 s, shuffle 11.73 -> 3.65 GB, spill 10.83 -> 0.00 GB, read 2.26 -> 4.73 GB, longest task 65 -> 10 s, peak JVM execution memory of a task 2282 -> 218 MB; with hot keys, at 1 GB of input CPU 657 -> 447 s, shuffle 2.00 -> 0.63 GB, spill 1.78 -> 0.00 GB, read 0.38 -> 0.41 GB, longest task 40 -> 4 s, peak JVM execution memory of a task 839 -> 143 MB.

@@ -6,6 +6,8 @@ None, every token counts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ from starsift.operators.cleaning import dated
 from starsift.operators.ranking import top
 from starsift.operators.word_table import MAX_INLINE_WORDS, WordTable
 
+# Counts per window take tens of times the memory of the compressed texts, so a task gets far less than a file split.
+REVIEWS_PER_TASK = 10_000
+
+# Bounds the list that travels with the plan. Any further window holds under 1/10,000 of the reviews.
+MAX_CROWDED_WINDOWS = 10_000
+
 
 class StopWords(WordTable):
     """Words that are not keywords, from a table with the column ``word``."""
@@ -94,12 +102,17 @@ def top_keywords(reviews: DataFrame, stop_words: StopWords | None, k: int = 10)
 
 
 def windowed_keywords(
-    reviews: DataFrame, stop_words: StopWords | None = None, minutes: int = WINDOW_MINUTES
+    reviews: DataFrame, stop_words: StopWords | None = None, minutes: int = WINDOW_MINUTES, sparse: bool = False
 ) -> DataFrame:
-    """Keyword occurrences per tumbling window of the reviews' own time. Undated reviews are left out."""
+    """Keyword occurrences per tumbling window of the reviews' own time. Undated reviews are left out.
+
+    Set ``sparse`` for a table in which a file holds few reviews of most windows, such as a long history. Its
+    dates are then read at once, to plan a shuffle of texts instead of counts. The result is the same.
+    """
     window_no = F.col("window_no")
     windowed = dated(reviews).withColumn("window_no", period_no(F.col("review_time"), minutes))
-    return keyword_counts_per(windowed, stop_words, "window_no").select(
+    parts = _gather_windows(windowed.select("window_no", "text")) if sparse else [windowed]
+    return reduce(DataFrame.union, (keyword_counts_per(part, stop_words, "window_no") for part in parts)).select(
         period_start(window_no, minutes).alias("window_start"),
         period_start(window_no + 1, minutes).alias("window_end"),
         "keyword",
@@ -107,6 +120,29 @@ def windowed_keywords(
     )
 
 
+def _gather_windows(windowed: DataFrame) -> list[DataFrame]:
+    """Divide the reviews into parts that share no window, each partitioned so that it is cheap to count.
+
+    A task that has few reviews of each window would hold and shuffle a count for nearly every word. So quiet
+    windows are gathered in small tasks, which count them to the end. A window too crowded for one task stays
+    spread over the scan, where its words repeat enough to be counted before the shuffle.
+    """
+    sizes = (
+        windowed.withColumn("task_no", F.spark_partition_id())
+        .rollup("window_no")
+        .agg(F.count("*").alias("reviews"), (F.max("task_no") + 1).alias("tasks"))
+        .where(F.col("reviews") > REVIEWS_PER_TASK)
+    )
+    crowded = {row.window_no: row for row in sizes.orderBy(F.desc("reviews")).limit(MAX_CROWDED_WINDOWS + 1).collect()}
+    total = crowded.pop(None, None)
+    # A gathering task holds both its partial and its final counts, so it saves memory only over twice its size.
+    if total is None or total.reviews / total.tasks <= 2 * REVIEWS_PER_TASK:
+        return [windowed]
+    quiet_tasks = (total.reviews - sum(row.reviews for row in crowded.values())) // REVIEWS_PER_TASK + 1
+    is_crowded = F.col("window_no").isin(list(crowded))
+    return [windowed.where(~is_crowded).repartition(quiet_tasks, "window_no"), windowed.where(is_crowded)]
+
+
 def trending_keywords(
     reviews: DataFrame, stop_words: StopWords | None = None, minutes: int = WINDOW_MINUTES, k: int = 5
 ) -> DataFrame:

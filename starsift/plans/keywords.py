@@ -58,7 +58,7 @@ QUALIFY position <= 10
 
 def window_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occurrences of every token, stop words included, per five-minute window."""
-    return keywords.windowed_keywords(DataFolder(spark, data_dir).review_texts())
+    return keywords.windowed_keywords(DataFolder(spark, data_dir).review_texts(), sparse=True)
 
 
 WINDOW_TOKEN_COUNTS_SQL = f"""
