@@ -31,6 +31,11 @@ class StopWords(WordTable):
     def __init__(self, words: DataFrame, max_inline: int = MAX_INLINE_WORDS):
         super().__init__(words.withColumn("meaning", F.lit(True)), max_inline)
 
+    @property
+    def is_joined(self) -> bool:
+        """Whether the list is too long to travel with the plan, so that leaving its words out shuffles every token."""
+        return self._inline is None
+
     def plus(self, words: DataFrame) -> StopWords:
         """These stop words together with further ``words``."""
         return StopWords(self.entries.select("word").unionByName(words.select("word")), self._max_inline)
@@ -111,7 +116,9 @@ def windowed_keywords(
     """
     window_no = F.col("window_no")
     windowed = dated(reviews).withColumn("window_no", period_no(F.col("review_time"), minutes))
-    parts = _gather_windows(windowed.select("window_no", "text")) if sparse else [windowed]
+    # Joining the stop words would scatter the gathered windows again.
+    gather = sparse and not (stop_words and stop_words.is_joined)
+    parts = _gather_windows(windowed.select("window_no", "text")) if gather else [windowed]
     return reduce(DataFrame.union, (keyword_counts_per(part, stop_words, "window_no") for part in parts)).select(
         period_start(window_no, minutes).alias("window_start"),
         period_start(window_no + 1, minutes).alias("window_end"),
@@ -144,7 +151,11 @@ def _gather_windows(windowed: DataFrame) -> list[DataFrame]:
 
 
 def trending_keywords(
-    reviews: DataFrame, stop_words: StopWords | None = None, minutes: int = WINDOW_MINUTES, k: int = 5
+    reviews: DataFrame,
+    stop_words: StopWords | None = None,
+    minutes: int = WINDOW_MINUTES,
+    k: int = 5,
+    sparse: bool = False,
 ) -> DataFrame:
     """The ``k`` largest counts of `windowed_keywords`, across all windows together."""
-    return top(windowed_keywords(reviews, stop_words, minutes), k, trending_first())
+    return top(windowed_keywords(reviews, stop_words, minutes, sparse), k, trending_first())

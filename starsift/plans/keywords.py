@@ -72,7 +72,7 @@ GROUP BY ALL
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest keyword counts that any five-minute window reached."""
     data = DataFolder(spark, data_dir)
-    return keywords.trending_keywords(data.review_texts(), data.stop_words())
+    return keywords.trending_keywords(data.review_texts(), data.stop_words(), sparse=True)
 
 
 TRENDING_KEYWORDS_SQL = f"""

@@ -6,11 +6,12 @@ from datetime import timedelta
 
 import pytest
 
-from starsift.operators.keywords import windowed_keywords
+from starsift.operators.keywords import StopWords, trending_keywords, windowed_keywords
 from starsift.plans import keywords
+from starsift.sources.data_folder import DataFolder
 from tests import by_hand
 from tests.building import NOON, odd_reviews, reviews
-from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of, shuffled_bytes
 
 WINDOW = timedelta(minutes=5)
 
@@ -62,3 +63,22 @@ def test_gathering_changes_no_count(spark, stop_words, monkeypatch, rows, max_cr
     history = reviews(spark, rows).coalesce(1)
     expected = rows_of(windowed_keywords(history, stop_words))
     assert_same_rows(windowed_keywords(history, stop_words, sparse=True), expected)
+
+
+def test_trending_over_a_history_shuffles_less(spark, data_dir):
+    trending = keywords.trending_keywords(spark, data_dir)
+    assert list(shuffles(trending)) == ["window_no"]
+    assert_matches_sql(trending, keywords.TRENDING_KEYWORDS_SQL, data_dir)
+
+    data = DataFolder(spark, data_dir)
+    texts, counts = (trending_keywords(data.reviews(), data.stop_words(), sparse=sparse) for sparse in (True, False))
+    assert 0 < shuffled_bytes(spark, texts.collect) < 0.75 * shuffled_bytes(spark, counts.collect)
+
+
+@pytest.mark.parametrize(("max_inline", "gathered"), [(1000, True), (2, False)], ids=["inlined", "joined"])
+def test_odd_reviews_trend_alike_however_they_are_counted(spark, word_tables, max_inline, gathered):
+    history = reviews(spark, odd_reviews(400) + one_per_window(300)).coalesce(2)
+    stop_words = StopWords(word_tables[2], max_inline)
+    trending = trending_keywords(history, stop_words, sparse=True)
+    assert ("window_no" in shuffles(trending)) == gathered
+    assert rows_of(trending) == rows_of(trending_keywords(history, stop_words))
